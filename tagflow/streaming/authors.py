@@ -1,0 +1,150 @@
+"""Live tables about authors: their latest profile, and their bursts of activity."""
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
+
+from tagflow.functions.dates import MICROS_PER_SECOND, MINUTE, time_slot
+from tagflow.operators.flatten import author_columns
+from tagflow.schemas import layout
+from tagflow.sources.keyed_table import KeyedTable
+from tagflow.sources.scratch import materialize
+from tagflow.streaming.history import SlotHistory
+from tagflow.streaming.runner import for_each_batch, run_streams
+
+SESSION_GAP_SECONDS = 30 * MINUTE
+
+# Part of the stored layout: tables that were written with another number have to be built again.
+_AUTHOR_BUCKETS = 8
+
+_PROFILE = layout(
+    screen_name=StringType(),
+    user_description=StringType(),
+    user_location=StringType(),
+    following_count=IntegerType(),
+    follower_count=IntegerType(),
+    user_post_count=IntegerType(),
+)
+_PROFILES = layout(
+    layout(user_id=LongType()),
+    _PROFILE,
+    first_seen_at=TimestampType(),
+    last_seen_at=TimestampType(),
+    last_post_id=LongType(),
+    bucket=LongType(),
+)
+_SESSIONS = layout(
+    user_id=LongType(),
+    first_post_at=TimestampType(),
+    last_post_at=TimestampType(),
+    post_count=LongType(),
+    bucket=LongType(),
+)
+_SEEN_POSTS = layout(user_id=LongType(), id=LongType())
+_SPAN = ["user_id", "first_post_at", "last_post_at"]
+
+
+def author_profiles(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that `track_profiles` keeps."""
+    return KeyedTable(spark, path, _PROFILES, ["user_id"], partition_by="bucket")
+
+
+def author_sessions(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that `track_sessions` keeps."""
+    return KeyedTable(spark, path, _SESSIONS, ["user_id", "first_post_at"], partition_by="bucket")
+
+
+def track_profiles(posts: DataFrame, path: str, checkpoint: str, every: str | None = None) -> None:
+    """Keep every author's profile as it was last fetched. An older copy that arrives later does not undo it."""
+    snapshots = posts.where(F.col("user.id").isNotNull()).select(
+        *author_columns(),
+        F.col("fetched_at").alias("first_seen_at"),
+        F.col("fetched_at").alias("last_seen_at"),
+        F.col("id").alias("last_post_id"),
+    )
+
+    def store(batch: DataFrame, name: str) -> None:
+        author_profiles(batch.sparkSession, path).upsert(batch, _latest_profiles, name)
+
+    run_streams(for_each_batch(snapshots, store, checkpoint), every=every)
+
+
+def track_sessions(posts: DataFrame, path: str, checkpoint: str, every: str | None = None) -> None:
+    """Keep every author's sessions: runs of posts with no more than 30 minutes from one to the next.
+
+    A late post extends a stored session or joins two. Only the sessions that a batch changes are counted
+    again, from the post ids that are kept beside the checkpoint, so a post fetched twice counts once.
+    """
+    dated = posts.select(*author_columns("user_id"), "id", "created_at").dropna()
+    update = partial(_update_sessions, path, f"{checkpoint}/posts")
+    run_streams(for_each_batch(dated, update, f"{checkpoint}/progress"), every=every)
+
+
+def _latest_profiles(snapshots: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct(*_PROFILE.names, "last_seen_at", "last_post_id"), F.struct("last_seen_at", "last_post_id"))
+    return (
+        snapshots.groupBy("user_id")
+        .agg(latest.alias("latest"), F.min("first_seen_at").alias("first_seen_at"))
+        .select("user_id", "latest.*", "first_seen_at", _bucket())
+    )
+
+
+def _update_sessions(path: str, history_path: str, batch: DataFrame, name: str) -> None:
+    spark = batch.sparkSession
+    table = author_sessions(spark, path)
+    history = SlotHistory(spark, history_path, _SEEN_POSTS, SESSION_GAP_SECONDS)
+    posts = batch.withColumn("slot", _slot("created_at"))
+    history.append_once(posts.drop("created_at").distinct(), name)
+
+    spans = posts.groupBy("user_id", "slot").agg(
+        F.min("created_at").alias("first_post_at"), F.max("created_at").alias("last_post_at")
+    )
+    spans = spans.select(*_SPAN, F.lit(True).alias("is_new"))
+    stored = table.read_for_update()
+    if stored is not None:
+        known = stored.join(posts.select("user_id").distinct(), "user_id", "semi")
+        spans = spans.unionByName(known.select(*_SPAN, F.lit(False).alias("is_new")))
+    changed = materialize(_join_spans(spans).where("is_new").select(*_SPAN))
+
+    first_slot, last_slot = _slot("first_post_at"), _slot("last_post_at")
+    seen = history.around(changed, first_slot, last_slot)
+    if seen is None:
+        return
+    covered = changed.withColumn("slot", F.explode(F.sequence(first_slot, last_slot)))
+    counted = covered.join(seen, ["user_id", "slot"]).groupBy(*_SPAN).agg(F.count_distinct("id").alias("post_count"))
+    absorbed = None
+    if stored is not None:
+        absorbed = materialize(stored.withColumn("slot", first_slot).join(covered, ["user_id", "slot"], "semi"))
+    table.exchange(counted.select("*", _bucket()), absorbed, name)
+
+
+def _join_spans(spans: DataFrame) -> DataFrame:
+    """Join an author's spans that lie within the session gap of each other.
+
+    Posts are reduced to one span per half hour first, so the calendar bounds an author's window, not the
+    number of their posts.
+    """
+    in_order = Window.partitionBy("user_id").orderBy("first_post_at")
+    reached = F.max("last_post_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    pause = F.unix_micros("first_post_at") - F.unix_micros(reached)
+    return (
+        spans.withColumn("is_start", pause > SESSION_GAP_SECONDS * MICROS_PER_SECOND)
+        .withColumn("session_no", F.count_if("is_start").over(in_order))
+        .groupBy("user_id", "session_no")
+        .agg(
+            F.min("first_post_at").alias("first_post_at"),
+            F.max("last_post_at").alias("last_post_at"),
+            F.bool_or("is_new").alias("is_new"),
+        )
+    )
+
+
+def _slot(instant: str) -> Column:
+    """Slots are as long as the session gap, so all of an author's posts in one slot share a session."""
+    return time_slot(instant, SESSION_GAP_SECONDS)
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("user_id"), _AUTHOR_BUCKETS).alias("bucket")
