@@ -35,7 +35,9 @@ def watched_tags(text: Column | str, keywords: Sequence[str]) -> Column:
 
 
 def _all_tags(text: Column | str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(_TAG), 1)
+    # No tag can lie before the first "#", so lower-casing and matching start one character before that.
+    from_first_mark = F.substr(text, F.greatest(F.instr(text, "#") - 1, F.lit(1)))
+    return F.regexp_extract_all(F.lower(from_first_mark), F.lit(_TAG), 1)
 
 
 def without_tags(text: Column | str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tagflow.defaults import LANGUAGE, WATCH_LIST
 from tagflow.functions.arguments import parse_keywords
 from tagflow.functions.text import terms
+from tagflow.operators.joins import broadcast_if_small, with_group_total
 from tagflow.operators.ranking import latest_copies, top_per_group
 from tagflow.sources.scratch import materialize
 
@@ -34,20 +35,19 @@ def similar_terms(
     weights = materialize(_association(counts.dropna(subset="context")))
 
     is_keyword = F.col("term").isin(*keywords)
-    lengths = weights.groupBy("term").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    keyword_weights = (
-        weights.where(is_keyword)
-        .join(lengths, "term")
-        .select(F.col("term").alias("keyword"), "context", (F.col("weight") / F.col("length")).alias("direction"))
-    )
+    lengths = materialize(weights.groupBy("term").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length")))
+    keyword_weights = weights.where(is_keyword).toDF("keyword", "context", "keyword_weight")
+    keyword_lengths = lengths.where(is_keyword).toDF("keyword", "keyword_length")
+    cosine = F.col("overlap") / (F.col("length") * F.col("keyword_length"))
     similarities = (
         weights.where(~is_keyword)
-        .join(keyword_weights, "context")
+        .join(broadcast_if_small(keyword_weights), "context")
         .groupBy("keyword", "term")
-        .agg(F.sum(F.col("weight") * F.col("direction")).alias("overlap"))
+        .agg(F.sum(F.col("weight") * F.col("keyword_weight")).alias("overlap"))
+        .join(broadcast_if_small(keyword_lengths), "keyword")
         .join(lengths, "term")
         .join(uses.where(F.col("uses") >= min_uses), "term")
-        .withColumn("similarity", (F.col("overlap") / F.col("length")).cast("decimal(7,6)").cast("double"))
+        .withColumn("similarity", F.round(cosine, 6))
     )
     top = top_per_group(similarities, ["keyword"], [F.desc("similarity"), "term"], n)
     return top.select("keyword", "rank_no", "term", "similarity", "uses")
@@ -74,12 +74,13 @@ def _neighbour_counts(archive: DataFrame, keywords: Sequence[str], lang: str, wi
 
 def _association(counts: DataFrame) -> DataFrame:
     """The pointwise mutual information of every term and context, where it is positive."""
-    term_totals = counts.groupBy("term").agg(F.sum("count").alias("term_total"))
-    contexts = counts.groupBy("context").agg((F.sum("count") ** _CONTEXT_SMOOTHING).alias("context_total"))
-    by_chance = F.col("term_total") * F.col("context_total") / contexts.select(F.sum("context_total")).scalar()
+    smoothed = F.sum("count") ** _CONTEXT_SMOOTHING
+    contexts = materialize(counts.groupBy("context").agg(smoothed.alias("context_total")))
+    all_contexts = contexts.select(F.sum("context_total")).scalar()
+    by_chance = F.col("term_total") * F.col("context_total") / all_contexts
     return (
-        counts.join(term_totals, "term")
-        .join(contexts, "context")
+        with_group_total(counts, ["term"], F.sum("count").alias("term_total"))
+        .join(broadcast_if_small(contexts), "context")
         .select("term", "context", F.log(F.col("count") / by_chance).alias("weight"))
         .where(F.col("weight") > 0)
     )

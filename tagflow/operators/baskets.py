@@ -9,7 +9,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagflow.sources.scratch import broadcast_if_small, materialize
+from tagflow.functions.text import fingerprint
+from tagflow.operators.joins import broadcast_if_small, join_lookup
+from tagflow.sources.scratch import materialize
 
 
 def count_baskets(rows: DataFrame, items: str) -> DataFrame:
@@ -65,12 +67,13 @@ def similar_items(baskets: DataFrame, min_shared: int, one_in: int) -> DataFrame
 
 def _rarest_first(baskets: DataFrame, min_total: int) -> DataFrame:
     """The baskets with their items as (total, item) in rising order, less the items below `min_total`."""
-    common = materialize(item_totals(baskets).where(F.col("total") >= min_total))
-    return (
+    entries = (
         baskets.where(F.size("items") > 1)
-        .select(F.unhex(F.sha2(F.to_json("items"), 256)).alias("basket"), "items", "weight")
+        .withColumn("basket", fingerprint(F.to_json("items")))
         .select("basket", "weight", F.explode("items").alias("item"))
-        .join(broadcast_if_small(common), "item")
+    )
+    return (
+        join_lookup(entries, item_totals(baskets).where(F.col("total") >= min_total), "item")
         .groupBy("basket", "weight")
         .agg(F.sort_array(F.collect_list(F.struct("total", "item"))).alias("items"))
         .drop("basket")

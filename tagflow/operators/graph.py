@@ -1,26 +1,24 @@
 """Graph algorithms on a table of distinct edges from `src` to `dst`.
 
-Every step is a join and an aggregate that is reduced before its shuffle. No node's neighbours are ever
-gathered in one row, and Spark's adaptive execution splits the join partition of a node with many edges.
+Every step is a join and an aggregate that is reduced before its shuffle. The neighbours of a node are never
+gathered in one row or one task, however many they are.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagflow.operators.joins import broadcast_if_small
 from tagflow.sources.scratch import materialize, scratch_folder
 
-# Steps between two materializations. They share one shuffle of the edges, and bound the work lost to a failure.
-_STEPS_PER_TABLE = 5
-
+# The outgoing edges of a node are split into lanes of about this many.
+EDGES_PER_LANE = 100_000
 
-def degrees(edges: DataFrame) -> DataFrame:
-    """Every `node` on an edge, with its `in_degree` and `out_degree`."""
-    ends = edges.select(F.posexplode(F.array("src", "dst")).alias("end", "node"))
-    return ends.groupBy("node").agg(
-        F.count_if(F.col("end") == 1).alias("in_degree"), F.count_if(F.col("end") == 0).alias("out_degree")
-    )
+# Steps between two materializations, which bound the length of a plan and the work that a failure undoes.
+_STEPS_PER_TABLE = 5
 
 
 def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
@@ -30,47 +28,43 @@ def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
     result is a weighted sum of walks: where an equal share for every node has got to after 0, 1, 2... moves.
     Computing the walks first spares every step a global sum and a join with the list of nodes.
     """
-    edges = materialize(edges)
-    nodes = materialize(degrees(edges))
-    shares = nodes.where("out_degree > 0").select(F.col("node").alias("src"), "out_degree")
-    links = materialize(edges.join(shares, "src").select("src", "dst", (damping / F.col("out_degree")).alias("share")))
-
-    tables = [nodes.select("node", F.lit(1.0).alias("mass"), F.lit(0).alias("moves"))]
-    for done in range(0, steps, _STEPS_PER_TABLE):
-        walk, walks = tables[-1].where(F.col("moves") == done), []
-        for moves in range(done + 1, min(done + _STEPS_PER_TABLE, steps) + 1):
-            arrivals = links.join(walk.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node"))
-            walk = arrivals.agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))
-            walk = walk.where(F.col("node").isNotNull())
-            walks.append(walk.withColumn("moves", F.lit(moves)))
-        tables.append(materialize(reduce(DataFrame.unionByName, walks)))
+    with _in_lanes(edges) as (nodes, links):
+        tables = [nodes.select("id", "lanes", F.lit(1.0).alias("mass"), F.lit(0).alias("moves"))]
+        for done in range(0, steps, _STEPS_PER_TABLE):
+            walk, next_walks = tables[-1].where(F.col("moves") == done), []
+            for moves in range(done + 1, min(done + _STEPS_PER_TABLE, steps) + 1):
+                received = F.sum(damping * F.col("mass") / F.col("out_degree")).alias("mass")
+                walk = _send(walk, links).groupBy("id", "lanes").agg(received)
+                next_walks.append(walk.withColumn("moves", F.lit(moves)))
+            tables.append(materialize(reduce(DataFrame.unionByName, next_walks)))
     walks = reduce(DataFrame.unionByName, tables)
-
     weights = _walk_weights(dict(walks.groupBy("moves").sum("mass").collect()), steps)
-    scores = walks.groupBy("node").agg(F.sum(F.col("mass") * F.lit(weights)[F.col("moves")]).alias("score"))
-    return scores.join(nodes, "node")
+    scores = walks.groupBy("id").agg(F.sum(F.col("mass") * F.lit(weights)[F.col("moves")]).alias("score"))
+    return nodes.join(scores, "id").select("node", "score", "in_degree", "out_degree")
 
 
 def propagate_labels(pairs: DataFrame, steps: int = 10) -> DataFrame:
     """Every node's `label` after `steps` votes among itself and its neighbours; ties go to the least label.
 
-    `pairs` holds every undirected edge once.
+    `pairs` holds every undirected edge once, and every node starts with its own name as its label.
     """
-    voters = materialize(_both_ways(pairs))
-    nodes = voters.select("src").distinct()
-    voters = materialize(voters.unionByName(nodes.withColumn("dst", F.col("src"))))
-    labels = nodes.withColumn("label", F.col("src"))
-    for step in range(1, steps + 1):
-        votes = voters.join(labels, "src").groupBy("dst", "label").count()
-        winner = F.min_by("label", F.struct(-F.col("count"), "label"))
-        labels = votes.groupBy(F.col("dst").alias("src")).agg(winner.alias("label"))
-        if step % _STEPS_PER_TABLE == 0 or step == steps:
-            labels = materialize(labels)
-    return labels.withColumnRenamed("src", "node")
+    ends = F.array("src", "dst")
+    voters = pairs.select(F.explode(ends).alias("voter"), "*").select("voter", F.explode(ends)).distinct()
+    with _in_lanes(voters.toDF("src", "dst")) as (nodes, links):
+        labels = nodes.select("id", "lanes", F.col("id").alias("label"))
+        for step in range(1, steps + 1):
+            votes = _send(labels, links).groupBy("id", "lanes", "label").count()
+            winner = F.min_by("label", F.struct(-F.col("count"), "label"))
+            labels = votes.groupBy("id", "lanes").agg(winner.alias("label"))
+            if step % _STEPS_PER_TABLE == 0 or step == steps:
+                labels = materialize(labels)
+    names = broadcast_if_small(nodes.select("id", "node"))
+    named = labels.join(names, "id").join(names.toDF("label", "label_name"), "label")
+    return named.select("node", F.col("label_name").alias("label"))
 
 
 def shortest_hops(edges: DataFrame, start: DataFrame) -> DataFrame:
-    """Every `node` that can be reached from the nodes of `start`, however far away.
+    """Every `node` that materialized `edges` lead to from the nodes of `start`, however far away.
 
     `hops` is its distance and `via` the least node that is one hop nearer and has an edge to it.
     """
@@ -93,15 +87,66 @@ def shortest_hops(edges: DataFrame, start: DataFrame) -> DataFrame:
 def connected_components(pairs: DataFrame) -> DataFrame:
     """Every `node` of the undirected `pairs`, with the least node of its `component`.
 
-    This is the alternating large-star and small-star method of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). It needs about log n passes for a chain of n nodes.
+    Each pass lets every node adopt its least neighbour and moves the links up to the adopted nodes, until
+    every component is a star (Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected
+    Components", 2019). A pass about halves a chain, so long chains need few of them.
     """
-    child, parent = F.greatest("src", "dst").alias("child"), F.least("src", "dst").alias("parent")
-    links = materialize(pairs.where(F.col("src") != F.col("dst")).select(child, parent))
-    while not _is_forest_of_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    roots = links.select("parent").distinct().withColumn("child", F.col("parent"))
-    return links.unionByName(roots).toDF("node", "component")
+    links = materialize(_downward(pairs))
+    while True:
+        nodes = materialize(_least_parents(links))
+        if nodes.where(F.col("links") > 1).isEmpty():
+            roots = links.select(F.col("parent").alias("child"), "parent").distinct()
+            return links.unionByName(roots).toDF("node", "component")
+        adopted = nodes.select("node", "least_parent")
+        ends = links.join(adopted.toDF("child", "of_child"), "child").join(
+            adopted.toDF("parent", "of_parent"), "parent", "left"
+        )
+        lower = F.when(F.col("parent") == F.col("of_child"), F.col("child")).otherwise(F.col("of_child"))
+        links = materialize(_downward(ends.select(lower, F.coalesce("of_parent", "parent")).toDF("src", "dst")))
+
+
+@contextmanager
+def _in_lanes(edges: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The nodes, numbered in their own order, and the links between those numbers, laid out for `_send`.
+
+    Links are partitioned by source and lane once and then stay cached, so the steps only shuffle node values.
+    """
+    edges = materialize(edges)
+    is_source = F.col("end") == 0
+    nodes = materialize(
+        edges.select(F.posexplode(F.array("src", "dst")).alias("end", "node"))
+        .groupBy("node")
+        .agg(F.count_if(~is_source).alias("in_degree"), F.count_if(is_source).alias("out_degree"))
+        .orderBy("node")
+        .withColumn("id", F.monotonically_increasing_id())
+        .withColumn("lanes", (F.col("out_degree") / EDGES_PER_LANE).cast("int") + 1)
+    )
+    lookup = broadcast_if_small(nodes)
+    links = (
+        edges.join(lookup.alias("source"), F.col("src") == F.col("source.node"))
+        .join(lookup.alias("target"), F.col("dst") == F.col("target.node"))
+        .select(
+            F.col("source.id").alias("sender"),
+            (F.pmod(F.hash("target.id"), "source.lanes") + 1).alias("lane"),
+            "source.out_degree",
+            "target.id",
+            "target.lanes",
+        )
+        .repartition("sender", "lane")
+        .sortWithinPartitions("sender", "lane")
+        .persist()
+    )
+    try:
+        links.count()
+        yield nodes, links
+    finally:
+        links.unpersist()
+
+
+def _send(values: DataFrame, links: DataFrame) -> DataFrame:
+    """Every node's row once per outgoing link, under the `id` and `lanes` of the node that receives it."""
+    in_lanes = values.withColumn("lane", F.explode(F.sequence(F.lit(1), "lanes")))
+    return links.join(in_lanes.withColumnRenamed("id", "sender").drop("lanes"), ["sender", "lane"])
 
 
 def _walk_weights(total_mass: dict[int, float], steps: int) -> list[float]:
@@ -113,29 +158,14 @@ def _walk_weights(total_mass: dict[int, float], steps: int) -> list[float]:
     return weights
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    forth, back = F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    return pairs.select(F.inline(F.array(forth, back)))
+def _downward(pairs: DataFrame) -> DataFrame:
+    """Every pair of different nodes once, as a link from the greater `child` to the lesser `parent`."""
+    child, parent = F.greatest("src", "dst").alias("child"), F.least("src", "dst").alias("parent")
+    return pairs.where(F.col("src") != F.col("dst")).select(child, parent).distinct()
 
 
 def _least_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("child").agg(F.min("parent").alias("least"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Link every child to the least parent of its parent."""
-    grandparents = _least_parents(links).withColumnRenamed("child", "parent")
-    return links.join(grandparents, "parent", "left").select("child", F.coalesce("least", "parent").alias("parent"))
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link every child, and all its other parents, to its least parent."""
-    child = F.when(F.col("parent") == F.col("least"), F.col("child")).otherwise(F.col("parent"))
-    relinked = links.join(_least_parents(links), "child").select(child.alias("child"), F.col("least").alias("parent"))
-    return relinked.distinct()
-
-
-def _is_forest_of_stars(links: DataFrame) -> bool:
-    """Whether every child is on one link only: it has a single parent and no children."""
-    nodes = degrees(links.toDF("src", "dst"))
-    return nodes.where("out_degree > 0 AND in_degree + out_degree > 1").isEmpty()
+    """Every `node` that has a parent, with the least one and the number of `links` that it is on."""
+    ends = links.select("parent", F.explode(F.array("child", "parent")).alias("node"))
+    least_parent = F.min("parent").alias("least_parent")
+    return ends.groupBy("node").agg(least_parent, F.count("*").alias("links")).where("least_parent < node")

@@ -11,8 +11,9 @@ from tagflow.functions import arguments
 from tagflow.functions.arguments import LowerBound, parse_keywords, upper_keyword
 from tagflow.functions.dates import HOUR, time_slot, utc_midnight
 from tagflow.functions.text import tags, watched_tags
+from tagflow.operators.joins import broadcast_if_small, join_lookup
 from tagflow.operators.ranking import top_per_group
-from tagflow.sources.scratch import broadcast_if_small, materialize
+from tagflow.sources.scratch import materialize
 
 _TIES = ("id", "fetched_at")
 
@@ -79,12 +80,8 @@ def fan_out_hashtags(posts: DataFrame, keywords: str | Iterable[str]) -> DataFra
 def match_watch_table(tagged: DataFrame, watch_list: DataFrame) -> DataFrame:
     """One row per post and tag in its `tags` that the `keyword` column of a table lists, in any spelling."""
     keywords = watch_list.select(arguments.clean_keyword("keyword").alias("keyword")).dropna().distinct()
-    return (
-        tagged.withColumn("keyword", F.explode("tags"))
-        .drop("tags")
-        .join(broadcast_if_small(materialize(keywords)), "keyword", "left_semi")
-        .withColumn("hashtag", upper_keyword("keyword"))
-    )
+    uses = tagged.withColumn("keyword", F.explode("tags")).drop("tags")
+    return join_lookup(uses, keywords, "keyword", "semi").withColumn("hashtag", upper_keyword("keyword"))
 
 
 def check_requests(requests: DataFrame) -> DataFrame:

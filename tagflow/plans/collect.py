@@ -11,6 +11,7 @@ from tagflow.functions.arguments import LowerBound, parse_keywords, upper_keywor
 from tagflow.functions.dates import utc_midnight
 from tagflow.functions.text import tags
 from tagflow.operators.flatten import landing_rows
+from tagflow.operators.joins import join_lookup
 from tagflow.operators.pages import first_results
 from tagflow.operators.search import (
     cap_results,
@@ -22,7 +23,7 @@ from tagflow.operators.search import (
 )
 from tagflow.sources.folder import ParquetFolder, spread_files
 from tagflow.sources.json_lines import accepted_posts, check_lines, quarantine
-from tagflow.sources.scratch import broadcast_if_small, materialize
+from tagflow.sources.scratch import materialize
 from tagflow.sources.zones import write_landing
 
 
@@ -73,13 +74,10 @@ def serve_requests(
     """
     valid = check_requests(requests).where(F.col("verdict") == "ok")
     valid = valid.withColumn("search", F.concat_ws(">", "keyword", "since_id"))
-    searches = materialize(valid.select("search", "keyword", "since_id").distinct())
-    matches = (
-        filter_language(posts, lang)
-        .withColumn("keyword", F.explode(tags("full_text")))
-        .join(broadcast_if_small(searches), "keyword")
-        .where(F.col("since_id").isNull() | (F.col("id") > F.col("since_id")))
-    )
+    searches = valid.select("search", "keyword", "since_id").distinct()
+    tagged = filter_language(posts, lang).withColumn("keyword", F.explode(tags("full_text")))
+    is_after_bound = F.col("since_id").isNull() | (F.col("id") > F.col("since_id"))
+    matches = join_lookup(tagged, searches, "keyword").where(is_after_bound)
     served = materialize(
         cap_results(matches, cap, by=["search"])
         .join(valid.select("search", "request_id", "hashtag", "since_date"), "search")

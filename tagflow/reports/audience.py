@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tagflow.functions.dates import month_start
 from tagflow.operators.baskets import count_baskets, item_totals, items_after
+from tagflow.operators.joins import join_lookup
 from tagflow.operators.ranking import top_per_group
-from tagflow.sources.scratch import broadcast_if_small, materialize
 
 
 def top_authors(landed: DataFrame, n: int = 20) -> DataFrame:
@@ -16,9 +16,9 @@ def top_authors(landed: DataFrame, n: int = 20) -> DataFrame:
     """
     author = ["hashtag", "user_id"]
     counts = landed.dropna(subset="user_id").groupBy(*author).agg(F.count("*").alias("row_count"))
-    winners = materialize(top_per_group(counts, ["hashtag"], [F.desc("row_count"), "user_id"], n))
+    winners = top_per_group(counts, ["hashtag"], [F.desc("row_count"), "user_id"], n)
     return (
-        landed.join(broadcast_if_small(winners), author)
+        join_lookup(landed, winners, author)
         .groupBy(*winners.columns)
         .agg(
             F.max(F.struct("run_date", "created_date", "follower_count", "screen_name")).alias("latest"),

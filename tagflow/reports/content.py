@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tagflow.functions.dates import month_start
 from tagflow.functions.text import REPOST_MARK, link_hosts, mentions, words
+from tagflow.operators.joins import broadcast_if_small
 from tagflow.operators.ranking import top_per_group
 from tagflow.sources.scratch import materialize
 
@@ -26,7 +27,7 @@ def distinctive_words(landed: DataFrame, n: int = 25, min_lift: float = 1.5) ->
     telling = (
         counts.where(F.col("word") != _ANY_WORD)
         .withColumn("word_rows", F.sum("row_count").over(Window.partitionBy("word")))
-        .join(sizes, "hashtag")
+        .join(broadcast_if_small(sizes), "hashtag")
         .withColumn("lift", F.col("row_count") * all_rows / (F.col("size") * F.col("word_rows")))
         .where(F.col("lift") >= min_lift)
     )

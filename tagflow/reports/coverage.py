@@ -10,6 +10,7 @@ from tagflow.defaults import LANGUAGE, RESULT_CAP, WATCH_LIST
 from tagflow.functions.arguments import parse_keywords, upper_keyword
 from tagflow.functions.dates import utc_midnight, utc_month, whole_seconds_between
 from tagflow.functions.text import has_whole_word, tags, watched_tags
+from tagflow.operators.joins import join_lookup, with_group_total
 from tagflow.operators.pages import latest_pages
 from tagflow.operators.ranking import latest_copies
 from tagflow.operators.running import with_running
@@ -74,15 +75,14 @@ def missed_keyword_posts(
 def hashtag_language_mix(archive: DataFrame, keywords: Iterable[str] = WATCH_LIST) -> DataFrame:
     """The posts of every watched hashtag by language label, which shows what the language filter drops."""
     found = watched_tags("full_text", parse_keywords(keywords))
-    counts = (
+    counts = materialize(
         latest_copies(archive, "lang", found.alias("keywords"))
         .select("lang", F.explode("keywords").alias("keyword"))
         .groupBy(upper_keyword("keyword").alias("hashtag"), "lang")
         .agg(F.count("*").alias("post_count"))
     )
-    totals = counts.groupBy("hashtag").agg(F.sum("post_count").alias("total"))
-    share = F.col("post_count") / F.col("total")
-    return counts.join(totals, "hashtag").select(*counts.columns, share.alias("lang_share"))
+    with_totals = with_group_total(counts, ["hashtag"], F.sum("post_count").alias("total"))
+    return with_totals.select(*counts.columns, (F.col("post_count") / F.col("total")).alias("lang_share"))
 
 
 def page_coverage_audit(pages: DataFrame) -> DataFrame:
@@ -123,9 +123,9 @@ def arrival_delay_report(archive: DataFrame) -> DataFrame:
     def percentile(percent: int) -> Column:
         return F.min(F.when(100 * F.col("posts_so_far") >= percent * F.col("post_count"), F.col("delay")))
 
+    ranked = with_running(delays, "posts_so_far", F.sum, "posts", by=["month_start"], order=["delay"])
     return (
-        with_running(delays.drop("after_month"), "posts_so_far", F.sum, "posts", ["month_start"], ["delay"])
-        .join(months, "month_start")
+        join_lookup(ranked, months, "month_start")
         .groupBy(*months.columns)
         .agg(
             percentile(50).alias("median_seconds"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tagflow.functions.text import is_repost, mentions, repost_source
 from tagflow.operators.graph import page_rank, propagate_labels, shortest_hops
+from tagflow.operators.joins import with_group_total
 from tagflow.sources.scratch import materialize
 
 
@@ -25,8 +26,8 @@ def mention_communities(archive: DataFrame, steps: int = 10) -> DataFrame:
         .select(F.col("low").alias("src"), F.col("high").alias("dst"))
     )
     members = propagate_labels(mutual, steps).toDF("account_name", "community")
-    sizes = members.groupBy("community").agg(F.count("*").alias("community_size"))
-    return members.join(sizes, "community").select("account_name", "community", "community_size")
+    sized = with_group_total(members, ["community"], F.count("*").alias("community_size"))
+    return sized.select("account_name", "community", "community_size")
 
 
 def repost_reach_hops(archive: DataFrame) -> DataFrame:

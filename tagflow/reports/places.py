@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tagflow.functions.dates import week_start
 from tagflow.functions.text import place
+from tagflow.operators.joins import join_lookup
 from tagflow.operators.ranking import top_per_group
 from tagflow.sources.scratch import materialize
 
@@ -33,13 +34,14 @@ def location_hotspots(landed: DataFrame, min_lift: int = 2, min_authors: int = 3
         .agg(F.sum("author_count").alias("in_week"))
         .withColumn("in_all", F.sum("in_week").over(Window.partitionBy("hashtag")))
     )
+    in_place = F.sum("author_count").over(Window.partitionBy("hashtag", "place"))
+    crowded = cells.withColumn("in_place", in_place).where(F.col("author_count") >= min_authors)
     expected = F.col("in_week").cast("double") * F.col("in_place") / F.col("in_all")
     return (
-        cells.withColumn("in_place", F.sum("author_count").over(Window.partitionBy("hashtag", "place")))
-        .where(F.col("author_count") >= min_authors)
-        .join(weeks, ["hashtag", "week_start"])
+        join_lookup(crowded, weeks, ["hashtag", "week_start"])
         .where(_exact_product("author_count", "in_all") >= min_lift * _exact_product("in_week", "in_place"))
-        .select(*cells.columns, expected.alias("expected_authors"), (F.col("author_count") / expected).alias("lift"))
+        .select(*cells.columns, expected.alias("expected_authors"))
+        .withColumn("lift", F.col("author_count") / F.col("expected_authors"))
     )
 
 

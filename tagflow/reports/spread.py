@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tagflow.functions.dates import MICROS_PER_SECOND, MINUTE, time_slot
 from tagflow.functions.text import ELLIPSIS, REPOST_MARK, fingerprint, is_repost, repost_quote, repost_source
 from tagflow.operators.flatten import author_columns
+from tagflow.operators.joins import broadcast_if_small, join_lookup
 from tagflow.operators.ranking import latest_copies, top_per_group
 from tagflow.operators.running import with_running
-from tagflow.sources.scratch import broadcast_if_small, materialize
+from tagflow.sources.scratch import materialize
 
 
 def most_reposted(landed: DataFrame, n: int = 10) -> DataFrame:
@@ -31,14 +32,13 @@ def repost_cascades(archive: DataFrame) -> DataFrame:
     it does if the quote was cut. Both sides are reduced to a key for that message, and within a key every
     repost takes the highest original id so far. Reposts are thus never paired with all their candidates.
     """
-    posts = materialize(
-        latest_copies(archive, "full_text", "created_at", *author_columns("user_id", "screen_name"))
-    )
-    reposts = _quoted_messages(posts.where(is_repost("full_text")))
-    quotes = reposts.select("message", "id", "user_id", "created_at")
-    candidates = _offered_messages(posts.where(~is_repost("full_text")), reposts)
-    quoted = candidates.join(quotes.select("message").distinct(), "message", "semi")
-    in_order = quotes.unionByName(quoted.withColumn("candidate_id", F.col("id")), allowMissingColumns=True)
+    columns = ["is_repost", "messages", "created_at", *author_columns("user_id")]
+    posts = materialize(latest_copies(_with_message_keys(archive), *columns))
+    message = F.explode("messages").alias("message")
+    quotes = posts.where("is_repost").select(message, "id", "user_id", "created_at")
+    candidates = posts.where("NOT is_repost").select(message, "id", F.col("id").alias("candidate_id"))
+    quoted = join_lookup(candidates, quotes.select("message").distinct(), "message", "semi")
+    in_order = quotes.unionByName(quoted, allowMissingColumns=True)
     return (
         with_running(in_order, "original_id", F.max, "candidate_id", by=["message"], order=["id"])
         .where(F.col("candidate_id").isNull() & F.col("original_id").isNotNull())
@@ -59,9 +59,10 @@ def coordinated_posting(archive: DataFrame, period_seconds: int = 15 * MINUTE, m
     large campaign are never compared with each other.
     """
     text = F.col("full_text")
-    own_text = F.when(text.contains("#") & ~text.startswith(REPOST_MARK), text).alias("full_text")
-    latest = latest_copies(archive, own_text, "created_at", *author_columns("user_id"))
-    posts = materialize(latest.dropna().withColumn("text_key", fingerprint(text)).drop("id"))
+    may_be_pasted = text.contains("#") & ~text.startswith(REPOST_MARK)
+    keyed = archive.withColumn("text_key", F.when(may_be_pasted, fingerprint(text)))
+    latest = latest_copies(keyed, "text_key", "created_at", *author_columns("user_id"))
+    posts = materialize(latest.dropna().drop("id"))
     pasted = materialize(
         posts.groupBy("text_key")
         .agg(F.count("*").alias("post_count"), F.count_distinct("user_id").alias("author_count"))
@@ -78,38 +79,34 @@ def coordinated_posting(archive: DataFrame, period_seconds: int = 15 * MINUTE, m
             F.timestamp_micros(F.max_by("micros", F.struct("authors", -F.col("micros")))).alias("peak_start"),
         )
     )
-    return (
-        peaks.join(pasted, "text_key")
-        .join(suspects.select("text_key", "full_text").distinct(), "text_key")
-        .select("full_text", "peak_authors", "peak_start", "post_count", "author_count")
-    )
+    texts = archive.where(may_be_pasted).select(text, fingerprint(text).alias("text_key"))
+    campaigns = join_lookup(texts, peaks.join(pasted, "text_key"), "text_key")
+    return campaigns.select(text, "peak_authors", "peak_start", "post_count", "author_count").distinct()
 
 
-def _message_key(text: Column) -> Column:
-    """Identifies an account's whole text, or the start of one if `cut_length` is set."""
-    return fingerprint(F.to_json(F.struct("account", "cut_length", text.alias("text"))))
+def _with_message_keys(archive: DataFrame) -> DataFrame:
+    """Add `is_repost`, and in `messages` the key that a repost quotes or all those a post can be quoted by.
 
-
-def _quoted_messages(reposts: DataFrame) -> DataFrame:
-    quote = F.col("quote")
-    return (
-        reposts.withColumns({"account": repost_source("full_text"), "quote": repost_quote("full_text")})
-        .withColumn("cut_length", F.when(quote.endswith(ELLIPSIS), F.length(quote) - 1))
-        .withColumn("message", _message_key(F.coalesce(F.left(quote, "cut_length"), quote)))
+    A key stands for an account and its whole text, or for the start of that text up to a `cut` at which some
+    quote of the account ends. An account has no more cuts than its longest quote has characters.
+    """
+    body, cut, repost = F.col("body"), F.col("cut"), F.col("is_repost")
+    rows = (
+        archive.withColumns({"is_repost": is_repost("full_text"), "body": repost_quote("full_text")})
+        .withColumn("account", F.when(repost, repost_source("full_text")).otherwise(F.lower("user.screen_name")))
+        .withColumn("cut", F.when(body.endswith(ELLIPSIS), F.length(body) - 1))
     )
+    cut_quotes = rows.where(F.col("full_text").endswith(ELLIPSIS) & repost)
+    cuts = cut_quotes.groupBy("account").agg(F.collect_set(cut).alias("cuts"))
 
+    def start_key(length: Column) -> Column:
+        return fingerprint(F.concat(F.hex("account"), F.lit(" starts "), F.left(body, length)))
 
-def _offered_messages(originals: DataFrame, reposts: DataFrame) -> DataFrame:
-    """The keys under which a post can be quoted: whole, and at every length its account's quotes are cut to."""
-    cuts = reposts.dropna(subset="cut_length").groupBy("account").agg(F.collect_set("cut_length").alias("cuts"))
-    text = F.col("full_text")
-    return (
-        originals.withColumn("account", F.lower("screen_name"))
-        .dropna(subset="account")
-        .join(broadcast_if_small(materialize(cuts)), "account", "left")
-        .withColumn("cut_length", F.explode(F.array_append(F.coalesce("cuts", F.array()), F.lit(None).cast("int"))))
-        .select("id", _message_key(F.coalesce(F.left(text, "cut_length"), text)).alias("message"))
-    )
+    whole_key = fingerprint(F.concat(F.hex("account"), F.lit(" says "), body))
+    start_keys = F.transform(F.filter("cuts", lambda length: length <= F.octet_length(body)), start_key)
+    quoted = F.array(F.when(cut.isNull(), whole_key).otherwise(start_key(cut)))
+    offered = F.array_append(F.coalesce(start_keys, F.array()), whole_key)
+    return join_lookup(rows, cuts, "account", "left").withColumn("messages", F.when(repost, quoted).otherwise(offered))
 
 
 def _presence_changes(posts: DataFrame, period_seconds: int) -> DataFrame:

@@ -12,6 +12,7 @@ from tagflow.functions.dates import created_date, week_start
 from tagflow.functions.text import tags
 from tagflow.operators.baskets import count_baskets, frequent_sets, item_totals, similar_items
 from tagflow.operators.graph import connected_components
+from tagflow.operators.joins import with_group_total
 from tagflow.operators.ranking import latest_copies, top_per_group
 
 
@@ -92,8 +93,8 @@ def tag_clusters(archive: DataFrame, min_posts: int = 2, one_in: int = 10) -> Da
     baskets = count_baskets(_tagged_posts(archive), "tags")
     links = similar_items(baskets, min_posts, one_in).toDF("src", "dst")
     members = connected_components(links).toDF("tag", "cluster_tag")
-    sizes = members.groupBy("cluster_tag").agg(F.count("*").alias("cluster_size"))
-    return members.join(sizes, "cluster_tag").select("tag", "cluster_tag", "cluster_size")
+    sized = with_group_total(members, ["cluster_tag"], F.count("*").alias("cluster_size"))
+    return sized.select("tag", "cluster_tag", "cluster_size")
 
 
 def _tagged_posts(archive: DataFrame, lang: str | None = None, *columns: Column | str) -> DataFrame:

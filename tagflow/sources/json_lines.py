@@ -34,17 +34,14 @@ def check_lines(lines: DataFrame) -> DataFrame:
     text = F.col("json_text")
     # Behind a generator the line is parsed once; as a plain column it is parsed again by every filter.
     parsed = lines.withColumn("parsed", F.explode(F.array(_parse_sealed(text, _POST_AS_WRITTEN))))
-    post = F.get("parsed.values", 0)
+    post, seal = F.get("parsed.values", 0), F.get("parsed.values", 1)
     instant = _instant(post["created_at"])
-    fits_types = _is_single_value(F.col("parsed")) & (F.get("parsed.values", 1)["id"] == F.xxhash64(text))
-    value_fault = F.when(post["created_at"].isNotNull() & instant.isNull(), "bad_value").when(
-        post["id"].isNull(), "no_id"
-    )
+    fits_types = _is_single_value(F.col("parsed")) & post.isNotNull() & (seal["id"] == F.xxhash64(text))
+    has_bad_time = post["created_at"].isNotNull() & instant.isNull()
     reason = (
-        F.when(text.isNull() | text.rlike(r"\A[ \t\r\n]*\z"), "blank")
-        .when(~text.rlike(r"\A[ \t\r\n]*\{"), "malformed")
-        .when(fits_types, value_fault)
-        .when(_is_well_formed(text), "bad_value")
+        F.when(fits_types, F.when(has_bad_time, "bad_value").when(post["id"].isNull(), "no_id"))
+        .when(text.isNull() | text.rlike(r"\A[ \t\r\n]*\z"), "blank")
+        .when(_is_one_object(text), "bad_value")
         .otherwise("malformed")
     )
     fields = {name: post[name] for name in POST.names} | {"created_at": instant}
@@ -89,11 +86,15 @@ def _is_single_value(parsed: Column) -> Column:
     return parsed["failure"].isNull() & (F.size(parsed["values"]) == 2)
 
 
-def _is_well_formed(text: Column) -> Column:
-    untyped = _parse_sealed(text, StringType())
-    return _is_single_value(untyped) & (F.get(untyped["values"], 1) == _seal(text))
+def _is_one_object(text: Column) -> Column:
+    def is_sealed(untyped: Column) -> Column:
+        return _is_single_value(untyped) & (F.get(untyped["values"], 1) == _seal(text))
+
+    return text.rlike(r"\A[ \t\r\n]*\{") & F.exists(F.array(_parse_sealed(text, StringType())), is_sealed)
 
 
 def _instant(text: Column) -> Column:
-    with_seconds = F.regexp_replace(F.translate(text, ",", "."), r"(T\d\d:\d\d)(?!:)", "$1:00")
-    return F.when(text.rlike(_ISO_INSTANT), with_seconds.try_cast("timestamp_ltz"))
+    """An ISO-8601 time with a zone. Spark's cast needs help with a decimal comma or missing seconds."""
+    spelled_out = F.regexp_replace(F.translate(text, ",", "."), r"(T\d\d:\d\d)(?!:)", "$1:00")
+    instant = F.coalesce(text.try_cast("timestamp_ltz"), spelled_out.try_cast("timestamp_ltz"))
+    return F.when(text.rlike(_ISO_INSTANT), instant)

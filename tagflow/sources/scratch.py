@@ -4,12 +4,9 @@ import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagflow.sources.paths import StoragePath
 
-BROADCAST_BYTES = 32 * 2**20
-
 _PROCESS_FOLDER = f"tagflow-{uuid4().hex}"
 
 
@@ -33,15 +30,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a materialized table for broadcast if its measured, uncompressed size allows.
-
-    A larger one comes back unmarked: Spark then shuffles the join and splits its skewed partitions.
-    """
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(table) if size <= BROADCAST_BYTES else table
-
-
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
