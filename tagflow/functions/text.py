@@ -80,18 +80,19 @@ def link_hosts(text: Column | str) -> Column:
 
 
 def words(text: Column | str) -> Column:
-    """The lower-cased words of three letters or more, in order, leaving out tags, mentions and links."""
-    return F.regexp_extract_all(_without_pieces(text, "[#@]|://"), F.lit(_WORD), 0)
+    """The distinct lower-cased words of three letters or more, leaving out tags, mentions and links."""
+    return F.array_except(_matches_outside(text, _WORD, marker="[#@]|://"), F.lit([""]))
 
 
 def terms(text: Column | str) -> Column:
-    """Like `words`, but a word may hold digits, and the tags stay in their places with their "#"."""
-    return F.regexp_extract_all(_without_pieces(text, "@|://"), F.lit(f"{_TAG}|{_TERM}"), 0)
+    """The words of a text in order, with its tags in their places and with their "#". They may hold digits."""
+    return F.array_remove(_matches_outside(text, f"{_TAG}|{_TERM}", marker="@|://"), "")
 
 
-def _without_pieces(text: Column | str, marker: str) -> Column:
-    """The lower-cased text less every piece between white space that has the pattern `marker` in it."""
-    return F.regexp_replace(F.lower(text), rf"(?U)(?<!\S)\S*?(?:{marker})\S*", "")
+def _matches_outside(text: Column | str, pattern: str, marker: str) -> Column:
+    """The matches in the lower-cased text. A piece between white space that has `marker` in it gives just ""."""
+    marked_piece = rf"(?:\A|\s)\S*?(?:{marker})\S*"
+    return F.regexp_extract_all(F.lower(text), F.lit(rf"(?U){marked_piece}|({pattern})"), 1)
 
 
 def place(location: Column | str) -> Column:

@@ -5,18 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagflow.sources.scratch import materialize
+from tagflow.sources.scratch import materialize, stored_bytes
 
-BROADCAST_BYTES = 32 * 2**20
+BROADCAST_BYTES = 16 * 2**20
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a materialized table for broadcast if its measured, uncompressed size allows.
+    """Mark a materialized table, or a selection from one, for broadcast if its measured size allows.
 
     A larger one comes back unmarked: Spark then shuffles the join and splits its skewed partitions.
     """
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+    return F.broadcast(table) if stored_bytes(table) <= BROADCAST_BYTES else table
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -30,3 +29,12 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: st
 def with_group_total(table: DataFrame, by: Sequence[str], total: Column) -> DataFrame:
     """Give every row an aggregate of its group, as a window would, without bringing the group to one task."""
     return join_lookup(table, table.groupBy(*by).agg(total), list(by))
+
+
+def within_range(column: str, batch: DataFrame, margin: int = 0) -> Column:
+    """Whether an integer column lies within `margin` of the range that it has in `batch`.
+
+    The bounds are literals, so they reach the scan of a stored table, which then skips the other files.
+    """
+    low, high = batch.agg(F.min(column) - margin, F.max(column) + margin).first()
+    return F.col(column).between(low, high)

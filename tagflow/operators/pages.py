@@ -14,8 +14,8 @@ def unnest_pages(pages: DataFrame, field: str = "posts") -> DataFrame:
 
 def latest_pages(pages: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per search and page number, with `columns` from the response that was saved last."""
-    saved = pages.select("search_id", "page_no", "page_id", *columns)
-    return greatest_per_key(saved, ["search_id", "page_no"], ["page_id"])
+    saved = pages.select("search_id", "page_no", F.col("page_id").alias("attempt"), *columns)
+    return greatest_per_key(saved, ["search_id", "page_no"], ["attempt"])
 
 
 def first_results(pages: DataFrame, cap: int = RESULT_CAP) -> DataFrame:
@@ -24,10 +24,10 @@ def first_results(pages: DataFrame, cap: int = RESULT_CAP) -> DataFrame:
     Which pages are needed is worked out from their sizes alone. A page that is not empty holds a post, so
     the first `cap` such pages suffice, and that bounds the running total however long a search is.
     """
-    sizes = latest_pages(pages, F.size(F.array_compact("posts")).alias("entries")).where("entries > 0")
+    sizes = latest_pages(pages, "page_id", F.size(F.array_compact("posts")).alias("entries"))
     before = F.sum("entries").over(Window.partitionBy("search_id").orderBy("page_no")) - F.col("entries")
     needed = (
-        top_per_group(sizes, ["search_id"], ["page_no"], cap)
+        top_per_group(sizes.where("entries > 0"), ["search_id"], ["page_no"], cap)
         .select("page_id", F.least("entries", cap - before).alias("wanted"))
         .where("wanted > 0")
     )

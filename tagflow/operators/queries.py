@@ -11,6 +11,7 @@ from tagflow.functions import dates
 from tagflow.functions.arguments import search_term, upper_keyword
 from tagflow.functions.text import tags
 from tagflow.operators import flatten, search
+from tagflow.operators.cap import cap_results
 from tagflow.operators.pages import unnest_pages
 from tagflow.operators.ranking import latest_copies
 from tagflow.schemas import LANDING
@@ -63,7 +64,7 @@ def watch_list_matches(spark: SparkSession, data_dir: str, keywords: Iterable[st
 def capped_matches(spark: SparkSession, data_dir: str, cap: int = RESULT_CAP) -> DataFrame:
     """The newest archive rows of every watched hashtag, in any language, up to the cap."""
     matches = search.fan_out_hashtags(raw_posts(spark, data_dir), WATCH_LIST)
-    return search.cap_results(matches, cap).select("hashtag", "id", "created_at", "fetched_at")
+    return cap_results(matches, cap).select("hashtag", "id", "created_at", "fetched_at")
 
 
 def page_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,35 +1,45 @@
 """Choosing the best rows of every group without sending a large group to one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A group of up to this many rows may be sorted by one task.
+ROWS_PER_TASK = 250_000
+
 _LANES = 1024
 _SMALL_LIMIT = 100
 
 
-def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
+def top_per_group(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    n: int,
+    largest_group: int | None = None,
+) -> DataFrame:
     """The first `n` rows of every group in `order`, numbered from 1 in `rank_no`.
 
     For a small `n`, Spark cuts every group down to `n` rows per task before it shuffles. A larger `n` is
     ranked in two steps: within lanes that each hold a share of the input, then among the lanes' winners.
+    A caller that has counted the `largest_group` saves the first step where it is not needed.
     """
     cut_before_shuffle = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if n > min(_SMALL_LIMIT, cut_before_shuffle):
+    fits_one_task = largest_group is not None and largest_group <= ROWS_PER_TASK
+    if n > min(_SMALL_LIMIT, cut_before_shuffle) and not fits_one_task:
         in_lanes = rows.withColumn("_lane", F.spark_partition_id() % _LANES)
         rows = _first_rows(in_lanes, [*by, "_lane"], order, n).drop("_lane", "rank_no")
     return _first_rows(rows, by, order, n)
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The whole row of every key that is greatest in the `order` columns. Nulls count as lowest."""
-    return _pick(F.max_by, rows, key, order)
+    """The row of every key that is greatest in the `order` columns, without those columns.
 
-
-def least_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The whole row of every key that is least in the `order` columns. Nulls count as lowest."""
-    return _pick(F.min_by, rows, key, order)
+    It is an aggregate, so the copies of a hot key are reduced in every task before they are shuffled.
+    """
+    others = F.struct(*(name for name in rows.columns if name not in (*key, *order)))
+    return rows.groupBy(*key).agg(F.max_by(others, F.struct(*order)).alias("_row")).select(*key, "_row.*")
 
 
 def latest_copies(archive: DataFrame, *columns: Column | str) -> DataFrame:
@@ -38,18 +48,9 @@ def latest_copies(archive: DataFrame, *columns: Column | str) -> DataFrame:
     Copies can differ in any field, so filter after this step. The columns are computed before the shuffle:
     ask for what is needed from a text, and the text itself stays where it is.
     """
-    copies = archive.select("id", "fetched_at", *columns)
-    return greatest_per_key(copies, ["id"], ["fetched_at"]).drop("fetched_at")
+    return greatest_per_key(archive.select("id", "fetched_at", *columns), ["id"], ["fetched_at"])
 
 
 def _first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= n)
-
-
-def _pick(
-    choose: Callable[[Column, Column], Column], rows: DataFrame, key: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    others = F.struct(*(name for name in rows.columns if name not in key))
-    chosen = rows.groupBy(*key).agg(choose(others, F.struct(*order)).alias("_row"))
-    return chosen.select(*key, "_row.*").select(*rows.columns)

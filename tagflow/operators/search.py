@@ -1,24 +1,18 @@
 """Searching the archive: by tag, language and lower bound, keeping the newest matches."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.defaults import LANGUAGE, RESULT_CAP
 from tagflow.functions import arguments
 from tagflow.functions.arguments import LowerBound, parse_keywords, upper_keyword
-from tagflow.functions.dates import HOUR, time_slot, utc_midnight
+from tagflow.functions.dates import utc_midnight
 from tagflow.functions.text import tags, watched_tags
-from tagflow.operators.joins import broadcast_if_small, join_lookup
-from tagflow.operators.ranking import top_per_group
-from tagflow.sources.scratch import materialize
-
-_TIES = ("id", "fetched_at")
-
-# The hour that undated posts count under: before every real one.
-_NO_HOUR = -(2**62)
+from tagflow.operators.cap import cap_looking_back
+from tagflow.operators.joins import join_lookup
 
 
 def search_posts(
@@ -27,11 +21,22 @@ def search_posts(
     since: LowerBound = None,
     lang: str = LANGUAGE,
     cap: int = RESULT_CAP,
-    ties: Sequence[str] = _TIES,
 ) -> DataFrame:
     """The newest `cap` posts of a language under every keyword, labelled with `keyword` and `hashtag`."""
+    keywords = parse_keywords(keywords)
     candidates = filter_since(filter_language(posts, lang), since)
-    return cap_results(fan_out_hashtags(candidates, keywords), cap, ["keyword"], ties)
+    return cap_looking_back(fan_out_hashtags(candidates, keywords), candidates, len(keywords), cap)
+
+
+def search_new_posts(
+    posts: DataFrame, since_ids: Mapping[str, int | None], lang: str = LANGUAGE, cap: int = RESULT_CAP
+) -> DataFrame:
+    """Like `search_posts`, for clean keywords that each have an id bound of their own, or None."""
+    shared_bound = None if None in since_ids.values() else min(since_ids.values())
+    candidates = filter_since(filter_language(posts, lang), shared_bound)
+    bound = id_of_keyword(since_ids)
+    matches = fan_out_hashtags(candidates, since_ids).where(bound.isNull() | (F.col("id") > bound))
+    return cap_looking_back(matches, candidates, len(since_ids), cap)
 
 
 def filter_hashtag(posts: DataFrame, keyword: str) -> DataFrame:
@@ -77,6 +82,17 @@ def fan_out_hashtags(posts: DataFrame, keywords: str | Iterable[str]) -> DataFra
     )
 
 
+def watch_list_rows(spark: SparkSession, keywords: str | Iterable[str]) -> DataFrame:
+    """One row per `keyword` with its `hashtag`, for results that also list the keywords without a match."""
+    listed = spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(parse_keywords(keywords)))))
+    return listed.toDF("keyword").withColumn("hashtag", upper_keyword("keyword"))
+
+
+def id_of_keyword(ids: Mapping[str, int | None]) -> Column:
+    """The id that a mapping has for a row's `keyword`."""
+    return F.map_from_arrays(F.lit(list(ids)), F.lit(list(ids.values())).cast("array<long>"))[F.col("keyword")]
+
+
 def match_watch_table(tagged: DataFrame, watch_list: DataFrame) -> DataFrame:
     """One row per post and tag in its `tags` that the `keyword` column of a table lists, in any spelling."""
     keywords = watch_list.select(arguments.clean_keyword("keyword").alias("keyword")).dropna().distinct()
@@ -104,37 +120,3 @@ def check_requests(requests: DataFrame) -> DataFrame:
         "since_id",
         verdict.alias("verdict"),
     )
-
-
-def cap_results(
-    matches: DataFrame, n: int = RESULT_CAP, by: Sequence[str] = ("keyword",), ties: Sequence[str] = _TIES
-) -> DataFrame:
-    """The newest `n` matches of every search, with undated posts last. The higher `ties` win a tie.
-
-    A search is a combination of the `by` columns, which must not be null. It may match most of the archive,
-    so its matches are counted per hour first, and only the hours that hold the newest `n` are shuffled.
-    """
-    if n < 1:
-        raise ValueError(f"the cap must be at least 1, not {n}")
-    newest_first = [F.desc_nulls_last(name) for name in ("created_at", *ties)]
-    return top_per_group(_newest_hours(matches, n, by), by, newest_first, n).select(*matches.columns)
-
-
-def _newest_hours(matches: DataFrame, n: int, by: Sequence[str]) -> DataFrame:
-    """The matches of every hour that has fewer than `n` matches of the same search after it."""
-    hour = F.coalesce(time_slot("created_at", HOUR), F.lit(_NO_HOUR))
-    newer = F.sum("count").over(Window.partitionBy(*by).orderBy(F.desc("hour"))) - F.col("count")
-    cutoffs = materialize(
-        matches.groupBy(*by, hour.alias("hour"))
-        .count()
-        .withColumn("newer", newer)
-        .where(F.col("newer") < n)
-        .groupBy(*by)
-        .agg(F.min("hour").alias("first_hour"))
-    )
-    # As a literal, the earliest cutoff reaches the scan, which then skips the older files.
-    earliest = cutoffs.agg(F.min("first_hour")).first()[0]
-    if earliest not in (None, _NO_HOUR):
-        matches = matches.where(F.col("created_at") >= F.timestamp_seconds(F.lit(earliest * HOUR)))
-    with_cutoff = matches.join(broadcast_if_small(cutoffs), list(by))
-    return with_cutoff.where(hour >= F.col("first_hour")).drop("first_hour")

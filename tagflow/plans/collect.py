@@ -9,21 +9,15 @@ from pyspark.sql import functions as F
 from tagflow.defaults import LANDING_FILES, LANGUAGE, RESULT_CAP, WATCH_LIST
 from tagflow.functions.arguments import LowerBound, parse_keywords, upper_keyword
 from tagflow.functions.dates import utc_midnight
-from tagflow.functions.text import tags
+from tagflow.functions.text import tags, watched_tags
+from tagflow.operators import search
+from tagflow.operators.cap import cap_looking_back, cap_results
 from tagflow.operators.flatten import landing_rows
-from tagflow.operators.joins import join_lookup
+from tagflow.operators.joins import broadcast_if_small
 from tagflow.operators.pages import first_results
-from tagflow.operators.search import (
-    cap_results,
-    check_requests,
-    fan_out_hashtags,
-    filter_language,
-    filter_since,
-    search_posts,
-)
 from tagflow.sources.folder import ParquetFolder, spread_files
-from tagflow.sources.json_lines import accepted_posts, check_lines, quarantine
-from tagflow.sources.scratch import materialize
+from tagflow.sources.json_lines import check_lines, quarantine
+from tagflow.sources.scratch import materialize, scratch_scope
 from tagflow.sources.zones import write_landing
 
 
@@ -37,7 +31,7 @@ def collect_job(
     files: int | None = LANDING_FILES,
 ) -> None:
     """Land the newest `cap` posts of every keyword. A post with two of the keywords lands under both."""
-    write_landing(landing_rows(search_posts(posts, keywords, since, lang, cap)), landing, files)
+    write_landing(landing_rows(search.search_posts(posts, keywords, since, lang, cap)), landing, files)
 
 
 def collect_pages(pages: DataFrame, landing: str, cap: int = RESULT_CAP, files: int | None = None) -> None:
@@ -56,12 +50,20 @@ def collect_lines(
     cap: int = RESULT_CAP,
     files: int | None = LANDING_FILES,
 ) -> None:
-    """Like `collect_job`, from unparsed JSON lines. Lines that do not fit go to the `rejects` folder."""
+    """Like `collect_job`, from unparsed JSON lines. Lines that do not fit go to the `rejects` folder.
+
+    Parsing is the costly step, so it is done once, and only the bad lines and the matches are kept from it.
+    """
     keywords = parse_keywords(keywords)
-    checked = materialize(check_lines(lines).where(F.col("reason").isNotNull() | (F.col("lang") == lang)))
-    quarantine(checked, rejects)
-    matches = search_posts(accepted_posts(checked), keywords, since, lang, cap, ties=["id", "line_id"])
-    write_landing(landing_rows(matches), landing, files)
+    is_bad, is_match = F.col("reason").isNotNull(), F.col("keyword").isNotNull()
+    found = F.when(~is_bad & (F.col("lang") == lang), watched_tags("full_text", keywords))
+    with scratch_scope(lines.sparkSession):
+        checked = check_lines(lines).withColumn("keyword", F.explode_outer(found))
+        kept = materialize(checked.where(is_bad | is_match))
+        quarantine(kept, rejects)
+        matches = search.filter_since(kept.where(is_match), since)
+        newest = cap_looking_back(matches, matches, len(keywords), cap, ties=["id", "line_id"])
+        write_landing(landing_rows(newest.withColumn("hashtag", upper_keyword("keyword"))), landing, files)
 
 
 def serve_requests(
@@ -72,17 +74,19 @@ def serve_requests(
     A date only cuts off the old end of a list that is sorted newest first. So all requests for one keyword
     share one search whatever their dates are, and only a different id bound needs a search of its own.
     """
-    valid = check_requests(requests).where(F.col("verdict") == "ok")
-    valid = valid.withColumn("search", F.concat_ws(">", "keyword", "since_id"))
+    checked = search.check_requests(requests).withColumn("search", F.concat_ws(">", "keyword", "since_id"))
+    valid = materialize(checked.where(F.col("verdict") == "ok"))
     searches = valid.select("search", "keyword", "since_id").distinct()
-    tagged = filter_language(posts, lang).withColumn("keyword", F.explode(tags("full_text")))
-    is_after_bound = F.col("since_id").isNull() | (F.col("id") > F.col("since_id"))
-    matches = join_lookup(tagged, searches, "keyword").where(is_after_bound)
-    served = materialize(
-        cap_results(matches, cap, by=["search"])
-        .join(valid.select("search", "request_id", "hashtag", "since_date"), "search")
-        .where(F.col("since_date").isNull() | (F.col("created_at") >= utc_midnight(F.col("since_date"))))
+    matches = (
+        search.filter_language(posts, lang)
+        .withColumn("keyword", F.explode(tags("full_text")))
+        .join(broadcast_if_small(searches), "keyword")
+        .where(F.col("since_id").isNull() | (F.col("id") > F.col("since_id")))
     )
+    newest = materialize(cap_results(matches, cap, by=["search"]))
+    askers = broadcast_if_small(valid.select("search", "request_id", "hashtag", "since_date"))
+    is_recent = F.col("since_date").isNull() | (F.col("created_at") >= utc_midnight(F.col("since_date")))
+    served = newest.join(askers, "search").where(is_recent)
     write_landing(landing_rows(served), landing, files=None)
     return _with_landed_ids(valid.select("request_id", "hashtag"), served, "request_id")
 
@@ -102,21 +106,15 @@ def collect_new_posts(
     spark = posts.sparkSession
     folder = ParquetFolder(spark, landing)
     stored = [notes.get("highest_ids", {}) for notes in folder.notes()]
-    bounds = {
+    since_ids = {
         keyword: max((ids[keyword] for ids in stored if keyword in ids), default=None)
         for keyword in parse_keywords(keywords)
     }
-    bound_of = F.map_from_arrays(F.lit(list(bounds)), F.lit(list(bounds.values())).cast("array<long>"))
-    own_bound = bound_of[F.col("keyword")]
-    shared_bound = None if None in bounds.values() else min(bounds.values())
-
-    matches = fan_out_hashtags(filter_since(filter_language(posts, lang), shared_bound), bounds)
-    kept = materialize(cap_results(matches.where(own_bound.isNull() | (F.col("id") > own_bound)), cap))
+    kept = materialize(search.search_new_posts(posts, since_ids, lang, cap))
     highest_ids = dict(kept.groupBy("keyword").agg(F.max("id")).collect())
     folder.append_once(spread_files(landing_rows(kept), files), uuid4().hex, {"highest_ids": highest_ids})
 
-    searches = spark.range(1).select(F.explode(bound_of).alias("keyword", "since_id"))
-    searches = searches.select("keyword", upper_keyword("keyword").alias("hashtag"), "since_id")
+    searches = search.watch_list_rows(spark, since_ids).withColumn("since_id", search.id_of_keyword(since_ids))
     return _with_landed_ids(searches, kept, "keyword").drop("keyword")
 
 

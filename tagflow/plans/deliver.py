@@ -4,28 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.operators.flatten import add_calendar_columns
-from tagflow.operators.ranking import greatest_per_key
 from tagflow.schemas import FLAT_POST, KEYED_DELIVERY
 from tagflow.sources.keyed_table import KeyedTable
-from tagflow.sources.zones import scan_landing, write_delivery
-
-_POST_KEY = ("post_id", "hashtag")
+from tagflow.sources.zones import scan_landing, scan_portuguese_landing, write_delivery
 
 
 def delivery_job(
-    spark: SparkSession, landing: str, delivery: str, mode: str = "append", files: int | None = None
+    spark: SparkSession,
+    landing: str,
+    delivery: str,
+    mode: str = "append",
+    files: int | None = None,
+    portuguese: bool = False,
 ) -> None:
     """Deliver every landing row.
 
     "append" keeps earlier deliveries, so running it twice on the same landing doubles the rows. "overwrite"
-    rebuilds the folder. `streaming.delivery.incremental_delivery` takes only the files that are new.
+    rebuilds the folder. `streaming.delivery.incremental_delivery` takes only the files that are new. With
+    `portuguese`, landing may also hold files whose columns have the Portuguese names.
     """
-    write_delivery(add_calendar_columns(scan_landing(spark, landing)), delivery, mode, files)
+    scan = scan_portuguese_landing if portuguese else scan_landing
+    write_delivery(add_calendar_columns(scan(spark, landing)), delivery, mode, files)
 
 
 def keyed_delivery(spark: SparkSession, path: str) -> KeyedTable:
     """A delivery table with one current row per post and hashtag."""
-    return KeyedTable(spark, path, KEYED_DELIVERY, _POST_KEY, partition_by="hashtag")
+    key = ["post_id", "hashtag"]
+    return KeyedTable(spark, path, KEYED_DELIVERY, key, partition_by="hashtag", grows_along="post_id")
 
 
 def merge_keyed_batch(batch: DataFrame, path: str) -> None:
@@ -33,10 +38,7 @@ def merge_keyed_batch(batch: DataFrame, path: str) -> None:
 
     Ties go to the greater row, so neither the order of batches nor a replay changes the outcome.
     """
+    table = keyed_delivery(batch.sparkSession, path)
     # An empty hashtag is read back from its directory as null, and has to meet itself there.
     rows = add_calendar_columns(batch).withColumn("hashtag", F.nullif("hashtag", F.lit("")))
-    keyed_delivery(batch.sparkSession, path).upsert(rows, resolve=_current_rows)
-
-
-def _current_rows(rows: DataFrame) -> DataFrame:
-    return greatest_per_key(rows, _POST_KEY, ["run_date", *FLAT_POST.names])
+    table.upsert(rows, combine=F.max_by(table.values(), F.struct("run_date", *FLAT_POST.names)))

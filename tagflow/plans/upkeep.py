@@ -1,74 +1,85 @@
-"""Keeping a delivery folder in order: compacting it, repairing a month, and checking it against landing."""
+"""Keeping a delivery folder in order: compacting and repairing it, and checking it against landing.
+
+One hashtag can hold most of the folder, so no job here rewrites a whole partition. Each replaces only the
+files that it has to change.
+"""
 
 import math
+from collections import Counter
 from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.functions.dates import next_month
+from tagflow.functions.text import fingerprint
 from tagflow.operators.flatten import add_calendar_columns
-from tagflow.schemas import DELIVERY, FLAT_POST, LANDING, layout
-from tagflow.sources.catalog import merge_schemas
-from tagflow.sources.folder import ParquetFolder
+from tagflow.schemas import FLAT_POST, LANDING
+from tagflow.sources.catalog import delivered_schema
+from tagflow.sources.folder import FILE, files_of
 from tagflow.sources.zones import delivery_folder, scan_delivery, scan_landing
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+# A file that has reached this share of the target size is left as it is.
+_FULL_SHARE = 0.75
+
 
 def compact(spark: SparkSession, delivery: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite the hashtags that have more files than their size calls for, into files of the target size.
+    """Merge the small files of every hashtag into files of the target size, without changing any row.
 
     Every new file is written by a task of its own, so a large hashtag is spread over many tasks.
     """
-    folder = delivery_folder(spark, delivery)
-    folder.recover()
-    files = {}
-    for hashtag, usage in folder.partition_usage().items():
-        needed = max(1, math.ceil(usage.bytes / target_bytes))
-        if usage.files > needed:
-            files[hashtag or ""] = needed
-    if not files:
+    delivered = _read_for_update(spark, delivery)
+    if delivered is None:
         return
+    hashtag, size = F.coalesce("hashtag", F.lit("")), F.col("_metadata.file_size")
+    small = delivered.where(size < int(target_bytes * _FULL_SHARE))
+    listing = small.select(hashtag, FILE, size).distinct().collect()
 
-    hashtag = F.coalesce("hashtag", F.lit(""))
-    *first_tasks, task_count = accumulate(files.values(), initial=0)
-    first_task = F.map_from_arrays(F.lit(list(files)), F.lit(first_tasks))[hashtag]
-    file_count = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))[hashtag]
-    # A row's place in its old file spreads even equal rows evenly, and stays the same if a task is retried.
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    rows = (
-        _delivered_rows(folder, delivery)
-        .where(hashtag.isin(list(files)))
-        .withColumn("task", (first_task + F.pmod(place, file_count)).cast("int"))
-    )
-    folder.replace_partitions(rows.repartitionById(task_count, "task").drop("task"), files)
+    old_files, stored = Counter(), Counter()
+    for name, _, file_size in listing:
+        old_files[name] += 1
+        stored[name] += file_size
+    needed = {name: math.ceil(total / target_bytes) for name, total in stored.items()}
+    new_files = {name: count for name, count in needed.items() if count < old_files[name]}
+    if new_files:
+        rows = _one_task_per_file(small.where(hashtag.isin(list(new_files))), hashtag, new_files)
+        merged = [file for name, file, _ in listing if name in new_files]
+        delivery_folder(spark, delivery).replace_files(rows.drop(FILE), merged)
 
 
 def redeliver_month(spark: SparkSession, landing: str, delivery: str, hashtag: str, month: date) -> None:
     """Put landing's rows of one hashtag and month in place of the delivered ones.
 
-    The other months share that hashtag's directory, so they are carried over. Other hashtags are not touched.
+    Rows of other months that share a file with them are carried over. No other file is touched.
     """
-    folder = delivery_folder(spark, delivery)
-    folder.recover()
     day = F.col("created_date")
     in_month = (day >= month.replace(day=1)) & (day < next_month(month))
-    in_partition = F.col("hashtag").eqNullSafe(hashtag or None)
-    kept = _delivered_rows(folder, delivery).where(in_partition & (day.isNull() | ~in_month))
-    fresh = add_calendar_columns(scan_landing(spark, landing).where((F.col("hashtag") == hashtag) & in_month))
-    folder.replace_partitions(kept.unionByName(fresh, allowMissingColumns=True), [hashtag])
+    rows = add_calendar_columns(scan_landing(spark, landing).where((F.col("hashtag") == hashtag) & in_month))
+    damaged = []
+    delivered = _read_for_update(spark, delivery)
+    if delivered is not None:
+        partition = delivered.where(F.col("hashtag").eqNullSafe(hashtag or None))
+        damaged = files_of(partition.where(in_month))
+        other_months = partition.where(F.col(FILE).isin(damaged) & (day.isNull() | ~in_month))
+        rows = other_months.drop(FILE).unionByName(rows, allowMissingColumns=True)
+    delivery_folder(spark, delivery).replace_files(rows, damaged)
 
 
 def reconcile(spark: SparkSession, landing: str, delivery: str) -> DataFrame:
-    """Per hashtag, the rows that delivery lacks and those that it holds too often, compared as multisets."""
+    """Per hashtag, the rows that delivery lacks and those that it holds too often, compared as multisets.
+
+    Rows are compared by a fingerprint of all their columns, so neither folder's texts are shuffled.
+    """
     landed = scan_landing(spark, landing).withColumn("is_landed", F.lit(True))
     delivered = scan_delivery(spark, delivery).select(*LANDING.names, F.lit(False).alias("is_landed"))
     # Delivery reads an empty hashtag back as null.
+    hashtag = F.coalesce("hashtag", F.lit("")).alias("hashtag")
     copies = (
         landed.unionByName(delivered)
-        .groupBy(*FLAT_POST.names, F.coalesce("hashtag", F.lit("")).alias("hashtag"))
+        .groupBy(hashtag, fingerprint(F.to_json(F.struct(*FLAT_POST.names))))
         .agg(F.count_if("is_landed").alias("landed"), F.count_if(~F.col("is_landed")).alias("delivered"))
     )
     shortfall = F.col("landed") - F.col("delivered")
@@ -80,8 +91,19 @@ def reconcile(spark: SparkSession, landing: str, delivery: str) -> DataFrame:
     )
 
 
-def _delivered_rows(folder: ParquetFolder, path: str) -> DataFrame:
+def _read_for_update(spark: SparkSession, delivery: str) -> DataFrame | None:
     """Delivery with every column that any of its files has, so that a rewrite drops none."""
-    if folder.is_empty():
-        return folder.read(DELIVERY)
-    return folder.read(layout(merge_schemas(folder.spark, path).schema, hashtag=DELIVERY["hashtag"].dataType))
+    folder = delivery_folder(spark, delivery)
+    folder.recover()
+    return folder.read_for_update(delivered_schema(spark, delivery))
+
+
+def _one_task_per_file(scan: DataFrame, hashtag: Column, files: dict[str, int]) -> DataFrame:
+    """Deal the rows of every hashtag evenly over as many tasks of its own as it is to have `files`."""
+    *first_tasks, task_count = accumulate(files.values(), initial=0)
+    first_task = F.map_from_arrays(F.lit(list(files)), F.lit(first_tasks))[hashtag]
+    own_tasks = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))[hashtag]
+    # A row's place in its old file spreads even equal rows evenly, and stays the same if a task is retried.
+    place = F.pmod(F.xxhash64(FILE, "_metadata.row_index"), own_tasks)
+    placed = scan.withColumn("task", (first_task + place).cast("int"))
+    return placed.repartitionById(task_count, "task").drop("task")

@@ -15,7 +15,7 @@ _ANY_WORD = "*"
 
 def distinctive_words(landed: DataFrame, n: int = 25, min_lift: float = 1.5) -> DataFrame:
     """The `n` commonest words of every hashtag among those that are `min_lift` times as common there as overall."""
-    row_words = F.array_append(F.array_distinct(words("post_text")), _ANY_WORD)
+    row_words = F.array_append(words("post_text"), _ANY_WORD)
     counts = materialize(
         landed.where(F.col("post_text").isNotNull())
         .select("hashtag", F.explode(row_words).alias("word"))

@@ -10,11 +10,12 @@ from tagflow.defaults import LANGUAGE, RESULT_CAP, WATCH_LIST
 from tagflow.functions.arguments import parse_keywords, upper_keyword
 from tagflow.functions.dates import utc_midnight, utc_month, whole_seconds_between
 from tagflow.functions.text import has_whole_word, tags, watched_tags
+from tagflow.operators.cap import cap_results
 from tagflow.operators.joins import join_lookup, with_group_total
 from tagflow.operators.pages import latest_pages
 from tagflow.operators.ranking import latest_copies
 from tagflow.operators.running import with_running
-from tagflow.operators.search import cap_results, fan_out_hashtags
+from tagflow.operators.search import fan_out_hashtags, watch_list_rows
 from tagflow.sources.scratch import materialize
 
 
@@ -45,13 +46,12 @@ def search_funnel(
         .agg(F.count("*").alias("kept_rows"), F.min("created_at").alias("oldest_kept_at"))
     )
     return (
-        archive.sparkSession.range(1)
-        .select(F.explode(F.lit(list(keywords))).alias("keyword"))
+        watch_list_rows(archive.sparkSession, keywords)
         .join(counts, "keyword", "left")
         .join(kept, "keyword", "left")
         .fillna(0)
         .select(
-            upper_keyword("keyword").alias("hashtag"),
+            "hashtag",
             "tagged_rows",
             "language_rows",
             "matched_rows",

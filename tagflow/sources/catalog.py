@@ -22,6 +22,7 @@ class SchemaConflict(ValueError):
 
 def publish(spark: SparkSession, table: str, path: str) -> None:
     """Make `table` show what the delivery folder holds now. Publishing again changes nothing."""
+    delivery_folder(spark, path).recover()
     if not spark.catalog.tableExists(_quoted(table)):
         register_table(spark, table, path)
     elif _location(spark, table).qualified() != StoragePath(spark, path).qualified():
@@ -47,7 +48,7 @@ def register_table(spark: SparkSession, table: str, path: str) -> None:
         ensure_database(spark, database)
     folder = StoragePath(spark, path)
     folder.make_folder()
-    columns = _column_list([*_delivered_fields(spark, path), DELIVERY["hashtag"]])
+    columns = _column_list(delivered_schema(spark, path))
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_quoted(table)} ({columns}) "
         "USING parquet PARTITIONED BY (hashtag) LOCATION :location",
@@ -65,7 +66,7 @@ def sync_partitions(spark: SparkSession, table: str) -> None:
 def inherit_table_schema(spark: SparkSession, table: str) -> None:
     """Add to a table the columns that only its newer files have. Older files show them as null."""
     known = spark.table(_quoted(table)).schema
-    found = _delivered_fields(spark, str(_location(spark, table)))
+    found = delivered_schema(spark, str(_location(spark, table)))
     _refuse_conflicts([*known, *found])
     known_names = {name.lower() for name in known.names}
     added = [field for field in found if field.name.lower() not in known_names]
@@ -91,6 +92,14 @@ def merge_schemas(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
+def delivered_schema(spark: SparkSession, path: str) -> StructType:
+    """The columns that the files of a delivery folder have, then the hashtag. The usual ones if it is empty."""
+    if delivery_folder(spark, path).is_empty():
+        return DELIVERY
+    in_files = [field for field in merge_schemas(spark, path).schema if field.name != "hashtag"]
+    return StructType([*in_files, DELIVERY["hashtag"]])
+
+
 def publish_portuguese_view(spark: SparkSession, view: str, table: str) -> None:
     """Show a published table under the Portuguese column names, for SQL that was written with those."""
     columns = ", ".join(f"{name} AS {PORTUGUESE_NAMES[name]}" for name in DELIVERY.names)
@@ -109,11 +118,6 @@ def export_sql(spark: SparkSession, sql: str, args: Mapping[str, Any] | None, re
     return path
 
 
-def _delivered_fields(spark: SparkSession, path: str) -> list[StructField]:
-    schema = DELIVERY if delivery_folder(spark, path).is_empty() else merge_schemas(spark, path).schema
-    return [field for field in schema if field.name != "hashtag"]
-
-
 def _refuse_conflicts(fields: Iterable[StructField]) -> None:
     seen: dict[str, DataType] = {}
     for field in fields:

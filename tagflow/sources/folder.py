@@ -2,24 +2,29 @@
 
 Spark's own overwrite deletes the old files before the new ones are in place, and its append cannot tell a
 retry from a new load. Here a change is first written in full to `_changes/draft`, where no reader looks. One
-rename to `_changes/pending` commits it. Its directories are then swapped in, and it moves on to
-`_changes/done`, which is the lasting record of it. The next writer finishes a swap that was interrupted.
+rename to `_changes/pending` commits it. Its files are then swapped in, and it moves on to `_changes/done`,
+which is the lasting record of it. The next writer finishes a swap that was interrupted.
 
-Nothing is ever deleted: replaced directories stay under `_changes/done/<name>/old`. The data remains plain
-Parquet in plain partition directories. A folder takes one writer at a time.
+Nothing is deleted: replaced files stay under `_retired`, for the owner of the folder to expire. The data
+remains plain Parquet in plain partition directories. A folder takes one writer at a time.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagflow.sources.paths import StoragePath, Usage
+from tagflow.sources.paths import StoragePath
+
+# The column in which `read_for_update` names the file of every row.
+FILE = "_file"
 
 
 class ParquetFolder:
@@ -32,33 +37,34 @@ class ParquetFolder:
 
     def read(self, schema: StructType) -> DataFrame:
         """All committed rows. Without a partition column, files in subdirectories are read too."""
-        pending = [self._change("pending", name) for name in self._changes("pending")]
+        pending = self._changes("pending")
         if not pending:
             return self._scan(self._root, schema)
-        outgoing = {name for change in pending for name in self._still_to_retire(change)}
-        current = [name for name in self._root.names() if name not in outgoing]
-        parts = [self._scan(change / "new", schema) for change in pending]
-        if current:
-            parts.append(self._scan(self._root, schema, current))
+        parts = [self._scan(self._change("pending", name) / "new", schema) for name in pending]
+        staying = self._entries_except({entry for name in pending for entry in self._still_to_retire(name)})
+        if staying:
+            parts.append(self._scan(self._root, schema, staying))
         return reduce(DataFrame.unionByName, parts)
 
+    def read_for_update(self, schema: StructType) -> DataFrame | None:
+        """The rows with their `FILE`, once any interrupted change is finished; None while there is no file."""
+        self.recover()
+        if self.is_empty():
+            return None
+        return self._scan(self._root, schema).withColumn(FILE, F.col("_metadata.file_path"))
+
     def is_empty(self) -> bool:
         return not self._root.names() and not self._changes("pending")
 
-    def partition_usage(self) -> dict[str | None, Usage]:
-        """The number and size of the files of every partition."""
-        directories = self._root.partitions(self.partition_by)
-        return {value: (self._root / name).usage() for value, name in directories.items()}
-
     def notes(self) -> list[dict[str, Any]]:
         """The notes of all committed changes."""
-        changes = [self._change(state, name) for state in ("pending", "done") for name in self._changes(state)]
-        return [self._manifest(change)["notes"] for change in changes]
+        states = ("pending", "done")
+        return [self._manifest(state, name)["notes"] for state in states for name in self._changes(state)]
 
     def recover(self) -> None:
-        """Finish any swap that a stopped job left halfway. Call it before reading rows to write back."""
+        """Finish any swap that a stopped job left halfway."""
         for name in self._changes("pending"):
-            self._apply(name)
+            self._swap_in(name)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, keeping the earlier files."""
@@ -68,46 +74,73 @@ class ParquetFolder:
     def append_once(self, rows: DataFrame, name: str, notes: Mapping[str, Any] | None = None) -> None:
         """Add rows unless a change called `name` was committed before. `notes` commit together with them."""
         self.recover()
-        self._commit(rows, name, [], notes or {})
-
-    def replace_partitions(self, rows: DataFrame, values: Iterable[Any], name: str | None = None) -> None:
-        """Retire the partitions with these values and add `rows`, in one change that `name` can make unique."""
-        self.recover()
-        wanted = {None if value in (None, "") else str(value) for value in values}
-        retire = [entry for value, entry in self._root.partitions(self.partition_by).items() if value in wanted]
-        self._commit(rows, name or uuid4().hex, retire, {})
+        self._commit(rows, [], name, notes)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Retire everything in the folder and add `rows`, in one change."""
         self.recover()
-        self._commit(rows, uuid4().hex, self._root.names(), {})
+        self._commit(rows, self._root.names())
 
-    def _commit(self, rows: DataFrame, name: str, retire: list[str], notes: Mapping[str, Any]) -> None:
+    def replace_partitions(self, rows: DataFrame, values: Iterable[Any]) -> None:
+        """Retire the partitions with these values and add `rows`, in one change."""
+        self.recover()
+        wanted = {None if value in (None, "") else str(value) for value in values}
+        directories = self._root.partitions(self.partition_by)
+        self._commit(rows, [entry for value, entry in directories.items() if value in wanted])
+
+    def replace_files(self, rows: DataFrame, files: Iterable[str], name: str | None = None) -> None:
+        """Retire the files with these `FILE` values and add `rows`, in one change that `name` can make unique."""
+        by_directory = defaultdict(set)
+        for file in files:
+            *_, directory, file_name = unquote(file).split("/")
+            by_directory[directory].add(file_name)
+        retire = []
+        for directory, file_names in by_directory.items():
+            if self.partition_by is None:
+                retire += file_names
+            elif file_names == set((self._root / directory).names()):
+                retire.append(directory)
+            else:
+                retire += [f"{directory}/{file_name}" for file_name in file_names]
+        self._commit(rows, retire, name)
+
+    def _commit(
+        self,
+        rows: DataFrame,
+        retire: list[str],
+        name: str | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
+        name = name or uuid4().hex
         if self._change("done", name).exists():
             return
         draft = self._change("draft", uuid4().hex)
         self._writer(rows).parquet(str(draft / "new"))
-        (draft / "manifest.json").write_text(json.dumps({"retire": retire, "notes": notes}))
+        (draft / "manifest.json").write_text(json.dumps({"retire": retire, "notes": notes or {}}))
         draft.move_to(self._change("pending", name))
-        self._apply(name)
+        self._swap_in(name)
 
-    def _apply(self, name: str) -> None:
+    def _swap_in(self, name: str) -> None:
         change = self._change("pending", name)
-        outgoing = self._still_to_retire(change)
-        incoming = set((change / "new").names())
-        for entry in sorted(outgoing | incoming):
-            live, staged = self._root / entry, change / f"new/{entry}"
-            if entry in outgoing:
-                live.move_to(change / f"old/{entry}")
-            if entry in incoming:
-                _move_in(staged, live)
+        for entry in self._still_to_retire(name):
+            (self._root / entry).move_to(self._retired(name, entry))
+        for entry in (change / "new").names():
+            _move_in(change / f"new/{entry}", self._root / entry)
         change.move_to(self._change("done", name))
 
-    def _still_to_retire(self, change: StoragePath) -> set[str]:
-        return set(self._manifest(change)["retire"]) - set((change / "old").names())
+    def _still_to_retire(self, name: str) -> list[str]:
+        listed = self._manifest("pending", name)["retire"]
+        return [entry for entry in listed if not self._retired(name, entry).exists()]
+
+    def _entries_except(self, outgoing: set[str]) -> list[str]:
+        """The folder's entries less `outgoing`, with single files where a directory loses only some."""
+        opened = {entry.partition("/")[0] for entry in outgoing if "/" in entry}
+        entries = [name for name in self._root.names() if name not in opened]
+        entries += [f"{name}/{file}" for name in opened for file in (self._root / name).names()]
+        return [entry for entry in entries if entry not in outgoing]
 
-    def _manifest(self, change: StoragePath) -> dict[str, Any]:
-        return json.loads((change / "manifest.json").read_text())
+    def _manifest(self, state: str, name: str) -> dict[str, Any]:
+        return json.loads((self._change(state, name) / "manifest.json").read_text())
 
     def _changes(self, state: str) -> list[str]:
         return (self._root / f"_changes/{state}").names()
@@ -115,6 +148,9 @@ class ParquetFolder:
     def _change(self, state: str, name: str) -> StoragePath:
         return self._root / f"_changes/{state}/{name}"
 
+    def _retired(self, name: str, entry: str) -> StoragePath:
+        return self._root / f"_retired/{name}/{entry}"
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write
 
@@ -126,13 +162,9 @@ class ParquetFolder:
         return reader.option("basePath", str(base)).parquet(*paths).select(*schema.names)
 
 
-def _move_in(staged: StoragePath, live: StoragePath) -> None:
-    """Move a file or directory into place. A directory that is already there takes the files one by one."""
-    if not live.exists():
-        staged.move_to(live)
-        return
-    for name in staged.names():
-        (staged / name).move_to(live / name)
+def files_of(rows: DataFrame) -> list[str]:
+    """The files that rows from `read_for_update` lie in: a part of the listing that Spark made to read them."""
+    return [row[FILE] for row in rows.select(FILE).distinct().collect()]
 
 
 def spread_files(rows: DataFrame, files: int | None) -> DataFrame:
@@ -143,3 +175,12 @@ def spread_files(rows: DataFrame, files: int | None) -> DataFrame:
 def rows_per_file(scan: DataFrame) -> DataFrame:
     """The number of rows in every file of a scan that holds any."""
     return scan.groupBy(F.col("_metadata.file_path")).agg(F.count("*").alias("row_count"))
+
+
+def _move_in(staged: StoragePath, live: StoragePath) -> None:
+    """Move a file or directory into place. A directory that is already there takes the files one by one."""
+    if not live.exists():
+        staged.move_to(live)
+        return
+    for name in staged.names():
+        (staged / name).move_to(live / name)

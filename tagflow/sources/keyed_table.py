@@ -1,78 +1,91 @@
-"""Upserts into a partitioned Parquet folder that holds one row per key."""
+"""Upserts into a Parquet folder that holds one row per key."""
 
-from collections.abc import Callable, Sequence
-from typing import Any
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagflow.sources.folder import ParquetFolder
-from tagflow.sources.scratch import materialize
+from tagflow.operators.joins import broadcast_if_small, within_range
+from tagflow.sources.folder import FILE, ParquetFolder, files_of
+from tagflow.sources.scratch import materialize, scratch_scope
 
 
 class KeyedTable:
-    """A table in which the key decides the partition, so a batch only meets the partitions it touches.
+    """A table in which a merge appends the new keys and rewrites only the files in which a row changes.
 
-    New keys are appended. A partition is rewritten only if one of its stored rows really changes.
+    `grows_along` names a key column of non-null integers that tend to rise from batch to batch, such as
+    post ids. A batch is then compared only with the files that overlap its own range of them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], partition_by: str
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        partition_by: str | None = None,
+        grows_along: str | None = None,
     ) -> None:
         self.schema = schema
         self.key = list(key)
-        self.partition_by = partition_by
+        self._grows_along = grows_along
         self._folder = ParquetFolder(spark, path, partition_by)
 
     def read(self) -> DataFrame:
         return self._folder.read(self.schema)
 
     def read_for_update(self) -> DataFrame | None:
-        """The stored rows, once any interrupted change is finished; None while there are none."""
-        self._folder.recover()
-        return None if self._folder.is_empty() else self.read()
+        """The stored rows with their `FILE`; None before the first change."""
+        return self._folder.read_for_update(self.schema)
 
-    def upsert(
-        self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame] | None = None, name: str | None = None
-    ) -> None:
+    def values(self) -> Column:
+        """The columns outside the key, as one struct."""
+        return F.struct(*(name for name in self.schema.names if name not in self.key))
+
+    def upsert(self, rows: DataFrame, combine: Column | None = None, name: str | None = None) -> None:
         """Merge rows into the table.
 
-        `resolve` reduces rows to one per key. It decides within the batch and between the batch and the
-        table. Without it, `rows` must hold each key once, and they replace what is stored. A merge that
-        would change the table again if it were repeated, such as a sum, needs a `name`: it then counts once.
+        `combine` is an aggregate that reduces the rows of a key to one struct like `values`. It decides
+        within the batch, and between the batch and the table. Without it, `rows` must hold each key once
+        and replace what is stored. A merge that would change the table again if it were repeated, such as
+        a sum, needs a `name`: it then counts once.
         """
-        incoming = (resolve(rows) if resolve else rows).select(*self.schema.names)
+        if combine is not None:
+            rows = rows.groupBy(*self.key).agg(combine.alias("after")).select(*self.key, "after.*")
         stored = self.read_for_update()
         if stored is None:
-            self.exchange(incoming, name=name)
+            self.exchange(rows, name=name)
             return
-        incoming = materialize(incoming)
-        stored = stored.where(self._in_partitions(self._partitions_of(incoming)))
-        previous = materialize(self._match(stored, incoming, "left_semi"))
-        merged = resolve(incoming.unionByName(previous)) if resolve else incoming
-        changed = materialize(merged.select(*self.schema.names).subtract(previous))
-        if not changed.isEmpty():
-            self.exchange(changed, self._match(previous, changed, "left_semi"), name)
+        with scratch_scope(rows.sparkSession):
+            changed = materialize(self._changes(stored, materialize(rows.select(*self.schema.names)), combine))
+            if not changed.isEmpty():
+                self.exchange(changed, changed.where(F.col(FILE).isNotNull()), name)
 
     def exchange(self, incoming: DataFrame, outgoing: DataFrame | None = None, name: str | None = None) -> None:
-        """Add the `incoming` rows and take out the stored `outgoing` rows, in one change."""
-        rewritten = [] if outgoing is None else self._partitions_of(outgoing)
+        """Add `incoming` and take out `outgoing`, a materialized table of keys and their `FILE`, in one change."""
+        files = [] if outgoing is None else files_of(outgoing)
         rows = incoming.select(*self.schema.names)
-        if rewritten:
-            kept = self._match(self.read().where(self._in_partitions(rewritten)), outgoing, "left_anti")
-            rows = rows.unionByName(kept)
-        self._folder.replace_partitions(rows.hint("rebalance", self.partition_by), rewritten, name)
-
-    def _partitions_of(self, rows: DataFrame) -> list[Any]:
-        """One value per directory that the rows belong in."""
-        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
+        if files:
+            neighbours = self.read_for_update().where(F.col(FILE).isin(files))
+            rows = rows.unionByName(self._match(neighbours, outgoing, "anti").drop(FILE))
+        self._folder.replace_files(rows, files, name)
 
-    def _in_partitions(self, values: list[Any]) -> Column:
-        column = F.col(self.partition_by)
-        listed = column.isin([value for value in values if value is not None])
-        return listed | column.isNull() if None in values else listed
+    def _changes(self, stored: DataFrame, batch: DataFrame, combine: Column | None) -> DataFrame:
+        """The new state of every key that the batch changes, with the `FILE` of its old state if it has one."""
+        if self._grows_along:
+            stored = stored.where(within_range(self._grows_along, batch))
+        if combine is None:
+            combine = F.max_by(self.values(), F.col(FILE).isNull())
+        previous = self._match(stored, batch, "semi").withColumn("before", self.values())
+        return (
+            batch.unionByName(previous, allowMissingColumns=True)
+            .groupBy(*self.key)
+            .agg(combine.alias("after"), F.max("before").alias("before"), F.max(FILE).alias(FILE))
+            .where(~F.col("after").eqNullSafe(F.col("before")))
+            .select(*self.key, "after.*", FILE)
+        )
 
-    def _match(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        same_key = [F.col(f"rows.{name}").eqNullSafe(F.col(f"others.{name}")) for name in self.key]
-        return rows.alias("rows").join(others.alias("others"), same_key, how)
+    def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        same_key = [F.col(f"rows.{name}").eqNullSafe(F.col(f"keys.{name}")) for name in self.key]
+        return rows.alias("rows").join(broadcast_if_small(keys).alias("keys"), same_key, how)

@@ -2,33 +2,39 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cached_property
 from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-class Usage(NamedTuple):
-    files: int
-    bytes: int
-
-
 class StoragePath:
     """Listing, renaming and small marker files, through the Hadoop client of a Spark session."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._text = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> StoragePath:
-        return StoragePath(self._spark, f"{self}/{name}")
+        child = StoragePath(self._spark, f"{self}/{name}")
+        child._fs = self._fs
+        return child
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+
+    @cached_property
+    def _fs(self) -> JavaObject:
+        return self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
     def qualified(self) -> str:
         """The absolute path with its scheme, for comparing two paths."""
@@ -53,21 +59,27 @@ class StoragePath:
                 found[None if value == NULL_PARTITION else unquote(value)] = name
         return found
 
-    def usage(self) -> Usage:
-        """The number and size of the files at or below this path."""
-        summary = self._fs.getContentSummary(self._path)
-        return Usage(summary.getFileCount(), summary.getLength())
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create a folder that is removed when the application ends. It must not exist yet."""
-        if self.exists():
-            raise FileExistsError(self._text)
-        self.make_folder()
+    def make_folder_until_exit(self) -> None:
+        """Create a new folder that is removed when the application ends."""
+        self._make_new_folder()
         self._fs.deleteOnExit(self._path)
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator[StoragePath]:
+        """Create a new folder that is removed when the block ends."""
+        self._make_new_folder()
+        try:
+            yield self
+        finally:
+            self._fs.delete(self._path, True)
+
     def move_to(self, target: StoragePath) -> None:
         """Rename to `target`, which must not exist."""
         if target.exists():
@@ -90,3 +102,8 @@ class StoragePath:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    def _make_new_folder(self) -> None:
+        if self.exists():
+            raise FileExistsError(self._text)
+        self.make_folder()

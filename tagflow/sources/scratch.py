@@ -1,21 +1,36 @@
 """Intermediate tables in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from threading import Lock
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tagflow.sources.paths import StoragePath
 
-_PROCESS_FOLDER = f"tagflow-{uuid4().hex}"
+_APPLICATION_FOLDER = f"tagflow-{uuid4().hex}"
+_creating = Lock()
+_scope: ContextVar[StoragePath | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path that every executor can reach. It lasts until the application ends."""
-    parent = StoragePath(spark, f"{_shared_root(spark).rstrip('/')}/{_PROCESS_FOLDER}")
-    if not parent.exists():
-        parent.make_temporary_folder()
-    return f"{parent}/{label}-{uuid4().hex}"
+    """A new path that every executor can reach. It lasts as long as the application or the `scratch_scope`."""
+    return f"{_scope.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables of a block when it ends, so that a long-running job does not pile them up."""
+    with StoragePath(spark, scratch_folder(spark, "scope")).temporary_folder() as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -30,6 +45,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """The size of the files of a materialized table."""
+    folders = {unquote(file.rpartition("/")[0]) for file in table.inputFiles()}
+    if not folders:
+        raise ValueError("only a materialized table has a measured size")
+    return sum(StoragePath(table.sparkSession, folder).size() for folder in folders)
+
+
+def _application_folder(spark: SparkSession) -> StoragePath:
+    folder = StoragePath(spark, _shared_root(spark)) / _APPLICATION_FOLDER
+    with _creating:
+        if not folder.exists():
+            folder.make_folder_until_exit()
+    return folder
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:

@@ -1,6 +1,7 @@
 """The two Parquet zones: landing, which is flat, and delivery, which has one directory per hashtag."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagflow.defaults import LANDING_FILES
@@ -14,9 +15,10 @@ def scan_landing(spark: SparkSession, path: str, schema: StructType = LANDING) -
 
 
 def scan_portuguese_landing(spark: SparkSession, path: str) -> DataFrame:
-    """Read landing files whose columns have the Portuguese names, under the usual ones."""
-    stored = layout(**{PORTUGUESE_NAMES[field.name]: field.dataType for field in LANDING})
-    return scan_landing(spark, path, stored).toDF(*LANDING.names)
+    """Read a landing folder in which some or all files have the Portuguese column names."""
+    both = layout(LANDING, **{PORTUGUESE_NAMES[field.name]: field.dataType for field in LANDING})
+    columns = [F.coalesce(name, PORTUGUESE_NAMES[name]).alias(name) for name in LANDING.names]
+    return scan_landing(spark, path, both).select(*columns)
 
 
 def write_landing(rows: DataFrame, path: str, files: int | None = LANDING_FILES) -> None:
