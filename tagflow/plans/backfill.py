@@ -8,14 +8,9 @@ from pyspark.sql import functions as F
 
 from tagflow.defaults import LANGUAGE, RESULT_CAP, WATCH_LIST
 from tagflow.functions.dates import month_starts, next_month, utc_midnight, utc_month
+from tagflow.operators.cap import cap_results
 from tagflow.operators.flatten import landing_rows
-from tagflow.operators.search import (
-    cap_results,
-    fan_out_hashtags,
-    filter_language,
-    filter_since_date,
-    search_posts,
-)
+from tagflow.operators.search import fan_out_hashtags, filter_language, filter_since_date, search_posts
 from tagflow.schemas import LANDING_BY_RUN
 from tagflow.sources.folder import ParquetFolder
 

@@ -31,11 +31,8 @@ def compact(spark: SparkSession, delivery: str, target_bytes: int = TARGET_FILE_
 
     Every new file is written by a task of its own, so a large hashtag is spread over many tasks.
     """
-    delivered = _read_for_update(spark, delivery)
-    if delivered is None:
-        return
     hashtag, size = F.coalesce("hashtag", F.lit("")), F.col("_metadata.file_size")
-    small = delivered.where(size < int(target_bytes * _FULL_SHARE))
+    small = _read_for_update(spark, delivery).where(size < int(target_bytes * _FULL_SHARE))
     listing = small.select(hashtag, FILE, size).distinct().collect()
 
     old_files, stored = Counter(), Counter()
@@ -57,14 +54,11 @@ def redeliver_month(spark: SparkSession, landing: str, delivery: str, hashtag: s
     """
     day = F.col("created_date")
     in_month = (day >= month.replace(day=1)) & (day < next_month(month))
-    rows = add_calendar_columns(scan_landing(spark, landing).where((F.col("hashtag") == hashtag) & in_month))
-    damaged = []
-    delivered = _read_for_update(spark, delivery)
-    if delivered is not None:
-        partition = delivered.where(F.col("hashtag").eqNullSafe(hashtag or None))
-        damaged = files_of(partition.where(in_month))
-        other_months = partition.where(F.col(FILE).isin(damaged) & (day.isNull() | ~in_month))
-        rows = other_months.drop(FILE).unionByName(rows, allowMissingColumns=True)
+    landed = scan_landing(spark, landing).where((F.col("hashtag") == hashtag) & in_month)
+    partition = _read_for_update(spark, delivery).where(F.col("hashtag").eqNullSafe(hashtag or None))
+    damaged = files_of(partition.where(in_month))
+    other_months = partition.where(F.col(FILE).isin(damaged) & (day.isNull() | ~in_month))
+    rows = other_months.drop(FILE).unionByName(add_calendar_columns(landed), allowMissingColumns=True)
     delivery_folder(spark, delivery).replace_files(rows, damaged)
 
 

@@ -46,11 +46,10 @@ class ParquetFolder:
             parts.append(self._scan(self._root, schema, staying))
         return reduce(DataFrame.unionByName, parts)
 
-    def read_for_update(self, schema: StructType) -> DataFrame | None:
-        """The rows with their `FILE`, once any interrupted change is finished; None while there is no file."""
+    def read_for_update(self, schema: StructType) -> DataFrame:
+        """The rows with their `FILE`, once any interrupted change is finished. A missing folder is created."""
         self.recover()
-        if self.is_empty():
-            return None
+        self._root.make_folder()
         return self._scan(self._root, schema).withColumn(FILE, F.col("_metadata.file_path"))
 
     def is_empty(self) -> bool:

@@ -35,8 +35,8 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._folder.read(self.schema)
 
-    def read_for_update(self) -> DataFrame | None:
-        """The stored rows with their `FILE`; None before the first change."""
+    def read_for_update(self) -> DataFrame:
+        """The stored rows with their `FILE`."""
         return self._folder.read_for_update(self.schema)
 
     def values(self) -> Column:
@@ -53,12 +53,11 @@ class KeyedTable:
         """
         if combine is not None:
             rows = rows.groupBy(*self.key).agg(combine.alias("after")).select(*self.key, "after.*")
-        stored = self.read_for_update()
-        if stored is None:
+        if self._folder.is_empty():
             self.exchange(rows, name=name)
             return
         with scratch_scope(rows.sparkSession):
-            changed = materialize(self._changes(stored, materialize(rows.select(*self.schema.names)), combine))
+            changed = materialize(self._changes(materialize(rows.select(*self.schema.names)), combine))
             if not changed.isEmpty():
                 self.exchange(changed, changed.where(F.col(FILE).isNotNull()), name)
 
@@ -71,8 +70,9 @@ class KeyedTable:
             rows = rows.unionByName(self._match(neighbours, outgoing, "anti").drop(FILE))
         self._folder.replace_files(rows, files, name)
 
-    def _changes(self, stored: DataFrame, batch: DataFrame, combine: Column | None) -> DataFrame:
-        """The new state of every key that the batch changes, with the `FILE` of its old state if it has one."""
+    def _changes(self, batch: DataFrame, combine: Column | None) -> DataFrame:
+        """The new state of every key that the batch changes, with the `FILE` of its old state, if any."""
+        stored = self.read_for_update()
         if self._grows_along:
             stored = stored.where(within_range(self._grows_along, batch))
         if combine is None:

@@ -4,28 +4,21 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, TimestampType
+from pyspark.sql.types import TimestampType
 
 from tagflow.defaults import LANGUAGE, WATCH_LIST
 from tagflow.operators.flatten import landing_rows
-from tagflow.operators.ranking import least_per_key
 from tagflow.operators.search import fan_out_hashtags, filter_language
 from tagflow.schemas import KEYED_LANDING, layout
 from tagflow.sources.keyed_table import KeyedTable
-from tagflow.streaming.runner import for_each_batch, run_streams
+from tagflow.streaming.runner import run_streams, upsert_each_batch
 
-_KEY = ("post_id", "hashtag")
-_STORED = layout(KEYED_LANDING, fetched_at=TimestampType(), id_range=LongType())
-
-# Ids grow with time, so a batch falls into few ranges of ids and is compared with those only. The ranges
-# wrap around, which bounds the number of directories whatever the ids are.
-_IDS_PER_RANGE_BITS = 46
-_RANGES = 256
+_COLLECTED = layout(KEYED_LANDING, fetched_at=TimestampType())
 
 
 def collected_posts(spark: SparkSession, path: str) -> KeyedTable:
     """The landing table that `collect_stream` keeps: one row per post and hashtag."""
-    return KeyedTable(spark, path, _STORED, _KEY, partition_by="id_range")
+    return KeyedTable(spark, path, _COLLECTED, ["post_id", "hashtag"], grows_along="post_id")
 
 
 def collect_stream(
@@ -36,16 +29,9 @@ def collect_stream(
     lang: str = LANGUAGE,
     every: str | None = None,
 ) -> None:
-    """Land every post once per watched hashtag, as it was first fetched, in whatever order its copies come."""
-    matches = fan_out_hashtags(filter_language(posts, lang), keywords).withColumns(
-        {"post_id": F.col("id"), "id_range": F.pmod(F.shiftright("id", _IDS_PER_RANGE_BITS), _RANGES)}
-    )
-
-    def land(batch: DataFrame, name: str) -> None:
-        collected_posts(batch.sparkSession, landing).upsert(batch, _first_copies, name)
-
-    run_streams(for_each_batch(landing_rows(matches, _STORED), land, checkpoint), every=every)
-
-
-def _first_copies(rows: DataFrame) -> DataFrame:
-    return least_per_key(rows, _KEY, ["fetched_at"])
+    """Land every post once per watched hashtag, as it was first fetched, whatever order its copies come in."""
+    matches = fan_out_hashtags(filter_language(posts, lang), keywords).withColumn("post_id", F.col("id"))
+    table = collected_posts(posts.sparkSession, landing)
+    first_copy = F.min_by(table.values(), "fetched_at")
+    writer = upsert_each_batch(landing_rows(matches, _COLLECTED), table, checkpoint, first_copy)
+    run_streams(writer, every=every)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagflow.schemas import KEYED_LANDING, LANDING_BY_RUN, RAW_POST
 from tagflow.sources.scratch import scratch_folder
 from tagflow.sources.tables import table_path
-from tagflow.streaming import authors, collect, volume
+from tagflow.streaming import audience, collect, profiles, sessions, volume
 from tagflow.streaming.runner import watch_folder
 
 
@@ -24,14 +24,14 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str, work_dir: str | Non
     """On-time and late rows per watched hashtag and hour."""
     table, checkpoint = _folders(spark, work_dir)
     volume.count_hours(_post_stream(spark, data_dir), table, f"{table}_late_rows", checkpoint)
-    return volume.hourly_counts(spark, table).read().drop("year")
+    return volume.hourly_counts(spark, table).read()
 
 
 def stream_sliding_authors(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Distinct authors per watched hashtag and sliding 24-hour window."""
     table, checkpoint = _folders(spark, work_dir)
-    volume.count_window_authors(_post_stream(spark, data_dir), table, checkpoint)
-    return volume.window_authors(spark, table).read().drop("year")
+    audience.count_window_authors(_post_stream(spark, data_dir), table, checkpoint)
+    return audience.window_authors(spark, table).read()
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -39,21 +39,21 @@ def stream_daily_summary(spark: SparkSession, data_dir: str, work_dir: str | Non
     table, checkpoint = _folders(spark, work_dir)
     landed = watch_folder(spark, table_path(data_dir, "landing_posts"), LANDING_BY_RUN)
     volume.summarise_days(landed, table, checkpoint)
-    return volume.daily_summary(spark, table).read().drop("year")
+    return volume.daily_summary(spark, table).read()
 
 
 def stream_author_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every author's bursts of activity."""
     table, checkpoint = _folders(spark, work_dir)
-    authors.track_sessions(_post_stream(spark, data_dir), table, checkpoint)
-    return authors.author_sessions(spark, table).read().drop("bucket")
+    sessions.track_sessions(_post_stream(spark, data_dir), table, checkpoint)
+    return sessions.author_sessions(spark, table).read().drop("sightings")
 
 
 def stream_author_profiles(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every author's latest profile and counters."""
     table, checkpoint = _folders(spark, work_dir)
-    authors.track_profiles(_post_stream(spark, data_dir), table, checkpoint)
-    return authors.author_profiles(spark, table).read().drop("last_post_id", "bucket")
+    profiles.track_profiles(_post_stream(spark, data_dir), table, checkpoint)
+    return profiles.author_profiles(spark, table).read().drop("last_post_id")
 
 
 def _post_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
-"""What the streaming jobs share: the file source, named batches, and running until done."""
+"""What the streaming jobs share: the file source, named batches, upserting sinks and running until done."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tagflow.sources.keyed_table import KeyedTable
+from tagflow.sources.scratch import scratch_scope
+
 FILES_PER_BATCH = 10_000
 
 # Spark's default passes over a file that is a week older than the newest one it has seen.
@@ -16,22 +19,34 @@ def watch_folder(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files at or below a path as a stream. A long backlog is worked off in several batches."""
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_FILE_AGE}
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    reader = spark.readStream.options(
+        recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE
+    )
+    return reader.schema(schema).parquet(path)
 
 
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint: str
 ) -> DataStreamWriter:
-    """Hand every batch to `handle`, with a name that it has again if it is replayed and no other batch has."""
+    """Hand every batch to `handle`, with a name that no other batch has and that a replay has again."""
 
     def handle_named(batch: DataFrame, batch_no: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{stream_id}-{batch_no}")
+        spark = batch.sparkSession
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with scratch_scope(spark):
+            handle(batch, f"{stream_id}-{batch_no}")
 
     return stream.writeStream.foreachBatch(handle_named).option("checkpointLocation", checkpoint)
 
 
+def upsert_each_batch(
+    stream: DataFrame, table: KeyedTable, checkpoint: str, combine: Column | None = None
+) -> DataStreamWriter:
+    """Upsert the rows of every batch into `table`; for an aggregate, the groups that the batch changed."""
+    writer = for_each_batch(stream, lambda batch, name: table.upsert(batch, combine, name), checkpoint)
+    return writer.outputMode("update")
+
+
 def run_streams(*writers: DataStreamWriter, every: str | None = None) -> None:
     """Run streams side by side until they have caught up, or without end at the interval `every`.
 

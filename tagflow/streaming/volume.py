@@ -1,35 +1,24 @@
-"""Live tables of how much is posted under every hashtag, and by how many people."""
+"""Live tables of how much is posted under every hashtag, by hour and by day."""
 
 from collections.abc import Iterable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, TimestampType
 
 from tagflow.defaults import LANGUAGE, WATCH_LIST
-from tagflow.functions.dates import DAY, HOUR, MICROS_PER_SECOND, created_date, time_slot
+from tagflow.functions.dates import DAY, MICROS_PER_SECOND
 from tagflow.functions.text import REPOST_MARK
-from tagflow.operators.flatten import author_columns
 from tagflow.operators.search import fan_out_hashtags, filter_language
 from tagflow.schemas import layout
 from tagflow.sources.folder import ParquetFolder
 from tagflow.sources.keyed_table import KeyedTable
-from tagflow.sources.scratch import materialize
-from tagflow.streaming.history import SlotHistory
-from tagflow.streaming.runner import for_each_batch, run_streams
+from tagflow.streaming.runner import for_each_batch, run_streams, upsert_each_batch
 
 LATE_AFTER_SECONDS = DAY
-SLIDE_SECONDS = 6 * HOUR
-SLIDES_PER_WINDOW = 4
 
 _HOURLY = layout(
-    hashtag=StringType(),
-    hour_start=TimestampType(),
-    on_time_rows=LongType(),
-    late_rows=LongType(),
-    year=IntegerType(),
+    hashtag=StringType(), hour_start=TimestampType(), on_time_rows=LongType(), late_rows=LongType()
 )
 _DAILY = layout(
     hashtag=StringType(),
@@ -38,31 +27,17 @@ _DAILY = layout(
     repost_rows=LongType(),
     max_followers=IntegerType(),
     last_run_date=DateType(),
-    year=IntegerType(),
-)
-_WINDOWS = layout(
-    hashtag=StringType(),
-    window_start=TimestampType(),
-    window_end=TimestampType(),
-    author_count=LongType(),
-    year=IntegerType(),
 )
-_ACTIVE_AUTHORS = layout(hashtag=StringType(), user_id=LongType())
 
 
 def hourly_counts(spark: SparkSession, path: str) -> KeyedTable:
     """The table that `count_hours` keeps."""
-    return KeyedTable(spark, path, _HOURLY, ["hashtag", "hour_start"], partition_by="year")
+    return KeyedTable(spark, path, _HOURLY, ["hashtag", "hour_start"])
 
 
 def daily_summary(spark: SparkSession, path: str) -> KeyedTable:
     """The table that `summarise_days` keeps."""
-    return KeyedTable(spark, path, _DAILY, ["hashtag", "created_date"], partition_by="year")
-
-
-def window_authors(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that `count_window_authors` keeps."""
-    return KeyedTable(spark, path, _WINDOWS, ["hashtag", "window_start"], partition_by="year")
+    return KeyedTable(spark, path, _DAILY, ["hashtag", "created_date"])
 
 
 def count_hours(
@@ -86,11 +61,12 @@ def count_hours(
     counts = (
         rows.groupBy("hashtag", F.window("created_at", "1 hour"))
         .agg(F.count_if(~is_late).alias("on_time_rows"), F.count_if(is_late).alias("late_rows"))
-        .withColumns({"hour_start": F.col("window.start"), "year": F.year(created_date("window.start"))})
+        .withColumn("hour_start", F.col("window.start"))
     )
+    set_aside = ParquetFolder(spark, late_path).append_once
     run_streams(
-        _store_updates(counts, hourly_counts(spark, path), f"{checkpoint}/counts"),
-        for_each_batch(rows.where(is_late), ParquetFolder(spark, late_path).append_once, f"{checkpoint}/late"),
+        upsert_each_batch(counts, hourly_counts(spark, path), f"{checkpoint}/counts"),
+        for_each_batch(rows.where(is_late), set_aside, f"{checkpoint}/late"),
         every=every,
     )
 
@@ -106,63 +82,4 @@ def summarise_days(landed: DataFrame, path: str, checkpoint: str, every: str | N
         F.max("follower_count").alias("max_followers"),
         F.max("run_date").alias("last_run_date"),
     )
-    table = daily_summary(landed.sparkSession, path)
-    run_streams(_store_updates(days.withColumn("year", F.year("created_date")), table, checkpoint), every=every)
-
-
-def count_window_authors(
-    posts: DataFrame,
-    path: str,
-    checkpoint: str,
-    keywords: Iterable[str] = WATCH_LIST,
-    lang: str = LANGUAGE,
-    every: str | None = None,
-) -> None:
-    """Count the distinct authors of every watched hashtag in 24-hour windows that start every six hours.
-
-    Who posted when grows with the data, so it is kept in files beside the checkpoint, not in the stream's
-    state. A batch adds to a window only the authors that the window has not seen.
-    """
-    activity = (
-        fan_out_hashtags(filter_language(posts, lang), keywords)
-        .select("hashtag", *author_columns("user_id"), time_slot("created_at", SLIDE_SECONDS).alias("slot"))
-        .dropna()
-    )
-    update = partial(_add_new_authors, path, f"{checkpoint}/authors")
-    run_streams(for_each_batch(activity, update, f"{checkpoint}/progress"), every=every)
-
-
-def _store_updates(aggregates: DataFrame, table: KeyedTable, checkpoint: str) -> DataStreamWriter:
-    """After every batch, upsert the groups that it changed."""
-    writer = for_each_batch(aggregates, lambda changed, _name: table.upsert(changed), checkpoint)
-    return writer.outputMode("update")
-
-
-def _add_new_authors(path: str, history_path: str, batch: DataFrame, name: str) -> None:
-    spark = batch.sparkSession
-    history = SlotHistory(spark, history_path, _ACTIVE_AUTHORS, SLIDE_SECONDS)
-    arrived = materialize(batch.distinct())
-    newcomers = _window_members(arrived)
-    reach = SLIDES_PER_WINDOW - 1
-    earlier = history.around(arrived, F.col("slot") - reach, F.col("slot") + reach)
-    if earlier is not None:
-        newcomers = newcomers.subtract(_window_members(earlier.join(arrived, ["hashtag", "user_id"], "semi")))
-
-    start = F.timestamp_seconds(F.col("first_slot") * SLIDE_SECONDS)
-    end = F.timestamp_seconds((F.col("first_slot") + SLIDES_PER_WINDOW) * SLIDE_SECONDS)
-    additions = newcomers.withColumns(
-        {"window_start": start, "window_end": end, "author_count": F.lit(1), "year": F.year(created_date(start))}
-    )
-    # Counts go first: a batch that is replayed before they are stored must not find itself in the history.
-    window_authors(spark, path).upsert(additions, _add_up_authors, name)
-    history.append_once(arrived, name)
-
-
-def _window_members(activity: DataFrame) -> DataFrame:
-    first_slot = F.explode(F.sequence(F.col("slot") - (SLIDES_PER_WINDOW - 1), "slot"))
-    return activity.select("hashtag", "user_id", first_slot.alias("first_slot")).distinct()
-
-
-def _add_up_authors(rows: DataFrame) -> DataFrame:
-    windows = rows.groupBy("hashtag", "window_start", "window_end", "year")
-    return windows.agg(F.sum("author_count").alias("author_count"))
+    run_streams(upsert_each_batch(days, daily_summary(landed.sparkSession, path), checkpoint), every=every)
