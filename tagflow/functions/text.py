@@ -40,14 +40,9 @@ def _all_tags(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(from_first_mark), F.lit(_TAG), 1)
 
 
-def without_tags(text: Column | str) -> Column:
-    """The text in lower case, with a space in place of every tag."""
-    return F.regexp_replace(F.lower(text), _TAG, " ")
-
-
-def has_whole_word(lower_text: Column, keyword: str) -> Column:
-    """Whether a valid keyword occurs with no tag character directly before or after it."""
-    return lower_text.rlike(rf"(?<![{TAG_CHARACTERS}]{{1,2}}){keyword}(?![{TAG_CHARACTERS}])")
+def tokens(text: Column | str) -> Column:
+    """Every longest run of tag characters in the lower-cased text, with or without a "#" before it."""
+    return F.regexp_extract_all(F.lower(text), F.lit(f"[{TAG_CHARACTERS}]+"), 0)
 
 
 def mentions(text: Column | str) -> Column:
@@ -71,7 +66,7 @@ def is_repost(text: Column | str) -> Column:
 
 
 def link_hosts(text: Column | str) -> Column:
-    """The distinct hosts that a text links to, in lower case and without "www.". Cut-off ones are left out."""
+    """The distinct hosts that a text links to, in lower case and without "www.", unless they are cut off."""
     hosts = F.transform(
         F.regexp_extract_all(text, F.lit(_HOST), 1),
         lambda host: F.regexp_replace(F.rtrim(F.lower(host), F.lit(".")), r"^www\.", ""),
@@ -85,12 +80,12 @@ def words(text: Column | str) -> Column:
 
 
 def terms(text: Column | str) -> Column:
-    """The words of a text in order, with its tags in their places and with their "#". They may hold digits."""
+    """The words and tags of a text in order, the tags with their "#". Terms may hold digits."""
     return F.array_remove(_matches_outside(text, f"{_TAG}|{_TERM}", marker="@|://"), "")
 
 
 def _matches_outside(text: Column | str, pattern: str, marker: str) -> Column:
-    """The matches in the lower-cased text. A piece between white space that has `marker` in it gives just ""."""
+    """The matches in the lower-cased text. A piece between white space with `marker` in it gives ""."""
     marked_piece = rf"(?:\A|\s)\S*?(?:{marker})\S*"
     return F.regexp_extract_all(F.lower(text), F.lit(rf"(?U){marked_piece}|({pattern})"), 1)
 

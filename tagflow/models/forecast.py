@@ -17,10 +17,11 @@ def forecast_daily_volume(landed: DataFrame, days: int = 14) -> DataFrame:
     The forecast is a hashtag's recent level times a factor for the weekday. Surges pass, so a day counts for
     no more than about twice the median of the four weeks up to it.
     """
-    series = daily_series(landed, "actual_rows", F.count("*")).withColumn("weekday", F.weekday("created_date"))
+    counts = daily_series(landed, "actual_rows", F.count("*"), min_days=days)
+    series = counts.withColumn("weekday", F.weekday("created_date"))
     last_weeks = Window.partitionBy("hashtag").orderBy("day_no").rowsBetween(1 - _USUAL_DAYS, 0)
-    ceiling = 2 * F.percentile("actual_rows", 0.5).over(last_weeks) + 2
-    history = series.where(F.col("days_left") >= days).withColumn("calm_rows", F.least("actual_rows", ceiling))
+    calm_rows = F.least("actual_rows", 2 * F.percentile("actual_rows", 0.5).over(last_weeks) + 2)
+    history = series.where(F.col("days_left") >= days).withColumn("calm_rows", calm_rows)
     factors = _weekday_factors(history)
 
     recency = F.pow(0.5, (F.col("days_left") - days) / _HALF_LIFE_DAYS)

@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from tagflow.sources.scratch import materialize
 
-_FEATURE_OF = {"following_count": "log_following", "follower_count": "log_followers", "user_post_count": "log_posts"}
+_FEATURE_OF = {
+    "following_count": "log_following",
+    "follower_count": "log_followers",
+    "user_post_count": "log_posts",
+}
 
 
 def author_segments(landed: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:

@@ -5,15 +5,15 @@ from datetime import date
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagflow.defaults import LANGUAGE, WATCH_LIST
 from tagflow.functions.arguments import parse_keywords, upper_keyword
 from tagflow.functions.dates import utc_midnight
-from tagflow.functions.text import watched_tags, without_tags, words
+from tagflow.functions.text import watched_tags, words
 from tagflow.operators.ranking import latest_copies
-from tagflow.sources.scratch import materialize
+from tagflow.sources.scratch import materialize_measured
 
 # Words are hashed into this many features, so the model's size does not grow with the vocabulary.
 _FEATURES = 2**17
@@ -29,33 +29,34 @@ def suggest_hashtag(
     keyword.
     """
     keywords = parse_keywords(keywords)
-    posts = materialize(_examples(archive, scored_from, keywords, lang))
-    posts = HashingTF(numFeatures=_FEATURES, binary=True, inputCol="words", outputCol="features").transform(posts)
-    training = posts.where(~F.col("is_scored") & F.col("keyword").isNotNull())
-    scored = posts.where("is_scored")
-
-    learned = sorted(row.keyword for row in training.select("keyword").distinct().collect())
-    if learned:
-        labelled = training.withColumn("label", F.array_position(F.lit(learned), F.col("keyword")) - 1)
-        scored = NaiveBayes(probabilityCol="", rawPredictionCol="").fit(labelled).transform(scored)
-        suggestion = F.lit(learned)[F.col("prediction").cast("int")]
-    else:
-        suggestion = F.lit(keywords[0])
+    is_scored, keyword = F.col("is_scored"), F.col("keyword")
+    examples, (labels,) = materialize_measured(
+        _examples(archive, scored_from, keywords, lang),
+        F.sort_array(F.collect_set(F.when(~is_scored, keyword))),
+    )
+    hasher = HashingTF(numFeatures=_FEATURES, binary=True, inputCol="words", outputCol="features")
+    scored, suggestion = hasher.transform(examples.where(is_scored)), F.lit(keywords[0])
+    if labels:
+        label = F.array_position(F.lit(labels), keyword) - 1
+        training = hasher.transform(examples.where(~is_scored)).withColumn("label", label)
+        model = NaiveBayes(probabilityCol="", rawPredictionCol="").fit(training)
+        scored, suggestion = model.transform(scored), F.lit(labels)[F.col("prediction").cast("int")]
     return scored.select(
-        "id", upper_keyword("keyword").alias("actual_hashtag"), upper_keyword(suggestion).alias("suggested_hashtag")
+        "id",
+        upper_keyword(keyword).alias("actual_hashtag"),
+        upper_keyword(suggestion).alias("suggested_hashtag"),
     )
 
 
 def _examples(archive: DataFrame, scored_from: date, keywords: Sequence[str], lang: str) -> DataFrame:
+    """The posts to score and the labelled ones before them, with their `keyword` and the `words` to go by."""
     text = F.when(F.col("lang") == lang, F.col("full_text")).alias("text")
     is_scored = (F.col("created_at") >= utc_midnight(scored_from)).alias("is_scored")
+    # `words` leaves out tags. An underscore in a keyword's place keeps a longer tag in one piece for that.
+    without_keywords = F.regexp_replace(F.lower("text"), "|".join(keywords), "_")
     return (
         latest_copies(archive, text, is_scored, watched_tags("full_text", keywords).alias("found"))
         .dropna()
-        .where(F.size("found") <= 1)
-        .select("id", "is_scored", F.get("found", 0).alias("keyword"), _visible_words(keywords).alias("words"))
+        .where((F.size("found") == 1) | (F.col("is_scored") & (F.size("found") == 0)))
+        .select("id", "is_scored", F.get("found", 0).alias("keyword"), words(without_keywords).alias("words"))
     )
-
-
-def _visible_words(keywords: Sequence[str]) -> Column:
-    return words(F.regexp_replace(without_tags("text"), "|".join(keywords), " "))

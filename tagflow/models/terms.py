@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagflow.defaults import LANGUAGE, WATCH_LIST
@@ -56,9 +56,7 @@ def similar_terms(
 def _neighbour_counts(archive: DataFrame, keywords: Sequence[str], lang: str, window: int) -> DataFrame:
     """How often each `context` stands near each `term`. The null context counts the term's own uses."""
     texts = latest_copies(archive, F.when(F.col("lang") == lang, F.col("full_text")).alias("text"))
-    # A keyword is one term whether it is written as a tag or as a word.
-    tagged_keywords = [f"#{keyword}" for keyword in keywords]
-    sequence = F.transform(terms("text"), lambda term: F.when(term.isin(tagged_keywords), F.substr(term, F.lit(2))).otherwise(term))
+    sequence = F.transform(terms("text"), lambda term: _untagged_keyword(term, keywords))
     position = F.col("position")
     before = F.slice("terms", F.greatest(position - window, F.lit(0)) + 1, F.least(position, F.lit(window)))
     after = F.slice("terms", position + 2, window)
@@ -72,6 +70,12 @@ def _neighbour_counts(archive: DataFrame, keywords: Sequence[str], lang: str, wi
     )
 
 
+def _untagged_keyword(term: Column, keywords: Sequence[str]) -> Column:
+    """A keyword is one term whether it is written as a tag or as a word."""
+    is_tagged_keyword = term.isin([f"#{keyword}" for keyword in keywords])
+    return F.when(is_tagged_keyword, F.substr(term, F.lit(2))).otherwise(term)
+
+
 def _association(counts: DataFrame) -> DataFrame:
     """The pointwise mutual information of every term and context, where it is positive."""
     smoothed = F.sum("count") ** _CONTEXT_SMOOTHING

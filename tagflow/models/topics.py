@@ -1,7 +1,10 @@
 """Discovering the themes of posts."""
 
+import math
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,51 +25,58 @@ def post_topics(
     becoming a theme of its own. The model knows the `vocabulary_size` commonest words that at least
     `min_texts` wordings have. Rows with none of them get a null theme, so a month's shares add up to 1.
     """
-    stop_words = StopWordsRemover.loadDefaultStopWords("portuguese")
-    wording = F.filter(F.array_distinct(words("post_text")), lambda word: ~word.isin(stop_words))
     rows = materialize(
         landed.where(F.col("created_date").isNotNull())
-        .groupBy("hashtag", month_start("created_date").alias("month_start"), F.sort_array(wording).alias("words"))
+        .withColumn("wording", F.sort_array(F.coalesce(words("post_text"), F.array())))
+        .groupBy("hashtag", month_start("created_date").alias("month_start"), "wording")
         .count()
     )
-    texts = materialize(rows.select("words").distinct())
-    vocabulary = _commonest_words(texts, vocabulary_size, min_texts)
+    wordings = materialize(rows.select("wording").distinct())
+    vocabulary = _commonest_words(wordings, vocabulary_size, min_texts)
+    no_theme = {"topic_no": F.lit(None).cast("int"), "topic_words": F.lit(None).cast("string")}
+    themed = rows.withColumns(no_theme)
     if vocabulary:
-        rows = _with_themes(rows, texts, vocabulary, topics, seed)
-    else:
-        rows = rows.withColumns({"topic_no": F.lit(None).cast("int"), "topic_words": F.lit(None).cast("string")})
+        is_known = _has_any(list(vocabulary))
+        model = _learn_themes(wordings.where(is_known), vocabulary, topics, seed)
+        name = F.lit(_theme_names(model, list(vocabulary)))[F.col("topic_no")].alias("topic_words")
+        named = model.transform(rows.where(is_known)).select(*rows.columns, "topic_no", name)
+        themed = named.unionByName(themed.where(~is_known))
     month = Window.partitionBy("hashtag", "month_start")
     return (
-        rows.groupBy("hashtag", "month_start", "topic_no", "topic_words")
+        themed.groupBy("hashtag", "month_start", "topic_no", "topic_words")
         .agg(F.sum("count").alias("row_count"))
         .withColumn("topic_share", F.col("row_count") / F.sum("row_count").over(month))
     )
 
 
-def _commonest_words(texts: DataFrame, size: int, min_texts: int) -> list[str]:
-    counts = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-    common = counts.where(F.col("count") >= min_texts).orderBy(F.desc("count"), "word").limit(size)
-    return [row.word for row in common.collect()]
-
+def _commonest_words(wordings: DataFrame, size: int, min_texts: int) -> dict[str, float]:
+    """The words with their inverse document frequency, smoothed so that no word weighs nothing."""
+    total = wordings.count()
+    counts = wordings.select(F.explode("wording").alias("word")).groupBy("word").count()
+    is_stop_word = F.col("word").isin(StopWordsRemover.loadDefaultStopWords("portuguese"))
+    common = counts.where(~is_stop_word & (F.col("count") >= min_texts))
+    commonest = common.orderBy(F.desc("count"), "word").limit(size).collect()
+    return {word: math.log1p(total / count) for word, count in commonest}
 
-def _with_themes(rows: DataFrame, texts: DataFrame, vocabulary: list[str], topics: int, seed: int) -> DataFrame:
-    has_known_word = _has_any(vocabulary)
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
-    counted = counter.transform(texts.where(has_known_word))
-    weigher = IDF(inputCol="counts", outputCol="features").fit(counted)
-    clusters = KMeans(k=topics, seed=seed, distanceMeasure="cosine", predictionCol="topic_no")
-    model = clusters.fit(weigher.transform(counted))
 
-    names = [
-        " ".join(vocabulary[index] for index in (-centre).argsort(stable=True)[:_WORDS_PER_NAME] if centre[index] > 0)
-        for centre in model.clusterCenters()
+def _learn_themes(wordings: DataFrame, vocabulary: dict[str, float], topics: int, seed: int) -> PipelineModel:
+    stages = [
+        CountVectorizerModel.from_vocabulary(list(vocabulary), inputCol="wording", outputCol="counts"),
+        ElementwiseProduct(scalingVec=list(vocabulary.values()), inputCol="counts", outputCol="features"),
+        KMeans(k=topics, seed=seed, distanceMeasure="cosine", predictionCol="topic_no"),
     ]
-    themed = model.transform(weigher.transform(counter.transform(rows.where(has_known_word))))
-    named = themed.select(*rows.columns, "topic_no", F.lit(names)[F.col("topic_no")].alias("topic_words"))
-    return named.unionByName(rows.where(~has_known_word), allowMissingColumns=True)
+    return Pipeline(stages=stages).fit(wordings)
+
+
+def _theme_names(model: PipelineModel, vocabulary: list[str]) -> list[str]:
+    names = []
+    for centre in model.stages[-1].clusterCenters():
+        heaviest = (-centre).argsort(stable=True)[:_WORDS_PER_NAME]
+        names.append(" ".join(vocabulary[index] for index in heaviest if centre[index] > 0))
+    return names
 
 
 def _has_any(vocabulary: list[str]) -> Column:
-    """Whether a row's `words` hold one of the vocabulary. Words are letters only, so they need no escaping."""
+    """Whether a row's `wording` holds a known word. Words are letters only, so they need no escaping."""
     listed = ", ".join(f"'{word}'" for word in vocabulary)
-    return F.expr(f"words IS NOT NULL AND exists(words, word -> word IN ({listed}))")
+    return F.expr(f"exists(wording, word -> word IN ({listed}))")

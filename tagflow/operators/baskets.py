@@ -49,7 +49,7 @@ def frequent_sets(baskets: DataFrame, min_weight: int, max_size: int) -> DataFra
 
 
 def similar_items(baskets: DataFrame, min_shared: int, one_in: int) -> DataFrame:
-    """The items `a` and `b` that share at least `min_shared` baskets, and one in `one_in` of those with either.
+    """Items `a` and `b` that share at least `min_shared` baskets, and one in `one_in` of those with either.
 
     Such items differ in frequency by no more than the factor `one_in`, so no others are paired.
     """

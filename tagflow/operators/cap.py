@@ -10,7 +10,7 @@ from tagflow.defaults import RESULT_CAP
 from tagflow.functions.dates import DAY, HOUR, time_slot
 from tagflow.operators.joins import broadcast_if_small
 from tagflow.operators.ranking import top_per_group
-from tagflow.sources.scratch import materialize
+from tagflow.sources.scratch import materialize_measured
 
 # Of two matches from the same instant, the one that is higher in these columns counts as newer.
 ARCHIVE_TIES = ("id", "fetched_at")
@@ -69,7 +69,7 @@ def cap_looking_back(
 
 
 def _look_back_days(rows_per_day: dict[int | None, int], least_rows: int, most_rows: int) -> Iterator[int]:
-    """The first days of ever longer periods that end with the newest day, within the given numbers of rows."""
+    """The first days of ever longer periods up to the newest day that hold the given numbers of rows."""
     covered = 0
     for day in sorted(rows_per_day.keys() - {None}, reverse=True):
         covered += rows_per_day[day]
@@ -80,7 +80,7 @@ def _look_back_days(rows_per_day: dict[int | None, int], least_rows: int, most_r
 
 def _find_cutoffs(matches: DataFrame, n: int, by: Sequence[str]) -> _Cutoffs:
     newer = F.sum("count").over(Window.partitionBy(*by).orderBy(F.desc("hour"))) - F.col("count")
-    table = materialize(
+    cutoffs = (
         matches.groupBy(*by, _hour().alias("hour"))
         .count()
         .withColumn("newer", newer)
@@ -88,7 +88,8 @@ def _find_cutoffs(matches: DataFrame, n: int, by: Sequence[str]) -> _Cutoffs:
         .groupBy(*by)
         .agg(F.min("hour").alias("first_hour"), F.sum("count").alias("rows"))
     )
-    summary = table.agg(F.min("first_hour"), F.max("rows"), F.count_if(F.col("rows") >= n)).first()
+    is_full = F.col("rows") >= n
+    table, summary = materialize_measured(cutoffs, F.min("first_hour"), F.max("rows"), F.count_if(is_full))
     return _Cutoffs(table.drop("rows"), *summary)
 
 

@@ -45,8 +45,8 @@ def label_hashtag(rows: DataFrame, keyword: str) -> DataFrame:
 
 
 def enforce_schema(rows: DataFrame, schema: StructType = FLAT_POST) -> DataFrame:
-    """Bind rows to the columns and types of a schema. A value that does not fit fails the job."""
-    return rows.to(schema)
+    """Bind rows to a schema's columns and types. A missing column or a value that does not fit fails."""
+    return rows.select(*schema.names).to(schema)
 
 
 def landing_rows(matches: DataFrame, schema: StructType = LANDING) -> DataFrame:

@@ -1,63 +1,66 @@
 """Graph algorithms on a table of distinct edges from `src` to `dst`.
 
 Every step is a join and an aggregate that is reduced before its shuffle. The neighbours of a node are never
-gathered in one row or one task, however many they are.
+gathered in one row or one task, however many they are. Results are written to scratch tables as the steps go,
+which keeps plans short and limits what a lost executor undoes.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagflow.operators.joins import broadcast_if_small
-from tagflow.sources.scratch import materialize, scratch_folder
+from tagflow.sources.scratch import materialize, materialize_measured, scratch_folder, write_measured
 
 # The outgoing edges of a node are split into lanes of about this many.
 EDGES_PER_LANE = 100_000
 
-# Steps between two materializations, which bound the length of a plan and the work that a failure undoes.
-_STEPS_PER_TABLE = 5
-
 
 def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """Every node's degrees and PageRank `score`. A node without outgoing edges gives its score to all nodes.
 
-    Each step moves scores along the edges and then tops all nodes up equally, back to a sum of 1. So the
-    result is a weighted sum of walks: where an equal share for every node has got to after 0, 1, 2... moves.
-    Computing the walks first spares every step a global sum and a join with the list of nodes.
+    A score is what the node `received` along edges, plus an equal share of whatever is missing to a sum of 1.
     """
     with _in_lanes(edges) as (nodes, links):
-        tables = [nodes.select("id", "lanes", F.lit(1.0).alias("mass"), F.lit(0).alias("moves"))]
-        for done in range(0, steps, _STEPS_PER_TABLE):
-            walk, next_walks = tables[-1].where(F.col("moves") == done), []
-            for moves in range(done + 1, min(done + _STEPS_PER_TABLE, steps) + 1):
-                received = F.sum(damping * F.col("mass") / F.col("out_degree")).alias("mass")
-                walk = _send(walk, links).groupBy("id", "lanes").agg(received)
-                next_walks.append(walk.withColumn("moves", F.lit(moves)))
-            tables.append(materialize(reduce(DataFrame.unionByName, next_walks)))
-    walks = reduce(DataFrame.unionByName, tables)
-    weights = _walk_weights(dict(walks.groupBy("moves").sum("mass").collect()), steps)
-    scores = walks.groupBy("id").agg(F.sum(F.col("mass") * F.lit(weights)[F.col("moves")]).alias("score"))
-    return nodes.join(scores, "id").select("node", "score", "in_degree", "out_degree")
+        node_count = max(nodes.count(), 1)
+        nothing = nodes.select("id", "lanes", F.lit(0.0).alias("received"))
+        scores, equal_share = nothing, 1 / node_count
+        for _ in range(steps):
+            passed_on = damping * (F.col("received") + equal_share) / F.col("out_degree")
+            shares = _send(scores, links).select("id", "lanes", passed_on.alias("received"))
+            sums = shares.unionByName(nothing).groupBy("id", "lanes").agg(F.sum("received").alias("received"))
+            scores, (total,) = materialize_measured(sums, F.sum("received"))
+            equal_share = (1 - (total or 0.0)) / node_count
+    score = (F.col("received") + equal_share).alias("score")
+    return nodes.join(scores, "id").select("node", score, "in_degree", "out_degree")
 
 
 def propagate_labels(pairs: DataFrame, steps: int = 10) -> DataFrame:
     """Every node's `label` after `steps` votes among itself and its neighbours; ties go to the least label.
 
-    `pairs` holds every undirected edge once, and every node starts with its own name as its label.
+    `pairs` holds every undirected edge once, and every node starts with its own name as its label. Once a
+    vote changes nothing, the remaining ones would not either, and are left out.
     """
     ends = F.array("src", "dst")
     voters = pairs.select(F.explode(ends).alias("voter"), "*").select("voter", F.explode(ends)).distinct()
+    winner = F.min_by("label", F.struct(-F.col("votes"), "label")).alias("label")
+    own_label = F.max(F.when(F.col("is_own"), F.col("label"))).alias("before")
     with _in_lanes(voters.toDF("src", "dst")) as (nodes, links):
         labels = nodes.select("id", "lanes", F.col("id").alias("label"))
-        for step in range(1, steps + 1):
-            votes = _send(labels, links).groupBy("id", "lanes", "label").count()
-            winner = F.min_by("label", F.struct(-F.col("count"), "label"))
-            labels = votes.groupBy("id", "lanes").agg(winner.alias("label"))
-            if step % _STEPS_PER_TABLE == 0 or step == steps:
-                labels = materialize(labels)
+        for _ in range(steps):
+            voted = (
+                _send(labels, links)
+                .groupBy("id", "lanes", "label")
+                .agg(F.count("*").alias("votes"), F.bool_or(F.col("sender") == F.col("id")).alias("is_own"))
+                .groupBy("id", "lanes")
+                .agg(winner, own_label)
+            )
+            labels, (changes,) = materialize_measured(voted, F.count_if(F.col("label") != F.col("before")))
+            if not changes:
+                break
     names = broadcast_if_small(nodes.select("id", "node"))
     named = labels.join(names, "id").join(names.toDF("label", "label_name"), "label")
     return named.select("node", F.col("label_name").alias("label"))
@@ -72,16 +75,15 @@ def shortest_hops(edges: DataFrame, start: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "reached")
     level = start.select("node", F.lit(None).cast(start.schema["node"].dataType).alias("via"))
     schema = level.withColumn("hops", F.lit(0)).schema
-    hops = 0
-    while True:
-        level.write.parquet(f"{folder}/hops={hops}")
+    for hops in count():
+        frontier, (size,) = write_measured(level, f"{folder}/hops={hops}", F.count("*"))
         reached = spark.read.schema(schema).parquet(folder)
-        frontier = reached.where(F.col("hops") == hops).select(F.col("node").alias("src"))
-        if frontier.isEmpty():
-            return reached
-        neighbours = edges.join(frontier, "src", "semi").groupBy(F.col("dst").alias("node"))
-        level = neighbours.agg(F.min("src").alias("via")).join(reached, "node", "anti")
-        hops += 1
+        if not size:
+            break
+        outgoing = edges.join(broadcast_if_small(frontier), F.col("src") == F.col("node"), "semi")
+        neighbours = outgoing.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("via"))
+        level = neighbours.join(reached, "node", "anti")
+    return reached
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -93,16 +95,18 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     """
     links = materialize(_downward(pairs))
     while True:
-        nodes = materialize(_least_parents(links))
-        if nodes.where(F.col("links") > 1).isEmpty():
+        nodes, (unsettled,) = materialize_measured(_least_parents(links), F.count_if(F.col("links") > 1))
+        if not unsettled:
             roots = links.select(F.col("parent").alias("child"), "parent").distinct()
             return links.unionByName(roots).toDF("node", "component")
-        adopted = nodes.select("node", "least_parent")
-        ends = links.join(adopted.toDF("child", "of_child"), "child").join(
-            adopted.toDF("parent", "of_parent"), "parent", "left"
-        )
+        adopted = broadcast_if_small(nodes.select("node", "least_parent"))
         lower = F.when(F.col("parent") == F.col("of_child"), F.col("child")).otherwise(F.col("of_child"))
-        links = materialize(_downward(ends.select(lower, F.coalesce("of_parent", "parent")).toDF("src", "dst")))
+        moved = (
+            links.join(adopted.toDF("child", "of_child"), "child")
+            .join(adopted.toDF("parent", "of_parent"), "parent", "left")
+            .select(lower.alias("src"), F.coalesce("of_parent", "parent").alias("dst"))
+        )
+        links = materialize(_downward(moved))
 
 
 @contextmanager
@@ -146,16 +150,8 @@ def _in_lanes(edges: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
 def _send(values: DataFrame, links: DataFrame) -> DataFrame:
     """Every node's row once per outgoing link, under the `id` and `lanes` of the node that receives it."""
     in_lanes = values.withColumn("lane", F.explode(F.sequence(F.lit(1), "lanes")))
-    return links.join(in_lanes.withColumnRenamed("id", "sender").drop("lanes"), ["sender", "lane"])
-
-
-def _walk_weights(total_mass: dict[int, float], steps: int) -> list[float]:
-    """The weight of the walk of 0, 1, 2... moves. The walk of k moves is the top-up made k steps ago."""
-    weights: list[float] = []
-    for _ in range(steps + 1):
-        moving = sum(weight * total_mass.get(moves, 0.0) for moves, weight in enumerate(weights, start=1))
-        weights.insert(0, (1.0 - moving) / total_mass.get(0, 1.0))
-    return weights
+    senders = in_lanes.withColumnRenamed("id", "sender").drop("lanes")
+    return links.join(senders.hint("shuffle_hash"), ["sender", "lane"])
 
 
 def _downward(pairs: DataFrame) -> DataFrame:

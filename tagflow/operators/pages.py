@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagflow.defaults import RESULT_CAP
+from tagflow.operators.joins import join_lookup
 from tagflow.operators.ranking import greatest_per_key, top_per_group
 
 
@@ -32,4 +33,5 @@ def first_results(pages: DataFrame, cap: int = RESULT_CAP) -> DataFrame:
         .where("wanted > 0")
     )
     wanted_posts = F.slice(F.array_compact("posts"), 1, F.col("wanted").cast("int"))
-    return unnest_pages(pages.join(needed, "page_id").withColumn("posts", wanted_posts).drop("wanted"))
+    cut_to_cap = join_lookup(pages, needed, "page_id").withColumn("posts", wanted_posts)
+    return unnest_pages(cut_to_cap.drop("wanted"))

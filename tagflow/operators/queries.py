@@ -28,7 +28,9 @@ def posts_in_language(spark: SparkSession, data_dir: str, lang: str = LANGUAGE)
     return search.filter_language(raw_posts(spark, data_dir), lang).select("id", "fetched_at", "lang")
 
 
-def posts_after_last_seen_id(spark: SparkSession, data_dir: str, seen_by: date = date(2024, 1, 1)) -> DataFrame:
+def posts_after_last_seen_id(
+    spark: SparkSession, data_dir: str, seen_by: date = date(2024, 1, 1)
+) -> DataFrame:
     """The archive rows with an id above every id that was fetched before a day."""
     posts = raw_posts(spark, data_dir)
     last_id = posts.where(F.col("fetched_at") < dates.utc_midnight(seen_by)).agg(F.max("id")).first()[0]
@@ -37,7 +39,8 @@ def posts_after_last_seen_id(spark: SparkSession, data_dir: str, seen_by: date =
 
 def posts_since_date(spark: SparkSession, data_dir: str, since: date = date(2024, 1, 1)) -> DataFrame:
     """The archive rows created from a day on."""
-    return search.filter_since_date(raw_posts(spark, data_dir), since).select("id", "fetched_at", "created_at")
+    recent = search.filter_since_date(raw_posts(spark, data_dir), since)
+    return recent.select("id", "fetched_at", "created_at")
 
 
 def full_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +73,7 @@ def capped_matches(spark: SparkSession, data_dir: str, cap: int = RESULT_CAP) ->
 def page_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post of every saved result page."""
     posts = unnest_pages(search_pages(spark, data_dir))
-    return posts.select("page_id", "id", "created_at", "lang", "full_text", *flatten.author_columns("user_id"))
+    return posts.select("page_id", "id", "created_at", "lang", "full_text", F.col("user.id").alias("user_id"))
 
 
 def keyed_rows_as_landing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,7 +90,8 @@ def watch_list_rows(spark: SparkSession, keywords: str | Iterable[str]) -> DataF
 
 def id_of_keyword(ids: Mapping[str, int | None]) -> Column:
     """The id that a mapping has for a row's `keyword`."""
-    return F.map_from_arrays(F.lit(list(ids)), F.lit(list(ids.values())).cast("array<long>"))[F.col("keyword")]
+    by_keyword = F.map_from_arrays(F.lit(list(ids)), F.lit(list(ids.values())).cast("array<long>"))
+    return by_keyword[F.col("keyword")]
 
 
 def match_watch_table(tagged: DataFrame, watch_list: DataFrame) -> DataFrame:

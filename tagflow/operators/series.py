@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 from tagflow.sources.scratch import materialize
 
 
-def daily_series(landed: DataFrame, name: str, count: Column) -> DataFrame:
+def daily_series(landed: DataFrame, name: str, count: Column, min_days: int = 1) -> DataFrame:
     """The aggregate `count` of every hashtag on every day from the earliest to the latest of all, 0 if none.
 
-    `day_no` counts the days since the first one and `days_left` those until the last.
+    `day_no` counts the days since the first one and `days_left` those until the last. A series that would be
+    shorter than `min_days` starts that much earlier.
     """
     dated = landed.where(F.col("created_date").isNotNull())
     counts = materialize(dated.groupBy("hashtag", "created_date").agg(count.alias(name)))
-    span = counts.select(F.struct(F.min("created_date").alias("first"), F.max("created_date").alias("last")))
+    last = F.max("created_date")
+    first = F.least(F.min("created_date"), F.date_sub(last, min_days - 1))
+    span = counts.select(F.struct(first.alias("first"), last.alias("last")))
     return (
         counts.select("hashtag")
         .distinct()

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagflow.defaults import LANGUAGE, RESULT_CAP, WATCH_LIST
@@ -37,12 +37,9 @@ def monthly_backfill(
         rows = own_month_runs(posts, run_dates[0], run_dates[-1], keywords, lang, cap)
     else:
         rows = overlapping_runs(posts, run_dates, keywords, lang, cap)
-    _by_run(posts.sparkSession, landing).replace_partitions(rows.hint("rebalance", "run_date"), run_dates)
-
-
-def scan_backfill(spark: SparkSession, landing: str) -> DataFrame:
-    """Read a backfilled landing folder with the `run_date` of every row."""
-    return _by_run(spark, landing).read(LANDING_BY_RUN)
+    # The files keep their own `run_date`, so readers of landing need not know of the directories.
+    by_run = rows.withColumn("run", F.col("run_date")).hint("rebalance", "run")
+    ParquetFolder(posts.sparkSession, landing, partition_by="run").replace_partitions(by_run, run_dates)
 
 
 def overlapping_runs(
@@ -67,7 +64,3 @@ def own_month_runs(
     in_period = filter_since_date(filter_language(posts, lang), first_run, until=next_month(last_run))
     matches = fan_out_hashtags(in_period, keywords).withColumn("run_date", utc_month("created_at"))
     return landing_rows(cap_results(matches, cap, by=["run_date", "keyword"]), LANDING_BY_RUN)
-
-
-def _by_run(spark: SparkSession, landing: str) -> ParquetFolder:
-    return ParquetFolder(spark, landing, partition_by="run_date")

@@ -114,8 +114,9 @@ def collect_new_posts(
     highest_ids = dict(kept.groupBy("keyword").agg(F.max("id")).collect())
     folder.append_once(spread_files(landing_rows(kept), files), uuid4().hex, {"highest_ids": highest_ids})
 
-    searches = search.watch_list_rows(spark, since_ids).withColumn("since_id", search.id_of_keyword(since_ids))
-    return _with_landed_ids(searches, kept, "keyword").drop("keyword")
+    searches = search.watch_list_rows(spark, since_ids)
+    bounded = searches.withColumn("since_id", search.id_of_keyword(since_ids))
+    return _with_landed_ids(bounded, kept, "keyword").drop("keyword")
 
 
 def _with_landed_ids(searches: DataFrame, landed: DataFrame, key: str) -> DataFrame:

@@ -33,12 +33,12 @@ def keyed_delivery(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, KEYED_DELIVERY, key, partition_by="hashtag", grows_along="post_id")
 
 
-def merge_keyed_batch(batch: DataFrame, path: str) -> None:
+def merge_keyed_batch(keyed: DataFrame, delivery: str) -> None:
     """Merge landed rows that carry `post_id` and `run_date` into a keyed delivery; the latest run wins.
 
     Ties go to the greater row, so neither the order of batches nor a replay changes the outcome.
     """
-    table = keyed_delivery(batch.sparkSession, path)
+    table = keyed_delivery(keyed.sparkSession, delivery)
     # An empty hashtag is read back from its directory as null, and has to meet itself there.
-    rows = add_calendar_columns(batch).withColumn("hashtag", F.nullif("hashtag", F.lit("")))
+    rows = add_calendar_columns(keyed).withColumn("hashtag", F.nullif("hashtag", F.lit("")))
     table.upsert(rows, combine=F.max_by(table.values(), F.struct("run_date", *FLAT_POST.names)))

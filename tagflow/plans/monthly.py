@@ -84,7 +84,7 @@ class MonthlyRuns:
         landed = {day for notes in folder.notes() for day in notes.get("run_dates", [])}
         missing = [day for day in due if str(day) not in landed]
         if missing:
-            rows = overlapping_runs(self.posts, missing, self.keywords, self.lang, self.cap).drop("run_date")
+            rows = overlapping_runs(self.posts, missing, self.keywords, self.lang, self.cap)
             notes = {"run_dates": [str(day) for day in missing]}
             folder.append_once(spread_files(rows, self.files), f"run-{missing[0]}", notes)
 

@@ -18,10 +18,10 @@ from tagflow.functions.arguments import LowerBound
 from tagflow.functions.dates import utc_midnight
 from tagflow.operators.flatten import add_calendar_columns
 from tagflow.plans import collect, summaries
-from tagflow.plans.backfill import monthly_backfill, scan_backfill
+from tagflow.plans.backfill import monthly_backfill
 from tagflow.plans.deliver import delivery_job
 from tagflow.plans.monthly import MonthlyRuns
-from tagflow.schemas import KEYED_LANDING
+from tagflow.schemas import KEYED_LANDING, LANDING_BY_RUN
 from tagflow.sources import catalog, tables
 from tagflow.sources.scratch import materialize, scratch_folder
 from tagflow.sources.tables import raw_posts, table_path
@@ -108,14 +108,14 @@ def backfill_overlapping(spark: SparkSession, data_dir: str, cap: int = RESULT_C
     """A year of landed runs that each have only a lower bound."""
     landing = scratch_folder(spark, "landing")
     monthly_backfill(raw_posts(spark, data_dir), landing, FIRST_RUN, LAST_RUN, cap=cap)
-    return scan_backfill(spark, landing)
+    return scan_landing(spark, landing, LANDING_BY_RUN)
 
 
 def backfill_by_month(spark: SparkSession, data_dir: str, cap: int = RESULT_CAP) -> DataFrame:
     """A year of landed runs that each keep to their own month."""
     landing = scratch_folder(spark, "landing")
     monthly_backfill(raw_posts(spark, data_dir), landing, FIRST_RUN, LAST_RUN, cap=cap, bounded=True)
-    return scan_backfill(spark, landing)
+    return scan_landing(spark, landing, LANDING_BY_RUN)
 
 
 def deliver_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +209,7 @@ def export_sql_result(
 def adhoc_sql(
     spark: SparkSession, data_dir: str, sql: str = BUSIEST_DAYS_SQL, args: Mapping[str, Any] | None = None
 ) -> DataFrame:
-    """Any statement on the published table, named `IDENTIFIER(:table)`; by default each month's busiest day."""
+    """Any statement on the published table `IDENTIFIER(:table)`; by default each month's busiest day."""
     table, _ = _deliver_and_publish(spark, data_dir)
     return catalog.catalog_sql(spark, sql, {"table": table, **(args or {})})
 

@@ -24,9 +24,8 @@ def top_authors(landed: DataFrame, n: int = 20) -> DataFrame:
             F.max(F.struct("run_date", "created_date", "follower_count", "screen_name")).alias("latest"),
             F.count_distinct("created_date").alias("active_days"),
         )
-        .select(
-            "hashtag", "rank_no", "user_id", "latest.screen_name", "latest.follower_count", "row_count", "active_days"
-        )
+        .withColumns({name: F.col("latest")[name] for name in ("screen_name", "follower_count")})
+        .select("hashtag", "rank_no", "user_id", "screen_name", "follower_count", "row_count", "active_days")
     )
 
 
@@ -52,8 +51,8 @@ def audience_overlap(landed: DataFrame) -> DataFrame:
     Authors are counted per combination of hashtags first, so pairs are formed once per combination. The
     hashtags are the searched ones: the watch list bounds them, not the data.
     """
-    authors = landed.dropna(subset="user_id").groupBy("user_id").agg(F.collect_set("hashtag").alias("hashtags"))
-    combinations = count_baskets(authors, "hashtags")
+    authors = landed.dropna(subset="user_id").groupBy("user_id").agg(F.collect_set("hashtag").alias("used"))
+    combinations = count_baskets(authors, "used")
     sizes = item_totals(combinations)
     # The combination of all hashtags, with no authors, yields the pairs that share nobody.
     all_hashtags = sizes.agg(F.sort_array(F.collect_list("item")).alias("items"), F.lit(0).alias("weight"))
@@ -72,7 +71,7 @@ def audience_overlap(landed: DataFrame) -> DataFrame:
 
 
 def author_concentration(landed: DataFrame) -> DataFrame:
-    """How far heavy posters dominate a hashtag: the top author's share, the top percent's, and the Gini index.
+    """How far heavy posters dominate a hashtag: the top author's and top percent's share, and Gini index.
 
     Authors are never sorted. Equally active ones are taken as one block, and r rows make fewer than
     sqrt(2r) blocks.

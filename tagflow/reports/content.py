@@ -14,7 +14,7 @@ _ANY_WORD = "*"
 
 
 def distinctive_words(landed: DataFrame, n: int = 25, min_lift: float = 1.5) -> DataFrame:
-    """The `n` commonest words of every hashtag among those that are `min_lift` times as common there as overall."""
+    """Every hashtag's `n` commonest words among those that are `min_lift` times as common as overall."""
     row_words = F.array_append(words("post_text"), _ANY_WORD)
     counts = materialize(
         landed.where(F.col("post_text").isNotNull())
@@ -22,7 +22,8 @@ def distinctive_words(landed: DataFrame, n: int = 25, min_lift: float = 1.5) ->
         .groupBy("hashtag", "word")
         .agg(F.count("*").alias("row_count"))
     )
-    sizes = counts.where(F.col("word") == _ANY_WORD).select("hashtag", F.col("row_count").cast("double").alias("size"))
+    size = F.col("row_count").cast("double").alias("size")
+    sizes = counts.where(F.col("word") == _ANY_WORD).select("hashtag", size)
     all_rows = sizes.select(F.sum("size")).scalar()
     telling = (
         counts.where(F.col("word") != _ANY_WORD)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tagflow.defaults import LANGUAGE, RESULT_CAP, WATCH_LIST
 from tagflow.functions.arguments import parse_keywords, upper_keyword
 from tagflow.functions.dates import utc_midnight, utc_month, whole_seconds_between
-from tagflow.functions.text import has_whole_word, tags, watched_tags
+from tagflow.functions.text import tags, tokens, watched_tags
 from tagflow.operators.cap import cap_results
 from tagflow.operators.joins import join_lookup, with_group_total
 from tagflow.operators.pages import latest_pages
@@ -26,7 +26,7 @@ def search_funnel(
     lang: str = LANGUAGE,
     cap: int = RESULT_CAP,
 ) -> DataFrame:
-    """Per keyword, the rows that are left after each condition of a search, and those that the cap cuts off."""
+    """Per keyword, the rows left after each condition of a search, and those that the cap cuts off."""
     keywords = parse_keywords(keywords)
     in_language = F.col("lang") == lang
     is_match = in_language & (F.col("created_at") >= utc_midnight(since))
@@ -65,11 +65,26 @@ def search_funnel(
 def missed_keyword_posts(
     archive: DataFrame, keywords: Iterable[str] = WATCH_LIST, lang: str = LANGUAGE
 ) -> DataFrame:
-    """Posts that name a keyword without having it as a tag: in a longer tag, as a bare word or inside a word."""
-    texts = archive.withColumn("text", F.when(F.col("lang") == lang, F.lower("full_text")))
-    misses = F.array_compact(F.array(*(_miss(keyword) for keyword in parse_keywords(keywords))))
-    posts = latest_copies(texts.withColumn("tags", tags("text")), misses.alias("misses"))
-    return posts.select("id", F.inline("misses"))
+    """Posts that name a keyword without having it as a tag: in a longer tag, as a word or inside a word.
+
+    Few posts miss a keyword, and only their texts are shuffled and looked at more closely.
+    """
+    text, keyword = F.col("text"), F.col("keyword")
+    named = F.array(*(F.when(text.contains(name), name).otherwise("") for name in parse_keywords(keywords)))
+    copies = archive.withColumn("text", F.when(F.col("lang") == lang, F.lower("full_text"))).withColumn(
+        "missed", F.array_except(F.array_remove(named, ""), tags(text))
+    )
+    miss_kind = (
+        F.when(F.col("near_tag").isNotNull(), "longer_tag")
+        .when(F.array_contains(tokens(text), keyword), "bare_word")
+        .otherwise("inside_word")
+    )
+    return (
+        latest_copies(copies, "missed", F.when(F.size("missed") > 0, text).alias("text"))
+        .withColumn("keyword", F.explode("missed"))
+        .withColumn("near_tag", F.array_min(F.filter(tags(text), lambda tag: tag.contains(keyword))))
+        .select("id", "keyword", miss_kind.alias("miss_kind"), "near_tag")
+    )
 
 
 def hashtag_language_mix(archive: DataFrame, keywords: Iterable[str] = WATCH_LIST) -> DataFrame:
@@ -86,7 +101,7 @@ def hashtag_language_mix(archive: DataFrame, keywords: Iterable[str] = WATCH_LIS
 
 
 def page_coverage_audit(pages: DataFrame) -> DataFrame:
-    """Per saved search, its missing, retried and empty pages, and how many of its entries are distinct posts."""
+    """Per saved search, its missing, retried and empty pages, its entries and its distinct posts."""
     saved = pages.groupBy("search_id").agg(F.count("*").alias("saved_pages"))
     entries = latest_pages(pages, F.array_compact("posts")["id"].alias("ids")).select(
         "search_id", "page_no", F.posexplode_outer("ids").alias("position", "id")
@@ -109,9 +124,10 @@ def arrival_delay_report(archive: DataFrame) -> DataFrame:
     The percentiles are exact. They are read from a running count over the distinct delays of a month.
     """
     month = utc_month("created_at")
+    as_first_fetched = F.min_by("created_at", "fetched_at")
     delays = materialize(
         archive.groupBy("id")
-        .agg(F.min("fetched_at").alias("arrived_at"), F.min_by("created_at", "fetched_at").alias("created_at"))
+        .agg(F.min("fetched_at").alias("arrived_at"), as_first_fetched.alias("created_at"))
         .dropna(subset="created_at")
         .groupBy(month.alias("month_start"), whole_seconds_between("created_at", "arrived_at").alias("delay"))
         .agg(F.count("*").alias("posts"), F.count_if(utc_month("arrived_at") > month).alias("after_month"))
@@ -133,16 +149,3 @@ def arrival_delay_report(archive: DataFrame) -> DataFrame:
             F.max("delay").alias("max_seconds"),
         )
     )
-
-
-def _miss(keyword: str) -> Column:
-    """How a row's lower-case `text` names the keyword outside its `tags`; null if it does not."""
-    text = F.col("text")
-    near_tag = F.array_min(F.filter("tags", lambda tag: tag.contains(keyword)))
-    kind = (
-        F.when(near_tag.isNotNull(), "longer_tag")
-        .when(has_whole_word(text, keyword), "bare_word")
-        .otherwise("inside_word")
-    )
-    miss = F.struct(F.lit(keyword).alias("keyword"), kind.alias("miss_kind"), near_tag.alias("near_tag"))
-    return F.when(text.contains(keyword) & ~F.array_contains("tags", keyword), miss)

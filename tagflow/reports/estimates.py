@@ -48,15 +48,20 @@ def approx_frequent_tags(archive: DataFrame, one_in: int = 500) -> DataFrame:
     its error under a quarter of the share, and the line is drawn at three quarters.
     """
     tracked = F.lit(16 * one_in)
+    of_lane = F.call_function("approx_top_k_accumulate", "tag", tracked)
+    of_all_lanes = F.call_function("approx_top_k_combine", "sketch", tracked)
+    heaviest = F.call_function("approx_top_k_estimate", "sketch", F.lit(2 * one_in))
     overall = (
         archive.select(F.explode(tags("full_text")).alias("tag"))
         .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
         .groupBy("lane")
-        .agg(F.call_function("approx_top_k_accumulate", "tag", tracked).alias("sketch"), F.count("*").alias("uses"))
-        .agg(F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"), F.sum("uses").alias("uses"))
+        .agg(of_lane.alias("sketch"), F.count("*").alias("uses"))
+        # Spark cannot combine zero sketches. With a grouping key, an empty input is never asked to.
+        .groupBy(F.lit("all lanes"))
+        .agg(of_all_lanes.alias("sketch"), F.sum("uses").alias("uses"))
     )
     return (
-        overall.select("uses", F.inline(F.call_function("approx_top_k_estimate", "sketch", F.lit(2 * one_in))))
+        overall.select("uses", F.inline(heaviest))
         .where(F.col("count") >= 0.75 * F.col("uses") / one_in)
         .select(F.col("item").alias("tag"), F.col("count").alias("estimated_rows"))
     )

@@ -32,16 +32,16 @@ def landing_repeat_audit(landed: DataFrame) -> DataFrame:
 
 
 def landing_column_profile(landed: DataFrame) -> DataFrame:
-    """Per run and landed column, the null, blank and negative values, and the exact number of distinct ones."""
+    """Per run and landed column, the exact numbers of null, blank, negative and distinct values."""
     text, number = F.col("text"), F.col("number")
     is_null = text.isNull() & number.isNull()
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
-    cells = [part for field in FLAT_POST for part in _cell(field)]
+    cells = F.stack(F.lit(len(FLAT_POST)), *(part for field in FLAT_POST for part in _cell(field)))
     return (
-        landed.select("run_date", F.stack(F.lit(len(FLAT_POST)), *cells).alias("column_name", "text", "number"))
+        landed.select("run_date", cells.alias("column_name", "text", "number"))
         .groupBy("run_date", "column_name", "text", "number")
         .count()
         .groupBy("run_date", "column_name")

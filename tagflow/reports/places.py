@@ -22,7 +22,7 @@ def top_locations(landed: DataFrame, n: int = 20) -> DataFrame:
 
 
 def location_hotspots(landed: DataFrame, min_lift: int = 2, min_authors: int = 3) -> DataFrame:
-    """Places and weeks in which a hashtag drew `min_lift` times the authors that the place's share predicts."""
+    """Places and weeks in which a hashtag drew `min_lift` times the authors that are usual for the place."""
     cells = materialize(
         _placed(landed)
         .where(F.col("created_date").isNotNull())

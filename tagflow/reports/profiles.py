@@ -22,7 +22,8 @@ def author_profile_history(archive: DataFrame) -> DataFrame:
     stretches = _unchanged_stretches(slice_in_order(snapshots.drop("id"), ["user_id"], ["fetched_at"]))
     return (
         stretches.join(_slice_offsets(stretches), ["user_id", "slice_no"])
-        .groupBy("user_id", (F.col("offset") + F.col("stretch_no")).cast("int").alias("version_no"), "profile")
+        .withColumn("version_no", (F.col("offset") + F.col("stretch_no")).cast("int"))
+        .groupBy("user_id", "version_no", "profile")
         .agg(
             F.min("starts_at").alias("valid_from"),
             F.max_by(F.coalesce("next_starts_at", "next_slice_starts_at"), "slice_no").alias("valid_to"),
@@ -33,10 +34,12 @@ def author_profile_history(archive: DataFrame) -> DataFrame:
 
 
 def follower_growth(archive: DataFrame) -> DataFrame:
-    """Every author's last follower count in each month they were fetched, and its change since the one before."""
-    readings = archive.select(
-        *author_columns("user_id", "follower_count"), utc_month("fetched_at").alias("month_start"), "fetched_at", "id"
-    ).where(F.col("user_id").isNotNull() & (F.col("follower_count") >= 0))
+    """Every author's last follower count of each month they were seen, and its change since the last."""
+    readings = (
+        archive.select(*author_columns("user_id", "follower_count"), "fetched_at", "id")
+        .where(F.col("user_id").isNotNull() & (F.col("follower_count") >= 0))
+        .withColumn("month_start", utc_month("fetched_at"))
+    )
     by_month = Window.partitionBy("user_id").orderBy("month_start")
     followers = F.col("follower_count").cast("long")
     return greatest_per_key(readings, ["user_id", "month_start"], ["fetched_at", "id"]).select(
@@ -62,7 +65,7 @@ def _unchanged_stretches(sliced: DataFrame) -> DataFrame:
 
 
 def _slice_offsets(stretches: DataFrame) -> DataFrame:
-    """Per author and slice, what turns a stretch's number into a version's, and when the next slice starts."""
+    """Per author and slice, what turns a stretch's number into a version's, and the next slice's start."""
     by_slice = Window.partitionBy("user_id").orderBy("slice_no")
     carries_on = F.col("first_profile").eqNullSafe(F.lag("last_profile").over(by_slice))
     return (

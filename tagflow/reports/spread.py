@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tagflow.functions.dates import MICROS_PER_SECOND, MINUTE, time_slot
 from tagflow.functions.text import ELLIPSIS, REPOST_MARK, fingerprint, is_repost, repost_quote, repost_source
 from tagflow.operators.flatten import author_columns
-from tagflow.operators.joins import broadcast_if_small, join_lookup
+from tagflow.operators.joins import join_lookup
 from tagflow.operators.ranking import latest_copies, top_per_group
 from tagflow.operators.running import with_running
 from tagflow.sources.scratch import materialize
@@ -16,9 +16,8 @@ def most_reposted(landed: DataFrame, n: int = 10) -> DataFrame:
     """The `n` messages that the most people reposted under every hashtag."""
     messages = (
         landed.where(F.col("user_id").isNotNull() & is_repost("post_text"))
-        .groupBy(
-            "hashtag", repost_source("post_text").alias("source_name"), repost_quote("post_text").alias("quoted_text")
-        )
+        .withColumns({"source_name": repost_source("post_text"), "quoted_text": repost_quote("post_text")})
+        .groupBy("hashtag", "source_name", "quoted_text")
         .agg(F.count_distinct("user_id").alias("reposter_count"), F.min("created_date").alias("first_date"))
     )
     top = top_per_group(messages, ["hashtag"], [F.desc("reposter_count"), "source_name", "quoted_text"], n)
@@ -32,27 +31,29 @@ def repost_cascades(archive: DataFrame) -> DataFrame:
     it does if the quote was cut. Both sides are reduced to a key for that message, and within a key every
     repost takes the highest original id so far. Reposts are thus never paired with all their candidates.
     """
-    columns = ["is_repost", "messages", "created_at", *author_columns("user_id")]
-    posts = materialize(latest_copies(_with_message_keys(archive), *columns))
-    message = F.explode("messages").alias("message")
-    quotes = posts.where("is_repost").select(message, "id", "user_id", "created_at")
-    candidates = posts.where("NOT is_repost").select(message, "id", F.col("id").alias("candidate_id"))
-    quoted = join_lookup(candidates, quotes.select("message").distinct(), "message", "semi")
-    in_order = quotes.unionByName(quoted, allowMissingColumns=True)
+    repost = F.when(F.col("is_repost"), F.struct("created_at", *author_columns("user_id"))).alias("repost")
+    posts = latest_copies(_with_message_keys(archive), "messages", repost).select(
+        F.explode("messages").alias("message"),
+        "id",
+        "repost",
+        F.when(F.col("repost").isNull(), F.col("id")).alias("candidate_id"),
+    )
     return (
-        with_running(in_order, "original_id", F.max, "candidate_id", by=["message"], order=["id"])
-        .where(F.col("candidate_id").isNull() & F.col("original_id").isNotNull())
+        with_running(posts, "original_id", F.max, "candidate_id", by=["message"], order=["id"])
+        .where(F.col("repost").isNotNull() & F.col("original_id").isNotNull())
         .groupBy("original_id")
         .agg(
             F.count("*").alias("repost_count"),
-            F.count_distinct("user_id").alias("reposter_count"),
-            F.min("created_at").alias("first_repost_at"),
-            F.max("created_at").alias("last_repost_at"),
+            F.count_distinct("repost.user_id").alias("reposter_count"),
+            F.min("repost.created_at").alias("first_repost_at"),
+            F.max("repost.created_at").alias("last_repost_at"),
         )
     )
 
 
-def coordinated_posting(archive: DataFrame, period_seconds: int = 15 * MINUTE, min_authors: int = 5) -> DataFrame:
+def coordinated_posting(
+    archive: DataFrame, period_seconds: int = 15 * MINUTE, min_authors: int = 5
+) -> DataFrame:
     """Texts with a "#" that at least `min_authors` accounts pasted within one period, and when they peaked.
 
     The authors of a period are counted by one running total over each text's timeline, so the posts of a
@@ -63,65 +64,81 @@ def coordinated_posting(archive: DataFrame, period_seconds: int = 15 * MINUTE, m
     keyed = archive.withColumn("text_key", F.when(may_be_pasted, fingerprint(text)))
     latest = latest_copies(keyed, "text_key", "created_at", *author_columns("user_id"))
     posts = materialize(latest.dropna().drop("id"))
-    pasted = materialize(
-        posts.groupBy("text_key")
-        .agg(F.count("*").alias("post_count"), F.count_distinct("user_id").alias("author_count"))
-        .where(F.col("author_count") >= min_authors)
-    )
-    suspects = posts.join(broadcast_if_small(pasted), "text_key", "semi")
-    timeline = _presence_changes(suspects, period_seconds)
-    peaks = (
-        with_running(timeline, "authors", F.sum, "change", by=["text_key"], order=["micros"])
-        .where(F.col("opens_period") & (F.col("authors") >= min_authors))
-        .groupBy("text_key")
-        .agg(
-            F.max("authors").alias("peak_authors"),
-            F.timestamp_micros(F.max_by("micros", F.struct("authors", -F.col("micros")))).alias("peak_start"),
-        )
+    repeated = posts.groupBy("text_key").count().where(F.col("count") >= min_authors)
+    suspects = join_lookup(posts, repeated, "text_key", "semi")
+
+    totals = suspects.groupBy("text_key").agg(
+        F.count("*").alias("post_count"), F.count_distinct("user_id").alias("author_count")
     )
+    campaigns = _peaks(suspects, period_seconds, min_authors).join(totals, "text_key")
     texts = archive.where(may_be_pasted).select(text, fingerprint(text).alias("text_key"))
-    campaigns = join_lookup(texts, peaks.join(pasted, "text_key"), "text_key")
-    return campaigns.select(text, "peak_authors", "peak_start", "post_count", "author_count").distinct()
+    return join_lookup(texts, campaigns, "text_key").drop("text_key").distinct()
 
 
 def _with_message_keys(archive: DataFrame) -> DataFrame:
-    """Add `is_repost`, and in `messages` the key that a repost quotes or all those a post can be quoted by.
+    """Add `is_repost`, and in `messages` the key that a repost quotes or those that a post may be quoted by.
 
-    A key stands for an account and its whole text, or for the start of that text up to a `cut` at which some
-    quote of the account ends. An account has no more cuts than its longest quote has characters.
+    A key stands for an account and its whole text, or for the start of that text up to a cut. A post gets
+    keys only for the lengths that quotes of its account have, so most posts get none.
     """
-    body, cut, repost = F.col("body"), F.col("cut"), F.col("is_repost")
-    rows = (
-        archive.withColumns({"is_repost": is_repost("full_text"), "body": repost_quote("full_text")})
-        .withColumn("account", F.when(repost, repost_source("full_text")).otherwise(F.lower("user.screen_name")))
-        .withColumn("cut", F.when(body.endswith(ELLIPSIS), F.length(body) - 1))
+    body, repost = F.col("body"), F.col("is_repost")
+    account = F.when(repost, repost_source("full_text")).otherwise(F.lower("user.screen_name"))
+    rows = archive.withColumn("is_repost", is_repost("full_text")).withColumns(
+        {"account": account, "body": F.when(repost, repost_quote("full_text")).otherwise(F.col("full_text"))}
+    )
+    is_cut, cut, size = body.endswith(ELLIPSIS), F.length(body) - 1, F.octet_length(body)
+    quote_lengths = (
+        rows.where(repost)
+        .groupBy("account")
+        .agg(
+            F.collect_set(F.when(is_cut, cut)).alias("cuts"),
+            F.collect_set(F.when(~is_cut, size)).alias("whole_sizes"),
+        )
     )
-    cut_quotes = rows.where(F.col("full_text").endswith(ELLIPSIS) & repost)
-    cuts = cut_quotes.groupBy("account").agg(F.collect_set(cut).alias("cuts"))
 
     def start_key(length: Column) -> Column:
-        return fingerprint(F.concat(F.hex("account"), F.lit(" starts "), F.left(body, length)))
+        return fingerprint(F.concat(F.col("account"), F.lit(" starts "), F.left(body, length)))
 
-    whole_key = fingerprint(F.concat(F.hex("account"), F.lit(" says "), body))
-    start_keys = F.transform(F.filter("cuts", lambda length: length <= F.octet_length(body)), start_key)
-    quoted = F.array(F.when(cut.isNull(), whole_key).otherwise(start_key(cut)))
-    offered = F.array_append(F.coalesce(start_keys, F.array()), whole_key)
-    return join_lookup(rows, cuts, "account", "left").withColumn("messages", F.when(repost, quoted).otherwise(offered))
+    whole_key = fingerprint(F.concat(F.col("account"), F.lit(" says "), body))
+    start_keys = F.transform(F.filter("cuts", lambda length: length <= size), start_key)
+    all_keys = F.array_append(start_keys, whole_key)
+    messages = (
+        F.when(repost, F.array(F.when(is_cut, start_key(cut)).otherwise(whole_key)))
+        .when(F.array_contains("whole_sizes", size), all_keys)
+        .otherwise(start_keys)
+    )
+    return join_lookup(rows, quote_lengths, "account", "left").withColumn("messages", messages)
+
+
+def _peaks(posts: DataFrame, period_seconds: int, min_authors: int) -> DataFrame:
+    """The most authors in any period that a post of a text opens, if `min_authors` or more, and its start."""
+    timeline = _presence_changes(posts, period_seconds)
+    earliest_peak = F.max_by("micros", F.struct("authors", -F.col("micros")))
+    return (
+        with_running(timeline, "authors", F.sum, "change", by=["text_key"], order=["micros"])
+        .where(F.col("opens_period") & (F.col("authors") >= min_authors))
+        .groupBy("text_key")
+        .agg(F.max("authors").alias("peak_authors"), F.timestamp_micros(earliest_peak).alias("peak_start"))
+    )
 
 
 def _presence_changes(posts: DataFrame, period_seconds: int) -> DataFrame:
     """Per text and instant, the `change` in the number of authors of a period that starts then.
 
     An author is in every period that starts from one period's length before a post of theirs up to that post.
-    Their posts in one slot of that length make a single stretch, which is trimmed to start after the last one.
+    Their posts in one slot of that length make a single stretch, trimmed to start after the one before it.
     """
     micros = F.unix_micros("created_at")
-    stretches = posts.groupBy("text_key", "user_id", time_slot("created_at", period_seconds)).agg(
-        (F.min(micros) - period_seconds * MICROS_PER_SECOND).alias("enters"), (F.max(micros) + 1).alias("leaves")
-    )
     left_before = F.lag("leaves").over(Window.partitionBy("text_key", "user_id").orderBy("leaves"))
-    changes = stretches.withColumn("enters", F.greatest("enters", left_before)).select(
-        "text_key", F.stack(F.lit(2), "enters", F.lit(1), "leaves", F.lit(-1)).alias("micros", "change")
+    enter_and_leave = F.stack(F.lit(2), "enters", F.lit(1), "leaves", F.lit(-1))
+    changes = (
+        posts.groupBy("text_key", "user_id", time_slot("created_at", period_seconds))
+        .agg(
+            (F.min(micros) - period_seconds * MICROS_PER_SECOND).alias("enters"),
+            (F.max(micros) + 1).alias("leaves"),
+        )
+        .withColumn("enters", F.greatest("enters", left_before))
+        .select("text_key", enter_and_leave.alias("micros", "change"))
     )
     openings = posts.select("text_key", micros.alias("micros"), F.lit(0).alias("change"))
     return (

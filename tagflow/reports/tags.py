@@ -18,7 +18,7 @@ from tagflow.operators.ranking import latest_copies, top_per_group
 
 def newest_posts_per_tag(archive: DataFrame, n: int = 100, lang: str = LANGUAGE) -> DataFrame:
     """The `n` newest posts of every tag, as a ready answer to any search. Undated posts come last."""
-    tagged = _tagged_posts(archive, lang, "created_at").select(F.explode("tags").alias("tag"), "id", "created_at")
+    tagged = _tagged_posts(archive, lang, "created_at").withColumn("tag", F.explode("tags"))
     newest = top_per_group(tagged, ["tag"], [F.desc_nulls_last("created_at"), F.desc("id")], n)
     return newest.select("tag", "rank_no", "id", "created_at")
 
@@ -27,6 +27,7 @@ def trending_tags(archive: DataFrame, n: int = 10, lang: str = LANGUAGE) -> Data
     """The `n` tags of every week that gained the most posts over the week before."""
     by_week = Window.partitionBy("tag").orderBy("week_start")
     follows_directly = F.lag("week_start").over(by_week) == F.date_sub("week_start", 7)
+    week_before = F.when(follows_directly, F.lag("post_count").over(by_week)).otherwise(0)
     gain = F.col("post_count") - F.col("previous_count")
     rising = (
         _tagged_posts(archive, lang, week_start(created_date("created_at")).alias("week_start"))
@@ -34,7 +35,7 @@ def trending_tags(archive: DataFrame, n: int = 10, lang: str = LANGUAGE) -> Data
         .select("week_start", F.explode("tags").alias("tag"))
         .groupBy("week_start", "tag")
         .agg(F.count("*").alias("post_count"))
-        .withColumn("previous_count", F.when(follows_directly, F.lag("post_count").over(by_week)).otherwise(0))
+        .withColumn("previous_count", week_before)
         .where(gain > 0)
     )
     top = top_per_group(rising, ["week_start"], [gain.desc(), "tag"], n)

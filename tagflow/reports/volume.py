@@ -19,11 +19,10 @@ _GRAINS = ["day", "month", "year", "hashtag", "all"]
 def monthly_hashtag_counts(
     archive: DataFrame, keywords: Iterable[str] = WATCH_LIST, lang: str = LANGUAGE
 ) -> DataFrame:
-    """The posts and authors of every watched hashtag per UTC month, over the whole archive and with no cap."""
+    """The posts and authors of every watched hashtag per UTC month, over the whole archive, with no cap."""
     found = F.when(F.col("lang") == lang, watched_tags("full_text", parse_keywords(keywords)))
-    posts = latest_copies(
-        archive, found.alias("keywords"), created_date("created_at").alias("created_date"), *author_columns("user_id")
-    )
+    day = created_date("created_at").alias("created_date")
+    posts = latest_copies(archive, found.alias("keywords"), day, *author_columns("user_id"))
     return (
         add_calendar_columns(posts.where(F.col("created_date").isNotNull()))
         .withColumn("keyword", F.explode("keywords"))

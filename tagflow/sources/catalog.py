@@ -20,13 +20,13 @@ class SchemaConflict(ValueError):
     """Files of one table disagree on the type of a column."""
 
 
-def publish(spark: SparkSession, table: str, path: str) -> None:
+def publish(spark: SparkSession, table: str, delivery: str) -> None:
     """Make `table` show what the delivery folder holds now. Publishing again changes nothing."""
-    delivery_folder(spark, path).recover()
+    delivery_folder(spark, delivery).recover()
     if not spark.catalog.tableExists(_quoted(table)):
-        register_table(spark, table, path)
-    elif _location(spark, table).qualified() != StoragePath(spark, path).qualified():
-        raise ValueError(f"table {table} already exists over another folder than {path}")
+        register_table(spark, table, delivery)
+    elif _location(spark, table).qualified() != StoragePath(spark, delivery).qualified():
+        raise ValueError(f"table {table} already exists over another folder than {delivery}")
     else:
         inherit_table_schema(spark, table)
         sync_partitions(spark, table)
@@ -93,7 +93,7 @@ def merge_schemas(spark: SparkSession, path: str) -> DataFrame:
 
 
 def delivered_schema(spark: SparkSession, path: str) -> StructType:
-    """The columns that the files of a delivery folder have, then the hashtag. The usual ones if it is empty."""
+    """The columns of the files of a delivery folder, then the hashtag. The usual ones if it is empty."""
     if delivery_folder(spark, path).is_empty():
         return DELIVERY
     in_files = [field for field in merge_schemas(spark, path).schema if field.name != "hashtag"]

@@ -47,7 +47,7 @@ class ParquetFolder:
         return reduce(DataFrame.unionByName, parts)
 
     def read_for_update(self, schema: StructType) -> DataFrame:
-        """The rows with their `FILE`, once any interrupted change is finished. A missing folder is created."""
+        """The rows with their `FILE`, once any interrupted change is finished. Creates a missing folder."""
         self.recover()
         self._root.make_folder()
         return self._scan(self._root, schema).withColumn(FILE, F.col("_metadata.file_path"))
@@ -55,6 +55,10 @@ class ParquetFolder:
     def is_empty(self) -> bool:
         return not self._root.names() and not self._changes("pending")
 
+    def partition_values(self) -> set[str | None]:
+        """The values of the partition column that have a directory, as text."""
+        return set(self._root.partitions(self.partition_by))
+
     def notes(self) -> list[dict[str, Any]]:
         """The notes of all committed changes."""
         states = ("pending", "done")
@@ -88,7 +92,7 @@ class ParquetFolder:
         self._commit(rows, [entry for value, entry in directories.items() if value in wanted])
 
     def replace_files(self, rows: DataFrame, files: Iterable[str], name: str | None = None) -> None:
-        """Retire the files with these `FILE` values and add `rows`, in one change that `name` can make unique."""
+        """Retire the files with these `FILE` values and add `rows`, in one change, once per `name`."""
         by_directory = defaultdict(set)
         for file in files:
             *_, directory, file_name = unquote(file).split("/")
@@ -162,7 +166,7 @@ class ParquetFolder:
 
 
 def files_of(rows: DataFrame) -> list[str]:
-    """The files that rows from `read_for_update` lie in: a part of the listing that Spark made to read them."""
+    """The files that rows from `read_for_update` lie in: no more than Spark has listed to read them."""
     return [row[FILE] for row in rows.select(FILE).distinct().collect()]
 
 

@@ -34,9 +34,9 @@ def check_lines(lines: DataFrame) -> DataFrame:
     text = F.col("json_text")
     # Behind a generator the line is parsed once; as a plain column it is parsed again by every filter.
     parsed = lines.withColumn("parsed", F.explode(F.array(_parse_sealed(text, _POST_AS_WRITTEN))))
-    post, seal = F.get("parsed.values", 0), F.get("parsed.values", 1)
+    post = F.get("parsed.values", 1)
     instant = _instant(post["created_at"])
-    fits_types = _is_single_value(F.col("parsed")) & post.isNotNull() & (seal["id"] == F.xxhash64(text))
+    fits_types = _is_sealed(F.col("parsed"), F.col("parsed.values.id"), F.xxhash64(text)) & post.isNotNull()
     has_bad_time = post["created_at"].isNotNull() & instant.isNull()
     reason = (
         F.when(fits_types, F.when(has_bad_time, "bad_value").when(post["id"].isNull(), "no_id"))
@@ -73,22 +73,23 @@ def _seal(text: Column) -> Column:
 
 
 def _parse_sealed(text: Column, element: DataType) -> Column:
-    """Parse the line as the first element of a list that ends with a seal made from the line's hash.
+    """Parse the line as the middle of a list that starts and ends with a seal made from the line's hash.
 
-    Spark's parser stops after one JSON value and ignores what follows. The seal comes out as the second
-    and last element only if the line holds exactly one value.
+    Spark's parser stops after one JSON value and ignores what follows. The list comes out as the two seals
+    around one element only if the line holds exactly one value.
     """
-    document = F.concat(F.lit('{"values":['), text, F.lit(","), _seal(text), F.lit("]}"))
+    document = F.concat(F.lit('{"values":['), F.concat_ws(",", _seal(text), text, _seal(text)), F.lit("]}"))
     return F.from_json(document, layout(values=ArrayType(element), failure=StringType()), _STANDARD_JSON)
 
 
-def _is_single_value(parsed: Column) -> Column:
-    return parsed["failure"].isNull() & (F.size(parsed["values"]) == 2)
+def _is_sealed(parsed: Column, elements: Column, seal: Column) -> Column:
+    has_seals = (F.get(elements, 0) == seal) & (F.get(elements, 2) == seal)
+    return parsed["failure"].isNull() & (F.size(elements) == 3) & has_seals
 
 
 def _is_one_object(text: Column) -> Column:
     def is_sealed(untyped: Column) -> Column:
-        return _is_single_value(untyped) & (F.get(untyped["values"], 1) == _seal(text))
+        return _is_sealed(untyped, untyped["values"], _seal(text))
 
     return text.rlike(r"\A[ \t\r\n]*\{") & F.exists(F.array(_parse_sealed(text, StringType())), is_sealed)
 

@@ -39,6 +39,9 @@ class KeyedTable:
         """The stored rows with their `FILE`."""
         return self._folder.read_for_update(self.schema)
 
+    def is_empty(self) -> bool:
+        return self._folder.is_empty()
+
     def values(self) -> Column:
         """The columns outside the key, as one struct."""
         return F.struct(*(name for name in self.schema.names if name not in self.key))
@@ -53,7 +56,7 @@ class KeyedTable:
         """
         if combine is not None:
             rows = rows.groupBy(*self.key).agg(combine.alias("after")).select(*self.key, "after.*")
-        if self._folder.is_empty():
+        if self.is_empty():
             self.exchange(rows, name=name)
             return
         with scratch_scope(rows.sparkSession):
@@ -61,8 +64,10 @@ class KeyedTable:
             if not changed.isEmpty():
                 self.exchange(changed, changed.where(F.col(FILE).isNotNull()), name)
 
-    def exchange(self, incoming: DataFrame, outgoing: DataFrame | None = None, name: str | None = None) -> None:
-        """Add `incoming` and take out `outgoing`, a materialized table of keys and their `FILE`, in one change."""
+    def exchange(
+        self, incoming: DataFrame, outgoing: DataFrame | None = None, name: str | None = None
+    ) -> None:
+        """Add `incoming` and take out `outgoing`, a materialized table of keys with their `FILE`, at once."""
         files = [] if outgoing is None else files_of(outgoing)
         rows = incoming.select(*self.schema.names)
         if files:

@@ -24,6 +24,14 @@ def landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_landing(spark, tables.table_path(data_dir, "landing_posts"))
 
 
+def relanded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A landing folder after the rows of both layouts are appended to it in the ten landing columns."""
+    landing = scratch_folder(spark, "landing")
+    for name in ("landing_posts", "landing_keyed"):
+        write_landing(scan_landing(spark, tables.table_path(data_dir, name)), landing, files=None)
+    return scan_landing(spark, landing)
+
+
 def scan_json_lines(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The good lines of the JSON archive as typed columns. With `strict`, a bad line fails the query."""
     posts = json_lines.accepted_posts(json_lines.check_lines(tables.post_lines(spark, data_dir)), strict)

@@ -8,7 +8,7 @@ from threading import Lock
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tagflow.sources.paths import StoragePath
 
@@ -18,7 +18,7 @@ _scope: ContextVar[StoragePath | None] = ContextVar("scratch_scope", default=Non
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path that every executor can reach. It lasts as long as the application or the `scratch_scope`."""
+    """A new path that every executor can reach. It ends with the application or the `scratch_scope`."""
     return f"{_scope.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
 
 
@@ -39,10 +39,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, the table also gives
     later steps column pruning and its true size for choosing join strategies.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_table(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+def materialize_measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, tuple]:
+    """Like `materialize`, and also return aggregates of the whole table, which are taken as it is written."""
+    return write_measured(rows, scratch_folder(rows.sparkSession, "table"), *aggregates)
+
+
+def write_measured(rows: DataFrame, path: str, *aggregates: Column) -> tuple[DataFrame, tuple]:
+    """Like `materialize_measured`, into a new folder that the caller names."""
+    observation = Observation()
+    named = [aggregate.alias(f"measure_{number}") for number, aggregate in enumerate(aggregates)]
+    table = _write_table(rows.observe(observation, *named), path)
+    return table, tuple(observation.get.values())
 
 
 def stored_bytes(table: DataFrame) -> int:
@@ -53,6 +63,11 @@ def stored_bytes(table: DataFrame) -> int:
     return sum(StoragePath(table.sparkSession, folder).size() for folder in folders)
 
 
+def _write_table(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _application_folder(spark: SparkSession) -> StoragePath:
     folder = StoragePath(spark, _shared_root(spark)) / _APPLICATION_FOLDER
     with _creating:

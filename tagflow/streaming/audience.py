@@ -10,12 +10,10 @@ from pyspark.sql.types import LongType, StringType, TimestampType
 from tagflow.defaults import LANGUAGE, WATCH_LIST
 from tagflow.functions.dates import HOUR, time_slot
 from tagflow.operators.flatten import author_columns
-from tagflow.operators.joins import broadcast_if_small, within_range
 from tagflow.operators.search import fan_out_hashtags, filter_language
 from tagflow.schemas import layout
-from tagflow.sources.folder import ParquetFolder
 from tagflow.sources.keyed_table import KeyedTable
-from tagflow.sources.scratch import materialize
+from tagflow.streaming.history import History
 from tagflow.streaming.runner import for_each_batch, run_streams
 
 # A window starts with every slot of time and covers this many slots.
@@ -25,7 +23,6 @@ SLOTS_PER_WINDOW = 4
 _WINDOWS = layout(
     hashtag=StringType(), window_start=TimestampType(), window_end=TimestampType(), author_count=LongType()
 )
-_ACTIVITY = layout(hashtag=StringType(), user_id=LongType(), slot=LongType())
 
 
 def window_authors(spark: SparkSession, path: str) -> KeyedTable:
@@ -46,33 +43,25 @@ def count_window_authors(
     Who posted when grows with the data, so it is kept in files beside the checkpoint, not in the stream's
     state. A batch adds to a window only the authors that the window has not seen.
     """
-    spark = posts.sparkSession
     activity = (
         fan_out_hashtags(filter_language(posts, lang), keywords)
         .select("hashtag", *author_columns("user_id"), time_slot("created_at", SLOT_SECONDS).alias("slot"))
         .dropna()
     )
-    history = ParquetFolder(spark, f"{checkpoint}/activity")
-    update = partial(_add_new_authors, window_authors(spark, path), history)
+    history = History(f"{checkpoint}/activity", ["hashtag", "user_id"], "slot", margin=SLOTS_PER_WINDOW - 1)
+    update = partial(_add_new_authors, window_authors(posts.sparkSession, path), history)
     run_streams(for_each_batch(activity, update, f"{checkpoint}/progress"), every=every)
 
 
-def _add_new_authors(table: KeyedTable, history: ParquetFolder, batch: DataFrame, name: str) -> None:
-    arrived = materialize(batch.distinct())
-    counted = (
-        history.read_for_update(_ACTIVITY)
-        .where(within_range("slot", arrived, margin=SLOTS_PER_WINDOW - 1))
-        .join(broadcast_if_small(arrived), ["hashtag", "user_id"], "semi")
-    )
+def _add_new_authors(table: KeyedTable, history: History, batch: DataFrame, name: str) -> None:
+    arrived, counted = history.add(batch.distinct(), name)
     additions = _windows_entered(arrived, counted).select(
         "hashtag",
         _slot_start(F.col("first_slot")).alias("window_start"),
         _slot_start(F.col("first_slot") + SLOTS_PER_WINDOW).alias("window_end"),
         F.lit(1).alias("author_count"),
     )
-    # Counts go first: a batch that is replayed before they are stored must not find itself in the history.
     table.upsert(additions, F.struct(F.sum("author_count").alias("author_count")), name)
-    history.append_once(arrived, name)
 
 
 def _windows_entered(arrived: DataFrame, counted: DataFrame) -> DataFrame:

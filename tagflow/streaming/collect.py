@@ -29,7 +29,7 @@ def collect_stream(
     lang: str = LANGUAGE,
     every: str | None = None,
 ) -> None:
-    """Land every post once per watched hashtag, as it was first fetched, whatever order its copies come in."""
+    """Land every post once per watched hashtag, as it was first fetched, even if that copy comes last."""
     matches = fan_out_hashtags(filter_language(posts, lang), keywords).withColumn("post_id", F.col("id"))
     table = collected_posts(posts.sparkSession, landing)
     first_copy = F.min_by(table.values(), "fetched_at")

@@ -5,22 +5,23 @@ reduced to one span per slot before they are put in order. The calendar thus bou
 that meet in one task, however much the author posts.
 
 A sighting is a post id in a slot. Sessions add up their sightings, so that a long session is never counted
-again. Only a post whose copies disagree on its time has several, and those few are corrected for.
+again. Only a post whose copies disagree on its time has several, and such redated posts are corrected for.
 """
 
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, TimestampType
+from pyspark.sql.types import LongType, TimestampType
 
 from tagflow.functions.dates import MICROS_PER_SECOND, MINUTE, time_slot
 from tagflow.operators.flatten import author_columns
-from tagflow.operators.joins import broadcast_if_small, within_range
+from tagflow.operators.joins import join_lookup
 from tagflow.schemas import layout
 from tagflow.sources.folder import ParquetFolder
 from tagflow.sources.keyed_table import KeyedTable
 from tagflow.sources.scratch import materialize
+from tagflow.streaming.history import History
 from tagflow.streaming.runner import for_each_batch, run_streams
 
 SESSION_GAP_SECONDS = 30 * MINUTE
@@ -33,7 +34,6 @@ _SESSIONS = layout(
     sightings=LongType(),
 )
 _SESSION_KEY = ["user_id", "first_post_at"]
-_HISTORY = layout(user_id=LongType(), id=LongType(), slot=LongType(), is_redated=BooleanType())
 _SIGHTING = ["user_id", "id", "slot"]
 
 
@@ -47,83 +47,84 @@ def track_sessions(posts: DataFrame, path: str, checkpoint: str, every: str | No
 
     The sightings so far are kept in files beside the checkpoint, so a post that is fetched twice counts once.
     """
-    spark = posts.sparkSession
     dated = posts.select(*author_columns("user_id"), "id", "created_at").dropna()
-    history = ParquetFolder(spark, f"{checkpoint}/sightings", partition_by="is_redated")
-    update = partial(_update_sessions, author_sessions(spark, path), history)
+    update = partial(_update_sessions, author_sessions(posts.sparkSession, path), checkpoint)
     run_streams(for_each_batch(dated, update, f"{checkpoint}/progress"), every=every)
 
 
-def _update_sessions(table: KeyedTable, history: ParquetFolder, batch: DataFrame, name: str) -> None:
-    stored, earlier = table.read_for_update(), history.read_for_update(_HISTORY)
-    sightings = _sightings(batch, earlier)
-    changed = _changed_sessions(sightings, stored)
-    redated = sightings.unionByName(earlier, allowMissingColumns=True).where("is_redated").select(*_SIGHTING)
-    absorbed = stored.withColumn("slot", _slot("first_post_at")).join(
-        _by_slot(changed), ["user_id", "slot"], "semi"
+def _update_sessions(table: KeyedTable, checkpoint: str, batch: DataFrame, name: str) -> None:
+    sightings = batch.groupBy("user_id", "id", _slot("created_at").alias("slot")).agg(
+        F.min("created_at").alias("first_post_at"), F.max("created_at").alias("last_post_at")
     )
-    # Sessions go first: a batch that is replayed before they are stored must not find itself in the history.
-    table.exchange(_with_post_count(changed, redated), materialize(absorbed), name)
-    history.append_once(sightings.where("is_new OR is_redated").select(*_HISTORY.names), name)
-
-
-def _sightings(batch: DataFrame, earlier: DataFrame) -> DataFrame:
-    """All sightings of the batch's posts. Those in the batch carry times, and `is_new` if they are new."""
-    arrived = materialize(
-        batch.groupBy("user_id", "id", _slot("created_at").alias("slot")).agg(
-            F.min("created_at").alias("first_post_at"), F.max("created_at").alias("last_post_at")
-        )
-    )
-    known = earlier.where(within_range("id", arrived)).join(
-        broadcast_if_small(arrived), ["user_id", "id"], "semi"
-    )
-    return materialize(
-        arrived.unionByName(known.select(*_SIGHTING), allowMissingColumns=True)
-        .repartition("user_id", "id")
-        .groupBy(*_SIGHTING)
-        .agg(*_span(), F.bool_and(F.col("first_post_at").isNotNull()).alias("is_new"))
-        .withColumn("is_redated", F.count("*").over(Window.partitionBy("user_id", "id")) > 1)
+    history = History(f"{checkpoint}/sightings", key=["user_id", "id"], grows_along="id")
+    arrived, earlier = history.add(sightings, name)
+    redated = _all_redated(f"{checkpoint}/redated", arrived.unionByName(earlier), name)
+    spans = _slot_spans(arrived, earlier)
+    if table.is_empty():
+        table.exchange(_with_post_count(_join_spans(spans), redated), name=name)
+        return
+
+    stored = join_lookup(table.read_for_update(), arrived.select("user_id").distinct(), "user_id", "semi")
+    joined = _join_spans(spans.unionByName(stored, allowMissingColumns=True))
+    changed = materialize(joined.where("in_batch"))
+    starts = stored.withColumn("slot", _slot("first_post_at"))
+    absorbed = materialize(starts.join(_by_slot(changed), ["user_id", "slot"], "semi"))
+    table.exchange(_with_post_count(changed, redated), absorbed, name)
+
+
+def _slot_spans(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The span of a batch's posts per author and slot, with the number of sightings that are new."""
+    known = earlier.select(*_SIGHTING, F.lit(True).alias("is_known")).distinct()
+    new_sightings = F.count_if(F.col("is_known").isNull()).alias("sightings")
+    return (
+        arrived.join(known, _SIGHTING, "left")
+        .groupBy("user_id", "slot")
+        .agg(*_whole_span(), new_sightings, F.lit(True).alias("in_batch"))
     )
 
 
-def _changed_sessions(sightings: DataFrame, stored: DataFrame) -> DataFrame:
-    """The sessions that hold a post of the batch, joined with the stored ones within the gap of them."""
-    spans = (
-        sightings.where(F.col("first_post_at").isNotNull())
-        .groupBy("user_id", "slot")
-        .agg(*_span(), F.count_if("is_new").alias("sightings"), F.lit(True).alias("in_batch"))
-    )
-    known = stored.join(broadcast_if_small(sightings), "user_id", "semi")
+def _join_spans(spans: DataFrame) -> DataFrame:
+    """Join an author's spans that lie within the session gap of each other."""
     in_order = Window.partitionBy("user_id").orderBy("first_post_at")
     reached = F.max("last_post_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     pause = F.unix_micros("first_post_at") - F.unix_micros(reached)
-    return materialize(
-        spans.unionByName(known, allowMissingColumns=True)
-        .withColumn("is_start", pause > SESSION_GAP_SECONDS * MICROS_PER_SECOND)
+    return (
+        spans.withColumn("is_start", pause > SESSION_GAP_SECONDS * MICROS_PER_SECOND)
         .withColumn("session_no", F.count_if("is_start").over(in_order))
         .groupBy("user_id", "session_no")
-        .agg(*_span(), F.sum("sightings").alias("sightings"), F.bool_or("in_batch").alias("in_batch"))
-        .where("in_batch")
-        .drop("session_no", "in_batch")
+        .agg(*_whole_span(), F.sum("sightings").alias("sightings"), F.bool_or("in_batch").alias("in_batch"))
     )
 
 
+def _all_redated(path: str, seen: DataFrame, name: str) -> DataFrame:
+    """Record the sightings of the posts in `seen` that have several, and return all recorded so far."""
+    post = Window.partitionBy("user_id", "id")
+    is_redated = F.min("slot").over(post) < F.max("slot").over(post)
+    found = seen.withColumn("is_redated", is_redated).where("is_redated").select(*_SIGHTING)
+    folder = ParquetFolder(seen.sparkSession, path)
+    folder.append_once(found, name)
+    return folder.read(found.schema)
+
+
 def _with_post_count(sessions: DataFrame, redated: DataFrame) -> DataFrame:
+    if redated.isEmpty():
+        return sessions.withColumn("post_count", F.col("sightings"))
     repeats = (
-        redated.join(_by_slot(sessions), ["user_id", "slot"])
+        redated.distinct()
+        .join(_by_slot(sessions), ["user_id", "slot"])
         .groupBy(*_SESSION_KEY)
-        .agg((F.count_distinct("id", "slot") - F.count_distinct("id")).alias("repeats"))
+        .agg((F.count("*") - F.count_distinct("id")).alias("repeats"))
     )
     post_count = F.col("sightings") - F.coalesce("repeats", F.lit(0))
-    return sessions.join(repeats, _SESSION_KEY, "left").withColumn("post_count", post_count)
+    return join_lookup(sessions, repeats, _SESSION_KEY, "left").withColumn("post_count", post_count)
 
 
 def _by_slot(sessions: DataFrame) -> DataFrame:
-    """Every session once per slot that it covers. It has a post in each, so this is no larger than those."""
+    """Every session once per slot that it covers. It has a post in each, so its posts bound these rows."""
     return sessions.withColumn("slot", F.explode(F.sequence(_slot("first_post_at"), _slot("last_post_at"))))
 
 
-def _span() -> list[Column]:
+def _whole_span() -> list[Column]:
     return [F.min("first_post_at").alias("first_post_at"), F.max("last_post_at").alias("last_post_at")]
 
 

@@ -10,24 +10,37 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("raw_posts", "post_lines", "search_pages", "search_requests", "landing_posts", "landing_keyed")
+from tests.rows import TABLES
 
 
-def sql_file(query: Callable) -> Path:
-    return Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
+def sql_of(query: Callable) -> str:
+    return _sql_file(query).read_text(encoding="utf-8")
 
 
-def queries_of(*modules: ModuleType) -> list[Callable]:
-    """The public functions that the modules define."""
+def queries_with_sql(*modules: ModuleType) -> list[Callable]:
+    """The functions that the modules define and that have a statement beside them."""
     return [
         function
         for module in modules
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+        for _, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and _sql_file(function).exists()
     ]
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+    """The same columns, types and rows, in any order. Doubles may differ in their last digits."""
+    actual, expected = result.toArrow(), _run_sql(sql, data_dir)
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
+    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
+        assert got == wanted or all(map(_is_same, got, wanted)), f"{got} != {wanted}"
+
+
+def _sql_file(query: Callable) -> Path:
+    return Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
+
+
+def _run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
         for table in TABLES:
@@ -37,22 +50,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The same columns, types and rows, in any order. Doubles may differ in their last digits."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
-    assert _columns(actual) == _columns(expected)
-    assert actual.num_rows == expected.num_rows
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert got == wanted or all(map(_is_same, got, wanted)), f"{got} != {wanted}"
-
-
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition(", tz=")[0]) for field in table.schema]
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     exact = [(field.name, "ascending") for field in table.schema if not pa.types.is_floating(field.type)]
-    return list(zip(*table.sort_by(exact).to_pydict().values()))
+    return list(zip(*table.sort_by(exact).to_pydict().values(), strict=True))
 
 
 def _is_same(left: object, right: object) -> bool:
