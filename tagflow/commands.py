@@ -1,14 +1,11 @@
 """The functions that the command line offers, under the names of their commands."""
 
 from collections.abc import Callable, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagflow.defaults import LANGUAGE, RESULT_CAP, WATCH_LIST
 from tagflow.models import forecast, segments, suggest, terms, topics
-from tagflow.plans import backfill, collect, deliver, upkeep
-from tagflow.plans.monthly import MonthlyRuns
+from tagflow.plans import backfill, collect, deliver, monthly, upkeep
 from tagflow.reports import (
     audience,
     content,
@@ -31,29 +28,6 @@ from tagflow.streaming.sessions import track_sessions
 from tagflow.streaming.volume import count_hours, summarise_days
 
 
-def run_pipeline(
-    posts: DataFrame,
-    landing: str,
-    delivery: str,
-    state: str,
-    table: str,
-    run_date: date,
-    catch_up_from: date | None = None,
-    keywords: Sequence[str] = WATCH_LIST,
-    lang: str = LANGUAGE,
-    cap: int = RESULT_CAP,
-) -> None:
-    """Collect, deliver and publish one run, or finish it if it was stopped.
-
-    With `catch_up_from`, do so for every month start from that day to `run_date` that is still due.
-    """
-    runs = MonthlyRuns(posts, landing, delivery, state, table, keywords, lang, cap)
-    if catch_up_from is None:
-        runs.run(run_date)
-    else:
-        runs.catch_up(catch_up_from, run_date)
-
-
 def run_sql(spark: SparkSession, statement: str, values: Sequence[str] = ()) -> DataFrame:
     """Run a SQL statement on the published tables.
 
@@ -63,7 +37,7 @@ def run_sql(spark: SparkSession, statement: str, values: Sequence[str] = ()) ->
 
 
 JOBS: dict[str, Callable] = {
-    "run": run_pipeline,
+    "run": monthly.run_pipeline,
     "collect": collect.collect_job,
     "collect-new": collect.collect_new_posts,
     "collect-pages": collect.collect_pages,

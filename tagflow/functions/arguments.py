@@ -1,4 +1,4 @@
-"""The two arguments of a search: a keyword and a lower bound.
+"""The arguments of a search: a keyword, a lower bound and a cap.
 
 Jobs check their own arguments with the `parse_` functions. Tables of requests are checked under the same
 rules by the column expressions.
@@ -45,6 +45,12 @@ def parse_lower_bound(text: str) -> date | int:
     raise ValueError(f"lower bound {text!r} is neither a yyyy-MM-dd date nor a post id")
 
 
+def check_cap(cap: int) -> None:
+    """Refuse a cap that would keep nothing."""
+    if cap < 1:
+        raise ValueError(f"the cap must be at least 1, not {cap}")
+
+
 def clean_keyword(keyword: Column | str) -> Column:
     """The keyword trimmed, in lower case and without "#"; null unless that leaves a whole tag."""
     return _whole_match(F.regexp_replace(F.lower(F.trim(keyword)), "^#", ""), f"[{TAG_CHARACTERS}]+")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagflow.defaults import RESULT_CAP
+from tagflow.functions.arguments import check_cap
 from tagflow.functions.dates import DAY, HOUR, time_slot
 from tagflow.operators.joins import broadcast_if_small
 from tagflow.operators.ranking import top_per_group
@@ -43,7 +44,7 @@ def cap_results(
     A search is a combination of the `by` columns, which must not be null. Its matches are counted per hour
     first, and only the hours that hold the newest `n` are shuffled.
     """
-    _check_cap(n)
+    check_cap(n)
     return _newest_from(matches, _find_cutoffs(matches, n, by), n, by, ties)
 
 
@@ -55,7 +56,7 @@ def cap_looking_back(
     Finding `matches` among the `candidates` is the costly step. So it is tried on the newest days alone, and
     on ever more days, until every keyword has `n` matches or all candidates have been tried.
     """
-    _check_cap(n)
+    check_cap(n)
     by = ["keyword"]
     rows_per_day = dict(candidates.groupBy(time_slot("created_at", DAY)).count().collect())
     total = sum(rows_per_day.values())
@@ -116,8 +117,3 @@ def _created_from(epoch_seconds: int) -> Column:
 
 def _hour() -> Column:
     return F.coalesce(time_slot("created_at", HOUR), F.lit(_NO_HOUR))
-
-
-def _check_cap(n: int) -> None:
-    if n < 1:
-        raise ValueError(f"the cap must be at least 1, not {n}")

@@ -1,15 +1,14 @@
 """Graph algorithms on a table of distinct edges from `src` to `dst`.
 
-Every step is a join and an aggregate that is reduced before its shuffle. The neighbours of a node are never
-gathered in one row or one task, however many they are. Results are written to scratch tables as the steps go,
-which keeps plans short and limits what a lost executor undoes.
+Every step is a join and an aggregate, so the neighbours of a node are never gathered in one row. Results are
+written to scratch tables as the steps go, which keeps plans short and limits what a lost executor undoes.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagflow.operators.joins import broadcast_if_small
@@ -17,51 +16,65 @@ from tagflow.sources.scratch import materialize, materialize_measured, scratch_f
 
 # The outgoing edges of a node are split into lanes of about this many.
 EDGES_PER_LANE = 100_000
+# The values of a graph with up to this many nodes are broadcast.
+BROADCAST_NODES = 50_000
+
+_STEPS_PER_TABLE = 5
+_LANE_KEY = ["sender", "lane"]
+_POOL_ID = -1
+
+
+class _Graph(NamedTuple):
+    """Nodes with an `id` and a number of `lanes`, and links from a `sender` and `lane` to such a node."""
+
+    nodes: DataFrame
+    links: DataFrame
+    node_count: int
+    edge_count: int
 
 
 def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """Every node's degrees and PageRank `score`. A node without outgoing edges gives its score to all nodes.
 
-    A score is what the node `received` along edges, plus an equal share of whatever is missing to a sum of 1.
+    One extra node, the pool, gets a copy of all that such dead ends get. It links to every node, and hands
+    out their scores along with the part that damping holds back. So no step needs a global sum.
     """
-    with _in_lanes(edges) as (nodes, links):
-        node_count = max(nodes.count(), 1)
-        nothing = nodes.select("id", "lanes", F.lit(0.0).alias("received"))
-        scores, equal_share = nothing, 1 / node_count
-        for _ in range(steps):
-            passed_on = damping * (F.col("received") + equal_share) / F.col("out_degree")
-            shares = _send(scores, links).select("id", "lanes", passed_on.alias("received"))
-            sums = shares.unionByName(nothing).groupBy("id", "lanes").agg(F.sum("received").alias("received"))
-            scores, (total,) = materialize_measured(sums, F.sum("received"))
-            equal_share = (1 - (total or 0.0)) / node_count
-    score = (F.col("received") + equal_share).alias("score")
-    return nodes.join(scores, "id").select("node", score, "in_degree", "out_degree")
+    graph = _numbered(edges)
+    equal_share = F.lit(1 / max(graph.node_count, 1))
+    pool = {"id": F.lit(_POOL_ID), "lanes": _lanes(F.lit(graph.node_count))}
+    from_pool = graph.nodes.select("id", "lanes", "is_dead_end").withColumns(
+        {"sender": pool["id"], "lane": _lane("id", pool["lanes"]), "share": equal_share}
+    )
+
+    def with_copies_to_pool(links: DataFrame) -> DataFrame:
+        copies = links.where("is_dead_end").groupBy("sender", "lane").agg(F.sum("share").alias("share"))
+        return links.drop("is_dead_end").unionByName(copies.withColumns(pool))
+
+    def add_up(links: DataFrame, sent: Column) -> DataFrame:
+        return links.groupBy("id", "lanes").agg(F.sum(sent * F.col("share")).alias("score"))
+
+    damped = damping * F.col("score") + F.when(F.col("sender") == _POOL_ID, 1 - damping).otherwise(0)
+    start = add_up(with_copies_to_pool(from_pool), F.lit(1))
+    pooled = graph._replace(links=with_copies_to_pool(graph.links.unionByName(from_pool)))
+    scores = _pass_along(pooled, start, lambda arrived: add_up(arrived, damped), steps)
+    return graph.nodes.join(scores, "id").select("node", "score", "in_degree", "out_degree")
 
 
 def propagate_labels(pairs: DataFrame, steps: int = 10) -> DataFrame:
     """Every node's `label` after `steps` votes among itself and its neighbours; ties go to the least label.
 
-    `pairs` holds every undirected edge once, and every node starts with its own name as its label. Once a
-    vote changes nothing, the remaining ones would not either, and are left out.
+    `pairs` holds every undirected edge once, and every node starts with its own name as its label.
     """
+
+    def vote(arrived: DataFrame) -> DataFrame:
+        winner = F.min_by("label", F.struct(-F.col("count"), "label")).alias("label")
+        return arrived.groupBy("id", "lanes", "label").count().groupBy("id", "lanes").agg(winner)
+
     ends = F.array("src", "dst")
     voters = pairs.select(F.explode(ends).alias("voter"), "*").select("voter", F.explode(ends)).distinct()
-    winner = F.min_by("label", F.struct(-F.col("votes"), "label")).alias("label")
-    own_label = F.max(F.when(F.col("is_own"), F.col("label"))).alias("before")
-    with _in_lanes(voters.toDF("src", "dst")) as (nodes, links):
-        labels = nodes.select("id", "lanes", F.col("id").alias("label"))
-        for _ in range(steps):
-            voted = (
-                _send(labels, links)
-                .groupBy("id", "lanes", "label")
-                .agg(F.count("*").alias("votes"), F.bool_or(F.col("sender") == F.col("id")).alias("is_own"))
-                .groupBy("id", "lanes")
-                .agg(winner, own_label)
-            )
-            labels, (changes,) = materialize_measured(voted, F.count_if(F.col("label") != F.col("before")))
-            if not changes:
-                break
-    names = broadcast_if_small(nodes.select("id", "node"))
+    graph = _numbered(voters.toDF("src", "dst"))
+    labels = _pass_along(graph, graph.nodes.select("id", "lanes", F.col("id").alias("label")), vote, steps)
+    names = broadcast_if_small(graph.nodes.select("id", "node"))
     named = labels.join(names, "id").join(names.toDF("label", "label_name"), "label")
     return named.select("node", F.col("label_name").alias("label"))
 
@@ -109,49 +122,75 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         links = materialize(_downward(moved))
 
 
-@contextmanager
-def _in_lanes(edges: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The nodes, numbered in their own order, and the links between those numbers, laid out for `_send`.
-
-    Links are partitioned by source and lane once and then stay cached, so the steps only shuffle node values.
-    """
+def _numbered(edges: DataFrame) -> _Graph:
+    """The graph with its nodes numbered in their own order. A link has an equal `share` of its sender."""
     edges = materialize(edges)
     is_source = F.col("end") == 0
-    nodes = materialize(
+    numbered = (
         edges.select(F.posexplode(F.array("src", "dst")).alias("end", "node"))
         .groupBy("node")
         .agg(F.count_if(~is_source).alias("in_degree"), F.count_if(is_source).alias("out_degree"))
         .orderBy("node")
         .withColumn("id", F.monotonically_increasing_id())
-        .withColumn("lanes", (F.col("out_degree") / EDGES_PER_LANE).cast("int") + 1)
+        .withColumns({"lanes": _lanes(F.col("out_degree")), "is_dead_end": F.col("out_degree") == 0})
     )
+    nodes, (node_count, edge_count) = materialize_measured(numbered, F.count("*"), F.sum("out_degree"))
     lookup = broadcast_if_small(nodes)
     links = (
         edges.join(lookup.alias("source"), F.col("src") == F.col("source.node"))
         .join(lookup.alias("target"), F.col("dst") == F.col("target.node"))
         .select(
             F.col("source.id").alias("sender"),
-            (F.pmod(F.hash("target.id"), "source.lanes") + 1).alias("lane"),
-            "source.out_degree",
+            _lane("target.id", F.col("source.lanes")).alias("lane"),
+            (1 / F.col("source.out_degree")).alias("share"),
             "target.id",
             "target.lanes",
+            "target.is_dead_end",
         )
-        .repartition("sender", "lane")
-        .sortWithinPartitions("sender", "lane")
-        .persist()
     )
+    return _Graph(nodes, links, node_count, edge_count or 0)
+
+
+def _pass_along(
+    graph: _Graph, values: DataFrame, receive: Callable[[DataFrame], DataFrame], steps: int
+) -> DataFrame:
+    """Send every node's row of `values` along its links and `receive` them into a new one, `steps` times.
+
+    The links are partitioned once and stay cached: by sender and lane, which spreads a hub's links over many
+    tasks. If the nodes are few, so are the values and the links into any one node. The links then lie by
+    receiver and the values are broadcast, which spares every step its shuffles.
+    """
+    links = materialize(graph.links)
+    if graph.node_count <= BROADCAST_NODES:
+        links, send = links.repartition(graph.edge_count // EDGES_PER_LANE + 1, "id"), _send_by_broadcast
+    else:
+        links, send = links.repartition(*_LANE_KEY).sortWithinPartitions(*_LANE_KEY), _send_to_lanes
     try:
-        links.count()
-        yield nodes, links
+        links.persist().count()
+        for step in range(1, steps + 1):
+            values = receive(send(values.withColumnRenamed("id", "sender"), links))
+            if step % _STEPS_PER_TABLE == 0 or step == steps:
+                values = materialize(values)
     finally:
         links.unpersist()
+    return values
+
+
+def _send_by_broadcast(senders: DataFrame, links: DataFrame) -> DataFrame:
+    return links.join(F.broadcast(senders.drop("lanes")), "sender")
+
+
+def _send_to_lanes(senders: DataFrame, links: DataFrame) -> DataFrame:
+    in_lanes = senders.withColumn("lane", F.explode(F.sequence(F.lit(1), "lanes")))
+    return links.join(in_lanes.drop("lanes").hint("merge"), _LANE_KEY)
+
+
+def _lanes(out_degree: Column) -> Column:
+    return (out_degree / EDGES_PER_LANE).cast("int") + 1
 
 
-def _send(values: DataFrame, links: DataFrame) -> DataFrame:
-    """Every node's row once per outgoing link, under the `id` and `lanes` of the node that receives it."""
-    in_lanes = values.withColumn("lane", F.explode(F.sequence(F.lit(1), "lanes")))
-    senders = in_lanes.withColumnRenamed("id", "sender").drop("lanes")
-    return links.join(senders.hint("shuffle_hash"), ["sender", "lane"])
+def _lane(target: str, lanes: Column) -> Column:
+    return F.pmod(F.hash(target), lanes) + 1
 
 
 def _downward(pairs: DataFrame) -> DataFrame:

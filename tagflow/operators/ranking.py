@@ -1,5 +1,6 @@
 """Choosing the best rows of every group without sending a large group to one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 # A group of up to this many rows may be sorted by one task.
 ROWS_PER_TASK = 250_000
 
-_LANES = 1024
+_LANES_IF_UNCOUNTED = 1024
 _SMALL_LIMIT = 100
 
 
@@ -22,15 +23,16 @@ def top_per_group(
     """The first `n` rows of every group in `order`, numbered from 1 in `rank_no`.
 
     For a small `n`, Spark cuts every group down to `n` rows per task before it shuffles. A larger `n` is
-    ranked in two steps: within lanes that each hold a share of the input, then among the lanes' winners.
-    A caller that has counted the `largest_group` saves the first step where it is not needed.
+    ranked within lanes that each hold a share of the input first, and then among the lanes' winners. A
+    caller that has counted the `largest_group` gets just as many such steps as that size calls for.
     """
     cut_before_shuffle = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    fits_one_task = largest_group is not None and largest_group <= ROWS_PER_TASK
-    if n > min(_SMALL_LIMIT, cut_before_shuffle) and not fits_one_task:
-        in_lanes = rows.withColumn("_lane", F.spark_partition_id() % _LANES)
-        rows = _first_rows(in_lanes, [*by, "_lane"], order, n).drop("_lane", "rank_no")
-    return _first_rows(rows, by, order, n)
+    if n > min(_SMALL_LIMIT, cut_before_shuffle):
+        lane = F.spark_partition_id()
+        for lanes in _lanes_per_step(n, largest_group):
+            rows = _first_rows(rows.withColumn("_lane", lane % lanes), [*by, "_lane"], order, n)
+            lane = F.col("_lane")
+    return _first_rows(rows.drop("_lane", "rank_no"), by, order, n)
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -51,6 +53,16 @@ def latest_copies(archive: DataFrame, *columns: Column | str) -> DataFrame:
     return greatest_per_key(archive.select("id", "fetched_at", *columns), ["id"], ["fetched_at"])
 
 
+def _lanes_per_step(n: int, largest_group: int | None) -> list[int]:
+    if largest_group is None:
+        return [_LANES_IF_UNCOUNTED]
+    rows_per_lane, steps = max(ROWS_PER_TASK, 2 * n), []
+    while largest_group > rows_per_lane:
+        steps.append(math.ceil(largest_group / rows_per_lane))
+        largest_group = steps[-1] * n
+    return steps
+
+
 def _first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= n)

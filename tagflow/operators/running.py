@@ -9,15 +9,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagflow.sources.scratch import materialize
+from tagflow.sources.scratch import materialize_measured
 
 
-def slice_in_order(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add `slice_no`, which never decreases along a group's order.
+def slice_in_order(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int]:
+    """The rows with `slice_no`, which never decreases along a group's order, and the number of slices.
 
     The cuts come from a sample of the rows, so the result is materialized to keep them fixed.
     """
-    return materialize(rows.repartitionByRange(*by, *order).withColumn("slice_no", F.spark_partition_id()))
+    cut = rows.repartitionByRange(*by, *order).withColumn("slice_no", F.spark_partition_id())
+    sliced, (last_slice,) = materialize_measured(cut, F.max("slice_no"))
+    return sliced, (last_slice or 0) + 1
 
 
 def with_running(
@@ -32,7 +34,7 @@ def with_running(
 
     `aggregate` must give the same answer when applied to its own partial results, as sum, min and max do.
     """
-    sliced = slice_in_order(rows, by, order)
+    sliced, slices = slice_in_order(rows, by, order)
     earlier_slices = Window.partitionBy(*by).orderBy("slice_no").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*by, "slice_no")
@@ -43,6 +45,7 @@ def with_running(
     within_slice = Window.partitionBy(*by, "slice_no").orderBy(F.desc_nulls_last("_carried"), *order)
     return (
         sliced.unionByName(carried, allowMissingColumns=True)
+        .repartitionById(slices, "slice_no")
         .withColumn(name, aggregate(value).over(within_slice))
         .where(F.col("_carried").isNull())
         .drop("_carried", "slice_no")

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagflow.defaults import LANDING_FILES, LANGUAGE, RESULT_CAP, WATCH_LIST
@@ -74,8 +74,9 @@ def serve_requests(
     A date only cuts off the old end of a list that is sorted newest first. So all requests for one keyword
     share one search whatever their dates are, and only a different id bound needs a search of its own.
     """
-    checked = search.check_requests(requests).withColumn("search", F.concat_ws(">", "keyword", "since_id"))
-    valid = materialize(checked.where(F.col("verdict") == "ok"))
+    first_of_its_kind = F.min("request_id").over(Window.partitionBy("keyword", "since_id"))
+    checked = search.check_requests(requests).where(F.col("verdict") == "ok")
+    valid = materialize(checked.withColumn("search", first_of_its_kind))
     searches = valid.select("search", "keyword", "since_id").distinct()
     matches = (
         search.filter_language(posts, lang)

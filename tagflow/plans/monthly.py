@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tagflow import defaults
-from tagflow.functions.arguments import parse_keywords
+from tagflow.functions.arguments import check_cap, parse_keywords
 from tagflow.functions.dates import month_starts
 from tagflow.plans.backfill import overlapping_runs
 from tagflow.sources.catalog import publish
@@ -44,7 +44,9 @@ class MonthlyRuns:
     retry_delay: float = defaults.RETRY_DELAY_SECONDS
 
     def __post_init__(self) -> None:
+        # Bad arguments fail here, at once, and not in a stage that would be retried.
         parse_keywords(self.keywords)
+        check_cap(self.cap)
 
     def run(self, run_date: date, through: str = "publish") -> None:
         """Do the stages of one run that are not finished yet, up to and including the stage `through`."""
@@ -96,3 +98,26 @@ class MonthlyRuns:
 
     def _record(self, run_date: date) -> StoragePath:
         return StoragePath(self.posts.sparkSession, f"{self.state}/runs/{run_date}")
+
+
+def run_pipeline(
+    posts: DataFrame,
+    landing: str,
+    delivery: str,
+    state: str,
+    table: str,
+    run_date: date,
+    catch_up_from: date | None = None,
+    keywords: Sequence[str] = defaults.WATCH_LIST,
+    lang: str = defaults.LANGUAGE,
+    cap: int = defaults.RESULT_CAP,
+) -> None:
+    """Collect, deliver and publish one run, or finish it if it was stopped.
+
+    With `catch_up_from`, do so for every month start from that day to `run_date` that is still due.
+    """
+    runs = MonthlyRuns(posts, landing, delivery, state, table, keywords, lang, cap)
+    if catch_up_from is None:
+        runs.run(run_date)
+    else:
+        runs.catch_up(catch_up_from, run_date)

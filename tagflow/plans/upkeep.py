@@ -33,7 +33,7 @@ def compact(spark: SparkSession, delivery: str, target_bytes: int = TARGET_FILE_
     """
     hashtag, size = F.coalesce("hashtag", F.lit("")), F.col("_metadata.file_size")
     small = _read_for_update(spark, delivery).where(size < int(target_bytes * _FULL_SHARE))
-    listing = small.select(hashtag, FILE, size).distinct().collect()
+    listing = small.where(F.col("_metadata.row_index") == 0).select(hashtag, FILE, size).collect()
 
     old_files, stored = Counter(), Counter()
     for name, _, file_size in listing:

@@ -19,7 +19,8 @@ def author_profile_history(archive: DataFrame) -> DataFrame:
     profile = F.struct(*author_columns("screen_name", "user_description", "user_location"))
     copies = archive.select(*author_columns("user_id"), "fetched_at", "id", profile.alias("profile"))
     snapshots = greatest_per_key(copies.dropna(subset="user_id"), ["user_id", "fetched_at"], ["id"])
-    stretches = _unchanged_stretches(slice_in_order(snapshots.drop("id"), ["user_id"], ["fetched_at"]))
+    sliced, slices = slice_in_order(snapshots, ["user_id"], ["fetched_at"])
+    stretches = _unchanged_stretches(sliced.repartitionById(slices, "slice_no"))
     return (
         stretches.join(_slice_offsets(stretches), ["user_id", "slice_no"])
         .withColumn("version_no", (F.col("offset") + F.col("stretch_no")).cast("int"))

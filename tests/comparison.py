@@ -2,13 +2,14 @@
 
 import inspect
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import ModuleType
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.rows import TABLES
 
@@ -27,13 +28,23 @@ def queries_with_sql(*modules: ModuleType) -> list[Callable]:
     ]
 
 
+def assert_query_matches(spark: SparkSession, query: Callable, data_dirs: Iterable[str]) -> None:
+    """Compare a query with its statement on several folders, side by side, as calls must not interfere."""
+
+    def compare(data_dir: str) -> None:
+        assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(compare, data_dirs))
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same columns, types and rows, in any order. Doubles may differ in their last digits."""
     actual, expected = result.toArrow(), _run_sql(sql, data_dir)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
-    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
+    assert len(actual) == len(expected), f"{data_dir}: {len(actual)} rows, not {len(expected)}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
-        assert got == wanted or all(map(_is_same, got, wanted)), f"{got} != {wanted}"
+        assert got == wanted or all(map(_is_same, got, wanted)), f"{data_dir}: {got} != {wanted}"
 
 
 def _sql_file(query: Callable) -> Path:

@@ -53,6 +53,11 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def data_dirs(sample_dir: str, awkward_dir: str, empty_dir: str) -> list[str]:
+    return [sample_dir, awkward_dir, empty_dir]
+
+
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Each of the three data folders in turn."""

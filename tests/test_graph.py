@@ -13,6 +13,7 @@ from tests.rows import bag, records, tuples
 @pytest.fixture(autouse=True)
 def as_for_a_large_graph(monkeypatch):
     monkeypatch.setattr(graph, "EDGES_PER_LANE", 5)
+    monkeypatch.setattr(graph, "BROADCAST_NODES", 0)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
 
 
@@ -30,13 +31,13 @@ def edge_table(spark, edges):
 def test_page_rank(spark, edges):
     nodes, out_degree = {node for edge in edges for node in edge}, Counter(src for src, _ in edges)
     scores = dict.fromkeys(nodes, 1 / len(nodes))
-    for _ in range(4):
+    for _ in range(7):
         stranded = sum(scores[node] for node in nodes if not out_degree[node])
         received = dict.fromkeys(nodes, stranded / len(nodes))
         for src, dst in edges:
             received[dst] += scores[src] / out_degree[src]
         scores = {node: 0.15 / len(nodes) + 0.85 * received[node] for node in nodes}
-    ranks = records(graph.page_rank(edge_table(spark, edges), steps=4))
+    ranks = records(graph.page_rank(edge_table(spark, edges), steps=7))
     assert {row["node"]: row["score"] for row in ranks} == pytest.approx(scores, rel=1e-12)
 
 

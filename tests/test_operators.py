@@ -41,7 +41,7 @@ def test_running_sums_carry_across_the_slices_of_a_hot_group(spark):
     table = tuples(spark, rows, "key string, position int, value long")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     try:
-        slices = bag(slice_in_order(table, ["key"], ["position"]).where("key = 'a'"), "slice_no")
+        sliced, _ = slice_in_order(table, ["key"], ["position"])
         result = with_running(table, "total", F.sum, "value", by=["key"], order=["position"])
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
@@ -49,7 +49,7 @@ def test_running_sums_carry_across_the_slices_of_a_hot_group(spark):
     def total(key, position):
         return sum(value for other, at, value in rows if other == key and at <= position)
 
-    assert max(slices.values()) < 400
+    assert max(bag(sliced.where("key = 'a'"), "slice_no").values()) < 400
     assert bag(result) == Counter((key, at, value, total(key, at)) for key, at, value in rows)
 
 

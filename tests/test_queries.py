@@ -7,7 +7,7 @@ from tagflow.plans import queries as plans
 from tagflow.reports import queries as reports
 from tagflow.sources import queries as sources
 from tagflow.streaming import queries as streaming
-from tests.comparison import assert_matches_sql, queries_with_sql, sql_of
+from tests.comparison import assert_matches_sql, assert_query_matches, queries_with_sql, sql_of
 
 QUERIES = queries_with_sql(operators, sources, plans, reports, streaming)
 CAPPED_QUERIES = [
@@ -24,8 +24,8 @@ CAPPED_QUERIES = [
 
 
 @pytest.mark.parametrize("query", QUERIES)
-def test_query_matches_its_sql(spark, query, data_dir):
-    assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
+def test_query_matches_its_sql(spark, query, data_dirs):
+    assert_query_matches(spark, query, data_dirs)
 
 
 @pytest.mark.parametrize("query", CAPPED_QUERIES)
