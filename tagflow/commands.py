@@ -28,12 +28,21 @@ from tagflow.streaming.sessions import track_sessions
 from tagflow.streaming.volume import count_hours, summarise_days
 
 
-def run_sql(spark: SparkSession, statement: str, values: Sequence[str] = ()) -> DataFrame:
+def run_sql(
+    spark: SparkSession, statement: str, values: Sequence[str] = (), publish: Sequence[str] = ()
+) -> DataFrame:
     """Run a SQL statement on the published tables.
 
-    Each of `values` is written as name=text, and fills the statement's `:name` marker.
+    Each of `values` is written as name=text, and fills the statement's `:name` marker. Each of `publish` is
+    written as table=folder, and is published first, which a session without a metastore needs.
     """
-    return catalog.catalog_sql(spark, statement, dict(value.split("=", 1) for value in values))
+    for table, delivery in _pairs(publish).items():
+        catalog.publish(spark, table, delivery)
+    return catalog.catalog_sql(spark, statement, _pairs(values))
+
+
+def _pairs(assignments: Sequence[str]) -> dict[str, str]:
+    return dict(assignment.split("=", 1) for assignment in assignments)
 
 
 JOBS: dict[str, Callable] = {

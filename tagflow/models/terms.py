@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tagflow.defaults import LANGUAGE, WATCH_LIST
 from tagflow.functions.arguments import parse_keywords
-from tagflow.functions.text import terms
+from tagflow.functions.text import repost_quote, terms
 from tagflow.operators.joins import broadcast_if_small, with_group_total
-from tagflow.operators.ranking import latest_copies, top_per_group
+from tagflow.operators.ranking import top_per_group
+from tagflow.operators.search import filter_language
 from tagflow.sources.scratch import materialize
 
 _CONTEXT_SMOOTHING = 0.75
@@ -55,14 +56,13 @@ def similar_terms(
 
 def _neighbour_counts(archive: DataFrame, keywords: Sequence[str], lang: str, window: int) -> DataFrame:
     """How often each `context` stands near each `term`. The null context counts the term's own uses."""
-    texts = latest_copies(archive, F.when(F.col("lang") == lang, F.col("full_text")).alias("text"))
+    texts = filter_language(archive, lang).select(repost_quote("full_text").alias("text")).distinct()
     sequence = F.transform(terms("text"), lambda term: _untagged_keyword(term, keywords))
     position = F.col("position")
     before = F.slice("terms", F.greatest(position - window, F.lit(0)) + 1, F.least(position, F.lit(window)))
     after = F.slice("terms", position + 2, window)
     return (
         texts.select(sequence.alias("terms"))
-        .distinct()
         .select("terms", F.posexplode("terms").alias("position", "term"))
         .select("term", F.explode(F.concat(before, after, F.array(F.lit(None)))).alias("context"))
         .groupBy("term", "context")

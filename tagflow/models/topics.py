@@ -2,8 +2,8 @@
 
 import math
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
+from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,46 +32,52 @@ def post_topics(
         .count()
     )
     wordings = materialize(rows.select("wording").distinct())
-    vocabulary = _commonest_words(wordings, vocabulary_size, min_texts)
-    no_theme = {"topic_no": F.lit(None).cast("int"), "topic_words": F.lit(None).cast("string")}
-    themed = rows.withColumns(no_theme)
-    if vocabulary:
-        is_known = _has_any(list(vocabulary))
-        model = _learn_themes(wordings.where(is_known), vocabulary, topics, seed)
-        name = F.lit(_theme_names(model, list(vocabulary)))[F.col("topic_no")].alias("topic_words")
-        named = model.transform(rows.where(is_known)).select(*rows.columns, "topic_no", name)
-        themed = named.unionByName(themed.where(~is_known))
+    weights = _word_weights(wordings, vocabulary_size, min_texts)
     month = Window.partitionBy("hashtag", "month_start")
     return (
-        themed.groupBy("hashtag", "month_start", "topic_no", "topic_words")
+        _with_themes(rows, wordings, weights, topics, seed)
+        .groupBy("hashtag", "month_start", "topic_no", "topic_words")
         .agg(F.sum("count").alias("row_count"))
         .withColumn("topic_share", F.col("row_count") / F.sum("row_count").over(month))
     )
 
 
-def _commonest_words(wordings: DataFrame, size: int, min_texts: int) -> dict[str, float]:
-    """The words with their inverse document frequency, smoothed so that no word weighs nothing."""
-    total = wordings.count()
+def _word_weights(wordings: DataFrame, size: int, min_texts: int) -> dict[str, float]:
+    """The commonest words with their inverse document frequency, smoothed so that none weighs nothing."""
     counts = wordings.select(F.explode("wording").alias("word")).groupBy("word").count()
     is_stop_word = F.col("word").isin(StopWordsRemover.loadDefaultStopWords("portuguese"))
     common = counts.where(~is_stop_word & (F.col("count") >= min_texts))
-    commonest = common.orderBy(F.desc("count"), "word").limit(size).collect()
+    commonest, total = common.orderBy(F.desc("count"), "word").limit(size).collect(), wordings.count()
     return {word: math.log1p(total / count) for word, count in commonest}
 
 
-def _learn_themes(wordings: DataFrame, vocabulary: dict[str, float], topics: int, seed: int) -> PipelineModel:
-    stages = [
-        CountVectorizerModel.from_vocabulary(list(vocabulary), inputCol="wording", outputCol="counts"),
-        ElementwiseProduct(scalingVec=list(vocabulary.values()), inputCol="counts", outputCol="features"),
-        KMeans(k=topics, seed=seed, distanceMeasure="cosine", predictionCol="topic_no"),
-    ]
-    return Pipeline(stages=stages).fit(wordings)
+def _with_themes(
+    rows: DataFrame, wordings: DataFrame, weights: dict[str, float], topics: int, seed: int
+) -> DataFrame:
+    no_theme = {"topic_no": F.lit(None).cast("int"), "topic_words": F.lit(None).cast("string")}
+    if not weights:
+        return rows.withColumns(no_theme)
+    is_known, tf_idf = _has_any(list(weights)), _tf_idf(weights)
+    points = materialize(tf_idf.transform(wordings.where(is_known)).select("features"))
+    model = KMeans(k=topics, seed=seed, distanceMeasure="cosine", predictionCol="topic_no").fit(points)
+    name = F.lit(_theme_names(model, list(weights)))[F.col("topic_no")]
+    return (
+        model.transform(tf_idf.transform(rows.where(is_known)))
+        .select(*rows.columns, "topic_no", name.alias("topic_words"))
+        .unionByName(rows.where(~is_known).withColumns(no_theme))
+    )
+
+
+def _tf_idf(weights: dict[str, float]) -> PipelineModel:
+    counter = CountVectorizerModel.from_vocabulary(list(weights), inputCol="wording", outputCol="counts")
+    weigher = ElementwiseProduct(scalingVec=list(weights.values()), inputCol="counts", outputCol="features")
+    return PipelineModel([counter, weigher])
 
 
-def _theme_names(model: PipelineModel, vocabulary: list[str]) -> list[str]:
+def _theme_names(model: KMeansModel, vocabulary: list[str]) -> list[str]:
     names = []
-    for centre in model.stages[-1].clusterCenters():
-        heaviest = (-centre).argsort(stable=True)[:_WORDS_PER_NAME]
+    for centre in model.clusterCenters():
+        heaviest = (-centre).argsort(kind="stable")[:_WORDS_PER_NAME]
         names.append(" ".join(vocabulary[index] for index in heaviest if centre[index] > 0))
     return names
 

@@ -38,13 +38,17 @@ def cap_results(
     n: int = RESULT_CAP,
     by: Sequence[str] = ("keyword",),
     ties: Sequence[str] = ARCHIVE_TIES,
+    most_matches: int | None = None,
 ) -> DataFrame:
     """The newest `n` matches of every search, with undated posts last.
 
     A search is a combination of the `by` columns, which must not be null. Its matches are counted per hour
-    first, and only the hours that hold the newest `n` are shuffled.
+    first, and only the hours that hold the newest `n` are shuffled. That is not worth a pass of its own if
+    the caller knows that no search has more than a few times `n`, and says so in `most_matches`.
     """
     check_cap(n)
+    if most_matches is not None and most_matches <= _FIRST_LOOK * n:
+        return _newest(matches, n, by, ties, most_matches)
     return _newest_from(matches, _find_cutoffs(matches, n, by), n, by, ties)
 
 
@@ -60,13 +64,11 @@ def cap_looking_back(
     by = ["keyword"]
     rows_per_day = dict(candidates.groupBy(time_slot("created_at", DAY)).count().collect())
     total = sum(rows_per_day.values())
-    if total <= _FIRST_LOOK * n:
-        return _newest(matches, n, by, ties, largest_search=total)
     for first_day in _look_back_days(rows_per_day, _FIRST_LOOK * n, total // 2):
         cutoffs = _find_cutoffs(matches.where(_created_from(first_day * DAY)), n, by)
         if cutoffs.full_searches == keywords:
             return _newest_from(matches, cutoffs, n, by, ties)
-    return cap_results(matches, n, by, ties)
+    return cap_results(matches, n, by, ties, most_matches=total)
 
 
 def _look_back_days(rows_per_day: dict[int | None, int], least_rows: int, most_rows: int) -> Iterator[int]:

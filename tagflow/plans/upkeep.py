@@ -7,9 +7,8 @@ files that it has to change.
 import math
 from collections import Counter
 from datetime import date
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.functions.dates import next_month
@@ -17,7 +16,7 @@ from tagflow.functions.text import fingerprint
 from tagflow.operators.flatten import add_calendar_columns
 from tagflow.schemas import FLAT_POST, LANDING
 from tagflow.sources.catalog import delivered_schema
-from tagflow.sources.folder import FILE, files_of
+from tagflow.sources.folder import FILE, files_of, spread_files_by
 from tagflow.sources.zones import delivery_folder, scan_delivery, scan_landing
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -42,7 +41,7 @@ def compact(spark: SparkSession, delivery: str, target_bytes: int = TARGET_FILE_
     needed = {name: math.ceil(total / target_bytes) for name, total in stored.items()}
     new_files = {name: count for name, count in needed.items() if count < old_files[name]}
     if new_files:
-        rows = _one_task_per_file(small.where(hashtag.isin(list(new_files))), hashtag, new_files)
+        rows = spread_files_by(small.where(hashtag.isin(list(new_files))), hashtag, new_files)
         merged = [file for name, file, _ in listing if name in new_files]
         delivery_folder(spark, delivery).replace_files(rows.drop(FILE), merged)
 
@@ -90,14 +89,3 @@ def _read_for_update(spark: SparkSession, delivery: str) -> DataFrame | None:
     folder = delivery_folder(spark, delivery)
     folder.recover()
     return folder.read_for_update(delivered_schema(spark, delivery))
-
-
-def _one_task_per_file(scan: DataFrame, hashtag: Column, files: dict[str, int]) -> DataFrame:
-    """Deal the rows of every hashtag evenly over as many tasks of its own as it is to have `files`."""
-    *first_tasks, task_count = accumulate(files.values(), initial=0)
-    first_task = F.map_from_arrays(F.lit(list(files)), F.lit(first_tasks))[hashtag]
-    own_tasks = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))[hashtag]
-    # A row's place in its old file spreads even equal rows evenly, and stays the same if a task is retried.
-    place = F.pmod(F.xxhash64(FILE, "_metadata.row_index"), own_tasks)
-    placed = scan.withColumn("task", (first_task + place).cast("int"))
-    return placed.repartitionById(task_count, "task").drop("task")

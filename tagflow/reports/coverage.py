@@ -10,7 +10,7 @@ from tagflow.defaults import LANGUAGE, RESULT_CAP, WATCH_LIST
 from tagflow.functions.arguments import parse_keywords, upper_keyword
 from tagflow.functions.dates import utc_midnight, utc_month, whole_seconds_between
 from tagflow.functions.text import tags, tokens, watched_tags
-from tagflow.operators.joins import join_lookup, with_group_total
+from tagflow.operators.joins import join_lookup
 from tagflow.operators.pages import latest_pages
 from tagflow.operators.ranking import latest_copies
 from tagflow.operators.running import with_running
@@ -88,14 +88,15 @@ def missed_keyword_posts(
 def hashtag_language_mix(archive: DataFrame, keywords: Iterable[str] = WATCH_LIST) -> DataFrame:
     """The posts of every watched hashtag by language label, which shows what the language filter drops."""
     found = watched_tags("full_text", parse_keywords(keywords))
-    counts = materialize(
+    counts = (
         latest_copies(archive, "lang", found.alias("keywords"))
         .select("lang", F.explode("keywords").alias("keyword"))
         .groupBy(upper_keyword("keyword").alias("hashtag"), "lang")
         .agg(F.count("*").alias("post_count"))
     )
-    with_totals = with_group_total(counts, ["hashtag"], F.sum("post_count").alias("total"))
-    return with_totals.select(*counts.columns, (F.col("post_count") / F.col("total")).alias("lang_share"))
+    one_per_keyword = counts.groupBy("hashtag").agg(F.sum("post_count").alias("total"))
+    share = (F.col("post_count") / F.col("total")).alias("lang_share")
+    return counts.join(F.broadcast(one_per_keyword), "hashtag").select(*counts.columns, share)
 
 
 def page_coverage_audit(pages: DataFrame) -> DataFrame:

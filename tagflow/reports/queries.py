@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagflow.defaults import RESULT_CAP
 from tagflow.reports import (
     audience,
     content,
@@ -170,9 +171,11 @@ def repost_reach_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.repost_reach_hops(raw_posts(spark, data_dir))
 
 
-def search_funnel(spark: SparkSession, data_dir: str, since: date = date(2023, 7, 1)) -> DataFrame:
+def search_funnel(
+    spark: SparkSession, data_dir: str, since: date = date(2023, 7, 1), cap: int = RESULT_CAP
+) -> DataFrame:
     """The rows that each search condition keeps per hashtag."""
-    return coverage.search_funnel(raw_posts(spark, data_dir), since)
+    return coverage.search_funnel(raw_posts(spark, data_dir), since, cap=cap)
 
 
 def missed_keyword_posts(spark: SparkSession, data_dir: str) -> DataFrame:

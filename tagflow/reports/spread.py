@@ -64,8 +64,10 @@ def coordinated_posting(
     keyed = archive.withColumn("text_key", F.when(may_be_pasted, fingerprint(text)))
     latest = latest_copies(keyed, "text_key", "created_at", *author_columns("user_id"))
     posts = materialize(latest.dropna().drop("id"))
-    repeated = posts.groupBy("text_key").count().where(F.col("count") >= min_authors)
-    suspects = join_lookup(posts, repeated, "text_key", "semi")
+    # A period lies in two slots of its own length, so one of those holds at least half of its posts.
+    slots = posts.groupBy("text_key", time_slot("created_at", period_seconds)).count()
+    bursts = slots.where(2 * F.col("count") >= min_authors).select("text_key").distinct()
+    suspects = join_lookup(posts, bursts, "text_key", "semi")
 
     totals = suspects.groupBy("text_key").agg(
         F.count("*").alias("post_count"), F.count_distinct("user_id").alias("author_count")

@@ -13,11 +13,12 @@ import json
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from itertools import accumulate
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -175,6 +176,17 @@ def spread_files(rows: DataFrame, files: int | None) -> DataFrame:
     return rows if files is None else rows.repartition(files)
 
 
+def spread_files_by(scan: DataFrame, key: Column, files: Mapping[Any, int]) -> DataFrame:
+    """Deal the rows of every value of `key` evenly over as many write tasks of its own as `files` says."""
+    *first_tasks, task_count = accumulate(files.values(), initial=0)
+    first_task = F.map_from_arrays(F.lit(list(files)), F.lit(first_tasks))[key]
+    own_tasks = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))[key]
+    # A row's place in its old file spreads even equal rows evenly, and stays the same if a task is retried.
+    place = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), own_tasks)
+    placed = scan.withColumn("task", (first_task + place).cast("int"))
+    return placed.repartitionById(task_count, "task").drop("task")
+
+
 def rows_per_file(scan: DataFrame) -> DataFrame:
     """The number of rows in every file of a scan that holds any."""
     return scan.groupBy(F.col("_metadata.file_path")).agg(F.count("*").alias("row_count"))

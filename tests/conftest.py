@@ -20,6 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         SparkSession.builder.master("local[4]")
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)
+        .config("spark.buffer.pageSize", "2m")
         .config("spark.sql.shuffle.partitions", 4)
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))

@@ -14,9 +14,9 @@ def posts(spark, tmp_path):
     return tmp_path / "posts"
 
 
-def run(command, **options):
+def run(*arguments, **options):
     flags = (f"--{name.replace('_', '-')} {value}" for name, value in options.items())
-    main(" ".join([command, *flags]).split())
+    main([*arguments, *" ".join(flags).split()])
 
 
 def test_every_command_has_help(capsys):
@@ -29,10 +29,10 @@ def test_every_command_has_help(capsys):
 def test_the_stages_one_by_one(spark, posts, landing, delivery, table, tmp_path):
     run("collect", posts=posts, landing=landing, keywords="gripe saúde", since="2024-03-01")
     run("deliver", landing=landing, delivery=delivery)
-    run("publish", table=table, delivery=delivery)
     statement = f"SELECT user_id, post_month FROM {table} WHERE hashtag = :tag"
-    main(["sql", "--statement", statement, "--values", "tag=GRIPE", "--out", str(tmp_path / "out")])
-    assert bag(spark.read.parquet(str(tmp_path / "out"))) == {(2, 3): 1}
+    out = str(tmp_path / "out")
+    run("sql", "--statement", statement, values="tag=GRIPE", publish=f"{table}={delivery}", out=out)
+    assert bag(spark.read.parquet(out)) == {(2, 3): 1}
 
 
 def test_catching_up_and_a_report_on_what_landed(spark, posts, landing, delivery, table, tmp_path, capsys):

@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import permutations
 from random import Random
 
 import numpy as np
@@ -142,6 +143,26 @@ def test_similar_terms_find_planted_slang(spark):
     assert bag(nearest, "keyword", "term") == {("gripe", "virose"): 1, ("asma", "#chiadeira"): 1}
 
 
+def test_similar_terms_agree_with_dense_matrices(spark):
+    random, vocabulary = Random(0), ["gripe", "febre", "#tosse", "chá", "cama", "h1n1", "dor"]
+    sentences = {tuple(random.choices(range(7), k=random.randrange(6))) for _ in range(60)}
+    counts = np.zeros((7, 7))
+    for sentence in sentences:
+        for (here, term), (there, context) in permutations(enumerate(sentence), 2):
+            counts[term, context] += abs(here - there) <= 2
+    contexts = counts.sum(axis=0) ** 0.75
+    weights = np.log(np.maximum(counts / np.outer(counts.sum(axis=1), contexts / contexts.sum()), 1))
+    cosines = weights @ weights[0] / np.linalg.norm(weights, axis=1) / np.linalg.norm(weights[0])
+
+    texts = [" ".join(vocabulary[term] for term in sentence) for sentence in sorted(sentences)]
+    odd_texts = [None, texts[5], f"RT @ana: {texts[6]}", "@gripe https://febre.example"]
+    posts = frame(spark, [post(number, text) for number, text in enumerate(texts + odd_texts)])
+    found = dict(similar_terms(posts, ["gripe"], window=2).select("term", "similarity").collect())
+    expected = {vocabulary[term]: cosines[term] for term in range(1, 7) if cosines[term] > 0}
+    assert len(expected) > 3
+    assert found == pytest.approx(expected, abs=1e-6)
+
+
 def test_similar_terms_are_ranked_by_a_cosine(spark, data_dir):
     by_keyword = defaultdict(list)
     for row in records(queries.similar_terms(spark, data_dir).orderBy("rank_no")):

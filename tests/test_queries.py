@@ -20,6 +20,7 @@ CAPPED_QUERIES = [
     plans.backfill_overlapping,
     plans.backfill_by_month,
     plans.catch_up_missed_runs,
+    reports.search_funnel,
 ]
 
 
