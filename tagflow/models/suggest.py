@@ -1,22 +1,23 @@
 """Suggesting the watched hashtag that a text is about."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagflow.defaults import LANGUAGE, WATCH_LIST
 from tagflow.functions.arguments import parse_keywords, upper_keyword
 from tagflow.functions.dates import utc_midnight
 from tagflow.functions.text import watched_tags, words
+from tagflow.operators.joins import join_lookup
 from tagflow.operators.ranking import latest_copies
 from tagflow.sources.scratch import materialize_measured
 
 # Words are hashed into this many features, so the model's size does not grow with the vocabulary.
-_FEATURES = 2**17
+_FEATURES = 2**18
+# Every word counts as also seen in this many posts with the usual mix of hashtags, which tames rare words.
+_PRIOR_POSTS = 5
 
 
 def suggest_hashtag(
@@ -25,26 +26,27 @@ def suggest_hashtag(
     """The hashtag that naive Bayes suggests for every post from `scored_from` on, beside the one it has.
 
     The model learns from the earlier posts that have exactly one watched tag, and sees neither tags nor
-    keywords. Posts with several watched tags are left out. With nothing to learn from, it suggests the first
-    keyword.
+    keywords. Posts with several watched tags are left out. Of equally likely keywords, the first one wins.
     """
     keywords = parse_keywords(keywords)
     is_scored, keyword = F.col("is_scored"), F.col("keyword")
-    examples, (labels,) = materialize_measured(
+    examples, training_posts = materialize_measured(
         _examples(archive, scored_from, keywords, lang),
-        F.sort_array(F.collect_set(F.when(~is_scored, keyword))),
+        *(F.count_if(~is_scored & (keyword == name)) + 1 for name in keywords),
     )
-    hasher = HashingTF(numFeatures=_FEATURES, binary=True, inputCol="words", outputCol="features")
-    scored, suggestion = hasher.transform(examples.where(is_scored)), F.lit(keywords[0])
-    if labels:
-        label = F.array_position(F.lit(labels), keyword) - 1
-        training = hasher.transform(examples.where(~is_scored)).withColumn("label", label)
-        model = NaiveBayes(probabilityCol="", rawPredictionCol="").fit(training)
-        scored, suggestion = model.transform(scored), F.lit(labels)[F.col("prediction").cast("int")]
-    return scored.select(
-        "id",
-        upper_keyword(keyword).alias("actual_hashtag"),
-        upper_keyword(suggestion).alias("suggested_hashtag"),
+    priors = {name: posts / sum(training_posts) for name, posts in zip(keywords, training_posts, strict=True)}
+    evidence = _learn_evidence(_features(examples.where(~is_scored)), priors)
+
+    scores = [
+        _whole_points(F.log(F.lit(prior))) + F.coalesce(F.sum(F.col("evidence")[number]), F.lit(0))
+        for number, prior in enumerate(priors.values())
+    ]
+    likeliest = F.lit(list(keywords))[F.array_position("scores", F.array_max("scores")) - 1]
+    return (
+        join_lookup(_features(examples.where(is_scored)), evidence, "feature", "left")
+        .groupBy("id", upper_keyword(keyword).alias("actual_hashtag"))
+        .agg(F.array(*scores).alias("scores"))
+        .select("id", "actual_hashtag", upper_keyword(likeliest).alias("suggested_hashtag"))
     )
 
 
@@ -60,3 +62,23 @@ def _examples(archive: DataFrame, scored_from: date, keywords: Sequence[str], la
         .where((F.size("found") == 1) | (F.col("is_scored") & (F.size("found") == 0)))
         .select("id", "is_scored", F.get("found", 0).alias("keyword"), words(without_keywords).alias("words"))
     )
+
+
+def _features(examples: DataFrame) -> DataFrame:
+    """One row per post and hashed word. A post without words has the hash of null."""
+    uses = examples.select("id", "keyword", F.explode_outer("words").alias("word"))
+    return uses.withColumn("feature", F.pmod(F.hash("word"), _FEATURES))
+
+
+def _learn_evidence(features: DataFrame, priors: Mapping[str, float]) -> DataFrame:
+    """Per feature, its log likelihood under every keyword, less a constant. Unseen ones are 0 under all."""
+    evidence = [
+        _whole_points(F.log1p(F.count_if(F.col("keyword") == name) / (_PRIOR_POSTS * prior)))
+        for name, prior in priors.items()
+    ]
+    return features.groupBy("feature").agg(F.array(*evidence).alias("evidence"))
+
+
+def _whole_points(score: Column) -> Column:
+    """Sums of integers do not depend on the order of rows, so neither do the suggestions."""
+    return F.floor(score * 1_000_000)

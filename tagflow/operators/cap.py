@@ -25,12 +25,14 @@ _NO_HOUR = -(2**62)
 
 
 class _Cutoffs(NamedTuple):
-    """The `first_hour` that holds a kept match of every search, and what is known about them all."""
+    """What counting the matches of every search per hour has shown. None stands for not known."""
 
-    table: DataFrame
-    earliest_hour: int | None
-    largest_search: int | None
+    # The `first_hour` with a kept match, for every search that fills its cap, and how many those are.
+    full: DataFrame
     full_searches: int
+    # Over all searches: the earliest hour with a kept match, and the most matches from a first hour on.
+    earliest_hour: int | None = None
+    most_matches: int | None = None
 
 
 def cap_results(
@@ -42,9 +44,9 @@ def cap_results(
 ) -> DataFrame:
     """The newest `n` matches of every search, with undated posts last.
 
-    A search is a combination of the `by` columns, which must not be null. Its matches are counted per hour
-    first, and only the hours that hold the newest `n` are shuffled. That is not worth a pass of its own if
-    the caller knows that no search has more than a few times `n`, and says so in `most_matches`.
+    A search is a combination of the `by` columns. Its matches are counted per hour first, and only the hours
+    that hold the newest `n` are shuffled. That is not worth a pass of its own if the caller knows that no
+    search has more than a few times `n`, and says so in `most_matches`.
     """
     check_cap(n)
     if most_matches is not None and most_matches <= _FIRST_LOOK * n:
@@ -53,22 +55,26 @@ def cap_results(
 
 
 def cap_looking_back(
-    matches: DataFrame, candidates: DataFrame, keywords: int, n: int, ties: Sequence[str] = ARCHIVE_TIES
+    matches: DataFrame, candidates: DataFrame, keyword_count: int, n: int, ties: Sequence[str] = ARCHIVE_TIES
 ) -> DataFrame:
-    """The same as `cap_results` for a known number of `keywords`, without reading older texts than needed.
+    """The same as `cap_results` for a known number of keywords, without reading older texts than needed.
 
     Finding `matches` among the `candidates` is the costly step. So it is tried on the newest days alone, and
-    on ever more days, until every keyword has `n` matches or all candidates have been tried.
+    on ever more days, until every keyword has `n` matches. A keyword that is too rare for that takes one
+    pass over all candidates, in which all its matches are ranked.
     """
     check_cap(n)
     by = ["keyword"]
     rows_per_day = dict(candidates.groupBy(time_slot("created_at", DAY)).count().collect())
     total = sum(rows_per_day.values())
-    for first_day in _look_back_days(rows_per_day, _FIRST_LOOK * n, total // 2):
+    first_days = list(_look_back_days(rows_per_day, _FIRST_LOOK * n, total // 2))
+    if not first_days:
+        return cap_results(matches, n, by, ties, most_matches=total)
+    for first_day in first_days:
         cutoffs = _find_cutoffs(matches.where(_created_from(first_day * DAY)), n, by)
-        if cutoffs.full_searches == keywords:
+        if cutoffs.full_searches == keyword_count:
             return _newest_from(matches, cutoffs, n, by, ties)
-    return cap_results(matches, n, by, ties, most_matches=total)
+    return _newest_from(matches, _Cutoffs(cutoffs.full, cutoffs.full_searches), n, by, ties)
 
 
 def _look_back_days(rows_per_day: dict[int | None, int], least_rows: int, most_rows: int) -> Iterator[int]:
@@ -83,7 +89,7 @@ def _look_back_days(rows_per_day: dict[int | None, int], least_rows: int, most_r
 
 def _find_cutoffs(matches: DataFrame, n: int, by: Sequence[str]) -> _Cutoffs:
     newer = F.sum("count").over(Window.partitionBy(*by).orderBy(F.desc("hour"))) - F.col("count")
-    cutoffs = (
+    searches = (
         matches.groupBy(*by, _hour().alias("hour"))
         .count()
         .withColumn("newer", newer)
@@ -92,8 +98,8 @@ def _find_cutoffs(matches: DataFrame, n: int, by: Sequence[str]) -> _Cutoffs:
         .agg(F.min("hour").alias("first_hour"), F.sum("count").alias("rows"))
     )
     is_full = F.col("rows") >= n
-    table, summary = materialize_measured(cutoffs, F.min("first_hour"), F.max("rows"), F.count_if(is_full))
-    return _Cutoffs(table.drop("rows"), *summary)
+    table, summary = materialize_measured(searches, F.count_if(is_full), F.min("first_hour"), F.max("rows"))
+    return _Cutoffs(table.where(is_full).drop("rows"), *summary)
 
 
 def _newest_from(
@@ -101,15 +107,19 @@ def _newest_from(
 ) -> DataFrame:
     if cutoffs.earliest_hour not in (None, _NO_HOUR):
         matches = matches.where(_created_from(cutoffs.earliest_hour * HOUR))
-    recent = matches.join(broadcast_if_small(cutoffs.table), list(by)).where(_hour() >= F.col("first_hour"))
-    return _newest(recent.select(*matches.columns), n, by, ties, cutoffs.largest_search)
+    recent = (
+        matches.join(broadcast_if_small(cutoffs.full), list(by), "left")
+        .where(_hour() >= F.coalesce("first_hour", F.lit(_NO_HOUR)))
+        .select(*matches.columns)
+    )
+    return _newest(recent, n, by, ties, cutoffs.most_matches)
 
 
 def _newest(
-    matches: DataFrame, n: int, by: Sequence[str], ties: Sequence[str], largest_search: int | None
+    matches: DataFrame, n: int, by: Sequence[str], ties: Sequence[str], most_matches: int | None
 ) -> DataFrame:
     newest_first = [F.desc_nulls_last(name) for name in ("created_at", *ties)]
-    return top_per_group(matches, by, newest_first, n, largest_search).drop("rank_no")
+    return top_per_group(matches, by, newest_first, n, most_matches).drop("rank_no")
 
 
 def _created_from(epoch_seconds: int) -> Column:

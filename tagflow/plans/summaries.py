@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagflow.sources.folder import is_first_row_of_file
+
 
 def row_counts(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows per hashtag and `columns`."""
@@ -48,5 +50,5 @@ def partition_contents(scan: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"),
         F.count_distinct("user_id").alias("author_count"),
         F.sum(F.coalesce(F.length("post_text"), F.lit(0))).alias("text_chars"),
-        F.count_distinct("_metadata.file_name").alias("files"),
+        F.count_if(is_first_row_of_file()).alias("files"),
     )

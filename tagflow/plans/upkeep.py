@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from tagflow.functions.dates import next_month
 from tagflow.functions.text import fingerprint
 from tagflow.operators.flatten import add_calendar_columns
+from tagflow.plans.summaries import partition_contents
 from tagflow.schemas import FLAT_POST, LANDING
 from tagflow.sources.catalog import delivered_schema
-from tagflow.sources.folder import FILE, files_of, spread_files_by
+from tagflow.sources.folder import FILE, files_of, is_first_row_of_file, spread_files_by
+from tagflow.sources.scratch import materialize
 from tagflow.sources.zones import delivery_folder, scan_delivery, scan_landing
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -32,7 +34,7 @@ def compact(spark: SparkSession, delivery: str, target_bytes: int = TARGET_FILE_
     """
     hashtag, size = F.coalesce("hashtag", F.lit("")), F.col("_metadata.file_size")
     small = _read_for_update(spark, delivery).where(size < int(target_bytes * _FULL_SHARE))
-    listing = small.where(F.col("_metadata.row_index") == 0).select(hashtag, FILE, size).collect()
+    listing = small.where(is_first_row_of_file()).select(hashtag, FILE, size).collect()
 
     old_files, stored = Counter(), Counter()
     for name, _, file_size in listing:
@@ -46,6 +48,19 @@ def compact(spark: SparkSession, delivery: str, target_bytes: int = TARGET_FILE_
         delivery_folder(spark, delivery).replace_files(rows.drop(FILE), merged)
 
 
+def compact_with_report(spark: SparkSession, delivery: str) -> DataFrame:
+    """Compact, and return what every hashtag then holds, with its numbers of files before and after."""
+    files = F.count_if(is_first_row_of_file()).alias("files_before")
+    before = materialize(_read_for_update(spark, delivery).groupBy("hashtag").agg(files))
+    compact(spark, delivery)
+    return (
+        partition_contents(scan_delivery(spark, delivery))
+        .withColumnRenamed("files", "files_after")
+        .join(before.withColumnRenamed("hashtag", "known"), F.col("hashtag").eqNullSafe(F.col("known")))
+        .select("hashtag", "row_count", "author_count", "text_chars", "files_before", "files_after")
+    )
+
+
 def redeliver_month(spark: SparkSession, landing: str, delivery: str, hashtag: str, month: date) -> None:
     """Put landing's rows of one hashtag and month in place of the delivered ones.
 

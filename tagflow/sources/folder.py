@@ -11,7 +11,8 @@ remains plain Parquet in plain partition directories. A folder takes one writer
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from itertools import accumulate
 from typing import Any
@@ -27,6 +28,8 @@ from tagflow.sources.paths import StoragePath
 # The column in which `read_for_update` names the file of every row.
 FILE = "_file"
 
+_RENAME_THREADS = 16
+
 
 class ParquetFolder:
     """Parquet files under one path, partitioned by at most one column."""
@@ -126,10 +129,8 @@ class ParquetFolder:
 
     def _swap_in(self, name: str) -> None:
         change = self._change("pending", name)
-        for entry in self._still_to_retire(name):
-            (self._root / entry).move_to(self._retired(name, entry))
-        for entry in (change / "new").names():
-            _move_in(change / f"new/{entry}", self._root / entry)
+        _move_all((self._root / entry, self._retired(name, entry)) for entry in self._still_to_retire(name))
+        _move_all(_moves_in(change / "new", self._root))
         change.move_to(self._change("done", name))
 
     def _still_to_retire(self, name: str) -> list[str]:
@@ -187,15 +188,26 @@ def spread_files_by(scan: DataFrame, key: Column, files: Mapping[Any, int]) -> D
     return placed.repartitionById(task_count, "task").drop("task")
 
 
+def is_first_row_of_file() -> Column:
+    """Picks one row from every file of a scan that holds any."""
+    return F.col("_metadata.row_index") == 0
+
+
 def rows_per_file(scan: DataFrame) -> DataFrame:
     """The number of rows in every file of a scan that holds any."""
     return scan.groupBy(F.col("_metadata.file_path")).agg(F.count("*").alias("row_count"))
 
 
-def _move_in(staged: StoragePath, live: StoragePath) -> None:
-    """Move a file or directory into place. A directory that is already there takes the files one by one."""
-    if not live.exists():
-        staged.move_to(live)
-        return
-    for name in staged.names():
-        (staged / name).move_to(live / name)
+def _moves_in(staged: StoragePath, live: StoragePath) -> Iterator[tuple[StoragePath, StoragePath]]:
+    """What puts staged entries in place. A directory that is already there takes the files one by one."""
+    for entry in staged.names():
+        if (live / entry).exists():
+            yield from ((staged / entry / name, live / entry / name) for name in (staged / entry).names())
+        else:
+            yield staged / entry, live / entry
+
+
+def _move_all(moves: Iterable[tuple[StoragePath, StoragePath]]) -> None:
+    with ThreadPoolExecutor(_RENAME_THREADS) as pool:
+        for move in [pool.submit(source.move_to, target) for source, target in moves]:
+            move.result()

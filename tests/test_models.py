@@ -23,11 +23,12 @@ APRIL, LATER = date(2024, 4, 1), utc("2024-04-01")
 COUNTERS = ("following_count", "follower_count", "user_post_count")
 
 
-def test_suggestions_beat_the_commonest_hashtag_on_later_posts(spark, sample_dir):
-    labelled = [row for row in records(queries.suggest_hashtag(spark, sample_dir)) if row["actual_hashtag"]]
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_suggestions_beat_the_commonest_hashtag_on_later_posts(spark, data_root, scale):
+    labelled = records(queries.suggest_hashtag(spark, str(data_root / scale)).dropna())
     right = sum(row["actual_hashtag"] == row["suggested_hashtag"] for row in labelled)
     commonest = max(Counter(row["actual_hashtag"] for row in labelled).values())
-    assert (right - commonest) / len(labelled) >= 0.15
+    assert (right - commonest) / len(labelled) >= 0.25
 
 
 def test_suggestions_rest_on_earlier_words_only(spark):

@@ -1,6 +1,8 @@
 """Streams give the same tables however their input is cut into batches, and wherever they are stopped."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from datetime import timedelta
 from pathlib import Path
@@ -73,3 +75,21 @@ def test_every_landing_file_is_delivered_once_however_old_it_is(spark, landing,
     for _ in range(2):
         incremental_delivery(spark, landing, delivery, checkpoint)
         assert values(spark.read.parquet(delivery), "user_id") == [1, 1, 2]
+
+
+def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, landing, delivery, tmp_path):
+    Path(landing).mkdir()
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(incremental_delivery, spark, landing, delivery, f"{tmp_path}/state", "1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            for user_id in (1, 2):
+                write_file(tmp_path / "next.parquet", [landed(user_id, "GRIPE")], LANDING)
+                (tmp_path / "next.parquet").rename(f"{landing}/{user_id}.parquet")
+                stream.processAllAvailable()
+        finally:
+            stream.stop()
+    job.result()
+    assert values(spark.read.parquet(delivery), "user_id") == [1, 2]
