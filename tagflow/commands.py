@@ -96,6 +96,7 @@ REPORTS: dict[str, Callable] = {
         tags.newest_posts_per_tag,
         tags.trending_tags,
         tags.companion_tags,
+        tags.tag_spelling_variants,
         tags.frequent_tag_sets,
         tags.tag_clusters,
         content.distinctive_words,

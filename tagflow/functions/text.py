@@ -40,6 +40,11 @@ def _all_tags(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(from_first_mark), F.lit(_TAG), 1)
 
 
+def plain_spelling(tag: Column | str) -> Column:
+    """A lower-case tag without underscores or the accents of Portuguese, however they are encoded."""
+    return F.translate(F.regexp_replace(tag, r"[\p{M}_]", ""), "áàâãçéêíóôõúü", "aaaaceeiooouu")
+
+
 def tokens(text: Column | str) -> Column:
     """Every longest run of tag characters in the lower-cased text, with or without a "#" before it."""
     return F.regexp_extract_all(F.lower(text), F.lit(f"[{TAG_CHARACTERS}]+"), 0)

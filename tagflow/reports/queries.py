@@ -116,6 +116,11 @@ def companion_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.companion_tags(raw_posts(spark, data_dir))
 
 
+def tag_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The other spellings of a tag, which a search for it misses."""
+    return tags.tag_spelling_variants(raw_posts(spark, data_dir))
+
+
 def frequent_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of tags that are often used in one post."""
     return tags.frequent_tag_sets(raw_posts(spark, data_dir))

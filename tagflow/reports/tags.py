@@ -75,6 +75,26 @@ def companion_tags(
     )
 
 
+def tag_spelling_variants(archive: DataFrame, lang: str = LANGUAGE) -> DataFrame:
+    """Tags that differ only in accents or underscores. A search finds just one spelling of such a family.
+
+    `spelling_share` is the part of the family's uses that a search for this spelling would find.
+    """
+    spellings = materialize(
+        _tagged_posts(archive, lang)
+        .select(F.explode("tags").alias("tag"))
+        .groupBy("tag")
+        .agg(F.count("*").alias("post_count"))
+        .withColumn("family", plain_spelling("tag"))
+    )
+    share = (F.col("post_count") / F.col("family_uses")).alias("spelling_share")
+    return (
+        with_group_total(spellings, ["family"], F.sum("post_count").alias("family_uses"))
+        .where(F.col("post_count") < F.col("family_uses"))
+        .select("family", "tag", "post_count", share)
+    )
+
+
 def frequent_tag_sets(
     archive: DataFrame, max_size: int = 4, min_posts: int = 3, one_in: int = 2000
 ) -> DataFrame:

@@ -83,8 +83,9 @@ class KeyedTable:
         if combine is None:
             combine = F.max_by(self.values(), F.col(FILE).isNull())
         previous = self._match(stored, batch, "semi").withColumn("before", self.values())
+        # The left side decides the session. That of a stateful stream's batch has adaptive execution off.
         return (
-            batch.unionByName(previous, allowMissingColumns=True)
+            previous.unionByName(batch, allowMissingColumns=True)
             .groupBy(*self.key)
             .agg(combine.alias("after"), F.max("before").alias("before"), F.max(FILE).alias(FILE))
             .where(~F.col("after").eqNullSafe(F.col("before")))

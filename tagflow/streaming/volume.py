@@ -17,6 +17,9 @@ from tagflow.streaming.runner import for_each_batch, run_streams, upsert_each_ba
 
 LATE_AFTER_SECONDS = DAY
 
+# The aggregates are small, so a batch writes no more files than this, however many shuffle partitions it has.
+_FILES_PER_BATCH = 8
+
 _HOURLY = layout(
     hashtag=StringType(), hour_start=TimestampType(), on_time_rows=LongType(), late_rows=LongType()
 )
@@ -62,6 +65,7 @@ def count_hours(
         rows.groupBy("hashtag", F.window("created_at", "1 hour"))
         .agg(F.count_if(~is_late).alias("on_time_rows"), F.count_if(is_late).alias("late_rows"))
         .withColumn("hour_start", F.col("window.start"))
+        .coalesce(_FILES_PER_BATCH)
     )
     set_aside = ParquetFolder(spark, late_path).append_once
     run_streams(
@@ -82,4 +86,5 @@ def summarise_days(landed: DataFrame, path: str, checkpoint: str, every: str | N
         F.max("follower_count").alias("max_followers"),
         F.max("run_date").alias("last_run_date"),
     )
-    run_streams(upsert_each_batch(days, daily_summary(landed.sparkSession, path), checkpoint), every=every)
+    table = daily_summary(landed.sparkSession, path)
+    run_streams(upsert_each_batch(days.coalesce(_FILES_PER_BATCH), table, checkpoint), every=every)
