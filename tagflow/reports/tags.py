@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tagflow.defaults import LANGUAGE, WATCH_LIST
 from tagflow.functions.arguments import parse_keywords, upper_keyword
 from tagflow.functions.dates import created_date, week_start
-from tagflow.functions.text import tags
+from tagflow.functions.text import plain_spelling, tags
 from tagflow.operators.baskets import count_baskets, frequent_sets, item_totals, similar_items
 from tagflow.operators.graph import connected_components
 from tagflow.operators.joins import with_group_total
 from tagflow.operators.ranking import latest_copies, top_per_group
+from tagflow.sources.scratch import materialize
 
 
 def newest_posts_per_tag(archive: DataFrame, n: int = 100, lang: str = LANGUAGE) -> DataFrame:
