@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagflow.commands import JOBS, REPORTS, STREAMS
 from tagflow.functions.arguments import LowerBound, parse_lower_bound
 from tagflow.schemas import KEYED_LANDING_BY_RUN, LANDING_BY_RUN, RAW_POST
-from tagflow.sources.archive import scan_pages, scan_posts, scan_requests
+from tagflow.sources.archive import scan_page_outlines, scan_posts, scan_requests
 from tagflow.sources.json_lines import scan_lines
 from tagflow.sources.zones import scan_landing
 from tagflow.streaming.runner import watch_folder
@@ -30,7 +30,7 @@ _SHOWN_ROWS = 50
 _READERS = {
     "posts": scan_posts,
     "archive": scan_posts,
-    "pages": scan_pages,
+    "outlines": scan_page_outlines,
     "lines": scan_lines,
     "requests": scan_requests,
     "landed": partial(scan_landing, schema=LANDING_BY_RUN),

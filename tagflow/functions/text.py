@@ -57,7 +57,7 @@ def mentions(text: Column | str) -> Column:
 
 def repost_source(text: Column | str) -> Column:
     """The lower-cased name in a text that starts with "RT @name: "; null for any other text."""
-    return F.nullif(F.lower(F.regexp_extract(text, _REPOST_HEAD, 1)), F.lit(""))
+    return F.lower(F.get(F.regexp_extract_all(text, F.lit(_REPOST_HEAD), 1), 0))
 
 
 def repost_quote(text: Column | str) -> Column:

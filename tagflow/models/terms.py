@@ -61,9 +61,11 @@ def _neighbour_counts(archive: DataFrame, keywords: Sequence[str], lang: str, wi
     position = F.col("position")
     before = F.slice("terms", F.greatest(position - window, F.lit(0)) + 1, F.least(position, F.lit(window)))
     after = F.slice("terms", position + 2, window)
+    # For a plain posexplode, Spark would add a filter that splits every text into terms twice more.
     return (
         texts.select(sequence.alias("terms"))
-        .select("terms", F.posexplode("terms").alias("position", "term"))
+        .select("terms", F.posexplode_outer("terms").alias("position", "term"))
+        .dropna(subset="term")
         .select("term", F.explode(F.concat(before, after, F.array(F.lit(None)))).alias("context"))
         .groupBy("term", "context")
         .count()

@@ -19,13 +19,13 @@ def latest_pages(pages: DataFrame, *columns: Column | str) -> DataFrame:
     return greatest_per_key(saved, ["search_id", "page_no"], ["attempt"])
 
 
-def first_results(pages: DataFrame, cap: int = RESULT_CAP) -> DataFrame:
+def first_results(pages: DataFrame, outlines: DataFrame, cap: int = RESULT_CAP) -> DataFrame:
     """The first `cap` posts of every search, in page order.
 
-    Which pages are needed is worked out from their sizes alone. A page that is not empty holds a post, so
+    Which pages are needed is worked out from their `outlines`. A page that is not empty holds a post, so
     the first `cap` such pages suffice, and that bounds the running total however long a search is.
     """
-    sizes = latest_pages(pages, "page_id", F.size(F.array_compact("posts")).alias("entries"))
+    sizes = latest_pages(outlines, "page_id", F.size(F.array_compact("posts")).alias("entries"))
     before = F.sum("entries").over(Window.partitionBy("search_id").orderBy("page_no")) - F.col("entries")
     needed = (
         top_per_group(sizes.where("entries > 0"), ["search_id"], ["page_no"], cap)

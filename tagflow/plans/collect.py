@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagflow.defaults import LANDING_FILES, LANGUAGE, RESULT_CAP, WATCH_LIST
@@ -15,6 +15,7 @@ from tagflow.operators.cap import cap_looking_back, cap_results
 from tagflow.operators.flatten import landing_rows
 from tagflow.operators.joins import broadcast_if_small
 from tagflow.operators.pages import first_results
+from tagflow.sources.archive import scan_page_outlines, scan_pages
 from tagflow.sources.folder import ParquetFolder, spread_files
 from tagflow.sources.json_lines import check_lines, quarantine
 from tagflow.sources.scratch import materialize, scratch_scope
@@ -34,10 +35,12 @@ def collect_job(
     write_landing(landing_rows(search.search_posts(posts, keywords, since, lang, cap)), landing, files)
 
 
-def collect_pages(pages: DataFrame, landing: str, cap: int = RESULT_CAP, files: int | None = None) -> None:
+def collect_pages(
+    spark: SparkSession, pages: str, landing: str, cap: int = RESULT_CAP, files: int | None = None
+) -> None:
     """Land the first `cap` posts of every saved search. The search service has filtered them already."""
-    results = first_results(pages, cap).withColumn("hashtag", upper_keyword("keyword"))
-    write_landing(landing_rows(results), landing, files)
+    results = first_results(scan_pages(spark, pages), scan_page_outlines(spark, pages), cap)
+    write_landing(landing_rows(results.withColumn("hashtag", upper_keyword("keyword"))), landing, files)
 
 
 def collect_lines(

@@ -74,7 +74,7 @@ def collect_watch_list(
 def collect_from_pages(spark: SparkSession, data_dir: str, cap: int = RESULT_CAP) -> DataFrame:
     """The landing folder after collecting the saved result pages."""
     landing = scratch_folder(spark, "landing")
-    collect.collect_pages(tables.search_pages(spark, data_dir), landing, cap)
+    collect.collect_pages(spark, table_path(data_dir, "search_pages"), landing, cap)
     return scan_landing(spark, landing)
 
 

@@ -99,10 +99,10 @@ def hashtag_language_mix(archive: DataFrame, keywords: Iterable[str] = WATCH_LIS
     return counts.join(F.broadcast(one_per_keyword), "hashtag").select(*counts.columns, share)
 
 
-def page_coverage_audit(pages: DataFrame) -> DataFrame:
+def page_coverage_audit(outlines: DataFrame) -> DataFrame:
     """Per saved search, its missing, retried and empty pages, its entries and its distinct posts."""
-    saved = pages.groupBy("search_id").agg(F.count("*").alias("saved_pages"))
-    entries = latest_pages(pages, F.array_compact("posts")["id"].alias("ids")).select(
+    saved = outlines.groupBy("search_id").agg(F.count("*").alias("saved_pages"))
+    entries = latest_pages(outlines, F.array_compact("posts")["id"].alias("ids")).select(
         "search_id", "page_no", F.posexplode_outer("ids").alias("position", "id")
     )
     opens_page = F.coalesce("position", F.lit(0)) == 0

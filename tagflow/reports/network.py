@@ -33,8 +33,9 @@ def mention_communities(archive: DataFrame, steps: int = 10) -> DataFrame:
 def repost_reach_hops(archive: DataFrame) -> DataFrame:
     """Every account that reposts lead to from the account with the most reposters, with its distance."""
     edges = materialize(
-        archive.where(is_repost("full_text"))
-        .select(repost_source("full_text").alias("src"), F.lower("user.screen_name").alias("dst"))
+        _authored_texts(archive)
+        .where(is_repost("full_text"))
+        .select(repost_source("full_text").alias("src"), F.col("author").alias("dst"))
         .where(F.col("src") != F.col("dst"))
         .distinct()
     )
@@ -51,7 +52,12 @@ def repost_reach_hops(archive: DataFrame) -> DataFrame:
 def _mentions(archive: DataFrame) -> DataFrame:
     """One edge from the author of a row to every other account that its text names."""
     return (
-        archive.where(F.col("full_text").contains("@"))
-        .select(F.lower("user.screen_name").alias("src"), F.explode(mentions("full_text")).alias("dst"))
+        _authored_texts(archive)
+        .where(F.col("full_text").contains("@"))
+        .select(F.col("author").alias("src"), F.explode(mentions("full_text")).alias("dst"))
         .where(F.col("src") != F.col("dst"))
     )
+
+
+def _authored_texts(archive: DataFrame) -> DataFrame:
+    return archive.select(F.lower("user.screen_name").alias("author"), "full_text")

@@ -18,7 +18,7 @@ from tagflow.reports import (
     tags,
     volume,
 )
-from tagflow.sources.tables import landing_keyed, landing_posts, raw_posts, search_pages
+from tagflow.sources.tables import landing_keyed, landing_posts, page_outlines, raw_posts
 
 
 def monthly_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +195,7 @@ def hashtag_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, retried and empty pages per saved search."""
-    return coverage.page_coverage_audit(search_pages(spark, data_dir))
+    return coverage.page_coverage_audit(page_outlines(spark, data_dir))
 
 
 def arrival_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,8 +31,9 @@ def repost_cascades(archive: DataFrame) -> DataFrame:
     it does if the quote was cut. Both sides are reduced to a key for that message, and within a key every
     repost takes the highest original id so far. Reposts are thus never paired with all their candidates.
     """
-    repost = F.when(F.col("is_repost"), F.struct("created_at", *author_columns("user_id"))).alias("repost")
-    posts = latest_copies(_with_message_keys(archive), "messages", repost).select(
+    copies = archive.select("*", *author_columns("user_id", "screen_name")).drop("user")
+    repost = F.when(F.col("is_repost"), F.struct("created_at", "user_id")).alias("repost")
+    posts = latest_copies(_with_message_keys(copies), "messages", repost).select(
         F.explode("messages").alias("message"),
         "id",
         "repost",
@@ -77,15 +78,15 @@ def coordinated_posting(
     return join_lookup(texts, campaigns, "text_key").drop("text_key").distinct()
 
 
-def _with_message_keys(archive: DataFrame) -> DataFrame:
+def _with_message_keys(copies: DataFrame) -> DataFrame:
     """Add `is_repost`, and in `messages` the key that a repost quotes or those that a post may be quoted by.
 
     A key stands for an account and its whole text, or for the start of that text up to a cut. A post gets
     keys only for the lengths that quotes of its account have, so most posts get none.
     """
     body, repost = F.col("body"), F.col("is_repost")
-    account = F.when(repost, repost_source("full_text")).otherwise(F.lower("user.screen_name"))
-    rows = archive.withColumn("is_repost", is_repost("full_text")).withColumns(
+    account = F.when(repost, repost_source("full_text")).otherwise(F.lower("screen_name"))
+    rows = copies.withColumn("is_repost", is_repost("full_text")).withColumns(
         {"account": account, "body": F.when(repost, repost_quote("full_text")).otherwise(F.col("full_text"))}
     )
     is_cut, cut, size = body.endswith(ELLIPSIS), F.length(body) - 1, F.octet_length(body)

@@ -43,6 +43,10 @@ SEARCH_PAGE = layout(
     page_no=LongType(),
     posts=ArrayType(POST),
 )
+# A page with only the ids of its posts, which is enough to count and order them.
+PAGE_OUTLINE = layout(
+    page_id=LongType(), search_id=LongType(), page_no=LongType(), posts=ArrayType(layout(id=LongType()))
+)
 SEARCH_REQUEST = layout(request_id=LongType(), keyword=StringType(), lower_bound=StringType())
 
 FLAT_POST = layout(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagflow.schemas import RAW_POST, SEARCH_PAGE, SEARCH_REQUEST
+from tagflow.schemas import PAGE_OUTLINE, RAW_POST, SEARCH_PAGE, SEARCH_REQUEST
 
 
 def scan_posts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -18,6 +18,14 @@ def scan_pages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SEARCH_PAGE).parquet(path)
 
 
+def scan_page_outlines(spark: SparkSession, path: str) -> DataFrame:
+    """Read saved result pages with only the ids of their posts.
+
+    Spark cannot prune a list whose entries are tested for null, so that takes a narrower declared schema.
+    """
+    return spark.read.schema(PAGE_OUTLINE).parquet(path)
+
+
 def scan_requests(spark: SparkSession, path: str) -> DataFrame:
     """Read unchecked pairs of keyword and lower bound."""
     return spark.read.schema(SEARCH_REQUEST).parquet(path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.schemas import KEYED_LANDING_BY_RUN, LANDING_BY_RUN, POST_LINE
-from tagflow.sources.archive import scan_pages, scan_posts, scan_requests
+from tagflow.sources.archive import scan_page_outlines, scan_pages, scan_posts, scan_requests
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,6 +28,11 @@ def search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_pages(spark, table_path(data_dir, "search_pages"))
 
 
+def page_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved result pages with only the ids of their posts."""
+    return scan_page_outlines(spark, table_path(data_dir, "search_pages"))
+
+
 def search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unchecked requests for searches."""
     return scan_requests(spark, table_path(data_dir, "search_requests"))

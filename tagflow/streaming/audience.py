@@ -43,11 +43,9 @@ def count_window_authors(
     Who posted when grows with the data, so it is kept in files beside the checkpoint, not in the stream's
     state. A batch adds to a window only the authors that the window has not seen.
     """
-    activity = (
-        fan_out_hashtags(filter_language(posts, lang), keywords)
-        .select("hashtag", *author_columns("user_id"), time_slot("created_at", SLOT_SECONDS).alias("slot"))
-        .dropna()
-    )
+    slot = time_slot("created_at", SLOT_SECONDS).alias("slot")
+    texts = filter_language(posts, lang).select("full_text", *author_columns("user_id"), slot).dropna()
+    activity = fan_out_hashtags(texts, keywords).select("hashtag", "user_id", "slot")
     history = History(f"{checkpoint}/activity", ["hashtag", "user_id"], "slot", margin=SLOTS_PER_WINDOW - 1)
     update = partial(_add_new_authors, window_authors(posts.sparkSession, path), history)
     run_streams(for_each_batch(activity, update, f"{checkpoint}/progress"), every=every)

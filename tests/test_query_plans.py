@@ -42,6 +42,12 @@ def test_counting_posts_reads_few_fields_and_shuffles_no_text(spark, sample_dir,
     assert not any("full_text" in columns for columns in shuffled)
 
 
+def test_the_page_audit_reads_only_the_ids_of_posts(spark, sample_dir, plan_of):
+    read = details(plan_of(reports.page_coverage_audit(spark, sample_dir)), "ReadSchema")
+    assert "posts:array<struct<id:bigint>>" in read
+    assert "full_text" not in read
+
+
 def test_a_top_list_is_cut_in_every_task_before_its_shuffle(spark, sample_dir, plan_of):
     assert "row_number(), 100, Partial" in plan_of(reports.newest_posts_per_tag(spark, sample_dir))
 
