@@ -1,5 +1,6 @@
 """What can be read from a post's text: tags, mentions, reposts, links and words."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -11,7 +12,8 @@ ELLIPSIS = "…"
 
 # These patterns find their marker first and look behind it afterwards, which is about twice as fast as
 # looking behind every character. Java looks behind in UTF-16 units; "{1,2}" makes it see a two-unit letter.
-_TAG = rf"#(?<![{TAG_CHARACTERS}&]{{1,2}}#)([{TAG_CHARACTERS}]+)"
+_TAG_MARK = rf"#(?<![{TAG_CHARACTERS}&]{{1,2}}#)"
+_TAG = rf"{_TAG_MARK}([{TAG_CHARACTERS}]+)"
 _MENTION = r"@(?<![A-Za-z0-9_]@)([A-Za-z0-9_]+)"
 _HOST = rf"://(?<=(?i:https?)://)([A-Za-z0-9.-]++)(?!{ELLIPSIS})"
 
@@ -26,18 +28,19 @@ def tags(text: Column | str) -> Column:
     A tag is the run of letters, marks, numbers and underscores after a "#" that starts a word. So
     "novo#gripe" and the HTML entity "&#39;" hold none. Accents are kept as they are written.
     """
-    return F.array_distinct(_all_tags(text))
+    return _find_tags(text, _TAG)
 
 
 def watched_tags(text: Column | str, keywords: Sequence[str]) -> Column:
     """Those of the lower-case `keywords` that the text has as a tag, each once."""
-    return F.array_intersect(_all_tags(text), F.lit(list(keywords)))
+    any_keyword = "|".join(map(re.escape, keywords))
+    return _find_tags(text, rf"{_TAG_MARK}({any_keyword})(?![{TAG_CHARACTERS}])")
 
 
-def _all_tags(text: Column | str) -> Column:
+def _find_tags(text: Column | str, pattern: str) -> Column:
     # No tag can lie before the first "#", so lower-casing and matching start one character before that.
     from_first_mark = F.substr(text, F.greatest(F.instr(text, "#") - 1, F.lit(1)))
-    return F.regexp_extract_all(F.lower(from_first_mark), F.lit(_TAG), 1)
+    return F.array_distinct(F.regexp_extract_all(F.lower(from_first_mark), F.lit(pattern), 1))
 
 
 def plain_spelling(tag: Column | str) -> Column:

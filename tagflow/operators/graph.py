@@ -5,6 +5,7 @@ written to scratch tables as the steps go, which keeps plans short and limits wh
 """
 
 from collections.abc import Callable
+from functools import reduce
 from itertools import count
 from typing import NamedTuple
 
@@ -20,6 +21,7 @@ EDGES_PER_LANE = 100_000
 BROADCAST_NODES = 50_000
 
 _STEPS_PER_TABLE = 5
+_HOPS_PER_PRUNING = 8
 _LANE_KEY = ["sender", "lane"]
 _POOL_ID = -1
 
@@ -82,21 +84,26 @@ def propagate_labels(pairs: DataFrame, steps: int = 10) -> DataFrame:
 def shortest_hops(edges: DataFrame, start: DataFrame) -> DataFrame:
     """Every `node` that materialized `edges` lead to from the nodes of `start`, however far away.
 
-    `hops` is its distance and `via` the least node that is one hop nearer and has an edge to it.
+    `hops` is its distance and `via` the least node that is one hop nearer and has an edge to it. Every few
+    hops the edges into reached nodes are taken out, so a hop costs no more the deeper the search goes.
     """
     spark = edges.sparkSession
     folder = scratch_folder(spark, "reached")
     level = start.select("node", F.lit(None).cast(start.schema["node"].dataType).alias("via"))
-    schema = level.withColumn("hops", F.lit(0)).schema
+    recent_levels = []
     for hops in count():
         frontier, (size,) = write_measured(level, f"{folder}/hops={hops}", F.count("*"))
-        reached = spark.read.schema(schema).parquet(folder)
         if not size:
             break
+        recent_levels.append(frontier)
+        reached = reduce(DataFrame.unionByName, recent_levels)
+        if len(recent_levels) == _HOPS_PER_PRUNING:
+            edges = materialize(edges.join(reached, F.col("dst") == F.col("node"), "anti"))
+            recent_levels = []
         outgoing = edges.join(broadcast_if_small(frontier), F.col("src") == F.col("node"), "semi")
         neighbours = outgoing.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("via"))
         level = neighbours.join(reached, "node", "anti")
-    return reached
+    return spark.read.schema(frontier.withColumn("hops", F.lit(0)).schema).parquet(folder)
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:

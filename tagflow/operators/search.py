@@ -10,7 +10,7 @@ from tagflow.defaults import LANGUAGE, RESULT_CAP
 from tagflow.functions import arguments
 from tagflow.functions.arguments import LowerBound, parse_keywords, upper_keyword
 from tagflow.functions.dates import utc_midnight
-from tagflow.functions.text import tags, watched_tags
+from tagflow.functions.text import watched_tags
 from tagflow.operators.cap import cap_looking_back
 from tagflow.operators.joins import join_lookup
 
@@ -41,8 +41,7 @@ def search_new_posts(
 
 def filter_hashtag(posts: DataFrame, keyword: str) -> DataFrame:
     """Posts that have the keyword as a whole tag, in any case."""
-    (tag,) = parse_keywords(keyword)
-    return posts.where(F.array_contains(tags("full_text"), tag))
+    return posts.where(F.size(watched_tags("full_text", parse_keywords(keyword))) > 0)
 
 
 def filter_language(posts: DataFrame, lang: str = LANGUAGE) -> DataFrame:

@@ -57,11 +57,7 @@ class ParquetFolder:
         return self._scan(self._root, schema).withColumn(FILE, F.col("_metadata.file_path"))
 
     def is_empty(self) -> bool:
-        return not self._root.names() and not self._changes("pending")
-
-    def partition_values(self) -> set[str | None]:
-        """The values of the partition column that have a directory, as text."""
-        return set(self._root.partitions(self.partition_by))
+        return self._root.is_empty() and not self._changes("pending")
 
     def notes(self) -> list[dict[str, Any]]:
         """The notes of all committed changes."""

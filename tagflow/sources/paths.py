@@ -45,10 +45,10 @@ class StoragePath:
 
     def names(self) -> list[str]:
         """The entries of this folder that Spark would read, sorted. A missing folder has none."""
-        if not self.exists():
-            return []
-        entries = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return sorted(name for name in entries if not name.startswith(("_", ".")))
+        return sorted(self._visible_names())
+
+    def is_empty(self) -> bool:
+        return not any(self._visible_names())
 
     def partitions(self, column: str) -> dict[str | None, str]:
         """The directory name of every value of a partition column. Null and empty text share one."""
@@ -103,6 +103,11 @@ class StoragePath:
         finally:
             stream.close()
 
+    def _visible_names(self) -> Iterator[str]:
+        statuses = self._fs.listStatus(self._path) if self.exists() else []
+        names = (status.getPath().getName() for status in statuses)
+        return (name for name in names if not name.startswith(("_", ".")))
+
     def _make_new_folder(self) -> None:
         if self.exists():
             raise FileExistsError(self._text)

@@ -26,11 +26,12 @@ class History:
     def add(self, rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
         """Store a batch. Return it and the earlier rows of its keys, which a replay gets in the same way."""
         folder = ParquetFolder(rows.sparkSession, self.path, partition_by="batch")
+        is_first = folder.is_empty()
         named = rows.withColumn("batch", F.lit(name))
         folder.append_once(named, name)
         stored = folder.read(named.schema)
         arrived = stored.where(F.col("batch") == name).drop("batch")
-        if not folder.partition_values() - {name}:
+        if is_first:
             return arrived, arrived.where(F.lit(False))
         nearby = stored.where((F.col("batch") != name) & within_range(self.grows_along, arrived, self.margin))
         keys = arrived.select(*self.key).distinct()

@@ -51,7 +51,12 @@ def test_tags(spark):
 def test_tags_agree_with_a_walk_over_the_characters(spark):
     random = Random(0)
     sentences = {"".join(random.choices("###& _aÉİ7²́𝐚😷\n.", k=12)) for _ in range(3_000)}
-    assert_maps(spark, text.tags, {sentence: tags_by_walking(sentence) for sentence in sentences})
+    expected = {sentence: tags_by_walking(sentence) for sentence in sentences}
+    assert_maps(spark, text.tags, expected)
+
+    keywords = arguments.parse_keywords(["a", "a7", "É", "İ", "𝐚"])
+    watched = {sentence: [tag for tag in found if tag in keywords] for sentence, found in expected.items()}
+    assert_maps(spark, lambda given: text.watched_tags(given, keywords), watched)
 
 
 def test_a_tag_is_found_at_the_end_of_a_very_long_text(spark):

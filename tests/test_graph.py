@@ -59,6 +59,13 @@ def test_shortest_hops_follow_direction_and_take_the_least_way(spark):
     assert bag(reached) == Counter(expected)
 
 
+def test_shortest_hops_along_a_chain_whose_every_node_links_back_to_its_start(spark):
+    chain = [f"c{number:02}" for number in range(20)]
+    edges = [*pairwise(chain), *((node, chain[0]) for node in chain[1:])]
+    reached = graph.shortest_hops(edge_table(spark, edges), tuples(spark, [(chain[0],)], "node string"))
+    assert bag(reached) == Counter(zip(chain, [None, *chain[:-1]], range(20), strict=True))
+
+
 def test_connected_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = Random(0).sample([f"c{number:03}" for number in range(200)], 200)
     leaves = [f"s{number:02}" for number in range(50)]
