@@ -29,12 +29,3 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: st
 def with_group_total(table: DataFrame, by: Sequence[str], total: Column) -> DataFrame:
     """Give every row an aggregate of its group, as a window would, without bringing the group to one task."""
     return join_lookup(table, table.groupBy(*by).agg(total), list(by))
-
-
-def within_range(column: str, batch: DataFrame, margin: int = 0) -> Column:
-    """Whether an integer column lies within `margin` of the range that it has in `batch`.
-
-    The bounds are literals, so they reach the scan of a stored table, which then skips the other files.
-    """
-    low, high = batch.agg(F.min(column) - margin, F.max(column) + margin).first()
-    return F.col(column).between(low, high)

@@ -101,7 +101,7 @@ def match_watch_table(tagged: DataFrame, watch_list: DataFrame) -> DataFrame:
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
-    """Clean the keyword and lower bound of every request, and judge it "ok", "bad_keyword" or "bad_bound"."""
+    """Clean the keyword and lower bound of every request, and mark it "ok", "bad_keyword" or "bad_bound"."""
     cleaned = requests.withColumns(
         {
             "keyword": arguments.clean_keyword("keyword"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tagflow.operators.flatten import add_calendar_columns
 from tagflow.schemas import FLAT_POST, KEYED_DELIVERY
 from tagflow.sources.keyed_table import KeyedTable
-from tagflow.sources.zones import scan_landing, scan_portuguese_landing, write_delivery
+from tagflow.sources.zones import scan_landing, write_delivery
 
 
 def delivery_job(
@@ -23,8 +23,8 @@ def delivery_job(
     rebuilds the folder. `streaming.delivery.incremental_delivery` takes only the files that are new. With
     `portuguese`, landing may also hold files whose columns have the Portuguese names.
     """
-    scan = scan_portuguese_landing if portuguese else scan_landing
-    write_delivery(add_calendar_columns(scan(spark, landing)), delivery, mode, files)
+    landed = scan_landing(spark, landing, portuguese=portuguese)
+    write_delivery(add_calendar_columns(landed), delivery, mode, files)
 
 
 def keyed_delivery(spark: SparkSession, path: str) -> KeyedTable:

@@ -61,14 +61,17 @@ def compact_with_report(spark: SparkSession, delivery: str) -> DataFrame:
     )
 
 
-def redeliver_month(spark: SparkSession, landing: str, delivery: str, hashtag: str, month: date) -> None:
-    """Put landing's rows of one hashtag and month in place of the delivered ones.
+def redeliver_month(
+    spark: SparkSession, landing: str, delivery: str, hashtag: str, month: date, portuguese: bool = False
+) -> None:
+    """Put landing's rows of one upper-case hashtag and one month in place of the delivered ones.
 
     Rows of other months that share a file with them are carried over. No other file is touched.
     """
     day = F.col("created_date")
     in_month = (day >= month.replace(day=1)) & (day < next_month(month))
-    landed = scan_landing(spark, landing).where((F.col("hashtag") == hashtag) & in_month)
+    is_wanted = (F.col("hashtag") == hashtag) & in_month
+    landed = scan_landing(spark, landing, portuguese=portuguese).where(is_wanted)
     partition = _read_for_update(spark, delivery).where(F.col("hashtag").eqNullSafe(hashtag or None))
     damaged = files_of(partition.where(in_month))
     other_months = partition.where(F.col(FILE).isin(damaged) & (day.isNull() | ~in_month))
@@ -76,12 +79,12 @@ def redeliver_month(spark: SparkSession, landing: str, delivery: str, hashtag: s
     delivery_folder(spark, delivery).replace_files(rows, damaged)
 
 
-def reconcile(spark: SparkSession, landing: str, delivery: str) -> DataFrame:
+def reconcile(spark: SparkSession, landing: str, delivery: str, portuguese: bool = False) -> DataFrame:
     """Per hashtag, the rows that delivery lacks and those that it holds too often, compared as multisets.
 
     Rows are compared by a fingerprint of all their columns, so neither folder's texts are shuffled.
     """
-    landed = scan_landing(spark, landing).withColumn("is_landed", F.lit(True))
+    landed = scan_landing(spark, landing, portuguese=portuguese).withColumn("is_landed", F.lit(True))
     delivered = scan_delivery(spark, delivery).select(*LANDING.names, F.lit(False).alias("is_landed"))
     # Delivery reads an empty hashtag back as null.
     hashtag = F.coalesce("hashtag", F.lit("")).alias("hashtag")
@@ -99,7 +102,7 @@ def reconcile(spark: SparkSession, landing: str, delivery: str) -> DataFrame:
     )
 
 
-def _read_for_update(spark: SparkSession, delivery: str) -> DataFrame | None:
+def _read_for_update(spark: SparkSession, delivery: str) -> DataFrame:
     """Delivery with every column that any of its files has, so that a rewrite drops none."""
     folder = delivery_folder(spark, delivery)
     folder.recover()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagflow.operators.joins import broadcast_if_small, within_range
+from tagflow.operators.joins import broadcast_if_small
 from tagflow.sources.folder import FILE, ParquetFolder, files_of
 from tagflow.sources.scratch import materialize, scratch_scope
 
@@ -79,7 +79,8 @@ class KeyedTable:
         """The new state of every key that the batch changes, with the `FILE` of its old state, if any."""
         stored = self.read_for_update()
         if self._grows_along:
-            stored = stored.where(within_range(self._grows_along, batch))
+            low, high = batch.agg(F.min(self._grows_along), F.max(self._grows_along)).first()
+            stored = stored.where(F.col(self._grows_along).between(low, high))
         if combine is None:
             combine = F.max_by(self.values(), F.col(FILE).isNull())
         previous = self._match(stored, batch, "semi").withColumn("before", self.values())

@@ -9,16 +9,16 @@ from tagflow.schemas import DELIVERY, LANDING, PORTUGUESE_NAMES, layout
 from tagflow.sources.folder import ParquetFolder, spread_files
 
 
-def scan_landing(spark: SparkSession, path: str, schema: StructType = LANDING) -> DataFrame:
-    """Read every landing file of every run."""
-    return ParquetFolder(spark, path).read(schema)
-
-
-def scan_portuguese_landing(spark: SparkSession, path: str) -> DataFrame:
-    """Read a landing folder in which some or all files have the Portuguese column names."""
-    both = layout(LANDING, **{PORTUGUESE_NAMES[field.name]: field.dataType for field in LANDING})
-    columns = [F.coalesce(name, PORTUGUESE_NAMES[name]).alias(name) for name in LANDING.names]
-    return scan_landing(spark, path, both).select(*columns)
+def scan_landing(
+    spark: SparkSession, path: str, schema: StructType = LANDING, portuguese: bool = False
+) -> DataFrame:
+    """Read every landing file of every run. With `portuguese`, files may have the Portuguese column names."""
+    folder = ParquetFolder(spark, path)
+    if not portuguese:
+        return folder.read(schema)
+    both = layout(schema, **{PORTUGUESE_NAMES[field.name]: field.dataType for field in LANDING})
+    either = {name: F.coalesce(name, PORTUGUESE_NAMES[name]) for name in LANDING.names}
+    return folder.read(both).withColumns(either).select(*schema.names)
 
 
 def write_landing(rows: DataFrame, path: str, files: int | None = LANDING_FILES) -> None:

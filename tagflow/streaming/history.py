@@ -2,20 +2,29 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagflow.operators.joins import join_lookup, within_range
-from tagflow.sources.folder import ParquetFolder
+from tagflow.operators.joins import join_lookup
+from tagflow.sources.paths import StoragePath
+
+
+class _Batch(NamedTuple):
+    path: str
+    low: int
+    high: int
 
 
 @dataclass(frozen=True)
 class History:
     """The rows of all batches so far, in one directory per batch.
 
-    `grows_along` names a column of integers that tend to rise from batch to batch. Earlier rows count only
-    if they lie within `margin` of a batch's range in it, so the files of older batches are skipped.
+    `grows_along` names a column of integers that tend to rise from batch to batch, and a directory's name
+    holds its range of them. Earlier rows count only if they lie within `margin` of a batch's range, so older
+    directories are never opened.
     """
 
     path: str
@@ -25,14 +34,32 @@ class History:
 
     def add(self, rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
         """Store a batch. Return it and the earlier rows of its keys, which a replay gets in the same way."""
-        folder = ParquetFolder(rows.sparkSession, self.path, partition_by="batch")
-        is_first = folder.is_empty()
-        named = rows.withColumn("batch", F.lit(name))
-        folder.append_once(named, name)
-        stored = folder.read(named.schema)
-        arrived = stored.where(F.col("batch") == name).drop("batch")
-        if is_first:
+        root = StoragePath(rows.sparkSession, self.path)
+        earlier = _stored_batches(root)
+        batch = earlier.pop(name, None) or self._store(root, rows, name)
+        low, high = batch.low - self.margin, batch.high + self.margin
+        nearby = [other.path for other in earlier.values() if other.low <= high and other.high >= low]
+
+        reader = rows.sparkSession.read.schema(rows.schema)
+        arrived = reader.parquet(batch.path)
+        if not nearby:
             return arrived, arrived.where(F.lit(False))
-        nearby = stored.where((F.col("batch") != name) & within_range(self.grows_along, arrived, self.margin))
-        keys = arrived.select(*self.key).distinct()
-        return arrived, join_lookup(nearby.drop("batch"), keys, list(self.key), "semi")
+        in_range = reader.parquet(*nearby).where(F.col(self.grows_along).between(low, high))
+        return arrived, join_lookup(in_range, arrived.select(*self.key).distinct(), list(self.key), "semi")
+
+    def _store(self, root: StoragePath, rows: DataFrame, name: str) -> _Batch:
+        draft = root / f"_draft-{uuid4().hex}"
+        rows.write.parquet(str(draft))
+        written = rows.sparkSession.read.schema(rows.schema).parquet(str(draft))
+        low, high = written.agg(F.min(self.grows_along), F.max(self.grows_along)).fillna(0).first()
+        stored = root / f"{name}_{low}_{high}"
+        draft.move_to(stored)
+        return _Batch(str(stored), low, high)
+
+
+def _stored_batches(root: StoragePath) -> dict[str, _Batch]:
+    batches = {}
+    for directory in root.names():
+        name, low, high = directory.rsplit("_", 2)
+        batches[name] = _Batch(f"{root}/{directory}", int(low), int(high))
+    return batches

@@ -11,7 +11,7 @@ from tagflow.plans.deliver import delivery_job, keyed_delivery, merge_keyed_batc
 from tagflow.schemas import KEYED_LANDING, KEYED_LANDING_BY_RUN, LANDING, PORTUGUESE_NAMES
 from tagflow.sources.zones import scan_delivery, write_delivery, write_landing
 from tests.faults import Stopped, stop_at_move
-from tests.rows import bag, data_files, frame, landed
+from tests.rows import NOON, bag, data_files, frame, landed
 
 JANUARY, FEBRUARY = date(2024, 1, 31), date(2024, 2, 29)
 
@@ -57,6 +57,9 @@ def test_files_with_portuguese_column_names_are_delivered_beside_the_others(spar
     write_landing(frame(spark, [landed(1, "ASMA")], LANDING).withColumnsRenamed(PORTUGUESE_NAMES), landing)
     land(spark, landing, landed(2, "GRIPE"))
     delivery_job(spark, landing, delivery, portuguese=True)
+    upkeep.redeliver_month(spark, landing, delivery, "ASMA", NOON.date(), portuguese=True)
+    report = upkeep.reconcile(spark, landing, delivery, portuguese=True)
+    assert bag(report, "missing_rows", "surplus_rows") == {(0, 0): 2}
     assert bag(scan_delivery(spark, delivery), "user_id", "hashtag") == {(1, "ASMA"): 1, (2, "GRIPE"): 1}
 
 

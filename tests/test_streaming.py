@@ -14,13 +14,14 @@ from pyspark.errors import StreamingQueryException
 from tagflow.schemas import LANDING, RAW_POST
 from tagflow.streaming import queries
 from tagflow.streaming.delivery import incremental_delivery
+from tagflow.streaming.history import History
 from tagflow.streaming.runner import watch_folder
 from tagflow.streaming.sessions import author_sessions, track_sessions
 from tagflow.streaming.volume import count_hours
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_sql, queries_with_sql, sql_of
 from tests.faults import stop_at_move
-from tests.rows import NOON, TABLES, bag, landed, post, values, write_file
+from tests.rows import NOON, TABLES, bag, landed, post, tuples, values, write_file
 
 
 def minutes(number):
@@ -40,6 +41,20 @@ def test_waves_of_shuffled_rows_and_stops_do_not_change_the_table(spark, tmp_pat
         assert_matches_sql(query(spark, data_dir, work_dir), sql_of(query), data_dir)
 
 
+def test_history_gives_a_batch_the_nearby_rows_of_its_keys_also_on_a_replay(spark, tmp_path):
+    history = History(str(tmp_path), key=["user_id"], grows_along="slot", margin=3)
+
+    def add(name, *rows):
+        return [bag(part) for part in history.add(tuples(spark, rows, "user_id long, slot long"), name)]
+
+    add("empty")
+    add("old", (1, -20), (1, -9))
+    add("near", (1, 6), (1, 7), (2, 7))
+    for _ in range(2):
+        assert add("new", (1, 10)) == [{(1, 10): 1}, {(1, 7): 1}]
+    assert add("late", (1, -6)) == [{(1, -6): 1}, {(1, -9): 1}]
+
+
 def test_a_late_post_joins_two_sessions_and_a_redated_one_then_counts_once(spark, tmp_path):
     def sessions_after(file_name, *posts):
         rows = [post(post_id, "oi", minutes(minute), user={"id": 1}) for post_id, minute in posts]
