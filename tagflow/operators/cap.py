@@ -55,16 +55,20 @@ def cap_results(
 
 
 def cap_looking_back(
-    matches: DataFrame, candidates: DataFrame, keyword_count: int, n: int, ties: Sequence[str] = ARCHIVE_TIES
+    matches: DataFrame,
+    candidates: DataFrame,
+    search_count: int,
+    n: int,
+    by: Sequence[str] = ("keyword",),
+    ties: Sequence[str] = ARCHIVE_TIES,
 ) -> DataFrame:
-    """The same as `cap_results` for a known number of keywords, without reading older texts than needed.
+    """The same as `cap_results` for a known number of searches, without reading older texts than needed.
 
     Finding `matches` among the `candidates` is the costly step. So it is tried on the newest days alone, and
-    on ever more days, until every keyword has `n` matches. A keyword that is too rare for that takes one
+    on ever more days, until every search has `n` matches. A search that finds too little for that takes one
     pass over all candidates, in which all its matches are ranked.
     """
     check_cap(n)
-    by = ["keyword"]
     rows_per_day = dict(candidates.groupBy(time_slot("created_at", DAY)).count().collect())
     total = sum(rows_per_day.values())
     first_days = list(_look_back_days(rows_per_day, _FIRST_LOOK * n, total // 2))
@@ -72,7 +76,7 @@ def cap_looking_back(
         return cap_results(matches, n, by, ties, most_matches=total)
     for first_day in first_days:
         cutoffs = _find_cutoffs(matches.where(_created_from(first_day * DAY)), n, by)
-        if cutoffs.full_searches == keyword_count:
+        if cutoffs.full_searches == search_count:
             return _newest_from(matches, cutoffs, n, by, ties)
     return _newest_from(matches, _Cutoffs(cutoffs.full, cutoffs.full_searches), n, by, ties)
 

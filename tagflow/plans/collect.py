@@ -11,7 +11,7 @@ from tagflow.functions.arguments import LowerBound, parse_keywords, upper_keywor
 from tagflow.functions.dates import utc_midnight
 from tagflow.functions.text import tags, watched_tags
 from tagflow.operators import search
-from tagflow.operators.cap import cap_looking_back, cap_results
+from tagflow.operators.cap import cap_looking_back
 from tagflow.operators.flatten import landing_rows
 from tagflow.operators.joins import broadcast_if_small
 from tagflow.operators.pages import first_results
@@ -80,14 +80,14 @@ def serve_requests(
     first_of_its_kind = F.min("request_id").over(Window.partitionBy("keyword", "since_id"))
     checked = search.check_requests(requests).where(F.col("verdict") == "ok")
     valid = materialize(checked.withColumn("search", first_of_its_kind))
-    searches = valid.select("search", "keyword", "since_id").distinct()
+    searches = valid.where(F.col("request_id") == F.col("search")).select("search", "keyword", "since_id")
+    candidates = search.filter_language(posts, lang)
     matches = (
-        search.filter_language(posts, lang)
-        .withColumn("keyword", F.explode(tags("full_text")))
+        candidates.withColumn("keyword", F.explode(tags("full_text")))
         .join(broadcast_if_small(searches), "keyword")
         .where(F.col("since_id").isNull() | (F.col("id") > F.col("since_id")))
     )
-    newest = materialize(cap_results(matches, cap, by=["search"]))
+    newest = materialize(cap_looking_back(matches, candidates, searches.count(), cap, by=["search"]))
     askers = broadcast_if_small(valid.select("search", "request_id", "hashtag", "since_date"))
     is_recent = F.col("since_date").isNull() | (F.col("created_at") >= utc_midnight(F.col("since_date")))
     served = newest.join(askers, "search").where(is_recent)
