@@ -103,6 +103,8 @@ def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, land
             for user_id in (1, 2):
                 write_file(tmp_path / "next.parquet", [landed(user_id, "GRIPE")], LANDING)
                 (tmp_path / "next.parquet").rename(f"{landing}/{user_id}.parquet")
+                # The first call may end with a trigger that listed the folder before the file came.
+                stream.processAllAvailable()
                 stream.processAllAvailable()
         finally:
             stream.stop()
