@@ -12,13 +12,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagflow.operators.joins import broadcast_if_small
+from tagflow.operators.joins import broadcast_if_small, join_skewed
 from tagflow.sources.scratch import materialize, materialize_measured, scratch_folder, write_measured
 
 # The outgoing edges of a node are split into lanes of about this many.
 EDGES_PER_LANE = 100_000
-# The values of a graph with up to this many nodes are broadcast.
-BROADCAST_NODES = 50_000
 
 _STEPS_PER_TABLE = 5
 _HOPS_PER_PRUNING = 8
@@ -32,7 +30,6 @@ class _Graph(NamedTuple):
     nodes: DataFrame
     links: DataFrame
     node_count: int
-    edge_count: int
 
 
 def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
@@ -115,17 +112,16 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     """
     links = materialize(_downward(pairs))
     while True:
-        nodes, (unsettled,) = materialize_measured(_least_parents(links), F.count_if(F.col("links") > 1))
+        measures = F.count_if(F.col("links") > 1), F.sum("links")
+        nodes, (unsettled, link_ends) = materialize_measured(_least_parents(links), *measures)
         if not unsettled:
             roots = links.select(F.col("parent").alias("child"), "parent").distinct()
             return links.unionByName(roots).toDF("node", "component")
-        adopted = broadcast_if_small(nodes.select("node", "least_parent"))
+        for end in ("child", "parent"):
+            adopted = nodes.withColumnsRenamed({"node": end, "least_parent": f"of_{end}"})
+            links = join_skewed(links, adopted, end, "links", link_ends).drop("links")
         lower = F.when(F.col("parent") == F.col("of_child"), F.col("child")).otherwise(F.col("of_child"))
-        moved = (
-            links.join(adopted.toDF("child", "of_child"), "child")
-            .join(adopted.toDF("parent", "of_parent"), "parent", "left")
-            .select(lower.alias("src"), F.coalesce("of_parent", "parent").alias("dst"))
-        )
+        moved = links.select(lower.alias("src"), F.coalesce("of_parent", "parent").alias("dst"))
         links = materialize(_downward(moved))
 
 
@@ -141,7 +137,7 @@ def _numbered(edges: DataFrame) -> _Graph:
         .withColumn("id", F.monotonically_increasing_id())
         .withColumns({"lanes": _lanes(F.col("out_degree")), "is_dead_end": F.col("out_degree") == 0})
     )
-    nodes, (node_count, edge_count) = materialize_measured(numbered, F.count("*"), F.sum("out_degree"))
+    nodes, (node_count,) = materialize_measured(numbered, F.count("*"))
     lookup = broadcast_if_small(nodes)
     links = (
         edges.join(lookup.alias("source"), F.col("src") == F.col("source.node"))
@@ -155,7 +151,7 @@ def _numbered(edges: DataFrame) -> _Graph:
             "target.is_dead_end",
         )
     )
-    return _Graph(nodes, links, node_count, edge_count or 0)
+    return _Graph(nodes, links, node_count)
 
 
 def _pass_along(
@@ -164,18 +160,13 @@ def _pass_along(
     """Send every node's row of `values` along its links and `receive` them into a new one, `steps` times.
 
     The links are partitioned once and stay cached: by sender and lane, which spreads a hub's links over many
-    tasks. If the nodes are few, so are the values and the links into any one node. The links then lie by
-    receiver and the values are broadcast, which spares every step its shuffles.
+    tasks. Only the values move in a step.
     """
-    links = materialize(graph.links)
-    if graph.node_count <= BROADCAST_NODES:
-        links, send = links.repartition(graph.edge_count // EDGES_PER_LANE + 1, "id"), _send_by_broadcast
-    else:
-        links, send = links.repartition(*_LANE_KEY).sortWithinPartitions(*_LANE_KEY), _send_to_lanes
+    links = materialize(graph.links).repartition(*_LANE_KEY).sortWithinPartitions(*_LANE_KEY)
     try:
         links.persist().count()
         for step in range(1, steps + 1):
-            values = receive(send(values.withColumnRenamed("id", "sender"), links))
+            values = receive(_send_to_lanes(values.withColumnRenamed("id", "sender"), links))
             if step % _STEPS_PER_TABLE == 0 or step == steps:
                 values = materialize(values)
     finally:
@@ -183,13 +174,9 @@ def _pass_along(
     return values
 
 
-def _send_by_broadcast(senders: DataFrame, links: DataFrame) -> DataFrame:
-    return links.join(F.broadcast(senders.drop("lanes")), "sender")
-
-
 def _send_to_lanes(senders: DataFrame, links: DataFrame) -> DataFrame:
     in_lanes = senders.withColumn("lane", F.explode(F.sequence(F.lit(1), "lanes")))
-    return links.join(in_lanes.drop("lanes").hint("merge"), _LANE_KEY)
+    return links.join(in_lanes.drop("lanes"), _LANE_KEY)
 
 
 def _lanes(out_degree: Column) -> Column:

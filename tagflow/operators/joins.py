@@ -4,18 +4,35 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tagflow.sources.scratch import materialize, stored_bytes
+from tagflow.sources.scratch import materialize_measured, stored_bytes
 
-BROADCAST_BYTES = 16 * 2**20
+# The most that a broadcast table may take in memory.
+BROADCAST_BYTES = 64 * 2**20
+# A key is hot if it has more than one in `HOT_KEYS` of all rows, and more than `COLD_ROWS` of them.
+HOT_KEYS = 10_000
+COLD_ROWS = 100
+
+_FIELD_BYTES = 8
+_ROW_BYTES = 40
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a materialized table, or a selection from one, for broadcast if its measured size allows.
+    """Mark a materialized table, or a selection from one, for broadcast if its size in memory allows.
 
-    A larger one comes back unmarked: Spark then shuffles the join and splits its skewed partitions.
+    Files can be far smaller than their content, so a table with small files is read and measured. A large
+    one comes back unmarked: Spark then shuffles the join and splits its skewed partitions.
     """
-    return F.broadcast(table) if stored_bytes(table) <= BROADCAST_BYTES else table
+    if stored_bytes(table) > BROADCAST_BYTES:
+        return table
+    return _marked(table, table.agg(_memory_bytes(table)).first()[0])
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Materialize `rows`, and mark them for broadcast if the size that was measured on the way allows."""
+    table, (size,) = materialize_measured(rows, _memory_bytes(rows))
+    return _marked(table, size)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -23,9 +40,59 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: st
 
     Both need `lookup` to be materialized: Spark does not split a join that is fed directly by an aggregate.
     """
-    return rows.join(broadcast_if_small(materialize(lookup)), on, how)
+    return rows.join(as_lookup(lookup), on, how)
+
+
+def join_skewed(rows: DataFrame, lookup: DataFrame, key: str, weight: str, total: int | None = None) -> DataFrame:
+    """Left-join a `lookup` that has one row per key, whose column `weight` counts the key's `rows`.
+
+    Hot keys are fewer than `HOT_KEYS` by their definition, so they are broadcast. If the other keys are too
+    many for that, they meet their rows in a shuffle, in which the rows of hot and null keys are salted.
+    A caller that has materialized `lookup` gives the `total` of its weights.
+    """
+    if total is None:
+        lookup, (total,) = materialize_measured(lookup, F.sum(weight))
+    is_hot = F.col(weight) > max(COLD_ROWS, (total or 0) // HOT_KEYS)
+    values = F.struct(*(name for name in lookup.columns if name != key))
+    hot = lookup.where(is_hot).select(key, values.alias("_hot"))
+    # This salt is always 0. As a literal it would be folded away, and the shuffle would be by key alone.
+    cold = lookup.where(~is_hot).select(key, is_hot.cast("int").alias("_salt"), values.alias("_cold"))
+    is_cold = F.col("_hot").isNull() & F.col(key).isNotNull()
+    return (
+        rows.join(F.broadcast(hot), key, "left")
+        .withColumn("_salt", F.when(is_cold, 0).otherwise(F.spark_partition_id() + 1))
+        .join(cold, [key, "_salt"], "left")
+        .withColumn("_found", F.coalesce("_hot", "_cold"))
+        .select(*rows.columns, "_found.*")
+    )
 
 
 def with_group_total(table: DataFrame, by: Sequence[str], total: Column) -> DataFrame:
     """Give every row an aggregate of its group, as a window would, without bringing the group to one task."""
     return join_lookup(table, table.groupBy(*by).agg(total), list(by))
+
+
+def _marked(table: DataFrame, size: int | None) -> DataFrame:
+    return F.broadcast(table) if (size or 0) <= BROADCAST_BYTES else table
+
+
+def _memory_bytes(table: DataFrame) -> Column:
+    fields = (_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
+    return F.sum(sum(fields, F.lit(_ROW_BYTES)))
+
+
+def _value_bytes(value: Column, kind: T.DataType) -> Column:
+    zero = F.lit(0).cast("long")
+    match kind:
+        case T.StringType() | T.BinaryType():
+            content = F.octet_length(value)
+        case T.StructType():
+            content = sum((_value_bytes(value[field.name], field.dataType) for field in kind), zero)
+        case T.ArrayType():
+            content = F.aggregate(value, zero, lambda size, item: size + _value_bytes(item, kind.elementType))
+        case T.MapType():
+            keys = _value_bytes(F.map_keys(value), T.ArrayType(kind.keyType))
+            content = keys + _value_bytes(F.map_values(value), T.ArrayType(kind.valueType))
+        case _:
+            return F.lit(_FIELD_BYTES)
+    return F.coalesce(content, zero) + 2 * _FIELD_BYTES

@@ -50,3 +50,20 @@ def with_running(
         .where(F.col("_carried").isNull())
         .drop("_carried", "slice_no")
     )
+
+
+def number_rows(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """The rows, numbered from 0 without gaps in the order in which they come, and their count.
+
+    No row moves. Every task numbers its own, and one row per task says where its numbers start.
+    """
+    own_numbers = {name: F.monotonically_increasing_id(), "_task": F.spark_partition_id()}
+    table, (total,) = materialize_measured(rows.withColumns(own_numbers), F.count("*"))
+    rows_before = F.sum("rows").over(Window.orderBy("_task")) - F.col("rows")
+    shifts = (
+        table.groupBy("_task")
+        .agg(F.count("*").alias("rows"), F.min(name).alias("first"))
+        .select("_task", (rows_before - F.col("first")).alias("_shift"))
+    )
+    numbered = table.join(F.broadcast(shifts), "_task").withColumn(name, F.col(name) + F.col("_shift"))
+    return numbered.drop("_task", "_shift"), total

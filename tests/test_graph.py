@@ -13,7 +13,7 @@ from tests.rows import bag, records, tuples
 @pytest.fixture(autouse=True)
 def as_for_a_large_graph(monkeypatch):
     monkeypatch.setattr(graph, "EDGES_PER_LANE", 5)
-    monkeypatch.setattr(graph, "BROADCAST_NODES", 0)
+    monkeypatch.setattr(joins, "COLD_ROWS", 5)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
 
 

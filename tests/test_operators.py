@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 
 from tagflow.operators import baskets, joins, ranking
 from tagflow.operators.flatten import enforce_schema
-from tagflow.operators.running import slice_in_order, with_running
+from tagflow.operators.running import number_rows, slice_in_order, with_running
 from tagflow.operators.search import fan_out_hashtags, filter_hashtag, filter_since, search_posts
+from tagflow.sources.scratch import materialize, stored_bytes
 from tagflow.sources.tables import raw_posts
 from tests.rows import NOON, bag, frame, post, records, tuples, values
 
@@ -100,6 +101,32 @@ def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark, monkeypat
     assert values(joined, "id") == [0, 1, 2]
 
 
+@pytest.mark.parametrize(("rows", "letters"), [(8_000_000, 1), (10_000, 10_000)])
+def test_a_large_table_in_small_files_is_not_broadcast(spark, capsys, rows, letters):
+    table = materialize(spark.range(rows).select(F.array(F.lit("a" * letters)).alias("texts")))
+    assert stored_bytes(table) < 2**20
+    joins.broadcast_if_small(table).explain(extended=True)
+    assert "broadcast" not in capsys.readouterr().out
+
+
+def test_a_skewed_join_spreads_a_hot_and_the_null_key_over_its_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 12)
+    key = F.expr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END").alias("key")
+    rows = session.range(0, 3_000, 1, 30).select("id", key)
+    joined = joins.join_skewed(rows, rows.groupBy("key").count(), "key", "count")
+    assert bag(joined.select("count")) == {(1_000,): 1_000, (1,): 1_000, (None,): 1_000}
+    assert max(bag(joined.select(F.spark_partition_id(), F.isnull("count"))).values()) < 500
+
+
+def test_number_rows_follows_the_order_without_gaps(spark):
+    numbered, count = number_rows(spark.range(0, 1_000, 1, 9).where("id % 7 = 0 AND id > 300"), "row_no")
+    assert bag(numbered) == Counter((value, number) for number, value in enumerate(range(301, 1_000, 7)))
+    assert count == 100
+
+
 @pytest.fixture(scope="module")
 def item_lists():
     random = Random(0)
