@@ -1,7 +1,9 @@
-"""Keeping the newest matches of every search, exactly, when a search may match most of the archive."""
+"""Keeping the newest matches of every search, exactly, when a search may match most of the archive.
 
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+Matches are always counted per search and hour first, and only the hours that hold the newest are then ranked.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from tagflow.defaults import RESULT_CAP
 from tagflow.functions.arguments import check_cap
 from tagflow.functions.dates import DAY, HOUR, time_slot
-from tagflow.operators.joins import broadcast_if_small
+from tagflow.operators.joins import broadcast_if_small, memory_bytes
 from tagflow.operators.ranking import top_per_group
 from tagflow.sources.scratch import materialize_measured
 
@@ -24,34 +26,12 @@ _LOOK_GROWTH = 8
 _NO_HOUR = -(2**62)
 
 
-class _Cutoffs(NamedTuple):
-    """What counting the matches of every search per hour has shown. None stands for not known."""
-
-    # The `first_hour` with a kept match, for every search that fills its cap, and how many those are.
-    full: DataFrame
-    full_searches: int
-    # Over all searches: the earliest hour with a kept match, and the most matches from a first hour on.
-    earliest_hour: int | None = None
-    most_matches: int | None = None
-
-
 def cap_results(
-    matches: DataFrame,
-    n: int = RESULT_CAP,
-    by: Sequence[str] = ("keyword",),
-    ties: Sequence[str] = ARCHIVE_TIES,
-    most_matches: int | None = None,
+    matches: DataFrame, n: int = RESULT_CAP, by: Sequence[str] = ("keyword",), ties: Sequence[str] = ARCHIVE_TIES
 ) -> DataFrame:
-    """The newest `n` matches of every search, with undated posts last.
-
-    A search is a combination of the `by` columns. Its matches are counted per hour first, and only the hours
-    that hold the newest `n` are shuffled. That is not worth a pass of its own if the caller knows that no
-    search has more than a few times `n`, and says so in `most_matches`.
-    """
+    """The newest `n` matches of every search, with undated posts last. The `by` columns name the search."""
     check_cap(n)
-    if most_matches is not None and most_matches <= _FIRST_LOOK * n:
-        return _newest(matches, n, by, ties, most_matches)
-    return _newest_from(matches, _find_cutoffs(matches, n, by), n, by, ties)
+    return _newest(matches, [F.lit(True)], None, n, by, ties)
 
 
 def cap_looking_back(
@@ -64,66 +44,60 @@ def cap_looking_back(
 ) -> DataFrame:
     """The same as `cap_results` for a known number of searches, without reading older texts than needed.
 
-    Finding `matches` among the `candidates` is the costly step. So it is tried on the newest days alone, and
-    on ever more days, until every search has `n` matches. A search that finds too little for that takes one
-    pass over all candidates, in which all its matches are ranked.
+    Finding `matches` among the `candidates` is the costly step. So they are counted in the newest days first,
+    and then in ever longer periods before those, until every search has `n` or the archive ends.
     """
     check_cap(n)
     rows_per_day = dict(candidates.groupBy(time_slot("created_at", DAY)).count().collect())
-    total = sum(rows_per_day.values())
-    first_days = list(_look_back_days(rows_per_day, _FIRST_LOOK * n, total // 2))
-    if not first_days:
-        return cap_results(matches, n, by, ties, most_matches=total)
-    for first_day in first_days:
-        cutoffs = _find_cutoffs(matches.where(_created_from(first_day * DAY)), n, by)
-        if cutoffs.full_searches == search_count:
-            return _newest_from(matches, cutoffs, n, by, ties)
-    return _newest_from(matches, _Cutoffs(cutoffs.full, cutoffs.full_searches), n, by, ties)
-
-
-def _look_back_days(rows_per_day: dict[int | None, int], least_rows: int, most_rows: int) -> Iterator[int]:
-    """The first days of ever longer periods up to the newest day that hold the given numbers of rows."""
-    covered = 0
-    for day in sorted(rows_per_day.keys() - {None}, reverse=True):
-        covered += rows_per_day[day]
-        if least_rows <= covered <= most_rows:
-            yield day
-            least_rows = covered * _LOOK_GROWTH
-
+    return _newest(matches, _periods(rows_per_day, _FIRST_LOOK * n), search_count, n, by, ties)
 
-def _find_cutoffs(matches: DataFrame, n: int, by: Sequence[str]) -> _Cutoffs:
-    newer = F.sum("count").over(Window.partitionBy(*by).orderBy(F.desc("hour"))) - F.col("count")
-    searches = (
-        matches.groupBy(*by, _hour().alias("hour"))
-        .count()
-        .withColumn("newer", newer)
-        .where(F.col("newer") < n)
-        .groupBy(*by)
-        .agg(F.min("hour").alias("first_hour"), F.sum("count").alias("rows"))
-    )
-    is_full = F.col("rows") >= n
-    table, summary = materialize_measured(searches, F.count_if(is_full), F.min("first_hour"), F.max("rows"))
-    return _Cutoffs(table.where(is_full).drop("rows"), *summary)
 
-
-def _newest_from(
-    matches: DataFrame, cutoffs: _Cutoffs, n: int, by: Sequence[str], ties: Sequence[str]
-) -> DataFrame:
-    if cutoffs.earliest_hour not in (None, _NO_HOUR):
-        matches = matches.where(_created_from(cutoffs.earliest_hour * HOUR))
-    recent = (
-        matches.join(broadcast_if_small(cutoffs.full), list(by), "left")
-        .where(_hour() >= F.coalesce("first_hour", F.lit(_NO_HOUR)))
-        .select(*matches.columns)
-    )
-    return _newest(recent, n, by, ties, cutoffs.most_matches)
+def _periods(rows_per_day: dict[int | None, int], least_rows: int) -> Iterator[Column]:
+    """Conditions that divide all rows into growing periods, newest first. The last one has the undated rows."""
+    covered, is_uncounted = 0, F.lit(True)
+    for day in sorted(rows_per_day.keys() - {None}, reverse=True):
+        covered += rows_per_day[day]
+        if covered >= least_rows:
+            yield is_uncounted & _created_from(day * DAY)
+            least_rows, is_uncounted = covered * _LOOK_GROWTH, ~_created_from(day * DAY)
+    yield is_uncounted | F.col("created_at").isNull()
 
 
 def _newest(
-    matches: DataFrame, n: int, by: Sequence[str], ties: Sequence[str], most_matches: int | None
+    matches: DataFrame,
+    periods: Iterable[Column],
+    search_count: int | None,
+    n: int,
+    by: Sequence[str],
+    ties: Sequence[str],
 ) -> DataFrame:
+    cutoffs = None
+    for period in periods:
+        hours = matches.where(period).groupBy(*by, _hour().alias("first_hour")).agg(F.count("*").alias("rows"))
+        reached = _cutoffs(hours if cutoffs is None else hours.unionByName(cutoffs), n, by)
+        measures = F.count_if(F.col("rows") >= n), F.min("first_hour"), F.max("rows"), memory_bytes(reached)
+        cutoffs, (full_searches, earliest_hour, most_rows, size) = materialize_measured(reached, *measures)
+        if full_searches == search_count:
+            break
+    if earliest_hour not in (None, _NO_HOUR):
+        matches = matches.where(_created_from(earliest_hour * HOUR))
+    recent = matches.join(broadcast_if_small(cutoffs, size), list(by)).where(_hour() >= F.col("first_hour"))
     newest_first = [F.desc_nulls_last(name) for name in ("created_at", *ties)]
-    return top_per_group(matches, by, newest_first, n, most_matches).drop("rank_no")
+    return top_per_group(recent.select(*matches.columns), by, newest_first, n, most_rows or 0).drop("rank_no")
+
+
+def _cutoffs(stretches: DataFrame, n: int, by: Sequence[str]) -> DataFrame:
+    """Join every search's newest stretches of `rows` from a `first_hour` on, as far as `n` rows need them.
+
+    The result is such a stretch itself, so a search that is full takes nothing from an older period.
+    """
+    newer = F.sum("rows").over(Window.partitionBy(*by).orderBy(F.desc("first_hour"))) - F.col("rows")
+    return (
+        stretches.withColumn("newer", newer)
+        .where(F.col("newer") < n)
+        .groupBy(*by)
+        .agg(F.min("first_hour").alias("first_hour"), F.sum("rows").alias("rows"))
+    )
 
 
 def _created_from(epoch_seconds: int) -> Column:

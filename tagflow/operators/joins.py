@@ -18,21 +18,27 @@ _FIELD_BYTES = 8
 _ROW_BYTES = 40
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a materialized table, or a selection from one, for broadcast if its size in memory allows.
+def broadcast_if_small(table: DataFrame, size: int | None = None) -> DataFrame:
+    """Mark a materialized table, or a selection from one, for broadcast if its `size` in memory allows.
 
-    Files can be far smaller than their content, so a table with small files is read and measured. A large
-    one comes back unmarked: Spark then shuffles the join and splits its skewed partitions.
+    Files can be far smaller than their content, so without a size a table with small files is read and measured.
+    A large one comes back unmarked: Spark then shuffles the join and splits its skewed partitions.
     """
-    if stored_bytes(table) > BROADCAST_BYTES:
-        return table
-    return _marked(table, table.agg(_memory_bytes(table)).first()[0])
+    if size is None and (size := stored_bytes(table)) <= BROADCAST_BYTES:
+        size = table.agg(memory_bytes(table)).first()[0]
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+
+
+def memory_bytes(table: DataFrame) -> Column:
+    """An aggregate for about how much memory the rows of a table take."""
+    fields = (_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
+    return F.coalesce(F.sum(sum(fields, F.lit(_ROW_BYTES))), F.lit(0))
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Materialize `rows`, and mark them for broadcast if the size that was measured on the way allows."""
-    table, (size,) = materialize_measured(rows, _memory_bytes(rows))
-    return _marked(table, size)
+    table, (size,) = materialize_measured(rows, memory_bytes(rows))
+    return broadcast_if_small(table, size)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -72,15 +78,6 @@ def with_group_total(table: DataFrame, by: Sequence[str], total: Column) -> Data
     return join_lookup(table, table.groupBy(*by).agg(total), list(by))
 
 
-def _marked(table: DataFrame, size: int | None) -> DataFrame:
-    return F.broadcast(table) if (size or 0) <= BROADCAST_BYTES else table
-
-
-def _memory_bytes(table: DataFrame) -> Column:
-    fields = (_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
-    return F.sum(sum(fields, F.lit(_ROW_BYTES)))
-
-
 def _value_bytes(value: Column, kind: T.DataType) -> Column:
     zero = F.lit(0).cast("long")
     match kind:

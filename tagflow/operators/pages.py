@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagflow.defaults import RESULT_CAP
+from tagflow.functions.arguments import check_cap
 from tagflow.operators.joins import join_lookup
 from tagflow.operators.ranking import greatest_per_key, top_per_group
 
@@ -25,6 +26,7 @@ def first_results(pages: DataFrame, outlines: DataFrame, cap: int = RESULT_CAP)
     Which pages are needed is worked out from their `outlines`. A page that is not empty holds a post, so
     the first `cap` such pages suffice, and that bounds the running total however long a search is.
     """
+    check_cap(cap)
     sizes = latest_pages(outlines, "page_id", F.size(F.array_compact("posts")).alias("entries"))
     before = F.sum("entries").over(Window.partitionBy("search_id").orderBy("page_no")) - F.col("entries")
     needed = (

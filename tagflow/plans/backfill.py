@@ -62,8 +62,5 @@ def own_month_runs(
 ) -> DataFrame:
     """The landing rows of runs that each take the newest posts of their own month."""
     in_period = filter_since_date(filter_language(posts, lang), first_run, until=next_month(last_run))
-    candidates = in_period.withColumn("run_date", utc_month("created_at"))
-    matches = fan_out_hashtags(candidates, keywords)
-    fullest_month = candidates.groupBy("run_date").count().agg(F.max("count")).first()[0]
-    newest = cap_results(matches, cap, by=["run_date", "keyword"], most_matches=fullest_month)
-    return landing_rows(newest, LANDING_BY_RUN)
+    matches = fan_out_hashtags(in_period.withColumn("run_date", utc_month("created_at")), keywords)
+    return landing_rows(cap_results(matches, cap, by=["run_date", "keyword"]), LANDING_BY_RUN)

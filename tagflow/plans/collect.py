@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagflow.defaults import LANDING_FILES, LANGUAGE, RESULT_CAP, WATCH_LIST
-from tagflow.functions.arguments import LowerBound, parse_keywords, upper_keyword
+from tagflow.functions.arguments import LowerBound, check_cap, parse_keywords, upper_keyword
 from tagflow.functions.dates import utc_midnight
 from tagflow.functions.text import tags, watched_tags
 from tagflow.operators import search
-from tagflow.operators.cap import cap_looking_back
+from tagflow.operators.cap import cap_looking_back, cap_results
 from tagflow.operators.flatten import landing_rows
 from tagflow.operators.joins import broadcast_if_small
 from tagflow.operators.pages import first_results
@@ -58,6 +58,7 @@ def collect_lines(
     Parsing is the costly step, so it is done once, and only the bad lines and the matches are kept from it.
     """
     keywords = parse_keywords(keywords)
+    check_cap(cap)
     is_bad, is_match = F.col("reason").isNotNull(), F.col("keyword").isNotNull()
     found = F.when(~is_bad & (F.col("lang") == lang), watched_tags("full_text", keywords))
     with scratch_scope(lines.sparkSession):
@@ -65,7 +66,7 @@ def collect_lines(
         kept = materialize(checked.where(is_bad | is_match))
         quarantine(kept, rejects)
         matches = search.filter_since(kept.where(is_match), since)
-        newest = cap_looking_back(matches, matches, len(keywords), cap, ties=["id", "line_id"])
+        newest = cap_results(matches, cap, ties=["id", "line_id"])
         write_landing(landing_rows(newest.withColumn("hashtag", upper_keyword("keyword"))), landing, files)
 
 

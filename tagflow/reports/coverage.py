@@ -10,11 +10,12 @@ from tagflow.defaults import LANGUAGE, RESULT_CAP, WATCH_LIST
 from tagflow.functions.arguments import parse_keywords, upper_keyword
 from tagflow.functions.dates import utc_midnight, utc_month, whole_seconds_between
 from tagflow.functions.text import tags, tokens, watched_tags
+from tagflow.operators.cap import cap_results
 from tagflow.operators.joins import join_lookup
 from tagflow.operators.pages import latest_pages
 from tagflow.operators.ranking import latest_copies
 from tagflow.operators.running import with_running
-from tagflow.operators.search import fan_out_hashtags, search_posts, watch_list_rows
+from tagflow.operators.search import fan_out_hashtags, watch_list_rows
 from tagflow.sources.scratch import materialize
 
 
@@ -29,17 +30,15 @@ def search_funnel(
     keywords = parse_keywords(keywords)
     in_language = F.col("lang") == lang
     is_match = in_language & (F.col("created_at") >= utc_midnight(since))
-    counts = (
-        fan_out_hashtags(archive, keywords)
-        .groupBy("keyword")
-        .agg(
-            F.count("*").alias("tagged_rows"),
-            F.count_if(in_language).alias("language_rows"),
-            F.count_if(is_match).alias("matched_rows"),
-        )
+    stages = ["keyword", "created_at", in_language.alias("in_language"), is_match.alias("is_match")]
+    tagged = materialize(fan_out_hashtags(archive, keywords).select(*stages))
+    counts = tagged.groupBy("keyword").agg(
+        F.count("*").alias("tagged_rows"),
+        F.count_if("in_language").alias("language_rows"),
+        F.count_if("is_match").alias("matched_rows"),
     )
     kept = (
-        search_posts(archive, keywords, since, lang, cap)
+        cap_results(tagged.where("is_match"), cap, ties=[])
         .groupBy("keyword")
         .agg(F.count("*").alias("kept_rows"), F.min("created_at").alias("oldest_kept_at"))
     )

@@ -40,6 +40,11 @@ def test_bad_arguments_are_refused_before_anything_is_written(spark, landing, ar
     assert not Path(landing).exists()
 
 
+def test_pages_are_not_collected_with_a_cap_of_zero(spark, awkward_dir, landing):
+    with pytest.raises(ValueError):
+        collect.collect_pages(spark, tables.table_path(awkward_dir, "search_pages"), landing, cap=0)
+
+
 def test_bad_lines_go_to_quarantine_unchanged(spark, awkward_dir, landing, tmp_path):
     collect.collect_lines(tables.post_lines(spark, awkward_dir), landing, str(tmp_path / "rejects"))
     rejects = bag(spark.read.parquet(str(tmp_path / "rejects")))
