@@ -10,12 +10,10 @@ from tagflow.defaults import LANGUAGE, WATCH_LIST
 from tagflow.functions.arguments import parse_keywords, upper_keyword
 from tagflow.functions.dates import utc_midnight
 from tagflow.functions.text import watched_tags, words
-from tagflow.operators.joins import join_lookup
+from tagflow.operators.joins import join_skewed
 from tagflow.operators.ranking import latest_copies
 from tagflow.sources.scratch import materialize_measured
 
-# Words are hashed into this many features, so the model's size does not grow with the vocabulary.
-_FEATURES = 2**18
 # Every word counts as also seen in this many posts with the usual mix of hashtags, which tames rare words.
 _PRIOR_POSTS = 5
 
@@ -35,7 +33,7 @@ def suggest_hashtag(
         *(F.count_if(~is_scored & (keyword == name)) + 1 for name in keywords),
     )
     priors = {name: posts / sum(training_posts) for name, posts in zip(keywords, training_posts, strict=True)}
-    evidence = _learn_evidence(_features(examples.where(~is_scored)), priors)
+    uses = examples.withColumn("word", F.explode_outer("words")).drop("words")
 
     scores = [
         _whole_points(F.log(F.lit(prior))) + F.coalesce(F.sum(F.col("evidence")[number]), F.lit(0))
@@ -43,7 +41,7 @@ def suggest_hashtag(
     ]
     likeliest = F.lit(list(keywords))[F.array_position("scores", F.array_max("scores")) - 1]
     return (
-        join_lookup(_features(examples.where(is_scored)), evidence, "feature", "left")
+        join_skewed(uses.where(is_scored), _learn_evidence(uses, priors), "word", "scored_uses")
         .groupBy("id", upper_keyword(keyword).alias("actual_hashtag"))
         .agg(F.array(*scores).alias("scores"))
         .select("id", "actual_hashtag", upper_keyword(likeliest).alias("suggested_hashtag"))
@@ -52,31 +50,29 @@ def suggest_hashtag(
 
 def _examples(archive: DataFrame, scored_from: date, keywords: Sequence[str], lang: str) -> DataFrame:
     """The posts to score and the labelled ones before them, with their `keyword` and the `words` to go by."""
-    text = F.when(F.col("lang") == lang, F.col("full_text")).alias("text")
-    is_scored = (F.col("created_at") >= utc_midnight(scored_from)).alias("is_scored")
+    is_scored = F.col("created_at") >= utc_midnight(scored_from)
+    is_usable = (F.col("lang") == lang) & ((F.size("found") == 1) | (is_scored & (F.size("found") == 0)))
     # `words` leaves out tags. An underscore in a keyword's place keeps a longer tag in one piece for that.
-    without_keywords = F.regexp_replace(F.lower("text"), "|".join(keywords), "_")
-    return (
-        latest_copies(archive, text, is_scored, watched_tags("full_text", keywords).alias("found"))
-        .dropna()
-        .where((F.size("found") == 1) | (F.col("is_scored") & (F.size("found") == 0)))
-        .select("id", "is_scored", F.get("found", 0).alias("keyword"), words(without_keywords).alias("words"))
-    )
-
+    seen_words = words(F.regexp_replace(F.lower("full_text"), "|".join(keywords), "_"))
+    return latest_copies(
+        archive.withColumn("found", watched_tags("full_text", keywords)),
+        is_scored.alias("is_scored"),
+        F.get("found", 0).alias("keyword"),
+        F.when(is_usable, seen_words).alias("words"),
+    ).dropna(subset=["is_scored", "words"])
 
-def _features(examples: DataFrame) -> DataFrame:
-    """One row per post and hashed word. A post without words has the hash of null."""
-    uses = examples.select("id", "keyword", F.explode_outer("words").alias("word"))
-    return uses.withColumn("feature", F.pmod(F.hash("word"), _FEATURES))
 
-
-def _learn_evidence(features: DataFrame, priors: Mapping[str, float]) -> DataFrame:
-    """Per feature, its log likelihood under every keyword, less a constant. Unseen ones are 0 under all."""
+def _learn_evidence(uses: DataFrame, priors: Mapping[str, float]) -> DataFrame:
+    """Per word, its log likelihood under every keyword in the earlier posts, less a constant; 0 if unseen."""
     evidence = [
-        _whole_points(F.log1p(F.count_if(F.col("keyword") == name) / (_PRIOR_POSTS * prior)))
+        _whole_points(F.log1p(F.count_if(~F.col("is_scored") & (F.col("keyword") == name)) / (_PRIOR_POSTS * prior)))
         for name, prior in priors.items()
     ]
-    return features.groupBy("feature").agg(F.array(*evidence).alias("evidence"))
+    return (
+        uses.groupBy("word")
+        .agg(F.array(*evidence).alias("evidence"), F.count_if("is_scored").alias("scored_uses"))
+        .where("scored_uses > 0")
+    )
 
 
 def _whole_points(score: Column) -> Column:

@@ -1,88 +1,145 @@
-"""Discovering the themes of posts."""
+"""Discovering the themes of posts, by spherical k-means on tables, so that the vocabulary can have any size."""
 
-import math
+from collections import defaultdict
+from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tagflow.functions.dates import month_start
-from tagflow.functions.text import words
-from tagflow.sources.scratch import materialize
+from tagflow.functions.text import fingerprint, words
+from tagflow.operators.joins import join_lookup, join_skewed
+from tagflow.operators.ranking import top_per_group
+from tagflow.sources.scratch import materialize, materialize_measured
 
 _WORDS_PER_NAME = 6
+_STEPS_PER_SEEDING = 3
+_CANDIDATES_PER_SEED = 64
+# Weights are whole millionths, so that their sums do not depend on the order of rows.
+_UNIT = 1_000_000
 
 
-def post_topics(
-    landed: DataFrame, topics: int = 16, vocabulary_size: int = 5_000, min_texts: int = 5, seed: int = 0
-) -> DataFrame:
+class _Entries(NamedTuple):
+    """The `weight` of every `word` in every `wording`, and the number of these rows."""
+
+    table: DataFrame
+    total: int
+
+
+def post_topics(landed: DataFrame, topics: int = 16, min_texts: int = 5, seed: int = 0) -> DataFrame:
     """The share of every theme in the rows of each hashtag and month.
 
     A post is short and has one theme, so themes are k-means clusters of TF-IDF vectors by cosine, named by
     their heaviest words. Each distinct wording is learned from once, which keeps a viral message from
-    becoming a theme of its own. The model knows the `vocabulary_size` commonest words that at least
-    `min_texts` wordings have. Rows with none of them get a null theme, so a month's shares add up to 1.
+    becoming a theme of its own. Every word counts that at least `min_texts` wordings have. Rows that share no
+    word with any theme get a null theme, so a month's shares add up to 1.
     """
-    rows = materialize(
+    posts = materialize(
         landed.where(F.col("created_date").isNotNull())
-        .withColumn("wording", F.sort_array(F.coalesce(words("post_text"), F.array())))
-        .groupBy("hashtag", month_start("created_date").alias("month_start"), "wording")
+        .withColumn("words", F.sort_array(F.coalesce(words("post_text"), F.array())))
+        .groupBy("hashtag", month_start("created_date").alias("month_start"), "words")
         .count()
+        .withColumn("wording", fingerprint(F.concat_ws(" ", "words")))
     )
-    wordings = materialize(rows.select("wording").distinct())
-    weights = _word_weights(wordings, vocabulary_size, min_texts)
+    members = materialize(_cluster(_tf_idf(posts.select("wording", "words").distinct(), min_texts), topics, seed))
     month = Window.partitionBy("hashtag", "month_start")
     return (
-        _with_themes(rows, wordings, weights, topics, seed)
+        join_lookup(posts, members.select("wording", "topic_no"), "wording", "left")
+        .join(_theme_names(members), "topic_no", "left")
         .groupBy("hashtag", "month_start", "topic_no", "topic_words")
         .agg(F.sum("count").alias("row_count"))
         .withColumn("topic_share", F.col("row_count") / F.sum("row_count").over(month))
     )
 
 
-def _word_weights(wordings: DataFrame, size: int, min_texts: int) -> dict[str, float]:
-    """The commonest words with their inverse document frequency, smoothed so that none weighs nothing."""
-    counts = wordings.select(F.explode("wording").alias("word")).groupBy("word").count()
+def _tf_idf(wordings: DataFrame, min_texts: int) -> _Entries:
+    """Every wording as a vector of length `_UNIT`. The inverse frequency is smoothed, so no word weighs nothing."""
+    wordings, (texts,) = materialize_measured(wordings, F.count("*"))
     is_stop_word = F.col("word").isin(StopWordsRemover.loadDefaultStopWords("portuguese"))
-    common = counts.where(~is_stop_word & (F.col("count") >= min_texts))
-    commonest, total = common.orderBy(F.desc("count"), "word").limit(size).collect(), wordings.count()
-    return {word: math.log1p(total / count) for word, count in commonest}
-
-
-def _with_themes(
-    rows: DataFrame, wordings: DataFrame, weights: dict[str, float], topics: int, seed: int
-) -> DataFrame:
-    no_theme = {"topic_no": F.lit(None).cast("int"), "topic_words": F.lit(None).cast("string")}
-    if not weights:
-        return rows.withColumns(no_theme)
-    is_known, tf_idf = _has_any(list(weights)), _tf_idf(weights)
-    points = materialize(tf_idf.transform(wordings.where(is_known)).select("features"))
-    model = KMeans(k=topics, seed=seed, distanceMeasure="cosine", predictionCol="topic_no").fit(points)
-    name = F.lit(_theme_names(model, list(weights)))[F.col("topic_no")]
-    return (
-        model.transform(tf_idf.transform(rows.where(is_known)))
-        .select(*rows.columns, "topic_no", name.alias("topic_words"))
-        .unionByName(rows.where(~is_known).withColumns(no_theme))
+    uses = wordings.select("wording", F.explode("words").alias("word")).where(~is_stop_word)
+    rarity = F.log1p(texts / F.col("uses"))
+    length = F.sqrt(F.sum(rarity**2).over(Window.partitionBy("wording")))
+    weighted = (
+        join_skewed(uses, uses.groupBy("word").agg(F.count("*").alias("uses")), "word", "uses")
+        .where(F.col("uses") >= min_texts)
+        .select("wording", "word", F.round(_UNIT * rarity / length).cast("long").alias("weight"))
     )
+    table, (total,) = materialize_measured(weighted, F.count("*"))
+    return _Entries(table, total)
 
 
-def _tf_idf(weights: dict[str, float]) -> PipelineModel:
-    counter = CountVectorizerModel.from_vocabulary(list(weights), inputCol="wording", outputCol="counts")
-    weigher = ElementwiseProduct(scalingVec=list(weights.values()), inputCol="counts", outputCol="features")
-    return PipelineModel([counter, weigher])
-
+def _cluster(entries: _Entries, topics: int, seed: int) -> DataFrame:
+    """Every `wording` with its `vector`, its `topic_no` and its cosine `likeness` to that theme.
 
-def _theme_names(model: KMeansModel, vocabulary: list[str]) -> list[str]:
-    names = []
-    for centre in model.clusterCenters():
-        heaviest = (-centre).argsort(kind="stable")[:_WORDS_PER_NAME]
-        names.append(" ".join(vocabulary[index] for index in heaviest if centre[index] > 0))
-    return names
+    A quarter of the themes are seeded only after the others have settled, from wordings that those fit badly.
+    """
+    members = entries.table.groupBy("wording").agg(
+        _vector(), F.lit(None).cast("int").alias("topic_no"), F.lit(0.0).alias("likeness")
+    )
+    early = 3 * topics // 4
+    for new_topics in filter(None, [range(early), range(early, topics)]):
+        members = _with_seeds(materialize(members), new_topics, seed)
+        for _ in range(_STEPS_PER_SEEDING):
+            members = _reassigned(entries, members, new_topics.stop)
+    return members
+
+
+def _reassigned(entries: _Entries, members: DataFrame, topics: int) -> DataFrame:
+    """One step of k-means. The centres are a table with one row per word."""
+    numbers = range(topics)
+    sums = [F.sum(F.when(F.col("topic_no") == number, F.col("weight")).otherwise(0)) for number in numbers]
+    by_word = members.select("topic_no", F.inline("vector")).groupBy("word")
+    centres, lengths = materialize_measured(
+        by_word.agg(F.count("*").alias("uses"), F.array(*sums).alias("centres")),
+        *(F.sqrt(F.sum(F.col("centres")[number] ** 2)) for number in numbers),
+    )
+    cosines = [
+        F.sum(F.col("centres")[number] / (_UNIT * (lengths[number] or 1)) * F.col("weight")) for number in numbers
+    ]
+    nearest = F.array_position("cosines", F.col("likeness")).cast("int") - 1
+    return (
+        join_skewed(entries.table, centres, "word", "uses", entries.total)
+        .groupBy("wording")
+        .agg(_vector(), F.array(*cosines).alias("cosines"))
+        .withColumn("likeness", F.array_max("cosines"))
+        .select("wording", "vector", F.when(F.col("likeness") > 0, nearest).alias("topic_no"), "likeness")
+    )
 
 
-def _has_any(vocabulary: list[str]) -> Column:
-    """Whether a row's `wording` holds a known word. Words are letters only, so they need no escaping."""
-    listed = ", ".join(f"'{word}'" for word in vocabulary)
-    return F.expr(f"exists(wording, word -> word IN ({listed}))")
+def _with_seeds(members: DataFrame, new_topics: range, seed: int) -> DataFrame:
+    """Start each new theme with one wording. The worse a wording fits its theme, the likelier it is a candidate."""
+    chance = (F.pmod(F.xxhash64(F.lit(seed), "wording"), F.lit(_UNIT)) + 1) / (_UNIT + 1)
+    arrival = -F.log(chance) * (F.col("likeness") + 1 / _UNIT) ** 2
+    candidates = members.orderBy(arrival, "wording").limit(_CANDIDATES_PER_SEED * len(new_topics)).collect()
+    topic_no = F.col("topic_no")
+    for number, chosen in zip(new_topics, _best_seeds(candidates, len(new_topics)), strict=False):
+        topic_no = F.when(F.col("wording") == F.lit(chosen.wording), number).otherwise(topic_no)
+    return members.withColumn("topic_no", topic_no)
+
+
+def _best_seeds(candidates: list[Row], count: int) -> list[Row]:
+    """One after another, the candidate that raises the fit of all candidates the most."""
+    holders, cosines = defaultdict(dict), np.zeros((len(candidates), len(candidates)))
+    for place, candidate in enumerate(candidates):
+        for word, weight in candidate.vector:
+            holders[word][place] = weight / _UNIT
+    for _, weights in sorted(holders.items()):
+        cosines[np.ix_([*weights], [*weights])] += np.outer([*weights.values()], [*weights.values()])
+    fit, seeds = np.array([candidate.likeness for candidate in candidates]), []
+    while len(seeds) < count and (gains := np.maximum(cosines - fit, 0).sum(axis=1)).any():
+        fit = np.maximum(fit, cosines[gains.argmax()])
+        seeds.append(candidates[gains.argmax()])
+    return seeds
+
+
+def _theme_names(members: DataFrame) -> DataFrame:
+    weights = members.select("topic_no", F.inline("vector")).groupBy("topic_no", "word").sum("weight")
+    heaviest = top_per_group(weights, ["topic_no"], [F.desc("sum(weight)"), "word"], _WORDS_PER_NAME)
+    in_order = F.sort_array(F.collect_list(F.struct("rank_no", "word")))["word"]
+    return F.broadcast(heaviest.groupBy("topic_no").agg(F.concat_ws(" ", in_order).alias("topic_words")))
+
+
+def _vector() -> Column:
+    return F.collect_list(F.struct("word", "weight")).alias("vector")
