@@ -1,14 +1,16 @@
-"""Forecasting the daily volume of every hashtag."""
+"""Forecasting the daily volume of every hashtag. Days without rows enter by arithmetic, and are never listed."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagflow.operators.series import daily_series
+from tagflow.operators.series import daily_counts
+from tagflow.sources.scratch import materialize_measured
 
 _HALF_LIFE_DAYS = 14
 _USUAL_DAYS = 28
 # Added to both sides of a weekday's factor, which keeps it near 1 while there are few rows.
 _WEEKDAY_PRIOR_ROWS = 20
+_WEEK = 7
 
 
 def forecast_daily_volume(landed: DataFrame, days: int = 14) -> DataFrame:
@@ -17,42 +19,47 @@ def forecast_daily_volume(landed: DataFrame, days: int = 14) -> DataFrame:
     The forecast is a hashtag's recent level times a factor for the weekday. Surges pass, so a day counts for
     no more than about twice the median of the four weeks up to it.
     """
-    counts = daily_series(landed, "actual_rows", F.count("*"), min_days=days)
-    series = counts.withColumn("weekday", F.weekday("created_date"))
-    last_weeks = Window.partitionBy("hashtag").orderBy("day_no").rowsBetween(1 - _USUAL_DAYS, 0)
-    calm_rows = F.least("actual_rows", 2 * F.percentile("actual_rows", 0.5).over(last_weeks) + 2)
-    history = series.where(F.col("days_left") >= days).withColumn("calm_rows", calm_rows)
-    factors = _weekday_factors(history)
-
-    recency = F.pow(0.5, (F.col("days_left") - days) / _HALF_LIFE_DAYS)
-    levels = (
-        history.join(factors, "weekday")
-        .groupBy("hashtag")
-        .agg(
-            F.avg("actual_rows").alias("baseline_rows"),
-            (F.sum(recency * F.col("calm_rows")) / F.sum(recency * F.col("factor"))).alias("level"),
-        )
+    counts = daily_counts(landed, F.count("*").alias("actual_rows"))
+    last_known_day = counts.last_day - days
+    known_days = max(last_known_day - counts.first_day + 1, 0)
+    age = last_known_day - F.col("day")
+    weekday = F.pmod(age, F.lit(_WEEK))
+    history, weekday_rows = materialize_measured(
+        counts.table.where(age >= 0).withColumn("calm_rows", _calm_rows(counts.first_day)),
+        *(F.coalesce(F.sum(F.when(weekday == number, F.col("calm_rows"))), F.lit(0)) for number in range(_WEEK)),
+    )
+    factors, weighted_days = _weekday_factors(weekday_rows, known_days)
+    recent_rows = F.sum(F.pow(0.5, age / _HALF_LIFE_DAYS) * F.col("calm_rows"))
+    levels = history.groupBy("hashtag").agg(
+        (F.sum("actual_rows") / known_days).alias("baseline_rows"), (recent_rows / weighted_days).alias("level")
     )
     return (
-        series.where(F.col("days_left") < days)
+        counts.filled_from(last_known_day + 1)
         .join(levels, "hashtag", "left")
-        .join(factors, "weekday", "left")
-        .fillna({"baseline_rows": 0.0, "level": 0.0, "factor": 1.0})
-        .select(
-            "hashtag",
-            "created_date",
-            "actual_rows",
-            "baseline_rows",
-            (F.col("level") * F.col("factor")).alias("forecast_rows"),
-        )
+        .fillna(0)
+        .withColumn("forecast_rows", F.col("level") * F.lit(factors)[weekday])
+        .select("hashtag", "created_date", "actual_rows", "baseline_rows", "forecast_rows")
     )
 
 
-def _weekday_factors(history: DataFrame) -> DataFrame:
-    """How every weekday compares with an average day, over all hashtags."""
-    factor = (F.sum("calm_rows") + _WEEKDAY_PRIOR_ROWS) / (F.sum("average") + _WEEKDAY_PRIOR_ROWS)
-    return (
-        history.withColumn("average", F.avg("calm_rows").over(Window.partitionBy("hashtag")))
-        .groupBy("weekday")
-        .agg(factor.alias("factor"))
-    )
+def _calm_rows(first_day: int) -> Column:
+    last_weeks = Window.partitionBy("hashtag").orderBy("day").rangeBetween(1 - _USUAL_DAYS, 0)
+    falling = F.sort_array(F.collect_list("actual_rows").over(last_weeks), asc=False)
+    days = F.least(F.col("day") - first_day + 1, F.lit(_USUAL_DAYS))
+    upper, lower = (F.coalesce(F.get(falling, F.shiftright(middle, 1)), F.lit(0)) for middle in (days - 1, days))
+    return F.least("actual_rows", upper + lower + 2)
+
+
+def _weekday_factors(weekday_rows: tuple[int, ...], known_days: int) -> tuple[list[float], float]:
+    """How every weekday compares with an average day, and the sum of recency times factor over all known days.
+
+    A weekday is numbered by the age of its latest known day. Its recencies form a geometric series.
+    """
+    factors, weighted_days, weekly_decay = [], 0.0, 0.5 ** (_WEEK / _HALF_LIFE_DAYS)
+    for weekday, rows in enumerate(weekday_rows):
+        weeks = len(range(weekday, known_days, _WEEK))
+        average_rows = sum(weekday_rows) * weeks / max(known_days, 1)
+        factors.append((rows + _WEEKDAY_PRIOR_ROWS) / (average_rows + _WEEKDAY_PRIOR_ROWS))
+        recencies = 0.5 ** (weekday / _HALF_LIFE_DAYS) * (1 - weekly_decay**weeks) / (1 - weekly_decay)
+        weighted_days += factors[-1] * recencies
+    return factors, weighted_days

@@ -1,33 +1,33 @@
-"""Daily series without gaps. They hold one row per hashtag and day, however many posts there are."""
+"""Daily counts per hashtag, and the span of days that they lie in."""
+
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagflow.sources.scratch import materialize
+from tagflow.sources.scratch import materialize_measured
 
 
-def daily_series(landed: DataFrame, name: str, count: Column, min_days: int = 1) -> DataFrame:
-    """The aggregate `count` of every hashtag on every day from the earliest to the latest of all, 0 if none.
+class DailyCounts(NamedTuple):
+    """One row per `hashtag` and `day` that has rows. Days are numbered from 1970; any other counts 0.
 
-    `day_no` counts the days since the first one and `days_left` those until the last. A series that would be
-    shorter than `min_days` starts that much earlier.
+    One stray date can make the span millions of days long, so it is filled in only where a result lists its days.
     """
-    dated = landed.where(F.col("created_date").isNotNull())
-    counts = materialize(dated.groupBy("hashtag", "created_date").agg(count.alias(name)))
-    last = F.max("created_date")
-    first = F.least(F.min("created_date"), F.date_sub(last, min_days - 1))
-    span = counts.select(F.struct(first.alias("first"), last.alias("last")))
-    return (
-        counts.select("hashtag")
-        .distinct()
-        .withColumn("span", span.scalar())
-        .select("*", F.posexplode(F.sequence("span.first", "span.last")).alias("day_no", "created_date"))
-        .join(counts, ["hashtag", "created_date"], "left")
-        .select(
-            "hashtag",
-            "created_date",
-            "day_no",
-            F.datediff("span.last", "created_date").alias("days_left"),
-            F.coalesce(name, F.lit(0)).alias(name),
-        )
-    )
+
+    table: DataFrame
+    first_day: int
+    last_day: int
+
+    def filled_from(self, first_day: int) -> DataFrame:
+        """A row for every hashtag and `created_date` from a day to the last one."""
+        days = F.explode(F.sequence(F.lit(first_day), F.lit(self.last_day)))
+        grid = self.table.select("hashtag").distinct().withColumn("day", days)
+        filled = grid.join(self.table, ["hashtag", "day"], "left").fillna(0)
+        return filled.withColumn("created_date", F.date_from_unix_date("day"))
+
+
+def daily_counts(landed: DataFrame, count: Column) -> DailyCounts:
+    """The named aggregate `count` of the dated rows, per hashtag and day."""
+    by_day = landed.dropna(subset="created_date").groupBy("hashtag", F.unix_date("created_date").alias("day"))
+    table, (first_day, last_day) = materialize_measured(by_day.agg(count), F.min("day"), F.max("day"))
+    return DailyCounts(table, first_day or 0, last_day or 0)

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagflow.defaults import LANGUAGE, WATCH_LIST
@@ -11,7 +11,7 @@ from tagflow.functions.dates import created_date, month_start
 from tagflow.functions.text import watched_tags
 from tagflow.operators.flatten import add_calendar_columns, author_columns
 from tagflow.operators.ranking import latest_copies
-from tagflow.operators.series import daily_series
+from tagflow.operators.series import daily_counts
 
 _GRAINS = ["day", "month", "year", "hashtag", "all"]
 
@@ -35,11 +35,11 @@ def calendar_rollup(landed: DataFrame) -> DataFrame:
     """Rows and exact distinct authors by hashtag, year, month and day, with a subtotal at every `grain`."""
     levels = ["hashtag", "post_year", "post_month", "post_day"]
     return (
-        add_calendar_columns(landed)
+        add_calendar_columns(landed.groupBy("hashtag", "created_date", "user_id").count())
         .rollup(*levels)
         .agg(
             F.lit(_GRAINS)[F.bit_count(F.grouping_id())].alias("grain"),
-            F.count("*").alias("row_count"),
+            F.sum("count").alias("row_count"),
             F.count_distinct("user_id").alias("author_count"),
         )
         .select("grain", *levels, "row_count", "author_count")
@@ -49,7 +49,8 @@ def calendar_rollup(landed: DataFrame) -> DataFrame:
 def daily_hashtag_series(landed: DataFrame) -> DataFrame:
     """Every hashtag's rows on every day, with the mean of the last seven days and the running total."""
     by_day = Window.partitionBy("hashtag").orderBy("created_date")
-    return daily_series(landed, "row_count", F.count("*")).select(
+    counts = daily_counts(landed, F.count("*").alias("row_count"))
+    return counts.filled_from(counts.first_day).select(
         "hashtag",
         "created_date",
         "row_count",
@@ -83,23 +84,23 @@ def surge_episodes(
 
     The usual number is the mean of the `baseline_days` before, so the first days of the data cannot be high.
     """
-    by_day = Window.partitionBy("hashtag").orderBy("day_no")
-    authors = F.col("authors")
-    baseline_total = F.sum(authors).over(by_day.rowsBetween(-baseline_days, -1))
+    authors, day = F.col("authors"), F.col("day")
+    counts = daily_counts(landed, F.count_distinct("user_id").alias("authors"))
+    by_day = Window.partitionBy("hashtag").orderBy(day)
+    baseline_total = F.coalesce(F.sum(authors).over(by_day.rangeBetween(-baseline_days, -1)), F.lit(0))
     is_high = (authors >= min_authors) & (authors * baseline_days > factor * baseline_total)
     return (
-        daily_series(landed, "authors", F.count_distinct("user_id"))
-        .withColumn("is_high", is_high & (F.col("day_no") >= baseline_days))
+        counts.table.withColumn("is_high", is_high & (day >= counts.first_day + baseline_days))
         .where("is_high")
-        .withColumn("episode", F.col("day_no") - F.row_number().over(by_day))
+        .withColumn("episode", day - F.row_number().over(by_day))
         .groupBy("hashtag", "episode")
         .agg(
-            F.min("created_date").alias("start_date"),
-            F.max("created_date").alias("end_date"),
+            F.date_from_unix_date(F.min(day)).alias("start_date"),
+            F.date_from_unix_date(F.max(day)).alias("end_date"),
             F.count("*").cast("int").alias("day_count"),
             F.sum(authors).alias("author_days"),
             F.max(authors).alias("peak_authors"),
-            F.max_by("created_date", F.struct(authors, -F.col("day_no"))).alias("peak_date"),
+            F.date_from_unix_date(F.max_by(day, F.struct(authors, -day))).alias("peak_date"),
         )
         .drop("episode")
     )
@@ -108,24 +109,29 @@ def surge_episodes(
 def hashtag_lead_lag(landed: DataFrame, max_lag_days: int = 14) -> DataFrame:
     """The correlation of one hashtag's daily rows with another's some days later, for every lag.
 
-    Only daily totals are paired, so the work depends on the numbers of hashtags and days and not on the rows.
+    A day without rows adds nothing to any sum in Pearson's formula, so only the totals of the other days are
+    paired. The sums are exact decimals, which tells a constant series from an almost constant one.
     """
-    days = daily_series(landed, "rows", F.count("*"))
-    # A lag past the end is matched to the last day and left uncounted, which keeps a row for every lag.
-    leading = days.withColumn("lag_days", F.explode(F.sequence(F.lit(0), F.lit(max_lag_days)))).select(
-        F.col("hashtag").alias("lead_hashtag"),
-        "lag_days",
-        (F.col("day_no") + F.least("lag_days", "days_left")).alias("day_no"),
-        F.when(F.col("lag_days") <= F.col("days_left"), F.col("rows")).alias("lead_rows"),
-    )
-    following = days.select(F.col("hashtag").alias("follow_hashtag"), "day_no", "rows")
-    x = F.col("lead_rows")
-    y = F.when(x.isNotNull(), F.col("rows"))
-    is_defined = (F.count(x) >= 3) & (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    counts = daily_counts(landed, F.count("*").cast("decimal(18, 0)").alias("rows"))
+    rows, day, lag = F.col("rows"), F.col("day"), F.col("lag_days")
+    lagged = counts.table.withColumn("lag_days", F.explode(F.sequence(F.lit(0), F.lit(max_lag_days))))
+    day_count = F.greatest(counts.last_day - counts.first_day + 1 - lag, F.lit(0)).cast("long")
+
+    def side(name: str, is_paired: Column) -> DataFrame:
+        total, squares = (F.sum(F.when(is_paired, term)) for term in (rows, rows * rows))
+        spread = F.sqrt(day_count * squares - total * total).alias(f"{name}_spread")
+        return lagged.groupBy(F.col("hashtag").alias(f"{name}_hashtag"), lag).agg(total.alias(f"{name}_total"), spread)
+
+    key = ["lead_hashtag", "follow_hashtag", "lag_days"]
+    leading = lagged.select(F.col("hashtag").alias("lead_hashtag"), lag, (day + lag).alias("day"), rows)
+    following = counts.table.withColumnsRenamed({"hashtag": "follow_hashtag", "rows": "later_rows"})
+    products = leading.join(following, "day").groupBy(*key).agg(F.sum(rows * F.col("later_rows")).alias("products"))
+    covariance = day_count * F.coalesce("products", F.lit(0)) - F.col("lead_total") * F.col("follow_total")
+    pearson = F.try_divide(covariance, F.col("lead_spread") * F.col("follow_spread"))
     return (
-        leading.join(following, "day_no")
+        side("lead", day + lag <= counts.last_day)
+        .join(side("follow", day - lag >= counts.first_day), "lag_days")
         .where(F.col("lead_hashtag") != F.col("follow_hashtag"))
-        .groupBy("lead_hashtag", "follow_hashtag", "lag_days")
-        .agg(F.count(x).alias("day_count"), F.when(is_defined, pearson).alias("correlation"))
+        .join(products, key, "left")
+        .select(*key, day_count.alias("day_count"), F.when(day_count >= 3, pearson).alias("correlation"))
     )

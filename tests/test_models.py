@@ -3,7 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import permutations
+from itertools import permutations, product
 from random import Random
 
 import numpy as np
@@ -73,6 +73,18 @@ def test_the_forecast_covers_two_weeks_even_if_the_data_is_shorter(spark):
     assert rows == {("GRIPE", APRIL - timedelta(back), int(back == 0), 0.0, 0.0): 1 for back in range(14)}
 
 
+def test_the_forecast_counts_the_days_up_to_stray_dates(spark):
+    rows = [landed(1, "GRIPE", day) for day in (date.min, APRIL, date.max)]
+    found = bag(forecast_daily_volume(frame(spark, rows, LANDING)))
+    mean = 2 / ((date.max - date.min).days - 13)
+    assert found == {("GRIPE", date.max - timedelta(back), int(back == 0), mean, 0.0): 1 for back in range(14)}
+
+
+def test_the_forecast_of_a_steady_series_is_its_level(spark):
+    rows = [landed(1, "GRIPE", APRIL - timedelta(back)) for back in range(53)] * 5
+    assert values(forecast_daily_volume(frame(spark, rows, LANDING)), "forecast_rows") == pytest.approx([5] * 14)
+
+
 def test_the_forecast_learns_nothing_from_its_own_days(spark):
     usual = [landed(1, "GRIPE", APRIL - timedelta(back)) for back in range(60) for _ in range(back % 7 + 1)]
     surge = [landed(1, "GRIPE", APRIL - timedelta(13))] * 500
@@ -118,6 +130,17 @@ def test_topics_find_planted_themes(spark):
     assert named == sorted((hashtag, sorted(theme.split()), 60) for hashtag, theme in themes.items())
 
 
+def test_topics_find_a_theme_in_the_rarest_of_many_words(spark):
+    random, common = Random(0), ["w" + "".join(letters) for letters in product("bcdfghjkl", repeat=4)][:5_200]
+    theme = "bombinha poeira chiado peito crise mofo".split()
+    texts = [" ".join(part) for _ in range(7) for part in np.array_split(random.sample(common, len(common)), 130)]
+    rows = [landed(1, "GRIPE", post_text=text) for text in texts]
+    rows += [landed(1, "ASMA", post_text=" ".join(theme[:at] + theme[at + 1 :])) for at in range(6)]
+    found = records(post_topics(frame(spark, rows, LANDING), topics=4))
+    (planted,) = [row for row in found if row["hashtag"] == "ASMA" or "mofo" in row["topic_words"]]
+    assert (sorted(planted["topic_words"].split()), planted["row_count"]) == (sorted(theme), 6)
+
+
 def test_topics_account_for_every_dated_row(spark, data_dir):
     dated = landing_posts(spark, data_dir).dropna(subset="created_date")
     months = bag(dated.selectExpr("hashtag", "trunc(created_date, 'month')"))
