@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import FractionalType, IntegralType, StructType
 
 from tagflow.functions.arguments import parse_keywords, upper_keyword
 from tagflow.functions.dates import created_date, post_day, post_month, post_year
@@ -45,8 +45,16 @@ def label_hashtag(rows: DataFrame, keyword: str) -> DataFrame:
 
 
 def enforce_schema(rows: DataFrame, schema: StructType = FLAT_POST) -> DataFrame:
-    """Bind rows to a schema's columns and types. A missing column or a value that does not fit fails."""
-    return rows.select(*schema.names).to(schema)
+    """Bind rows to a schema's columns and types. A missing column or a value that does not fit fails.
+
+    So does a fractional column in the place of an integer one, whose values a cast would silently cut.
+    """
+    rows = rows.select(*schema.names)
+    for given, wanted in zip(rows.schema, schema, strict=True):
+        has_fractions = isinstance(given.dataType, FractionalType) and getattr(given.dataType, "scale", None) != 0
+        if has_fractions and isinstance(wanted.dataType, IntegralType):
+            raise TypeError(f"column {wanted.name} must hold integers, not {given.dataType.simpleString()}")
+    return rows.to(schema)
 
 
 def landing_rows(matches: DataFrame, schema: StructType = LANDING) -> DataFrame:

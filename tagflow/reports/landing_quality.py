@@ -7,17 +7,21 @@ from pyspark.sql.types import IntegralType, StructField
 from tagflow.functions.text import fingerprint
 from tagflow.schemas import FLAT_POST
 
+_FINGERPRINT_BYTES = 32
+
 
 def landing_repeat_audit(landed: DataFrame) -> DataFrame:
     """Per run and hashtag, the rows that are new, repeat within the run, or look landed by an earlier run.
 
-    Landing has no post id, so rows count as alike if hashtag, author, date and text are equal.
+    Landing has no post id, so rows count as alike if hashtag, author, date and text are equal. Every row must
+    name its run, as those of monthly runs and backfills do; one that does not fails the job.
     """
+    run_date = F.coalesce("run_date", F.raise_error("a landed row has no run_date, so its run cannot be audited"))
     alike = ["hashtag", "user_id", "created_date", "text_key"]
     is_first_run = F.col("run_date") == F.col("first_run")
     rows = F.col("count")
     return (
-        landed.withColumn("text_key", fingerprint("post_text"))
+        landed.withColumns({"text_key": fingerprint("post_text"), "run_date": run_date})
         .groupBy(*alike, "run_date")
         .count()
         .withColumn("first_run", F.min("run_date").over(Window.partitionBy(*alike)))
@@ -34,7 +38,7 @@ def landing_repeat_audit(landed: DataFrame) -> DataFrame:
 def landing_column_profile(landed: DataFrame) -> DataFrame:
     """Per run and landed column, the exact numbers of null, blank, negative and distinct values."""
     text, number = F.col("text"), F.col("number")
-    is_null = text.isNull() & number.isNull()
+    is_null, is_blank = text.isNull() & number.isNull(), F.trim(text) == ""
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
@@ -42,19 +46,24 @@ def landing_column_profile(landed: DataFrame) -> DataFrame:
     cells = F.stack(F.lit(len(FLAT_POST)), *(part for field in FLAT_POST for part in _cell(field)))
     return (
         landed.select("run_date", cells.alias("column_name", "text", "number"))
-        .groupBy("run_date", "column_name", "text", "number")
+        .groupBy("run_date", "column_name", "number", _short_form(text).alias("text"), is_blank.alias("is_blank"))
         .count()
         .groupBy("run_date", "column_name")
         .agg(
             F.sum("count").alias("row_count"),
             rows_where(is_null).alias("null_count"),
-            rows_where(F.trim(text) == "").alias("blank_count"),
+            rows_where(F.col("is_blank")).alias("blank_count"),
             rows_where(number < 0).alias("negative_count"),
             F.count_if(~is_null).alias("distinct_count"),
         )
     )
 
 
+def _short_form(text: Column) -> Column:
+    """What is shuffled in a text's place: its fingerprint, or the text itself if that is shorter."""
+    return F.when(F.octet_length(text) < _FINGERPRINT_BYTES, text.cast("binary")).otherwise(fingerprint(text))
+
+
 def _cell(field: StructField) -> list[Column]:
     """A column's name, and its value either as text or as a number."""
     value, nothing = F.col(field.name), F.lit(None)

@@ -9,6 +9,7 @@ from tagflow.schemas import POST, layout
 # The time is parsed as text and checked afterwards, as Spark alone also takes bare dates and numbers.
 _POST_AS_WRITTEN = layout(**{field.name: field.dataType for field in POST} | {"created_at": StringType()})
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_BASIC_INSTANT = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:[.,]\d+)?)?(Z|[+-]\d\d(?:\d\d)?)\z"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -98,4 +99,10 @@ def _instant(text: Column) -> Column:
     """An ISO-8601 time with a zone. Spark's cast needs help with a decimal comma or missing seconds."""
     spelled_out = F.regexp_replace(F.translate(text, ",", "."), r"(T\d\d:\d\d)(?!:)", "$1:00")
     instant = F.coalesce(text.try_cast("timestamp_ltz"), spelled_out.try_cast("timestamp_ltz"))
-    return F.when(text.rlike(_ISO_INSTANT), instant)
+    return F.when(text.rlike(_ISO_INSTANT), instant).when(text.rlike(_BASIC_INSTANT), _basic_instant(text))
+
+
+def _basic_instant(text: Column) -> Column:
+    """The form without separators, such as 20240101T101500Z."""
+    extended = F.regexp_replace(F.translate(text, ",", "."), _BASIC_INSTANT, "$1-$2-$3T$4:$5:$6$7")
+    return F.regexp_replace(extended, r":(?!\d)", ":00").try_cast("timestamp_ltz")

@@ -69,3 +69,9 @@ def test_text_files_are_read_as_lines_or_as_posts(spark, tmp_path):
     assert bag(lines, "file_name", "reason") == {("good.jsonl", None): 1, ("bad.jsonl", "malformed"): 1}
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         scan_posts(spark, str(tmp_path), "json").collect()
+
+
+def test_times_in_the_basic_form_are_read(spark):
+    times = ["20240101T101500Z", "20240101T0715-0300", "20240101T111500,0+01", "20240230T101500Z"]
+    lines = checked(spark, *(f'{{"id": 1, "created_at": "{time}"}}' for time in times))
+    assert bag(lines, "created_at", "reason") == {(utc("2024-01-01T10:15"), None): 3, (None, "bad_value"): 1}
