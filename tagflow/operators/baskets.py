@@ -1,7 +1,8 @@
 """Finding items that occur together in baskets, such as the tags of posts.
 
 A basket table has an array of distinct `items` and a `weight`: the number of times that basket occurred.
-Items that cannot be part of a result are taken out before any are combined, which loses no result.
+Items that cannot be part of a result are taken out before any are combined, which loses no result. A long
+basket is cut into blocks of first items, and every block is combined with the later items by another task.
 """
 
 from functools import reduce
@@ -10,9 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagflow.functions.text import fingerprint
-from tagflow.operators.joins import broadcast_if_small, join_lookup
+from tagflow.operators.joins import broadcast_if_small, join_skewed
 from tagflow.sources.scratch import materialize
 
+_ITEMS_PER_BLOCK = 32
+
 
 def count_baskets(rows: DataFrame, items: str) -> DataFrame:
     """The basket table of an array column. A basket that is repeated many times becomes one row."""
@@ -35,16 +38,17 @@ def frequent_sets(baskets: DataFrame, min_weight: int, max_size: int) -> DataFra
 
     Sets grow one item at a time from their rarest item, and only a set that is frequent grows further.
     """
-    pruned = _rarest_first(baskets, min_weight).groupBy(F.col("items.item").alias("rest"))
-    start = materialize(pruned.agg(F.sum("weight").alias("weight")))
-    growing = _grow(start.withColumn("items", F.array().cast(baskets.schema["items"].dataType)))
+    pruned = _rarest_first(baskets, min_weight).groupBy(F.col("items.item").alias("items"))
+    blocks = materialize(_in_blocks(pruned.agg(F.sum("weight").alias("weight"))))
+    growing = _first_items(blocks).withColumn("items", F.array("item"))
     levels = []
-    for _ in range(2, max_size + 1):
-        if levels:
-            growing = growing.join(broadcast_if_small(levels[-1]), "items", "semi")
-        growing = _grow(growing)
-        weights = growing.groupBy("items").agg(F.sum("weight").alias("weight"))
+    for size in range(2, max_size + 1):
+        grown = _grow(growing)
+        weights = grown.groupBy("items").agg(F.sum("weight").alias("weight"))
         levels.append(materialize(weights.where(F.col("weight") >= min_weight)))
+        if size < max_size:
+            frequent = materialize(grown.drop("weight").join(broadcast_if_small(levels[-1]), "items", "semi"))
+            growing = _spread(frequent).join(blocks, ["basket", "block"])
     return reduce(DataFrame.unionByName, levels)
 
 
@@ -53,11 +57,11 @@ def similar_items(baskets: DataFrame, min_shared: int, one_in: int) -> DataFrame
 
     Such items differ in frequency by no more than the factor `one_in`, so no others are paired.
     """
-    items = _rarest_first(baskets, min_shared).select("*", F.posexplode("items").alias("position", "a"))
-    partners = F.filter(items_after("items", "position"), lambda b: b["total"] <= F.col("a.total") * one_in)
     shared, either = F.col("shared"), F.col("a.total") + F.col("b.total") - F.col("shared")
     return (
-        items.select("a", F.explode(partners).alias("b"), "weight")
+        _first_items(_in_blocks(_rarest_first(baskets, min_shared)))
+        .select(F.col("item").alias("a"), F.explode(items_after("rest", "position")).alias("b"), "weight")
+        .where(F.col("b.total") <= F.col("a.total") * one_in)
         .groupBy("a", "b")
         .agg(F.sum("weight").alias("shared"))
         .where((shared >= min_shared) & (shared * one_in >= either))
@@ -73,17 +77,39 @@ def _rarest_first(baskets: DataFrame, min_total: int) -> DataFrame:
         .select("basket", "weight", F.explode("items").alias("item"))
     )
     return (
-        join_lookup(entries, item_totals(baskets).where(F.col("total") >= min_total), "item")
+        join_skewed(entries, item_totals(baskets), "item", "total")
+        .where(F.col("total") >= min_total)
         .groupBy("basket", "weight")
         .agg(F.sort_array(F.collect_list(F.struct("total", "item"))).alias("items"))
         .drop("basket")
     )
 
 
+def _in_blocks(baskets: DataFrame) -> DataFrame:
+    """One row per `basket` and `block` of its items, with the `rest` of its items from that block on."""
+    block = F.explode(F.sequence(F.lit(0), ((F.size("items") - 1) / _ITEMS_PER_BLOCK).cast("int")))
+    rest = F.slice("items", F.col("block") * _ITEMS_PER_BLOCK + 1, F.size("items"))
+    named = baskets.withColumn("basket", fingerprint(F.to_json("items")))
+    return named.withColumn("block", block).select("basket", "block", "weight", rest.alias("rest"))
+
+
+def _spread(blocks: DataFrame) -> DataFrame:
+    """Few bytes can stand for many combinations, so adaptive execution must not merge these partitions."""
+    return blocks.repartition(int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")), "basket", "block")
+
+
+def _first_items(blocks: DataFrame) -> DataFrame:
+    """Every `item` of every block, with its `position` in `rest`."""
+    return _spread(blocks).select("*", F.posexplode(F.slice("rest", 1, _ITEMS_PER_BLOCK)).alias("position", "item"))
+
+
 def _grow(sets: DataFrame) -> DataFrame:
-    """Every set with one more item from the `rest` of its basket."""
-    return sets.select("*", F.posexplode("rest").alias("position", "item")).select(
-        F.array_append("items", F.col("item")).alias("items"),
-        items_after("rest", "position").alias("rest"),
+    """Every set with one more item from the `rest` of its basket, and the `block` and `position` of that item."""
+    place = F.col("position") + F.col("skipped") + 1
+    return sets.select("*", F.posexplode(items_after("rest", "position")).alias("skipped", "added")).select(
+        F.array_append("items", F.col("added")).alias("items"),
+        "basket",
+        (F.col("block") + (place / _ITEMS_PER_BLOCK).cast("int")).alias("block"),
+        (place % _ITEMS_PER_BLOCK).alias("position"),
         "weight",
     )

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tagflow.functions.dates import MICROS_PER_SECOND, MINUTE, time_slot
 from tagflow.functions.text import ELLIPSIS, REPOST_MARK, fingerprint, is_repost, repost_quote, repost_source
 from tagflow.operators.flatten import author_columns
-from tagflow.operators.joins import join_lookup
-from tagflow.operators.ranking import latest_copies, top_per_group
+from tagflow.operators.joins import COLD_ROWS, join_lookup, join_skewed
+from tagflow.operators.ranking import greatest_per_key, latest_copies, top_per_group
 from tagflow.operators.running import with_running
 from tagflow.sources.scratch import materialize
 
@@ -31,9 +31,12 @@ def repost_cascades(archive: DataFrame) -> DataFrame:
     it does if the quote was cut. Both sides are reduced to a key for that message, and within a key every
     repost takes the highest original id so far. Reposts are thus never paired with all their candidates.
     """
-    copies = archive.select("*", *author_columns("user_id", "screen_name")).drop("user")
-    repost = F.when(F.col("is_repost"), F.struct("created_at", "user_id")).alias("repost")
-    posts = latest_copies(_with_message_keys(copies), "messages", repost).select(
+    copies = materialize(_copies_with_quotes(archive))
+    quoted = copies.select("id", "fetched_at", "repost", F.when(F.isnotnull("repost"), F.array("quote.key")))
+    # A copy that may be quoted is on both sides, and the row with its keys wins.
+    keyed = quoted.toDF("id", "fetched_at", "repost", "messages").unionByName(_quotable(archive, copies), True)
+    latest = greatest_per_key(keyed.withColumn("has_keys", F.isnotnull("messages")), ["id"], ["fetched_at", "has_keys"])
+    posts = latest.select(
         F.explode("messages").alias("message"),
         "id",
         "repost",
@@ -78,39 +81,61 @@ def coordinated_posting(
     return join_lookup(texts, campaigns, "text_key").drop("text_key").distinct()
 
 
-def _with_message_keys(copies: DataFrame) -> DataFrame:
-    """Add `is_repost`, and in `messages` the key that a repost quotes or those that a post may be quoted by.
+def _copies_with_quotes(archive: DataFrame) -> DataFrame:
+    """Every copy without its text: the `account` whose words it holds and, for a repost, what it quotes."""
+    text, is_reposted = F.col("quoted_text"), F.isnotnull("source")
+    is_cut, cut = text.endswith(ELLIPSIS), F.length(text) - 1
+    quote = F.struct(
+        F.when(is_cut, _start_key(text, cut)).otherwise(_whole_key(text)).alias("key"),
+        F.when(is_cut, cut).alias("cut"),
+        F.when(~is_cut, F.octet_length(text)).alias("whole_size"),
+    )
+    return (
+        archive.withColumn("source", F.when(F.col("full_text").startswith(REPOST_MARK), repost_source("full_text")))
+        .withColumn("account", F.coalesce("source", F.lower("user.screen_name")))
+        .withColumn("quoted_text", F.when(is_reposted, repost_quote("full_text")))
+        .select(
+            "id",
+            "fetched_at",
+            "account",
+            F.when(is_reposted, F.struct("created_at", *author_columns("user_id"))).alias("repost"),
+            F.when(is_reposted, quote).alias("quote"),
+        )
+    )
 
-    A key stands for an account and its whole text, or for the start of that text up to a cut. A post gets
-    keys only for the lengths that quotes of its account have, so most posts get none.
+
+def _quotable(archive: DataFrame, copies: DataFrame) -> DataFrame:
+    """The copies that are no reposts, with the keys that they may be quoted by as `messages`.
+
+    A post gets keys only for the lengths that quotes of its account have, so most posts get none.
     """
-    body, repost = F.col("body"), F.col("is_repost")
-    account = F.when(repost, repost_source("full_text")).otherwise(F.lower("screen_name"))
-    rows = copies.withColumn("is_repost", is_repost("full_text")).withColumns(
-        {"account": account, "body": F.when(repost, repost_quote("full_text")).otherwise(F.col("full_text"))}
-    )
-    is_cut, cut, size = body.endswith(ELLIPSIS), F.length(body) - 1, F.octet_length(body)
-    quote_lengths = (
-        rows.where(repost)
-        .groupBy("account")
+    text, size = F.col("full_text"), F.octet_length("full_text")
+    accounts = (
+        copies.groupBy("account")
         .agg(
-            F.collect_set(F.when(is_cut, cut)).alias("cuts"),
-            F.collect_set(F.when(~is_cut, size)).alias("whole_sizes"),
+            F.collect_set("quote.cut").alias("cuts"),
+            F.collect_set("quote.whole_size").alias("whole_sizes"),
+            F.count_if(F.isnull("quote")).alias("posts"),
         )
+        .where((F.size("cuts") + F.size("whole_sizes") > 0) | (F.col("posts") > COLD_ROWS))
+    )
+    posts = archive.select("id", "fetched_at", text, F.lower("user.screen_name").alias("account")).dropna()
+    start_keys = F.transform(F.filter("cuts", lambda cut: cut <= size), lambda cut: _start_key(text, cut))
+    all_keys = F.array_append(start_keys, _whole_key(text))
+    messages = F.when(F.array_contains("whole_sizes", size), all_keys).otherwise(start_keys)
+    return (
+        join_skewed(posts.where(~is_repost(text)), accounts, "account", "posts")
+        .where((F.array_min("cuts") <= size) | F.array_contains("whole_sizes", size))
+        .select("id", "fetched_at", messages.alias("messages"))
     )
 
-    def start_key(length: Column) -> Column:
-        return fingerprint(F.concat(F.col("account"), F.lit(" starts "), F.left(body, length)))
 
-    whole_key = fingerprint(F.concat(F.col("account"), F.lit(" says "), body))
-    start_keys = F.transform(F.filter("cuts", lambda length: length <= size), start_key)
-    all_keys = F.array_append(start_keys, whole_key)
-    messages = (
-        F.when(repost, F.array(F.when(is_cut, start_key(cut)).otherwise(whole_key)))
-        .when(F.array_contains("whole_sizes", size), all_keys)
-        .otherwise(start_keys)
-    )
-    return join_lookup(rows, quote_lengths, "account", "left").withColumn("messages", messages)
+def _whole_key(text: Column) -> Column:
+    return fingerprint(F.concat("account", F.lit(" says "), text))
+
+
+def _start_key(text: Column, length: Column) -> Column:
+    return fingerprint(F.concat("account", F.lit(" starts "), F.left(text, length)))
 
 
 def _peaks(posts: DataFrame, period_seconds: int, min_authors: int) -> DataFrame:

@@ -4,13 +4,14 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException, ArithmeticException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagflow.operators import baskets, joins, ranking
+from tagflow.operators import baskets, cap, joins, ranking
 from tagflow.operators.flatten import enforce_schema
 from tagflow.operators.running import number_rows, slice_in_order, with_running
 from tagflow.operators.search import fan_out_hashtags, filter_hashtag, filter_since, search_posts
@@ -67,6 +68,33 @@ def test_a_search_looks_back_as_far_as_its_rarest_keyword_needs(spark, rare_ever
     assert bag(found, "hashtag", "id") == Counter(expected)
 
 
+def test_few_rows_are_ranked_if_a_hot_keyword_fell_quiet_and_another_matches_nothing(spark):
+    texts = ["#gripe" if number < 3_000 else "#asma" for number in range(6_000)]
+    rows = [post(number, text, NOON + timedelta(minutes=10 * number)) for number, text in enumerate(texts)]
+    with patch.object(cap, "top_per_group", wraps=ranking.top_per_group) as rank:
+        found = search_posts(frame(spark, rows), ["gripe", "asma", "dengue"], cap=10)
+    assert values(found, "id") == [*range(2_990, 3_000), *range(5_990, 6_000)]
+    assert rank.call_args.args[0].count() == 24
+
+
+def test_two_baskets_of_1500_items_give_all_their_pairs(spark):
+    long = [str(number) for number in range(1_500)]
+    table = baskets.count_baskets(tuples(spark, [(long,), ([*long, "x"],)], "tags array<string>"), "tags")
+    assert baskets.similar_items(table, min_shared=2, one_in=10).count() == 1_500 * 1_499 // 2
+
+
+def test_frequent_sets_reach_across_the_blocks_of_a_long_basket(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "_ITEMS_PER_BLOCK", 3)
+    table = baskets.count_baskets(tuples(spark, [([*"abcdefghij"],), ([*"bcdefghijk"],)], "tags array<string>"), "tags")
+    found = Counter(tuple(sorted(row["items"])) for row in baskets.frequent_sets(table, 2, max_size=4).collect())
+    assert found == Counter(items for size in (2, 3, 4) for items in combinations("bcdefghij", size))
+
+
+def test_fractions_are_not_cut_to_fit_an_integer_column(spark):
+    with pytest.raises(TypeError, match="follower_count"):
+        enforce_schema(spark.sql("SELECT 1.9D AS follower_count"), StructType.fromDDL("follower_count int"))
+
+
 def test_the_cap_is_exact_when_all_matches_share_one_instant(spark, monkeypatch):
     monkeypatch.setattr(ranking, "ROWS_PER_TASK", 500)
     posts = frame(spark, [post(number, "#gripe") for number in range(6_000)]).repartition(4)
