@@ -11,8 +11,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.rows import TABLES
-
 
 def sql_of(query: Callable) -> str:
     return _sql_file(query).read_text(encoding="utf-8")
@@ -54,10 +52,8 @@ def _sql_file(query: Callable) -> Path:
 def _run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            path = Path(data_dir) / f"{table}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
