@@ -8,7 +8,6 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from itertools import pairwise
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -228,7 +227,7 @@ def _deliver(spark: SparkSession, data_dir: str) -> str:
 
 
 def _deliver_and_publish(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    table, delivery = _new_table_name(spark), _deliver(spark, data_dir)
+    table, delivery = catalog.scratch_table_name(spark), _deliver(spark, data_dir)
     catalog.publish(spark, table, delivery)
     return table, delivery
 
@@ -236,10 +235,4 @@ def _deliver_and_publish(spark: SparkSession, data_dir: str) -> tuple[str, str]:
 def _monthly_runs(spark: SparkSession, data_dir: str, cap: int) -> MonthlyRuns:
     root = scratch_folder(spark, "runs")
     folders = {name: f"{root}/{name}" for name in ("landing", "delivery", "state")}
-    return MonthlyRuns(raw_posts(spark, data_dir), table=_new_table_name(spark), cap=cap, **folders)
-
-
-def _new_table_name(spark: SparkSession) -> str:
-    database = f"tagflow_{uuid4().hex}"
-    catalog.ensure_database(spark, database, scratch_folder(spark, "database"))
-    return f"{database}.delivery"
+    return MonthlyRuns(raw_posts(spark, data_dir), table=catalog.scratch_table_name(spark), cap=cap, **folders)

@@ -1,8 +1,11 @@
-"""Short accounts of what a landing or delivery folder holds."""
+"""Short accounts of what the archive, a landing folder or a delivery folder holds."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagflow.functions.dates import created_date
 from tagflow.sources.folder import is_first_row_of_file
 
 
@@ -46,9 +49,46 @@ def post_id_coverage(delivered: DataFrame) -> DataFrame:
 
 def partition_contents(scan: DataFrame) -> DataFrame:
     """The rows, authors, characters of text and data files of every hashtag in a scan of delivery."""
-    return scan.groupBy("hashtag").agg(
+    return scan.groupBy("hashtag").agg(*_contents(), F.count_if(is_first_row_of_file()).alias("files"))
+
+
+def contents(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows, authors and characters of text per hashtag and `columns`."""
+    return rows.groupBy("hashtag", *columns).agg(*_contents())
+
+
+def archive_days(archive: DataFrame, added: DataFrame) -> DataFrame:
+    """Per UTC day: the archive's rows, how many of them a load has `added`, their authors and their followers."""
+    is_stored = F.col("is_stored")
+    rows = archive.select("created_at", "user.id", "user.followers_count", F.lit(True).alias("is_stored"))
+    return (
+        rows.unionByName(added.select("created_at"), allowMissingColumns=True)
+        .groupBy(created_date("created_at").alias("created_date"))
+        .agg(
+            F.count(is_stored).alias("row_count"),
+            F.count_if(is_stored.isNull()).alias("added_rows"),
+            F.count_distinct("id").alias("author_count"),
+            F.sum(F.coalesce("followers_count", F.lit(0))).alias("follower_sum"),
+        )
+    )
+
+
+def side_by_side(*counts: DataFrame) -> DataFrame:
+    """Tables of counts per hashtag as one, with 0 where one lacks a hashtag. An empty hashtag becomes null."""
+    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), counts)
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in stacked.columns if name != "hashtag"]
+    return stacked.withColumn("hashtag", F.nullif("hashtag", F.lit(""))).groupBy("hashtag").agg(*totals)
+
+
+def labelled(column: str, **tables: DataFrame) -> DataFrame:
+    """Tables of one layout as one, with the name of each in a first `column`."""
+    named = [table.select(F.lit(name).alias(column), "*") for name, table in tables.items()]
+    return reduce(DataFrame.unionByName, named)
+
+
+def _contents() -> list[Column]:
+    return [
         F.count("*").alias("row_count"),
         F.count_distinct("user_id").alias("author_count"),
         F.sum(F.coalesce(F.length("post_text"), F.lit(0))).alias("text_chars"),
-        F.count_if(is_first_row_of_file()).alias("files"),
-    )
+    ]

@@ -1,23 +1,30 @@
 """Keeping a delivery folder in order: compacting and repairing it, and checking it against landing.
 
-One hashtag can hold most of the folder, so no job here rewrites a whole partition. Each replaces only the
-files that it has to change.
+One hashtag can hold most of the folder, so each job replaces only the files that it has to change.
 """
 
-import math
-from collections import Counter
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tagflow.functions.dates import next_month
 from tagflow.functions.text import fingerprint
 from tagflow.operators.flatten import add_calendar_columns
-from tagflow.plans.summaries import partition_contents
+from tagflow.operators.running import number_rows
+from tagflow.plans.summaries import partition_contents, row_counts, side_by_side
 from tagflow.schemas import FLAT_POST, LANDING
-from tagflow.sources.catalog import delivered_schema
-from tagflow.sources.folder import FILE, files_of, is_first_row_of_file, spread_files_by
+from tagflow.sources.catalog import delivered_schema, publish, read_published
+from tagflow.sources.folder import (
+    FILE,
+    FILES_PER_CHANGE,
+    ParquetFolder,
+    files_of,
+    is_first_row_of_file,
+    spread_files_by,
+)
 from tagflow.sources.scratch import materialize
 from tagflow.sources.zones import delivery_folder, scan_delivery, scan_landing
 
@@ -27,43 +34,51 @@ TARGET_FILE_BYTES = 128 * 2**20
 _FULL_SHARE = 0.75
 
 
-def compact(spark: SparkSession, delivery: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
+def compact(
+    spark: SparkSession, delivery: str, target_bytes: int = TARGET_FILE_BYTES, files_per_change: int = FILES_PER_CHANGE
+) -> None:
     """Merge the small files of every hashtag into files of the target size, without changing any row.
 
-    Every new file is written by a task of its own, so a large hashtag is spread over many tasks.
+    Spark lists the small files and deals them into groups of `files_per_change`, which are merged one after
+    another. Every new file is written by a task of its own, so a large hashtag is spread over many tasks.
     """
-    hashtag, size = F.coalesce("hashtag", F.lit("")), F.col("_metadata.file_size")
-    small = _read_for_update(spark, delivery).where(size < int(target_bytes * _FULL_SHARE))
-    listing = small.where(is_first_row_of_file()).select(hashtag, FILE, size).collect()
-
-    old_files, stored = Counter(), Counter()
-    for name, _, file_size in listing:
-        old_files[name] += 1
-        stored[name] += file_size
-    needed = {name: math.ceil(total / target_bytes) for name, total in stored.items()}
-    new_files = {name: count for name, count in needed.items() if count < old_files[name]}
-    if new_files:
-        rows = spread_files_by(small.where(hashtag.isin(list(new_files))), hashtag, new_files)
-        merged = [file for name, file, _ in listing if name in new_files]
-        delivery_folder(spark, delivery).replace_files(rows.drop(FILE), merged)
+    folder, schema = open_for_update(spark, delivery)
+    with folder.series_of_changes():
+        _merge_small_files(folder, schema, target_bytes, files_per_change)
 
 
 def compact_with_report(spark: SparkSession, delivery: str) -> DataFrame:
     """Compact, and return what every hashtag then holds, with its numbers of files before and after."""
-    files = F.count_if(is_first_row_of_file()).alias("files_before")
-    before = materialize(_read_for_update(spark, delivery).groupBy("hashtag").agg(files))
+    folder, schema = open_for_update(spark, delivery)
+    before = materialize(_files_per_hashtag(folder.read_for_update(schema), "files_before"))
     compact(spark, delivery)
-    return (
-        partition_contents(scan_delivery(spark, delivery))
-        .withColumnRenamed("files", "files_after")
-        .join(before.withColumnRenamed("hashtag", "known"), F.col("hashtag").eqNullSafe(F.col("known")))
-        .select("hashtag", "row_count", "author_count", "text_chars", "files_before", "files_after")
+    after = partition_contents(scan_delivery(spark, delivery)).withColumnRenamed("files", "files_after")
+    return side_by_side(after, before).select(
+        "hashtag", "row_count", "author_count", "text_chars", "files_before", "files_after"
     )
 
 
-def redeliver_month(
-    spark: SparkSession, landing: str, delivery: str, hashtag: str, month: date, portuguese: bool = False
-) -> None:
+def take_over_delivery(
+    spark: SparkSession, landing: str, delivery: str, table: str, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Publish, compact and reconcile an inherited delivery folder where it lies, under the names that it has.
+
+    Returns, for every hashtag in landing, the table's rows before and after compaction, how they compare with
+    landing's, and the files that are left. A folder of an unknown layout is refused before anything changes.
+    """
+
+    def table_rows(name: str) -> DataFrame:
+        return row_counts(read_published(spark, table)).withColumnRenamed("row_count", name)
+
+    publish(spark, table, delivery)
+    published = materialize(table_rows("published_rows"))
+    compact(spark, delivery, target_bytes)
+    compared = reconcile(spark, landing, delivery).drop("delivered_rows")
+    files = _files_per_hashtag(scan_delivery(spark, delivery), "files_after")
+    return side_by_side(published, table_rows("compacted_rows"), compared, files).where("landing_rows > 0")
+
+
+def redeliver_month(spark: SparkSession, landing: str, delivery: str, hashtag: str, month: date) -> None:
     """Put landing's rows of one upper-case hashtag and one month in place of the delivered ones.
 
     Rows of other months that share a file with them are carried over. No other file is touched.
@@ -71,20 +86,19 @@ def redeliver_month(
     day = F.col("created_date")
     in_month = (day >= month.replace(day=1)) & (day < next_month(month))
     is_wanted = (F.col("hashtag") == hashtag) & in_month
-    landed = scan_landing(spark, landing, portuguese=portuguese).where(is_wanted)
-    partition = _read_for_update(spark, delivery).where(F.col("hashtag").eqNullSafe(hashtag or None))
-    damaged = files_of(partition.where(in_month))
-    other_months = partition.where(F.col(FILE).isin(damaged) & (day.isNull() | ~in_month))
-    rows = other_months.drop(FILE).unionByName(add_calendar_columns(landed), allowMissingColumns=True)
-    delivery_folder(spark, delivery).replace_files(rows, damaged)
+    landed = scan_landing(spark, landing).where(is_wanted)
+    folder, schema = open_for_update(spark, delivery)
+    damaged = files_of(folder.read_for_update(schema).where(F.col("hashtag").eqNullSafe(hashtag or None) & in_month))
+    other_months = folder.read_files(damaged, schema).where(day.isNull() | ~in_month)
+    folder.replace_files(other_months.unionByName(add_calendar_columns(landed), allowMissingColumns=True), damaged)
 
 
-def reconcile(spark: SparkSession, landing: str, delivery: str, portuguese: bool = False) -> DataFrame:
+def reconcile(spark: SparkSession, landing: str, delivery: str) -> DataFrame:
     """Per hashtag, the rows that delivery lacks and those that it holds too often, compared as multisets.
 
     Rows are compared by a fingerprint of all their columns, so neither folder's texts are shuffled.
     """
-    landed = scan_landing(spark, landing, portuguese=portuguese).withColumn("is_landed", F.lit(True))
+    landed = scan_landing(spark, landing).withColumn("is_landed", F.lit(True))
     delivered = scan_delivery(spark, delivery).select(*LANDING.names, F.lit(False).alias("is_landed"))
     # Delivery reads an empty hashtag back as null.
     hashtag = F.coalesce("hashtag", F.lit("")).alias("hashtag")
@@ -102,8 +116,34 @@ def reconcile(spark: SparkSession, landing: str, delivery: str, portuguese: bool
     )
 
 
-def _read_for_update(spark: SparkSession, delivery: str) -> DataFrame:
-    """Delivery with every column that any of its files has, so that a rewrite drops none."""
+def open_for_update(spark: SparkSession, delivery: str) -> tuple[ParquetFolder, StructType]:
+    """A delivery folder, and every column that any of its files has, so that a rewrite drops none."""
     folder = delivery_folder(spark, delivery)
     folder.recover()
-    return folder.read_for_update(delivered_schema(spark, delivery))
+    return folder, delivered_schema(spark, delivery)
+
+
+def _merge_small_files(folder: ParquetFolder, schema: StructType, target_bytes: int, files_per_change: int) -> None:
+    hashtag, size = F.coalesce("hashtag", F.lit("")), F.col("_metadata.file_size")
+    small = folder.read_for_update(schema).where((size < int(target_bytes * _FULL_SHARE)) & is_first_row_of_file())
+    listing = materialize(small.select(hashtag.alias("hashtag"), FILE, size.alias("size")))
+    numbered, small_files = number_rows(listing.orderBy(FILE), "file_no")
+    merges = (
+        numbered.groupBy(F.floor(F.col("file_no") / files_per_change).alias("change"), "hashtag")
+        .agg(F.collect_list(FILE).alias("old_files"), F.ceil(F.sum("size") / target_bytes).alias("new_files"))
+        .where(F.col("new_files") < F.size("old_files"))
+        .orderBy("change")
+    )
+    has_merged = False
+    for _, of_change in groupby(merges.toLocalIterator(), lambda merge: merge.change):
+        _, hashtags, old_files, new_files = zip(*of_change, strict=True)
+        files, tasks = [file for of_tag in old_files for file in of_tag], dict(zip(hashtags, new_files, strict=True))
+        folder.replace_files(spread_files_by(folder.read_files(files, schema), hashtag, tasks), files)
+        has_merged = True
+    # A hashtag that lay in several groups is left with a small file from each.
+    if has_merged and small_files > files_per_change:
+        _merge_small_files(folder, schema, target_bytes, files_per_change)
+
+
+def _files_per_hashtag(scan: DataFrame, name: str) -> DataFrame:
+    return scan.groupBy("hashtag").agg(F.count_if(is_first_row_of_file()).alias(name))

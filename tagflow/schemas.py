@@ -1,5 +1,7 @@
 """Layouts of the archive, the landing zone and the delivery zone. Every column is nullable."""
 
+from collections.abc import Mapping
+
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -19,6 +21,10 @@ def layout(*bases: StructType, **columns: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
+def renamed(schema: StructType, names: Mapping[str, str]) -> StructType:
+    return layout(**{names.get(field.name, field.name): field.dataType for field in schema})
+
+
 AUTHOR = layout(
     id=LongType(),
     screen_name=StringType(),
@@ -89,3 +95,4 @@ PORTUGUESE_NAMES = {
     "post_month": "MES_DO_TWEET",
     "post_day": "DIA_DO_TWEET",
 }
+ENGLISH_NAMES = {portuguese: english for english, portuguese in PORTUGUESE_NAMES.items()}

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from tagflow.schemas import DELIVERY, PORTUGUESE_NAMES
+from tagflow.schemas import DELIVERY, ENGLISH_NAMES, PORTUGUESE_NAMES, renamed
 from tagflow.sources.paths import NULL_PARTITION, StoragePath
-from tagflow.sources.zones import delivery_folder
+from tagflow.sources.published import quoted, table_location
+from tagflow.sources.scratch import scratch_folder
+from tagflow.sources.zones import UnknownLayout, delivery_folder
 
 
 class SchemaConflict(ValueError):
@@ -23,62 +25,69 @@ class SchemaConflict(ValueError):
 def publish(spark: SparkSession, table: str, delivery: str) -> None:
     """Make `table` show what the delivery folder holds now. Publishing again changes nothing."""
     delivery_folder(spark, delivery).recover()
-    if not spark.catalog.tableExists(_quoted(table)):
+    if not spark.catalog.tableExists(quoted(table)):
         register_table(spark, table, delivery)
-    elif _location(spark, table).qualified() != StoragePath(spark, delivery).qualified():
+    elif table_location(spark, table).qualified() != StoragePath(spark, delivery).qualified():
         raise ValueError(f"table {table} already exists over another folder than {delivery}")
     else:
         inherit_table_schema(spark, table)
+        delivery_folder(spark, delivery).tables.record(table)
         sync_partitions(spark, table)
 
 
 def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database unless it exists, at `location` or else in the session's warehouse."""
-    statement = f"CREATE DATABASE IF NOT EXISTS {_quoted(name)}"
+    statement = f"CREATE DATABASE IF NOT EXISTS {quoted(name)}"
     if location is None:
         spark.sql(statement)
     else:
         spark.sql(f"{statement} LOCATION :location", {"location": location})
 
 
+def scratch_table_name(spark: SparkSession) -> str:
+    """A name for a trial table, in a new database that lies in a scratch folder."""
+    database = f"tagflow_{uuid4().hex}"
+    ensure_database(spark, database, scratch_folder(spark, "database"))
+    return f"{database}.delivery"
+
+
 def register_table(spark: SparkSession, table: str, path: str) -> None:
     """Create an external table over a delivery folder, with the columns that its files have."""
+    columns = stored_schema(spark, path)
     database, _, _ = table.rpartition(".")
     if database:
         ensure_database(spark, database)
-    folder = StoragePath(spark, path)
-    folder.make_folder()
-    columns = _column_list(delivered_schema(spark, path))
+    delivery_folder(spark, path).tables.record(table)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_quoted(table)} ({columns}) "
-        "USING parquet PARTITIONED BY (hashtag) LOCATION :location",
-        {"location": folder.qualified()},
+        f"CREATE TABLE IF NOT EXISTS {quoted(table)} ({_column_list(columns)}) "
+        f"USING parquet PARTITIONED BY ({columns.names[-1]}) LOCATION :location",
+        {"location": StoragePath(spark, path).qualified()},
     )
     sync_partitions(spark, table)
 
 
 def sync_partitions(spark: SparkSession, table: str) -> None:
     """Record new hashtag directories, forget those that are gone, and make new files visible."""
-    spark.sql(f"REPAIR TABLE {_quoted(table)} SYNC PARTITIONS")
-    spark.catalog.refreshTable(_quoted(table))
+    spark.sql(f"REPAIR TABLE {quoted(table)} SYNC PARTITIONS")
+    spark.catalog.refreshTable(quoted(table))
 
 
 def inherit_table_schema(spark: SparkSession, table: str) -> None:
     """Add to a table the columns that only its newer files have. Older files show them as null."""
-    known = spark.table(_quoted(table)).schema
-    found = delivered_schema(spark, str(_location(spark, table)))
+    known = spark.table(quoted(table)).schema
+    found = stored_schema(spark, str(table_location(spark, table)))
     _refuse_conflicts([*known, *found])
     known_names = {name.lower() for name in known.names}
     added = [field for field in found if field.name.lower() not in known_names]
     if added:
-        spark.sql(f"ALTER TABLE {_quoted(table)} ADD COLUMNS ({_column_list(added)})")
+        spark.sql(f"ALTER TABLE {quoted(table)} ADD COLUMNS ({_column_list(added)})")
 
 
 def listed_hashtags(spark: SparkSession, table: str) -> DataFrame:
     """The hashtag of every partition that the catalog lists for a table."""
     escaped = F.regexp_replace(F.substring_index("partition", "=", -1), r"\+", "%2B")
     hashtag = F.nullif(F.url_decode(escaped), F.lit(NULL_PARTITION))
-    return spark.sql(f"SHOW PARTITIONS {_quoted(table)}").select(hashtag.alias("hashtag"))
+    return spark.sql(f"SHOW PARTITIONS {quoted(table)}").select(hashtag.alias("hashtag"))
 
 
 def merge_schemas(spark: SparkSession, path: str) -> DataFrame:
@@ -92,18 +101,36 @@ def merge_schemas(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
-def delivered_schema(spark: SparkSession, path: str) -> StructType:
-    """The columns of the files of a delivery folder, then the hashtag. The usual ones if it is empty."""
-    if delivery_folder(spark, path).is_empty():
+def stored_schema(spark: SparkSession, path: str) -> StructType:
+    """The columns of the files of a delivery folder, then its partition column. The usual ones if it is empty.
+
+    The files must have the delivery columns, in the language of the directory names and not in the other.
+    """
+    folder = delivery_folder(spark, path)
+    *expected, partition = renamed(DELIVERY, folder.stored_names)
+    if folder.is_empty():
         return DELIVERY
-    in_files = [field for field in merge_schemas(spark, path).schema if field.name != "hashtag"]
-    return StructType([*in_files, DELIVERY["hashtag"]])
+    in_files = [field for field in merge_schemas(spark, path).schema if field.name != partition.name]
+    known = {field.name for field in in_files} & {*PORTUGUESE_NAMES, *ENGLISH_NAMES}
+    if wrong := known ^ {field.name for field in expected}:
+        raise UnknownLayout(f"in {path}, these columns are missing or out of place: {', '.join(sorted(wrong))}")
+    return StructType([*in_files, partition])
+
+
+def delivered_schema(spark: SparkSession, path: str) -> StructType:
+    """The same under the English names, by which `zones.delivery_folder` reads and writes."""
+    return renamed(stored_schema(spark, path), ENGLISH_NAMES)
+
+
+def read_published(spark: SparkSession, table: str) -> DataFrame:
+    """A published table under the English names, whichever it has."""
+    return spark.table(quoted(table)).withColumnsRenamed(ENGLISH_NAMES)
 
 
 def publish_portuguese_view(spark: SparkSession, view: str, table: str) -> None:
     """Show a published table under the Portuguese column names, for SQL that was written with those."""
     columns = ", ".join(f"{name} AS {PORTUGUESE_NAMES[name]}" for name in DELIVERY.names)
-    spark.sql(f"CREATE OR REPLACE VIEW {_quoted(view)} AS SELECT {columns} FROM {_quoted(table)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted(view)} AS SELECT {columns} FROM {quoted(table)}")
 
 
 def catalog_sql(spark: SparkSession, sql: str, args: Mapping[str, Any] | None = None) -> DataFrame:
@@ -127,14 +154,5 @@ def _refuse_conflicts(fields: Iterable[StructField]) -> None:
             raise SchemaConflict(f"column {field.name} is stored both as {kinds}")
 
 
-def _location(spark: SparkSession, table: str) -> StoragePath:
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {_quoted(table)}").collect()
-    return StoragePath(spark, {row.col_name: row.data_type for row in details}["Location"])
-
-
 def _column_list(fields: Iterable[StructField]) -> str:
     return StructType([StructField(field.name, field.dataType) for field in fields]).toDDL()
-
-
-def _quoted(name: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))

@@ -5,48 +5,76 @@ retry from a new load. Here a change is first written in full to `_changes/draft
 rename to `_changes/pending` commits it. Its files are then swapped in, and it moves on to `_changes/done`,
 which is the lasting record of it. The next writer finishes a swap that was interrupted.
 
+When files are replaced, SQL on a published table sees each partition either before or after the change,
+wherever the swap stops; see `published`.
+
 Nothing is deleted: replaced files stay under `_retired`, for the owner of the folder to expire. The data
 remains plain Parquet in plain partition directories. A folder takes one writer at a time.
 """
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
-from itertools import accumulate
+from hashlib import sha256
+from itertools import accumulate, islice
 from typing import Any
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagflow.sources.paths import StoragePath
+from tagflow.schemas import renamed
+from tagflow.sources.paths import StoragePath, without_wildcards
+from tagflow.sources.published import PublishedTables
+from tagflow.sources.scratch import materialize
 
 # The column in which `read_for_update` names the file of every row.
 FILE = "_file"
+# A job that may touch any number of files replaces at most this many in one change.
+FILES_PER_CHANGE = 10_000
 
 _RENAME_THREADS = 16
 
 
 class ParquetFolder:
-    """Parquet files under one path, partitioned by at most one column."""
+    """Parquet files under one path, partitioned by at most one column.
+
+    `stored_names` maps the columns that are called differently in the files and directories.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        stored_names: Mapping[str, str] | None = None,
+    ) -> None:
         self.spark = spark
         self.partition_by = partition_by
+        self.stored_names = dict(stored_names or {})
         self._root = StoragePath(spark, path)
+        self.tables = PublishedTables(spark, self._root)
+        self._is_in_series = False
+
+    def stored_name(self, column: str) -> str:
+        return self.stored_names.get(column, column)
 
     def read(self, schema: StructType) -> DataFrame:
         """All committed rows. Without a partition column, files in subdirectories are read too."""
+        return self.read_with_files(schema).drop(FILE)
+
+    def read_with_files(self, schema: StructType) -> DataFrame:
         pending = self._changes("pending")
         if not pending:
             return self._scan(self._root, schema)
         parts = [self._scan(self._change("pending", name) / "new", schema) for name in pending]
-        staying = self._entries_except({entry for name in pending for entry in self._still_to_retire(name)})
-        if staying:
+        outgoing = {entry for name in pending for entry in self._still_to_retire(name)}
+        if staying := list(self._entries_except(outgoing)):
             parts.append(self._scan(self._root, schema, staying))
         return reduce(DataFrame.unionByName, parts)
 
@@ -54,7 +82,16 @@ class ParquetFolder:
         """The rows with their `FILE`, once any interrupted change is finished. Creates a missing folder."""
         self.recover()
         self._root.make_folder()
-        return self._scan(self._root, schema).withColumn(FILE, F.col("_metadata.file_path"))
+        return self._scan(self._root, schema)
+
+    def read_files(self, files: Iterable[str], schema: StructType) -> DataFrame:
+        """The rows, with their `FILE`, of just the files with these `FILE` values."""
+        return self._scan(self._root, schema, self._entries_of(files))
+
+    def entries(self) -> list[str]:
+        """The names at the top of the folder, with those that an interrupted change has yet to add."""
+        staged = [self._change("pending", name) / "new" for name in self._changes("pending")]
+        return [entry for folder in (self._root, *staged) for entry in folder.names()]
 
     def is_empty(self) -> bool:
         return self._root.is_empty() and not self._changes("pending")
@@ -68,6 +105,18 @@ class ParquetFolder:
         """Finish any swap that a stopped job left halfway."""
         for name in self._changes("pending"):
             self._swap_in(name)
+        if not self._is_in_series:
+            self.tables.release()
+
+    @contextmanager
+    def series_of_changes(self) -> Iterator[None]:
+        """Show published tables the changes of a block only at its end, so that one stand-in serves them all."""
+        self._is_in_series = True
+        try:
+            yield
+        finally:
+            self._is_in_series = False
+        self.tables.release()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, keeping the earlier files."""
@@ -88,25 +137,39 @@ class ParquetFolder:
         """Retire the partitions with these values and add `rows`, in one change."""
         self.recover()
         wanted = {None if value in (None, "") else str(value) for value in values}
-        directories = self._root.partitions(self.partition_by)
+        directories = self._root.partitions(self.stored_name(self.partition_by))
         self._commit(rows, [entry for value, entry in directories.items() if value in wanted])
 
     def replace_files(self, rows: DataFrame, files: Iterable[str], name: str | None = None) -> None:
         """Retire the files with these `FILE` values and add `rows`, in one change, once per `name`."""
-        by_directory = defaultdict(set)
-        for file in files:
-            *_, directory, file_name = unquote(file).split("/")
-            by_directory[directory].add(file_name)
         retire = []
-        for directory, file_names in by_directory.items():
-            if self.partition_by is None:
-                retire += file_names
-            elif file_names == set((self._root / directory).names()):
-                retire.append(directory)
-            else:
-                retire += [f"{directory}/{file_name}" for file_name in file_names]
+        for directory, entries in self._by_partition(self._entries_of(files)).items():
+            is_whole = directory and len(entries) == len((self._root / directory).names())
+            retire += [directory] if is_whole else entries
         self._commit(rows, retire, name)
 
+    def rewrite_files(self, rows: DataFrame, files: Sequence[str]) -> None:
+        """Leave in each of the files only those of `rows` that name it as their `FILE`.
+
+        The files keep their paths, so a stream that has read them does not take them for new ones.
+        """
+        draft, entries = self._change("draft", uuid4().hex), self._entries_of(files)
+        by_origin = rows.withColumn(FILE, F.sha2(FILE, 256)).repartition(FILE)
+        by_origin.write.option("maxRecordsPerFile", 0).partitionBy(FILE).parquet(str(draft / "parts"))
+        for file, entry in zip(files, entries, strict=True):
+            part = draft / f"parts/{FILE}={sha256(file.encode()).hexdigest()}"
+            for written in part.names():
+                (part / written).move_to(draft / f"new/{entry}")
+        (draft / "new").make_folder()
+        self._commit_draft(draft, entries, uuid4().hex)
+
+    def hand_over_leftovers(self, target: str) -> None:
+        """Move all rows that readers do not see, in replaced files and abandoned writes, to another folder."""
+        self.recover()
+        for leftover in ("_retired", "_changes/draft", "_temporary"):
+            if (self._root / leftover).exists():
+                (self._root / leftover).move_to(StoragePath(self.spark, target) / uuid4().hex)
+
     def _commit(
         self,
         rows: DataFrame,
@@ -119,26 +182,49 @@ class ParquetFolder:
             return
         draft = self._change("draft", uuid4().hex)
         self._writer(rows).parquet(str(draft / "new"))
+        self._commit_draft(draft, retire, name, notes)
+
+    def _commit_draft(
+        self, draft: StoragePath, retire: list[str], name: str, notes: Mapping[str, Any] | None = None
+    ) -> None:
         (draft / "manifest.json").write_text(json.dumps({"retire": retire, "notes": notes or {}}))
         draft.move_to(self._change("pending", name))
-        self._swap_in(name)
+        self.recover()
 
     def _swap_in(self, name: str) -> None:
+        """Go through one partition after another, so that even a plain reader finds at most one unfinished."""
         change = self._change("pending", name)
-        _move_all((self._root / entry, self._retired(name, entry)) for entry in self._still_to_retire(name))
-        _move_all(_moves_in(change / "new", self._root))
+        staged = change / "new"
+        outgoing, incoming = self._by_partition(self._still_to_retire(name)), self._by_partition(staged.names())
+        self.tables.shield([directory for directory in outgoing if not (self._root / directory).is_empty()])
+        for directory in sorted({*outgoing, *incoming}):
+            _move_all((self._root / entry, self._retired(name, entry)) for entry in outgoing[directory])
+            _move_all(_moves_in(staged, self._root, incoming[directory]))
         change.move_to(self._change("done", name))
 
     def _still_to_retire(self, name: str) -> list[str]:
         listed = self._manifest("pending", name)["retire"]
         return [entry for entry in listed if not self._retired(name, entry).exists()]
 
-    def _entries_except(self, outgoing: set[str]) -> list[str]:
+    def _entries_except(self, outgoing: set[str], below: str = "") -> Iterator[str]:
         """The folder's entries less `outgoing`, with single files where a directory loses only some."""
-        opened = {entry.partition("/")[0] for entry in outgoing if "/" in entry}
-        entries = [name for name in self._root.names() if name not in opened]
-        entries += [f"{name}/{file}" for name in opened for file in (self._root / name).names()]
-        return [entry for entry in entries if entry not in outgoing]
+        opened = {entry[len(below) :].partition("/")[0] for entry in outgoing if entry.startswith(below)}
+        for name in (self._root / below).names():
+            if name not in opened:
+                yield below + name
+            elif below + name not in outgoing:
+                yield from self._entries_except(outgoing, f"{below}{name}/")
+
+    def _entries_of(self, files: Iterable[str]) -> list[str]:
+        """`FILE` values as paths within the folder."""
+        depth = self._root.depth()
+        return [unquote(urlsplit(file).path).split("/", depth + 1)[-1] for file in files]
+
+    def _by_partition(self, entries: Iterable[str]) -> dict[str, list[str]]:
+        groups = defaultdict(list)
+        for entry in entries:
+            groups[entry.partition("/")[0] if self.partition_by else ""].append(entry)
+        return groups
 
     def _manifest(self, state: str, name: str) -> dict[str, Any]:
         return json.loads((self._change(state, name) / "manifest.json").read_text())
@@ -153,14 +239,19 @@ class ParquetFolder:
         return self._root / f"_retired/{name}/{entry}"
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write
+        writer = rows.drop(FILE).withColumnsRenamed(self.stored_names).write
+        return writer.partitionBy(self.stored_name(self.partition_by)) if self.partition_by else writer
 
     def _scan(self, base: StoragePath, schema: StructType, entries: list[str] | None = None) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", self.partition_by is None)
+        stored = renamed(schema, self.stored_names)
+        reader = self.spark.read.schema(stored).option("recursiveFileLookup", self.partition_by is None)
         if entries is None:
-            return reader.parquet(str(base)).select(*schema.names)
-        paths = [f"{base}/{entry}" for entry in entries]
-        return reader.option("basePath", str(base)).parquet(*paths).select(*schema.names)
+            rows = reader.parquet(str(base))
+        else:
+            paths = [f"{base}/{without_wildcards(entry)}" for entry in entries]
+            rows = reader.option("basePath", str(base)).parquet(*paths)
+        columns = [F.col(self.stored_name(name)).alias(name) for name in schema.names]
+        return rows.select(*columns, F.col("_metadata.file_path").alias(FILE))
 
 
 def files_of(rows: DataFrame) -> list[str]:
@@ -168,6 +259,13 @@ def files_of(rows: DataFrame) -> list[str]:
     return [row[FILE] for row in rows.select(FILE).distinct().collect()]
 
 
+def file_groups(rows: DataFrame) -> Iterator[list[str]]:
+    """Like `files_of`, for a job that can work through them `FILES_PER_CHANGE` at a time."""
+    files = (row[FILE] for row in materialize(rows.select(FILE).distinct()).toLocalIterator())
+    while group := list(islice(files, FILES_PER_CHANGE)):
+        yield group
+
+
 def spread_files(rows: DataFrame, files: int | None) -> DataFrame:
     """Deal rows evenly over `files` write tasks, however skewed their values are. None skips the shuffle."""
     return rows if files is None else rows.repartition(files)
@@ -194,11 +292,11 @@ def rows_per_file(scan: DataFrame) -> DataFrame:
     return scan.groupBy(F.col("_metadata.file_path")).agg(F.count("*").alias("row_count"))
 
 
-def _moves_in(staged: StoragePath, live: StoragePath) -> Iterator[tuple[StoragePath, StoragePath]]:
-    """What puts staged entries in place. A directory that is already there takes the files one by one."""
-    for entry in staged.names():
+def _moves_in(staged: StoragePath, live: StoragePath, entries: list[str]) -> Iterator[tuple[StoragePath, StoragePath]]:
+    """What puts staged entries in place. A directory that is already there takes its entries one by one."""
+    for entry in entries:
         if (live / entry).exists():
-            yield from ((staged / entry / name, live / entry / name) for name in (staged / entry).names())
+            yield from _moves_in(staged / entry, live / entry, (staged / entry).names())
         else:
             yield staged / entry, live / entry
 

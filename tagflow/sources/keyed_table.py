@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagflow.operators.joins import broadcast_if_small
+from tagflow.operators.ranges import covering_ranges, in_ranges
 from tagflow.sources.folder import FILE, ParquetFolder, files_of
 from tagflow.sources.scratch import materialize, scratch_scope
 
@@ -15,7 +16,7 @@ class KeyedTable:
     """A table in which a merge appends the new keys and rewrites only the files in which a row changes.
 
     `grows_along` names a key column of non-null integers that tend to rise from batch to batch, such as
-    post ids. A batch is then compared only with the files that overlap its own range of them.
+    post ids. A batch is then compared only with the files that overlap its own ranges of them.
     """
 
     def __init__(
@@ -71,16 +72,15 @@ class KeyedTable:
         files = [] if outgoing is None else files_of(outgoing)
         rows = incoming.select(*self.schema.names)
         if files:
-            neighbours = self.read_for_update().where(F.col(FILE).isin(files))
-            rows = rows.unionByName(self._match(neighbours, outgoing, "anti").drop(FILE))
+            neighbours = self._folder.read_files(files, self.schema).drop(FILE)
+            rows = rows.unionByName(self._match(neighbours, outgoing, "anti"))
         self._folder.replace_files(rows, files, name)
 
     def _changes(self, batch: DataFrame, combine: Column | None) -> DataFrame:
         """The new state of every key that the batch changes, with the `FILE` of its old state, if any."""
         stored = self.read_for_update()
         if self._grows_along:
-            low, high = batch.agg(F.min(self._grows_along), F.max(self._grows_along)).first()
-            stored = stored.where(F.col(self._grows_along).between(low, high))
+            stored = stored.where(in_ranges(self._grows_along, covering_ranges(batch, self._grows_along)))
         if combine is None:
             combine = F.max_by(self.values(), F.col(FILE).isNull())
         previous = self._match(stored, batch, "semi").withColumn("before", self.values())
@@ -95,4 +95,4 @@ class KeyedTable:
 
     def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         same_key = [F.col(f"rows.{name}").eqNullSafe(F.col(f"keys.{name}")) for name in self.key]
-        return rows.alias("rows").join(broadcast_if_small(keys).alias("keys"), same_key, how)
+        return rows.alias("rows").join(broadcast_if_small(keys.select(*self.key)).alias("keys"), same_key, how)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
@@ -19,6 +20,7 @@ class StoragePath:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._text = str(path).rstrip("/")
+        self._is_own = False
 
     def __str__(self) -> str:
         return self._text
@@ -40,6 +42,10 @@ class StoragePath:
         """The absolute path with its scheme, for comparing two paths."""
         return self._fs.makeQualified(self._path).toString()
 
+    def depth(self) -> int:
+        """The number of names in the absolute path."""
+        return self._fs.makeQualified(self._path).depth()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -66,19 +72,31 @@ class StoragePath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def make_own_folder(self) -> None:
+        """Create a folder that does not exist yet, which this handle alone may then remove."""
+        if self.exists():
+            raise FileExistsError(self._text)
+        self.make_folder()
+        self._is_own = True
+
+    def remove_own_folder(self) -> None:
+        if not self._is_own:
+            raise PermissionError(f"{self} was not created here, and is not removed")
+        self._fs.delete(self._path, True)
+
     def make_folder_until_exit(self) -> None:
         """Create a new folder that is removed when the application ends."""
-        self._make_new_folder()
+        self.make_own_folder()
         self._fs.deleteOnExit(self._path)
 
     @contextmanager
     def temporary_folder(self) -> Iterator[StoragePath]:
         """Create a new folder that is removed when the block ends."""
-        self._make_new_folder()
+        self.make_own_folder()
         try:
             yield self
         finally:
-            self._fs.delete(self._path, True)
+            self.remove_own_folder()
 
     def move_to(self, target: StoragePath) -> None:
         """Rename to `target`, which must not exist."""
@@ -108,7 +126,7 @@ class StoragePath:
         names = (status.getPath().getName() for status in statuses)
         return (name for name in names if not name.startswith(("_", ".")))
 
-    def _make_new_folder(self) -> None:
-        if self.exists():
-            raise FileExistsError(self._text)
-        self.make_folder()
+
+def without_wildcards(name: str) -> str:
+    """A file or directory name as a pattern for Spark's readers that matches only itself."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", name)

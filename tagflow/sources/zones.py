@@ -1,24 +1,42 @@
-"""The two Parquet zones: landing, which is flat, and delivery, which has one directory per hashtag."""
+"""The two Parquet zones: landing, which is flat, and delivery, which has one directory per hashtag.
+
+Their columns may have the English or the Portuguese names. Landing can mix files of both kinds. A delivery
+folder has one kind, which its directory names show, and keeps it. Readers always get the English names.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagflow.defaults import LANDING_FILES
-from tagflow.schemas import DELIVERY, LANDING, PORTUGUESE_NAMES, layout
-from tagflow.sources.folder import ParquetFolder, spread_files
-
-
-def scan_landing(
-    spark: SparkSession, path: str, schema: StructType = LANDING, portuguese: bool = False
-) -> DataFrame:
-    """Read every landing file of every run. With `portuguese`, files may have the Portuguese column names."""
-    folder = ParquetFolder(spark, path)
-    if not portuguese:
-        return folder.read(schema)
-    both = layout(schema, **{PORTUGUESE_NAMES[field.name]: field.dataType for field in LANDING})
+from tagflow.schemas import DELIVERY, LANDING, PORTUGUESE_NAMES, layout, renamed
+from tagflow.sources.folder import FILE, ParquetFolder, spread_files
+
+
+class UnknownLayout(ValueError):
+    """A folder is no delivery folder under either set of names."""
+
+
+def scan_landing(spark: SparkSession, path: str, schema: StructType = LANDING) -> DataFrame:
+    """Read every landing file of every run."""
+    return in_english(ParquetFolder(spark, path).read_with_files(with_both_names(schema))).drop(FILE)
+
+
+def with_both_names(schema: StructType) -> StructType:
+    """The layout under which a landing file of either kind can be read."""
+    return layout(schema, renamed(LANDING, PORTUGUESE_NAMES))
+
+
+def in_english(scan: DataFrame) -> DataFrame:
+    """Merge the two sets of columns of `with_both_names`, in rows that name their `FILE`.
+
+    Every landed row has a hashtag. A row with none is from a file of another layout, which would read as all
+    nulls, and fails the job.
+    """
     either = {name: F.coalesce(name, PORTUGUESE_NAMES[name]) for name in LANDING.names}
-    return folder.read(both).withColumns(either).select(*schema.names)
+    refusal = F.concat(F.lit("unknown landing layout: a row has no hashtag in "), FILE)
+    either["hashtag"] = F.coalesce(either["hashtag"], F.raise_error(refusal))
+    return scan.withColumns(either).drop(*PORTUGUESE_NAMES.values())
 
 
 def write_landing(rows: DataFrame, path: str, files: int | None = LANDING_FILES) -> None:
@@ -27,7 +45,13 @@ def write_landing(rows: DataFrame, path: str, files: int | None = LANDING_FILES)
 
 
 def delivery_folder(spark: SparkSession, path: str) -> ParquetFolder:
-    return ParquetFolder(spark, path, partition_by="hashtag")
+    """The folder under the names that its directories use; a new one gets the English names."""
+    found = {entry.partition("=")[0] for entry in ParquetFolder(spark, path).entries()}
+    for stored_names in ({}, PORTUGUESE_NAMES):
+        folder = ParquetFolder(spark, path, "hashtag", stored_names)
+        if found <= {folder.stored_name("hashtag")}:
+            return folder
+    raise UnknownLayout(f"{path} is not partitioned by hashtag alone: it holds {', '.join(sorted(found)[:5])}")
 
 
 def scan_delivery(spark: SparkSession, path: str, schema: StructType = DELIVERY) -> DataFrame:

@@ -3,9 +3,8 @@
 from pyspark.sql import SparkSession
 
 from tagflow.operators.flatten import add_calendar_columns
-from tagflow.schemas import LANDING
 from tagflow.sources.zones import delivery_folder
-from tagflow.streaming.runner import for_each_batch, run_streams, watch_folder
+from tagflow.streaming.runner import for_each_batch, run_streams, watch_landing
 
 
 def incremental_delivery(
@@ -14,7 +13,8 @@ def incremental_delivery(
     """Deliver every landing file exactly once, across stops and restarts.
 
     Spark's own file sink would hide files that other jobs write to the folder. Committing each batch by
-    name leaves a plain delivery folder instead, which can still be compacted and repaired.
+    name leaves a plain delivery folder instead, which can still be compacted and repaired. A file of an unknown
+    layout fails its whole batch, which is taken up again once that file is mended or taken away.
     """
-    rows = add_calendar_columns(watch_folder(spark, landing, LANDING))
+    rows = add_calendar_columns(watch_landing(spark, landing))
     run_streams(for_each_batch(rows, delivery_folder(spark, delivery).append_once, checkpoint), every=every)

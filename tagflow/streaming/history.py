@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagflow.operators.joins import join_lookup
+from tagflow.operators.ranges import covering_ranges, in_ranges
 from tagflow.sources.paths import StoragePath
 
 
@@ -23,8 +24,8 @@ class History:
     """The rows of all batches so far, in one directory per batch.
 
     `grows_along` names a column of integers that tend to rise from batch to batch, and a directory's name
-    holds its range of them. Earlier rows count only if they lie within `margin` of a batch's range, so older
-    directories are never opened.
+    holds its range of them. Earlier rows count only if they lie within `margin` of one of the ranges that
+    cover a batch, so one old value in a batch opens the directories near it, and not all since then.
     """
 
     path: str
@@ -37,14 +38,13 @@ class History:
         root = StoragePath(rows.sparkSession, self.path)
         earlier = _stored_batches(root)
         batch = earlier.pop(name, None) or self._store(root, rows, name)
-        low, high = batch.low - self.margin, batch.high + self.margin
-        nearby = [other.path for other in earlier.values() if other.low <= high and other.high >= low]
-
         reader = rows.sparkSession.read.schema(rows.schema)
         arrived = reader.parquet(batch.path)
+        ranges = covering_ranges(arrived, self.grows_along, self.margin) if earlier else []
+        nearby = [path for path, low, high in earlier.values() if any(low <= b and high >= a for a, b in ranges)]
         if not nearby:
             return arrived, arrived.where(F.lit(False))
-        in_range = reader.parquet(*nearby).where(F.col(self.grows_along).between(low, high))
+        in_range = reader.parquet(*nearby).where(in_ranges(self.grows_along, ranges))
         return arrived, join_lookup(in_range, arrived.select(*self.key).distinct(), list(self.key), "semi")
 
     def _store(self, root: StoragePath, rows: DataFrame, name: str) -> _Batch:

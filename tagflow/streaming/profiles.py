@@ -6,8 +6,8 @@ from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
 
 from tagflow.operators.flatten import author_columns
 from tagflow.schemas import layout
-from tagflow.sources.keyed_table import KeyedTable
-from tagflow.streaming.runner import run_streams, upsert_each_batch
+from tagflow.sources.layered_table import LayeredTable
+from tagflow.streaming.runner import for_each_batch, run_streams
 
 _PROFILES = layout(
     user_id=LongType(),
@@ -23,9 +23,10 @@ _PROFILES = layout(
 )
 
 
-def author_profiles(spark: SparkSession, path: str) -> KeyedTable:
+def author_profiles(spark: SparkSession, path: str) -> LayeredTable:
     """The table that `track_profiles` keeps."""
-    return KeyedTable(spark, path, _PROFILES, ["user_id"])
+    latest = F.max_by(F.struct(*_PROFILES.names[1:]), F.struct("last_seen_at", "last_post_id"))
+    return LayeredTable(spark, path, _PROFILES, ["user_id"], latest.withField("first_seen_at", F.min("first_seen_at")))
 
 
 def track_profiles(posts: DataFrame, path: str, checkpoint: str, every: str | None = None) -> None:
@@ -37,6 +38,4 @@ def track_profiles(posts: DataFrame, path: str, checkpoint: str, every: str | No
         F.col("id").alias("last_post_id"),
     )
     table = author_profiles(posts.sparkSession, path)
-    latest = F.max_by(table.values(), F.struct("last_seen_at", "last_post_id"))
-    combined = latest.withField("first_seen_at", F.min("first_seen_at"))
-    run_streams(upsert_each_batch(snapshots, table, checkpoint, combined), every=every)
+    run_streams(for_each_batch(snapshots, table.upsert, checkpoint), every=every)

@@ -10,7 +10,7 @@ from tagflow.schemas import KEYED_LANDING, LANDING_BY_RUN, RAW_POST
 from tagflow.sources.scratch import scratch_folder
 from tagflow.sources.tables import table_path
 from tagflow.streaming import audience, collect, profiles, sessions, volume
-from tagflow.streaming.runner import watch_folder
+from tagflow.streaming.runner import watch_folder, watch_landing
 
 
 def stream_collect(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -37,7 +37,7 @@ def stream_sliding_authors(spark: SparkSession, data_dir: str, work_dir: str | N
 def stream_daily_summary(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rows, reposts, largest audience and latest run per hashtag and day."""
     table, checkpoint = _folders(spark, work_dir)
-    landed = watch_folder(spark, table_path(data_dir, "landing_posts"), LANDING_BY_RUN)
+    landed = watch_landing(spark, table_path(data_dir, "landing_posts"), LANDING_BY_RUN)
     volume.summarise_days(landed, table, checkpoint)
     return volume.daily_summary(spark, table).read()
 
@@ -46,7 +46,7 @@ def stream_author_sessions(spark: SparkSession, data_dir: str, work_dir: str | N
     """Every author's bursts of activity."""
     table, checkpoint = _folders(spark, work_dir)
     sessions.track_sessions(_post_stream(spark, data_dir), table, checkpoint)
-    return sessions.author_sessions(spark, table).read().drop("sightings")
+    return sessions.author_sessions(spark, table).read().drop("sightings", "day")
 
 
 def stream_author_profiles(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tagflow.schemas import LANDING
+from tagflow.sources.folder import FILE
 from tagflow.sources.keyed_table import KeyedTable
 from tagflow.sources.scratch import scratch_scope
+from tagflow.sources.zones import in_english, with_both_names
 
 FILES_PER_BATCH = 10_000
 
@@ -25,6 +28,12 @@ def watch_folder(
     return reader.schema(schema).parquet(path)
 
 
+def watch_landing(spark: SparkSession, path: str, schema: StructType = LANDING) -> DataFrame:
+    """A landing folder as a stream, read as `zones.scan_landing` reads it."""
+    rows = watch_folder(spark, path, with_both_names(schema))
+    return in_english(rows.selectExpr("*", f"_metadata.file_path AS {FILE}")).drop(FILE)
+
+
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint: str
 ) -> DataStreamWriter:

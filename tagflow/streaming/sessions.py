@@ -6,15 +6,18 @@ that meet in one task, however much the author posts.
 
 A sighting is a post id in a slot. Sessions add up their sightings, so that a long session is never counted
 again. Only a post whose copies disagree on its time has several, and such redated posts are corrected for.
+
+Sessions are filed under the UTC `day` on which they start, and a batch reads and rewrites only the days that its
+posts can reach. The rare session that outlasts the following day has a null `day`, and is read by every batch.
 """
 
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, TimestampType
+from pyspark.sql.types import DateType, LongType, TimestampType
 
-from tagflow.functions.dates import MICROS_PER_SECOND, MINUTE, time_slot
+from tagflow.functions.dates import DAY, MICROS_PER_SECOND, MINUTE, created_date, time_slot
 from tagflow.operators.flatten import author_columns
 from tagflow.operators.joins import join_lookup
 from tagflow.schemas import layout
@@ -32,6 +35,7 @@ _SESSIONS = layout(
     last_post_at=TimestampType(),
     post_count=LongType(),
     sightings=LongType(),
+    day=DateType(),
 )
 _SESSION_KEY = ["user_id", "first_post_at"]
 _SIGHTING = ["user_id", "id", "slot"]
@@ -39,7 +43,7 @@ _SIGHTING = ["user_id", "id", "slot"]
 
 def author_sessions(spark: SparkSession, path: str) -> KeyedTable:
     """The table that `track_sessions` keeps."""
-    return KeyedTable(spark, path, _SESSIONS, _SESSION_KEY)
+    return KeyedTable(spark, path, _SESSIONS, _SESSION_KEY, partition_by="day")
 
 
 def track_sessions(posts: DataFrame, path: str, checkpoint: str, every: str | None = None) -> None:
@@ -61,15 +65,29 @@ def _update_sessions(table: KeyedTable, checkpoint: str, batch: DataFrame, name:
     redated = _all_redated(f"{checkpoint}/redated", arrived.unionByName(earlier), name)
     spans = _slot_spans(arrived, earlier)
     if table.is_empty():
-        table.exchange(_with_post_count(_join_spans(spans), redated), name=name)
+        table.exchange(_filed(_with_post_count(_join_spans(spans), redated)), name=name)
         return
 
-    stored = join_lookup(table.read_for_update(), arrived.select("user_id").distinct(), "user_id", "semi")
+    within_reach = table.read_for_update().where(_is_within_reach(arrived))
+    stored = join_lookup(within_reach, arrived.select("user_id").distinct(), "user_id", "semi")
     joined = _join_spans(spans.unionByName(stored, allowMissingColumns=True))
     changed = materialize(joined.where("in_batch"))
     starts = stored.withColumn("slot", _slot("first_post_at"))
     absorbed = materialize(starts.join(_by_slot(changed), ["user_id", "slot"], "semi"))
-    table.exchange(_with_post_count(changed, redated), absorbed, name)
+    table.exchange(_filed(_with_post_count(changed, redated)), absorbed, name)
+
+
+def _filed(sessions: DataFrame) -> DataFrame:
+    first_day, last_day = created_date("first_post_at"), created_date("last_post_at")
+    return sessions.withColumn("day", F.when(F.datediff(last_day, first_day) <= 1, first_day)).hint("rebalance", "day")
+
+
+def _is_within_reach(arrived: DataFrame) -> Column:
+    """A post can join a session that is active in a neighbouring slot, and so started that day or the day before."""
+    slots_per_day = DAY // SESSION_GAP_SECONDS
+    first, last = (F.floor((F.col("slot") + step) / slots_per_day) for step in (-1, 1))
+    days = arrived.select(F.explode(F.sequence(first - 1, last))).distinct().collect()
+    return F.col("day").isNull() | F.unix_date("day").isin([day for (day,) in days])
 
 
 def _slot_spans(arrived: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -1,15 +1,20 @@
 """Delivering landing, and keeping the delivery folder in order."""
 
+from collections import Counter
 from datetime import date
+from itertools import count
 from pathlib import Path
+from shutil import copytree
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tagflow.operators.flatten import add_calendar_columns
 from tagflow.plans import upkeep
 from tagflow.plans.deliver import delivery_job, keyed_delivery, merge_keyed_batch
-from tagflow.schemas import KEYED_LANDING, KEYED_LANDING_BY_RUN, LANDING, PORTUGUESE_NAMES
-from tagflow.sources.zones import scan_delivery, write_delivery, write_landing
+from tagflow.schemas import DELIVERY, KEYED_LANDING, KEYED_LANDING_BY_RUN, LANDING, PORTUGUESE_NAMES
+from tagflow.sources.catalog import publish
+from tagflow.sources.zones import UnknownLayout, scan_delivery, write_delivery, write_landing
 from tests.faults import Stopped, stop_at_move
 from tests.rows import NOON, bag, data_files, frame, landed
 
@@ -56,9 +61,9 @@ def test_appending_doubles_rows_and_rebuilding_leaves_nothing_older(spark, landi
 def test_files_with_portuguese_column_names_are_delivered_beside_the_others(spark, landing, delivery):
     write_landing(frame(spark, [landed(1, "ASMA")], LANDING).withColumnsRenamed(PORTUGUESE_NAMES), landing)
     land(spark, landing, landed(2, "GRIPE"))
-    delivery_job(spark, landing, delivery, portuguese=True)
-    upkeep.redeliver_month(spark, landing, delivery, "ASMA", NOON.date(), portuguese=True)
-    report = upkeep.reconcile(spark, landing, delivery, portuguese=True)
+    delivery_job(spark, landing, delivery)
+    upkeep.redeliver_month(spark, landing, delivery, "ASMA", NOON.date())
+    report = upkeep.reconcile(spark, landing, delivery)
     assert bag(report, "missing_rows", "surplus_rows") == {(0, 0): 2}
     assert bag(scan_delivery(spark, delivery), "user_id", "hashtag") == {(1, "ASMA"): 1, (2, "GRIPE"): 1}
 
@@ -122,3 +127,77 @@ def test_reconciling_compares_multisets_and_tells_null_from_empty_text(spark, la
     deliver(spark, delivery, same, unnamed | {"screen_name": ""}, landed(3, "ASMA"))
     report = upkeep.reconcile(spark, landing, delivery)
     assert bag(report) == {("GRIPE", 4, 2, 3, 1): 1, ("ASMA", 0, 1, 0, 1): 1}
+
+
+@pytest.mark.parametrize("job", ["compact", "redeliver", "merge"])
+def test_after_a_stop_at_any_rename_sql_sees_every_hashtag_all_old_or_all_new(spark, landing, table, tmp_path, job):
+    def keyed(*rows):
+        return frame(spark, list(rows), KEYED_LANDING_BY_RUN).coalesce(1)
+
+    def by_hashtag(name):
+        rows = bag(spark.table(name), "hashtag", "user_id")
+        return [Counter({row: times for row, times in rows.items() if row[0] == tag}) for tag in ("GRIPE", "007")]
+
+    later = keyed(landed(4, "GRIPE", post_id=1), landed(5, "007", post_id=1))
+    change = {
+        "compact": lambda path: upkeep.compact(spark, path),
+        "redeliver": lambda path: upkeep.redeliver_month(spark, landing, path, "GRIPE", JANUARY),
+        "merge": lambda path: merge_keyed_batch(later, path),
+    }[job]
+    land(spark, landing, landed(6, "GRIPE", JANUARY))
+    merge_keyed_batch(keyed(landed(1, "GRIPE", JANUARY, post_id=1), landed(2, "007", post_id=1)), f"{tmp_path}/start")
+    merge_keyed_batch(keyed(landed(3, "GRIPE", post_id=2)), f"{tmp_path}/start")
+    after_stops, after_recoveries = [], []
+    for moves in count():
+        path, name = str(copytree(tmp_path / "start", tmp_path / str(moves))), f"{table}_{moves}"
+        publish(spark, name, path)
+        old = by_hashtag(name)
+        try:
+            with stop_at_move(moves):
+                change(path)
+            break
+        except Stopped:
+            after_stops.append(by_hashtag(name))
+        publish(spark, name, path)
+        after_recoveries.append(by_hashtag(name))
+        assert not any("_stand_ins" in file for file in spark.table(name).inputFiles())
+    new = by_hashtag(name)
+    assert moves > 4
+    assert (old == new) == (job == "compact")
+    assert all(seen[at] in (old[at], new[at]) for seen in after_stops for at in (0, 1))
+    assert after_recoveries == [old] + [new] * (moves - 1)
+
+
+def test_compaction_works_through_all_files_in_bounded_groups(spark, delivery):
+    rows = [landed(number, "GRIPE" if number % 3 else "A} [b]") for number in range(90)]
+    write_delivery(add_calendar_columns(frame(spark, rows, LANDING)), delivery, files=7)
+    before = bag(scan_delivery(spark, delivery))
+    upkeep.compact(spark, delivery, files_per_change=4)
+    assert len(data_files(delivery)) == 2
+    assert bag(scan_delivery(spark, delivery)) == before
+
+
+def test_an_inherited_delivery_keeps_its_portuguese_names(spark, landing, delivery, table):
+    rows = add_calendar_columns(frame(spark, [landed(1, "007")], LANDING))
+    rows.withColumnsRenamed(PORTUGUESE_NAMES).write.partitionBy("HASHTAG_PESQUISADA").parquet(delivery)
+    land(spark, landing, landed(1, "007"))
+    delivery_job(spark, landing, delivery)
+    assert bag(upkeep.take_over_delivery(spark, landing, delivery, table)) == {("007", 2, 2, 1, 0, 1, 1): 1}
+    names = [PORTUGUESE_NAMES[name] for name in DELIVERY.names]
+    assert spark.table(table).columns == spark.read.parquet(delivery).columns == names
+    assert bag(spark.table(table), "HASHTAG_PESQUISADA", "ID_USUARIO") == {("007", 1): 2}
+
+
+@pytest.mark.parametrize("partition", ["tag", "hashtag"])
+def test_folders_of_an_unknown_layout_are_refused_before_anything_changes(spark, landing, delivery, table, partition):
+    spark.range(0, 2, 1, 2).selectExpr("id", f"'A' AS {partition}").write.partitionBy(partition).parquet(landing)
+    before = set(Path(landing).rglob("*"))
+    with pytest.raises(SparkRuntimeException, match="unknown landing layout"):
+        delivery_job(spark, landing, delivery)
+    with pytest.raises(UnknownLayout):
+        upkeep.take_over_delivery(spark, landing, landing, table)
+    with pytest.raises(UnknownLayout):
+        upkeep.compact(spark, landing)
+    assert set(Path(landing).rglob("*")) == before
+    assert not data_files(delivery)
+    assert not spark.catalog.tableExists(table)

@@ -13,6 +13,7 @@ from pyspark.sql.types import LongType, StringType
 from tagflow.schemas import layout
 from tagflow.sources.folder import ParquetFolder, files_of
 from tagflow.sources.keyed_table import KeyedTable
+from tagflow.sources.layered_table import LayeredTable
 from tagflow.sources.scratch import materialize, scratch_folder, scratch_scope
 from tests.faults import Stopped, stop_at_move
 from tests.rows import bag, data_files, tuples
@@ -88,6 +89,16 @@ def test_a_named_upsert_counts_once(spark, tmp_path):
     assert bag(table.read(), "value") == {(4,): 1}
 
 
+def test_a_layered_table_folds_once_its_recent_layer_outgrows_its_base(spark, tmp_path):
+    table = LayeredTable(spark, str(tmp_path), SCHEMA, ["id", "part"], F.struct(F.sum("value").alias("value")))
+    layers = []
+    for name, rows in [("first", 1_000), ("second", 2), ("second", 2), ("third", 3_000), ("third", 3_000)]:
+        table.upsert(spark.range(rows).selectExpr("id", "1L AS value", "'a' AS part"), name)
+        layers.append(len({file.parent for file in data_files(str(tmp_path))}))
+    assert layers == [1, 2, 2, 1, 1]
+    assert bag(table.read(), "value") == {(3,): 2, (2,): 998, (1,): 2_000}
+
+
 def test_a_scope_removes_its_own_scratch_tables_only(spark):
     def is_stored(table):
         return all(Path(urlparse(file).path).exists() for file in table.inputFiles())

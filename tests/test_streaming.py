@@ -8,10 +8,11 @@ from datetime import timedelta
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tagflow.schemas import LANDING, RAW_POST
+from tagflow.schemas import LANDING, PORTUGUESE_NAMES, RAW_POST, renamed
 from tagflow.streaming import queries
 from tagflow.streaming.delivery import incremental_delivery
 from tagflow.streaming.history import History
@@ -21,7 +22,7 @@ from tagflow.streaming.volume import count_hours
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_sql, queries_with_sql, sql_of
 from tests.faults import stop_at_move
-from tests.rows import NOON, TABLES, bag, landed, post, tuples, values, write_file
+from tests.rows import NOON, TABLES, bag, data_files, landed, post, tuples, values, write_file
 
 
 def minutes(number):
@@ -53,6 +54,24 @@ def test_history_gives_a_batch_the_nearby_rows_of_its_keys_also_on_a_replay(spar
     for _ in range(2):
         assert add("new", (1, 10)) == [{(1, 10): 1}, {(1, 7): 1}]
     assert add("late", (1, -6)) == [{(1, -6): 1}, {(1, -9): 1}]
+    assert add("both ends", (1, -22), (1, 13))[1] == {(1, -20): 1, (1, 10): 1}
+
+
+@pytest.mark.parametrize("query", [queries.stream_author_profiles, queries.stream_author_sessions])
+def test_a_small_batch_with_many_authors_and_a_late_post_writes_little(spark, tmp_path, query):
+    def by(author, post_id, minute):
+        return post(post_id, "oi", minutes(minute), user={"id": author}, fetched_at=minutes(post_id))
+
+    def files_after(name, rows):
+        write_file(tmp_path / f"raw_posts.parquet/{name}.parquet", rows, RAW_POST)
+        assert_matches_sql(query(spark, str(tmp_path), f"{tmp_path}/work"), sql_of(query), str(tmp_path))
+        return data_files(f"{tmp_path}/work/table")
+
+    never_pausing = [by(-1, -number, 30 * number) for number in range(1, 301)]
+    old = files_after("large", [by(number, number, 10 * number) for number in range(8_000)] + never_pausing)
+    fresh = [by(80 * number, 9_000 + number, 80_000) for number in range(100)]
+    new = files_after("small", [*fresh, by(700, 9_200, 7_010), by(-1, 9_201, 9_030)]) - old
+    assert 100 < sum(pq.read_metadata(tmp_path / "work/table" / file).num_rows for file in new) < 400
 
 
 def test_a_late_post_joins_two_sessions_and_a_redated_one_then_counts_once(spark, tmp_path):
@@ -92,6 +111,18 @@ def test_every_landing_file_is_delivered_once_however_old_it_is(spark, landing,
         assert values(spark.read.parquet(delivery), "user_id") == [1, 1, 2]
 
 
+def test_both_sets_of_names_are_streamed_and_a_foreign_file_is_refused(spark, landing, delivery, tmp_path):
+    inherited = {PORTUGUESE_NAMES.get(name, name): value for name, value in landed(1, "ASMA").items()}
+    write_file(Path(landing, "inherited.parquet"), [inherited], renamed(LANDING, PORTUGUESE_NAMES))
+    write_file(Path(landing, "foreign.parquet"), [post(2, "#gripe")], RAW_POST)
+    with pytest.raises(StreamingQueryException, match="no hashtag in .*foreign.parquet"):
+        incremental_delivery(spark, landing, delivery, f"{tmp_path}/checkpoint")
+    assert not data_files(delivery)
+    write_file(Path(landing, "foreign.parquet"), [landed(2, "GRIPE")], LANDING)
+    incremental_delivery(spark, landing, delivery, f"{tmp_path}/checkpoint")
+    assert bag(spark.read.parquet(delivery), "user_id", "hashtag") == {(1, "ASMA"): 1, (2, "GRIPE"): 1}
+
+
 def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, landing, delivery, tmp_path):
     Path(landing).mkdir()
     with ThreadPoolExecutor() as pool:
