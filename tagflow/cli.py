@@ -8,7 +8,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 from typing import Any
 
@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tagflow.commands import JOBS, REPORTS, STREAMS
 from tagflow.functions.arguments import LowerBound, parse_lower_bound
 from tagflow.schemas import KEYED_LANDING_BY_RUN, LANDING_BY_RUN, RAW_POST
-from tagflow.sources.archive import scan_page_outlines, scan_posts, scan_requests
+from tagflow.sources.archive import scan_page_outlines, scan_pages, scan_posts, scan_requests
 from tagflow.sources.json_lines import scan_lines
 from tagflow.sources.zones import scan_landing
-from tagflow.streaming.runner import watch_folder
+from tagflow.streaming.runner import watch_folder, watch_landing
 
 COMMANDS = JOBS | STREAMS | REPORTS
 
@@ -31,6 +31,8 @@ _READERS = {
     "posts": scan_posts,
     "archive": scan_posts,
     "outlines": scan_page_outlines,
+    "saved_pages": scan_pages,
+    "authors": lambda spark, path: spark.read.parquet(path),
     "lines": scan_lines,
     "requests": scan_requests,
     "landed": partial(scan_landing, schema=LANDING_BY_RUN),
@@ -38,7 +40,7 @@ _READERS = {
 }
 _STREAM_READERS = {
     "posts": partial(watch_folder, schema=RAW_POST),
-    "landed": partial(watch_folder, schema=LANDING_BY_RUN),
+    "landed": partial(watch_landing, schema=LANDING_BY_RUN),
 }
 
 # How the text of an option becomes a value of the parameter's type.
@@ -50,6 +52,7 @@ _PARSERS = {
     float: float,
     date: date.fromisoformat,
     date | None: date.fromisoformat,
+    datetime | None: datetime.fromisoformat,
     LowerBound: parse_lower_bound,
 }
 

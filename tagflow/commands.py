@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tagflow.models import forecast, segments, suggest, terms, topics
-from tagflow.plans import backfill, collect, deliver, monthly, upkeep
+from tagflow.plans import backfill, collect, deliver, erase, load, monthly, upkeep
 from tagflow.reports import (
     audience,
     content,
@@ -62,6 +62,9 @@ JOBS: dict[str, Callable] = {
     "compact": upkeep.compact,
     "redeliver": upkeep.redeliver_month,
     "reconcile": upkeep.reconcile,
+    "take-over-delivery": upkeep.take_over_delivery,
+    "erase-authors": erase.erase_authors,
+    "load-archive": load.load_archive,
 }
 
 # These read their input folder as a stream.
