@@ -145,15 +145,28 @@ def _fences(sketch: Column, spread: float) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Most texts repeat no window, which a hash set shows. Only the others have their windows sorted."""
-    starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
+    """Most texts repeat no window, which cheap hashes prove. Only the others have their windows spelled out."""
+    window_count = F.size(words) - WINDOW_WORDS + 1
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, start: F.struct(window.alias("words"), start.alias("start")))
-        covered = computed_once(computed_once(F.sort_array(placed), _starts_of_repeats), _covered_words)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered).otherwise(0)
+    def window(start: Column) -> Column:
+        return F.struct(F.array_join(F.slice(words, start, WINDOW_WORDS), " ").alias("words"), start.alias("start"))
 
-    return computed_once(F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, WINDOW_WORDS))), count)
+    windows = F.sort_array(F.transform(F.sequence(F.lit(1), window_count), window))
+    covered = computed_once(computed_once(windows, _starts_of_repeats), _covered_words)
+    distinct_hashes = F.size(F.array_distinct(F.slice(_window_hashes(words), 1, window_count)))
+    return F.when(distinct_hashes < window_count, covered).otherwise(0)
+
+
+def _window_hashes(words: Column, width: int = WINDOW_WORDS) -> Column:
+    """A hash of the `width` words from every word on, made from those of its two halves."""
+    if width == 1:
+        return F.transform(words, F.crc32)
+
+    def join_halves(halves: Column) -> Column:
+        later = F.slice(halves, width // 2 + 1, F.size(halves))
+        return F.zip_with(halves, later, lambda first, second: F.shiftleft(first, 2 * width).bitwiseXOR(second))
+
+    return computed_once(_window_hashes(words, width // 2), join_halves)
 
 
 def _starts_of_repeats(windows: Column) -> Column:
