@@ -82,21 +82,16 @@ class GrayIndex:
         return own[may_be_close], theirs[may_be_close]
 
 
-def cut_pages(runs: Iterable[np.ndarray], page_size: int) -> Iterator[np.ndarray]:
-    """Regroup sorted fingerprints into pages of at most `page_size`.
+def cut_pages(fingerprints: np.ndarray, page_size: int) -> Iterator[np.ndarray]:
+    """Cut sorted fingerprints into pages of at most `page_size`.
 
     A page ends where the most significant bit changes, so that its fingerprints share as many bits as possible.
     """
-    held = np.empty(0, np.uint64)
-    for run in runs:
-        held = np.concatenate([held, run])
-        while len(held) > page_size:
-            ranks = gray_ranks(held[: page_size + 1])
-            end = np.argmax(ranks[1:] ^ ranks[:-1]) + 1
-            yield held[:end]
-            held = held[end:]
-    if len(held):
-        yield held
+    while len(fingerprints) > page_size:
+        ranks = gray_ranks(fingerprints[: page_size + 1])
+        page, fingerprints = np.split(fingerprints, [np.argmax(ranks[1:] ^ ranks[:-1]) + 1])
+        yield page
+    yield fingerprints
 
 
 def least_connected(size: int, links: Iterable[Pairs]) -> np.ndarray:

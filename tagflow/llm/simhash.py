@@ -29,6 +29,8 @@ PAGE_SIZE = 2**17
 
 _HASH_SEED = 42
 _SHINGLES_PER_STEP = 2**15
+# Pages are cut from stretches of the order that have a fixed length, however the table is partitioned.
+_PAGES_PER_STRETCH = 16
 _FAN_OUT_BITS = 4
 _PAGE = Layout(ones=pa.int64(), zeros=pa.int64(), fingerprints=pa.binary())
 
@@ -82,20 +84,28 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * votes > voters).tobytes(), "little", signed=True)
 
 
-def close_fingerprint_links(fingerprints: DataFrame, max_distance: int, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Links (`src`, `dst`) that connect the distinct values of `fingerprint` just as all close pairs would.
+def in_gray_order(fingerprints: DataFrame) -> DataFrame:
+    """Store rows with distinct values of `fingerprint`, each with its gapless `place` in Gray order."""
+    ranked = fingerprints.withColumn("rank", _gray_rank(F.col("fingerprint")))
+    return number_rows(ranked.repartitionByRange("rank").sortWithinPartitions("rank").drop("rank"), "place")[0]
+
+
+def close_fingerprint_links(ordered: DataFrame, max_distance: int, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Links (`src`, `dst`) that connect the fingerprints of `in_gray_order` just as all close pairs would.
 
     Of the pairs that two pages hold, a task returns a spanning forest, so a dense cluster gives few rows.
     """
 
-    def paginate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for page in cut_pages((batch["fingerprint"].to_numpy().view(np.uint64) for batch in batches), page_size):
+    def paginate(stretch: pa.Table) -> pa.Table:
+        rows = []
+        for page in cut_pages(stretch.sort_by("place")["fingerprint"].to_numpy().view(np.uint64), page_size):
             ones, zeros = (np.bitwise_and.reduce(bits.view(np.int64)) for bits in (page, ~page))
-            yield _PAGE.batch([(ones, zeros, page.astype("<u8").tobytes())])
+            rows.append((ones, zeros, page.astype("<u8").tobytes()))
+        return pa.table(_PAGE.batch(rows))
 
-    ranked = fingerprints.select("fingerprint", _gray_rank(F.col("fingerprint")).alias("rank"))
-    in_order = ranked.repartitionByRange("rank").sortWithinPartitions("rank").drop("rank")
-    pages, page_count = number_rows(in_order.mapInArrow(paginate, _PAGE.spark), "node")
+    stretch = F.expr(f"place div {_PAGES_PER_STRETCH * page_size}").alias("stretch")
+    stretches = ordered.select("place", "fingerprint", stretch).repartitionByRange("stretch").groupBy("stretch")
+    pages, page_count = number_rows(stretches.applyInArrow(paginate, _PAGE.spark), "node")
     contents = pages.select("node", "fingerprints").hint("merge")
     return (
         _close_pages(pages.drop("fingerprints"), page_count, max_distance)
@@ -116,7 +126,7 @@ def _with_keepers(docs: DataFrame, shingle_words: int, max_distance: int, page_s
 
     rows = materialize(docs.select(_identity(), fingerprint(whole_text().cast("binary")).alias("fingerprint")))
     copies = rows.groupBy("fingerprint").agg(F.min("identity").alias("first"), F.count("*").alias("copies"))
-    copies = materialize(copies)
+    copies = in_gray_order(copies)
     components = connected_components(close_fingerprint_links(copies, max_distance, page_size))
     shared = materialize(
         copies.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
