@@ -8,6 +8,7 @@ Co-Training" (1998).
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +22,7 @@ from tagflow.llm.labelled import FOLDS, labelled_sample, text_key
 from tagflow.llm.layout import Layout
 from tagflow.llm.linear import LinearModel, fit_logistic, sigmoid
 from tagflow.llm.quality_views import CONTENT, FEATURE_TYPE, METADATA, extract_features, view_inputs
-from tagflow.operators.ranking import top_per_group
-from tagflow.sources.scratch import materialize_measured, scratch_scope
+from tagflow.sources.scratch import materialize, scratch_scope
 
 # The most labelled documents that the classifier is fitted on.
 MAX_LABELLED = 10_000
@@ -90,7 +90,7 @@ def fit_quality_model(
 
     with scratch_scope(docs.sparkSession):
         described = docs.select(doc_id(), text_key(), featurize(view_inputs()).alias("features"))
-        corpus, (size,) = materialize_measured(described, F.count("*"))
+        corpus = materialize(described)
         sample = labelled_sample(corpus, labels, [label], max_labelled).withColumn("target", F.col("targets")[0])
         known = _examples(sample.toArrow())
         pupils = [known._replace(features=known.features[:, view]) for view in _VIEWS]
@@ -98,9 +98,7 @@ def fit_quality_model(
         quotas = [math.ceil(per_exchange * share) for share in shares]
         for _ in range(exchanges if all(quotas) else 0):
             offers = _offers(corpus, pupils, quotas, math.log(confidence / (1 - confidence)))
-            best = top_per_group(offers, ["teacher", "target"], [F.desc("margin"), "text_key"], max(quotas), size)
-            taken = best.where(F.col("rank_no") <= F.lit(quotas)[F.col("target")]).withColumn("fold", F.lit(-1))
-            pupils = _taught(pupils, taken.toArrow())
+            pupils = _taught(pupils, _best_offers(materialize(offers), quotas).toArrow())
     return _combined(pupils, known)
 
 
@@ -140,7 +138,20 @@ def _offers(corpus: DataFrame, pupils: list[_Examples], quotas: list[int], least
                     rows += [(teacher, target, margins[at], keys[at], features[at].tobytes()) for at in surest]
             yield _OFFER.batch(rows)
 
-    return corpus.select("text_key", "features").mapInArrow(offer, _OFFER.spark).dropDuplicates(["teacher", "text_key"])
+    return corpus.select("text_key", "features").mapInArrow(offer, _OFFER.spark)
+
+
+def _best_offers(offers: DataFrame, quotas: list[int]) -> DataFrame:
+    """Each teacher's surest texts of either class. Only their keys are ranked, so few features ever move."""
+    offer = ["teacher", "text_key"]
+    margins = offers.groupBy(*offer, "target").agg(F.max("margin").alias("margin"))
+    surest = [
+        margins.where(f"teacher = {teacher} AND target = {target}").orderBy(F.desc("margin"), "text_key").limit(quota)
+        for teacher in range(len(_VIEWS))
+        for target, quota in enumerate(quotas)
+    ]
+    taken = offers.join(F.broadcast(reduce(DataFrame.union, surest)), offer, "semi")
+    return taken.dropDuplicates(offer).withColumn("fold", F.lit(-1))
 
 
 def _taught(pupils: list[_Examples], taken: pa.Table) -> list[_Examples]:
