@@ -1,8 +1,10 @@
 """Toxicity by a classifier chain: one linear model per category, each of which also sees the earlier verdicts.
 
-The features are markers: words and word stems that toxic documents hold far more often than others. A later model
-is trained on out-of-fold probabilities of the earlier ones, which are as uncertain as those that it will get for
-new documents. See Read et al., "Classifier Chains for Multi-label Classification" (2009).
+The features are markers: words and word stems that toxic documents hold far more often than others, each scaled
+by the logarithm of that ratio. A later model is trained on out-of-fold probabilities of the earlier ones, which are
+as uncertain as those that it will get for new documents.
+
+See Read et al., "Classifier Chains for Multi-label Classification" (2009).
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -23,7 +25,7 @@ from tagflow.sources.scratch import materialize_measured
 # The most labelled documents that the chain is fitted on.
 MAX_LABELLED = 20_000
 
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = range(4, 9)
 # A marker is at least this many times as frequent in toxic documents, with a G statistic that means p < 0.0005.
 _MIN_LIFT = 10
 _MIN_G = 12.1
@@ -89,7 +91,7 @@ def fit_toxicity_chain(
         kinds = _kinds_of_toxicity(features, targets[:, -1] > 0, categories)
         names = [markers[int(np.argmax(features.T @ kind))].as_py() for kind in kinds] + names
         targets = np.column_stack([*kinds, targets])
-    models = _fit_chain(features, targets, table["fold"].to_numpy(), _as_matrix(chosen["usable"], FOLDS + 1))
+    models = _fit_chain(features, targets, table["fold"].to_numpy(), _as_matrix(chosen["strengths"], FOLDS + 1))
     return ToxicityChain(names, markers, models)
 
 
@@ -115,31 +117,35 @@ def drop_toxic(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5) ->
     return docs.where(F.element_at(chain.column(), -1) <= threshold)
 
 
-def _fit_chain(features: SparseRows, targets: np.ndarray, folds: np.ndarray, usable: np.ndarray) -> list[LinearModel]:
+def _fit_chain(
+    features: SparseRows, targets: np.ndarray, folds: np.ndarray, strengths: np.ndarray
+) -> list[LinearModel]:
     """Fit each category once without each fold, for the next models to learn from, and once on all rows."""
     models = []
     for target in targets.T:
         held_out = np.zeros(len(target))
-        for fold in range(FOLDS + 1):
-            seen = features._replace(values=features.values * usable[features.columns, fold])
-            model = fit_logistic(seen, target, (folds != fold).astype(float), _RIDGE)
-            held_out = np.where(folds == fold, sigmoid(model.log_odds(seen)), held_out)
+        for fold, scale in enumerate(strengths.T):
+            scaled = features._replace(values=features.values * scale[features.columns])
+            weights, bias = fit_logistic(scaled, target, (folds != fold).astype(float), _RIDGE)
+            model = LinearModel(weights * scale, bias)
+            held_out = np.where(folds == fold, sigmoid(model.log_odds(features)), held_out)
         models.append(model)
-        features, usable = features.with_column(held_out), np.vstack([usable, np.ones(FOLDS + 1)])
+        features = features.with_column(held_out)
+        strengths = np.vstack([strengths, strengths.max(axis=0, initial=1)])
     return models
 
 
 def _choose_markers(sample: DataFrame, totals: Sequence[int]) -> DataFrame:
-    """Every `term` that is a marker without some fold, or (as the last entry of `usable`) with all of them."""
+    """Every `term` with its `strengths` without each fold and then with all, unless it is a marker in none."""
     counts = sample.select("text", "fold", "is_toxic").mapInArrow(
         _count_terms, "term string, fold long, is_toxic long, docs long"
     )
     sums = counts.groupBy("term").agg(F.array(*_sums_outside_folds(F.col("docs"))).alias("sums"))
-    usable = [
-        _is_marker(F.col("sums")[at], F.col("sums")[at + 1], totals[at], totals[at + 1])
+    strengths = [
+        _strength(F.col("sums")[at], F.col("sums")[at + 1], totals[at], totals[at + 1])
         for at in range(0, len(totals), 2)
     ]
-    return sums.select("term", F.array(*usable).alias("usable")).where(F.array_contains("usable", True))
+    return sums.select("term", F.array(*strengths).alias("strengths")).where(F.array_max("strengths") > 0)
 
 
 def _sums_outside_folds(docs: Column) -> list[Column]:
@@ -151,16 +157,18 @@ def _sums_outside_folds(docs: Column) -> list[Column]:
     ]
 
 
-def _is_marker(toxic: Column, clean: Column, all_toxic: int, all_clean: int) -> Column:
+def _strength(toxic: Column, clean: Column, all_toxic: int, all_clean: int) -> Column:
+    """The smoothed log ratio of a term's shares of toxic and clean documents, or 0 if it is no marker."""
     if not all_toxic or not all_clean:
-        return F.lit(False)
+        return F.lit(0.0)
 
     def surprise(count: Column, of_class: int) -> Column:
         expected = (toxic + clean) * (of_class / (all_toxic + all_clean))
         return F.when(count > 0, 2 * count * F.log(F.try_divide(count, expected))).otherwise(0)
 
     is_frequent = toxic / all_toxic >= _MIN_LIFT * clean / all_clean
-    return is_frequent & (surprise(toxic, all_toxic) + surprise(clean, all_clean) >= _MIN_G)
+    is_marker = is_frequent & (surprise(toxic, all_toxic) + surprise(clean, all_clean) >= _MIN_G)
+    return F.when(is_marker, F.log1p(toxic / all_toxic * all_clean / (clean + 1))).otherwise(0.0)
 
 
 def _kinds_of_toxicity(features: SparseRows, is_toxic: np.ndarray, most: int) -> list[np.ndarray]:
