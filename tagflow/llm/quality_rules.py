@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagflow.llm.corpus import computed_once, doc_id, whole_text
+from tagflow.llm.corpus import computed_once, doc_id, whole_row, whole_text
 from tagflow.operators.joins import join_skewed
 from tagflow.sources.scratch import materialize
 
@@ -64,16 +64,20 @@ def apply_quality_rules(docs: DataFrame, spread: float = 3.0, min_group_docs: in
     are ignored. No rows give no rows.
     """
     counts = materialize(text_counts(docs))
-    names = [F.when(~F.col("base_failed") & rule.is_broken(), rule.name) for rule in _RULES]
-    return (
-        join_skewed(counts, adaptive_fences(counts, spread, min_group_docs), "group", "rows")
-        .withColumn("broken_rules", F.array_compact(F.array(*names)))
-        .withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
-        .select("doc_id", *_COUNTS, "base_failed", "kept", "broken_rules")
-    )
+    judged = _judged(counts, adaptive_fences(counts, spread, min_group_docs))
+    return judged.select("doc_id", *_COUNTS, "base_failed", "kept", "broken_rules")
+
+
+def drop_rule_breakers(docs: DataFrame, spread: float = 3.0, min_group_docs: int = 100) -> DataFrame:
+    """The rows that `apply_quality_rules` keeps, with all their columns, whatever these are called.
+
+    The texts are counted a second time, which is cheaper than joining them to their verdicts.
+    """
+    fences = adaptive_fences(text_counts(docs), spread, min_group_docs)
+    return _judged(text_counts(docs, whole_row()), fences).where("kept").select("row.*")
 
 
-def text_counts(docs: DataFrame) -> DataFrame:
+def text_counts(docs: DataFrame, *carried: Column) -> DataFrame:
     """For every row: `doc_id`, its `group` of language and source, counts of its whole text, and `base_failed`.
 
     Words are what stands between ASCII white space, and `word_chars` their code points. `n_symbols` counts the
@@ -91,11 +95,11 @@ def text_counts(docs: DataFrame) -> DataFrame:
         "n_repeat_words": F.when(F.size(words) > WINDOW_WORDS, computed_once(words, _repeated_words)).otherwise(0),
     }
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
+    rows = docs.select(whole_text().alias("text"), doc_id(), F.struct("lang", "source").alias("group"), *carried)
     return (
-        docs.select(doc_id(), F.struct("lang", "source").alias("group"), whole_text().alias("text"))
-        .withColumn("words", F.regexp_extract_all(text, F.lit(_WORD), 0))
+        rows.withColumn("words", F.regexp_extract_all(text, F.lit(_WORD), 0))
         .withColumn("lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)))
-        .select("doc_id", "group", *(count.cast("long").alias(name) for name, count in counts.items()))
+        .select(*rows.columns[1:], *(count.cast("long").alias(name) for name, count in counts.items()))
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
     )
 
@@ -132,6 +136,15 @@ def adaptive_fences(counts: DataFrame, spread: float = 3.0, min_group_docs: int
     )
 
 
+def _judged(counts: DataFrame, fences: DataFrame) -> DataFrame:
+    adaptive = F.array_compact(F.array(*(F.when(rule.is_broken(), rule.name) for rule in _RULES)))
+    return (
+        join_skewed(counts, fences, "group", "rows")
+        .withColumn("broken_rules", F.when(F.col("base_failed"), F.lit(["base"])).otherwise(adaptive))
+        .withColumn("kept", F.size("broken_rules") == 0)
+    )
+
+
 def _merged(sketches: DataFrame, key: str) -> DataFrame:
     merged = [F.kll_merge_agg_float(rule.name, _SKETCH_SIZE).alias(rule.name) for rule in _RULES]
     totals = [F.sum(name).alias(name) for name in ("rows", "docs")]
