@@ -69,6 +69,7 @@ class ParquetFolder:
         return self.read_with_files(schema).drop(FILE)
 
     def read_with_files(self, schema: StructType) -> DataFrame:
+        """Like `read`, with every row's `FILE`."""
         pending = self._changes("pending")
         if not pending:
             return self._scan(self._root, schema)
@@ -196,8 +197,10 @@ class ParquetFolder:
         change = self._change("pending", name)
         staged = change / "new"
         outgoing, incoming = self._by_partition(self._still_to_retire(name)), self._by_partition(staged.names())
-        self.tables.shield([directory for directory in outgoing if not (self._root / directory).is_empty()])
-        for directory in sorted({*outgoing, *incoming}):
+        touched = sorted({*outgoing, *incoming})
+        if outgoing:
+            self.tables.shield(touched)
+        for directory in touched:
             _move_all((self._root / entry, self._retired(name, entry)) for entry in outgoing[directory])
             _move_all(_moves_in(staged, self._root, incoming[directory]))
         change.move_to(self._change("done", name))

@@ -32,8 +32,9 @@ class PublishedTables:
 
     def shield(self, directories: Sequence[str]) -> None:
         """Let the tables show these partitions as they are now, until `release`."""
-        if not (tables := directories and self._tables()):
+        if not (tables := self._tables()):
             return
+        directories = [directory for directory in directories if not (self._folder / directory).is_empty()]
         stand_ins = {directory: folder for folder in self._stand_in_folders() for directory in folder.names()}
         if missing := [directory for directory in directories if directory not in stand_ins]:
             stand_ins |= dict.fromkeys(missing, self._copy(missing))
