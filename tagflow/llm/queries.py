@@ -53,7 +53,8 @@ def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
     sequences = cut_sequences(documents(spark, data_dir), vocabulary, end_id)
     write_token_shards(sequences, folder, key="epoch 1", pad_id=end_id)
     stored = read_token_shards(spark, folder).withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
-    return stored.join(read_shard_index(spark, folder), "slot")
+    # Spark knows only the number of shards, and would take their contents for small enough to broadcast.
+    return stored.hint("merge").join(read_shard_index(spark, folder), "slot")
 
 
 def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
