@@ -63,7 +63,10 @@ def text_spans(texts: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `block_bytes`. A `text` is never cut, however long it is."""
+    """The same rows in batches of about `block_bytes`. A `text` is never cut, however long it is.
+
+    Arrow keeps freed memory for itself, also in an idle worker, so it is handed back after every block.
+    """
     held, size = [], 0
     for batch in batches:
         for start, end in text_spans(batch["text"], block_bytes // 16 + 1):
@@ -72,8 +75,10 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
             if size >= block_bytes:
                 yield pa.concat_batches(held)
                 held, size = [], 0
+                pa.default_memory_pool().release_unused()
     if held:
         yield pa.concat_batches(held)
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ from tagflow.llm.pretokens import BYTE_OF_LETTER, SPECIAL_MARK, Pretokenizer, sp
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # One pair index serves this much text of a partition. It bounds a task's memory and changes no id.
-BLOCK_BYTES = 16 * 2**20
+BLOCK_BYTES = 8 * 2**20
 # How ids lie in the binary `tokens` columns of pieces and sequences: little-endian and unsigned, in 32 bits.
 TOKEN_TYPE = np.dtype("<u4")
 

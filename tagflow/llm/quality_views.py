@@ -15,7 +15,7 @@ _WORD_BINS = 128
 _LENGTH_BINS = 16
 _LANGUAGE_BINS = 32
 _SOURCE_BINS = 64
-_BLOCK_BYTES = 4 * 2**20
+_BLOCK_BYTES = 2**20
 
 # The columns of each view in a row of features.
 CONTENT = slice(0, _BYTE_BINS + _WORD_BINS + _LENGTH_BINS + 5)

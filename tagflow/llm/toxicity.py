@@ -31,7 +31,7 @@ _MIN_LIFT = 10
 _MIN_G = 12.1
 _RIDGE = 0.5
 _CLUSTERING_STEPS = 10
-_BLOCK_BYTES = 4 * 2**20
+_BLOCK_BYTES = 2 * 2**20
 
 
 class ToxicityChain(NamedTuple):
