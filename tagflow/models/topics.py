@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tagflow.functions.dates import month_start
@@ -43,11 +43,12 @@ def post_topics(landed: DataFrame, topics: int = 16, min_texts: int = 5, seed: i
         .count()
         .withColumn("wording", fingerprint(F.concat_ws(" ", "words")))
     )
-    members = materialize(_cluster(_tf_idf(posts.select("wording", "words").distinct(), min_texts), topics, seed))
+    entries = _tf_idf(posts.select("wording", "words").distinct(), min_texts)
+    members = materialize(_cluster(entries, topics, seed))
     month = Window.partitionBy("hashtag", "month_start")
     return (
         join_lookup(posts, members.select("wording", "topic_no"), "wording", "left")
-        .join(_theme_names(members), "topic_no", "left")
+        .join(_theme_names(entries, members), "topic_no", "left")
         .groupBy("hashtag", "month_start", "topic_no", "topic_words")
         .agg(F.sum("count").alias("row_count"))
         .withColumn("topic_share", F.col("row_count") / F.sum("row_count").over(month))
@@ -71,16 +72,15 @@ def _tf_idf(wordings: DataFrame, min_texts: int) -> _Entries:
 
 
 def _cluster(entries: _Entries, topics: int, seed: int) -> DataFrame:
-    """Every `wording` with its `vector`, its `topic_no` and its cosine `likeness` to that theme.
+    """Every `wording` with its `topic_no` and its cosine `likeness` to that theme.
 
     A quarter of the themes are seeded only after the others have settled, from wordings that those fit badly.
     """
-    members = entries.table.groupBy("wording").agg(
-        _vector(), F.lit(None).cast("int").alias("topic_no"), F.lit(0.0).alias("likeness")
-    )
+    unplaced = {"topic_no": F.lit(None).cast("int"), "likeness": F.lit(0.0)}
+    members = entries.table.select("wording").distinct().withColumns(unplaced)
     early = 3 * topics // 4
     for new_topics in filter(None, [range(early), range(early, topics)]):
-        members = _with_seeds(materialize(members), new_topics, seed)
+        members = _with_seeds(entries, materialize(members), new_topics, seed)
         for _ in range(_STEPS_PER_SEEDING):
             members = _reassigned(entries, members, new_topics.stop)
     return members
@@ -90,7 +90,7 @@ def _reassigned(entries: _Entries, members: DataFrame, topics: int) -> DataFrame
     """One step of k-means. The centres are a table with one row per word."""
     numbers = range(topics)
     sums = [F.sum(F.when(F.col("topic_no") == number, F.col("weight")).otherwise(0)) for number in numbers]
-    by_word = members.select("topic_no", F.inline("vector")).groupBy("word")
+    by_word = entries.table.join(members, "wording").groupBy("word")
     centres, lengths = materialize_measured(
         by_word.agg(F.count("*").alias("uses"), F.array(*sums).alias("centres")),
         *(F.sqrt(F.sum(F.col("centres")[number] ** 2)) for number in numbers),
@@ -102,17 +102,19 @@ def _reassigned(entries: _Entries, members: DataFrame, topics: int) -> DataFrame
     return (
         join_skewed(entries.table, centres, "word", "uses", entries.total)
         .groupBy("wording")
-        .agg(_vector(), F.array(*cosines).alias("cosines"))
+        .agg(F.array(*cosines).alias("cosines"))
         .withColumn("likeness", F.array_max("cosines"))
-        .select("wording", "vector", F.when(F.col("likeness") > 0, nearest).alias("topic_no"), "likeness")
+        .select("wording", F.when(F.col("likeness") > 0, nearest).alias("topic_no"), "likeness")
     )
 
 
-def _with_seeds(members: DataFrame, new_topics: range, seed: int) -> DataFrame:
+def _with_seeds(entries: _Entries, members: DataFrame, new_topics: range, seed: int) -> DataFrame:
     """Start each new theme with one wording. The worse a wording fits its theme, the likelier it is a candidate."""
     chance = (F.pmod(F.xxhash64(F.lit(seed), "wording"), F.lit(_UNIT)) + 1) / (_UNIT + 1)
     arrival = -F.log(chance) * (F.col("likeness") + 1 / _UNIT) ** 2
-    candidates = members.orderBy(arrival, "wording").limit(_CANDIDATES_PER_SEED * len(new_topics)).collect()
+    drawn = members.orderBy(arrival, "wording").limit(_CANDIDATES_PER_SEED * len(new_topics))
+    by_wording = entries.table.join(F.broadcast(drawn), "wording").groupBy("wording", "likeness")
+    candidates = sorted(by_wording.agg(F.collect_list(F.struct("word", "weight")).alias("vector")).collect())
     topic_no = F.col("topic_no")
     for number, chosen in zip(new_topics, _best_seeds(candidates, len(new_topics)), strict=False):
         topic_no = F.when(F.col("wording") == F.lit(chosen.wording), number).otherwise(topic_no)
@@ -134,12 +136,8 @@ def _best_seeds(candidates: list[Row], count: int) -> list[Row]:
     return seeds
 
 
-def _theme_names(members: DataFrame) -> DataFrame:
-    weights = members.select("topic_no", F.inline("vector")).groupBy("topic_no", "word").sum("weight")
+def _theme_names(entries: _Entries, members: DataFrame) -> DataFrame:
+    weights = entries.table.join(members, "wording").groupBy("topic_no", "word").sum("weight")
     heaviest = top_per_group(weights, ["topic_no"], [F.desc("sum(weight)"), "word"], _WORDS_PER_NAME)
     in_order = F.sort_array(F.collect_list(F.struct("rank_no", "word")))["word"]
     return F.broadcast(heaviest.groupBy("topic_no").agg(F.concat_ws(" ", in_order).alias("topic_words")))
-
-
-def _vector() -> Column:
-    return F.collect_list(F.struct("word", "weight")).alias("vector")
