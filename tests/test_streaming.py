@@ -114,11 +114,13 @@ def test_every_landing_file_is_delivered_once_however_old_it_is(spark, landing,
 def test_both_sets_of_names_are_streamed_and_a_foreign_file_is_refused(spark, landing, delivery, tmp_path):
     inherited = {PORTUGUESE_NAMES.get(name, name): value for name, value in landed(1, "ASMA").items()}
     write_file(Path(landing, "inherited.parquet"), [inherited], renamed(LANDING, PORTUGUESE_NAMES))
-    write_file(Path(landing, "foreign.parquet"), [post(2, "#gripe")], RAW_POST)
+    for name in ("foreign.parquet", "other_foreign.parquet"):
+        write_file(Path(landing, name), [post(2, "#gripe")], RAW_POST)
     with pytest.raises(StreamingQueryException, match="no hashtag in .*foreign.parquet"):
         incremental_delivery(spark, landing, delivery, f"{tmp_path}/checkpoint")
     assert not data_files(delivery)
     write_file(Path(landing, "foreign.parquet"), [landed(2, "GRIPE")], LANDING)
+    Path(landing, "other_foreign.parquet").rename(tmp_path / "set_aside.parquet")
     incremental_delivery(spark, landing, delivery, f"{tmp_path}/checkpoint")
     assert bag(spark.read.parquet(delivery), "user_id", "hashtag") == {(1, "ASMA"): 1, (2, "GRIPE"): 1}
 
