@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from tagflow.llm.feistel import permute
+from tagflow.llm.packing import assemble_sequences, pack_documents
 from tagflow.llm.token_shards import (
     cut_sequences,
     read_manifest,
@@ -61,6 +62,14 @@ def test_the_shards_hold_every_document_and_can_be_read_from_any_slot(spark, tex
     assert [row[:3] for row in resumed] == [(slot, slot // 30, slot % 30 * 1_000) for slot in range(47, len(stored))]
 
 
+def test_packed_sequences_can_be_written_as_shards(spark, vocabulary, tmp_path):
+    texts = ["a longer first text", "then more"]
+    pieces = pack_documents(corpus(spark, list(enumerate(texts))), vocabulary, capacity=10, end_id=END)
+    write_token_shards(assemble_sequences(pieces), str(tmp_path), "key", PAD, length=10)
+    first, second = library_ids(texts)
+    assert streamed(str(tmp_path)) == [[*first, END, *second, END, PAD, PAD]]
+
+
 def test_null_and_wide_sequences_and_folders_that_are_taken(spark, tmp_path):
     sequences = tuples(spark, [(None, None), (np.array([70_000], "<u4").tobytes(), [1])], SEQUENCES)
     with pytest.raises(PythonException, match="an id above 65535"):
