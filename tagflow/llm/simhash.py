@@ -18,7 +18,7 @@ from tagflow.llm.corpus import doc_id, require_positive, whole_row, whole_text
 from tagflow.llm.gray_index import PREFIX_SHIFTS, GrayIndex, cut_pages, least_connected
 from tagflow.llm.layout import Layout
 from tagflow.operators.graph import connected_components
-from tagflow.operators.joins import join_lookup, join_skewed
+from tagflow.operators.joins import broadcast_if_small, join_lookup, join_skewed, memory_bytes
 from tagflow.operators.running import number_rows
 from tagflow.sources.scratch import materialize, materialize_measured
 
@@ -56,16 +56,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each component of `mark_near_duplicates`, with all its columns, whatever their names.
 
-    It is the row with the smallest id. Among rows that share this id, a hash of the text decides.
+    It is the row with the smallest id. Among rows that share this id, a hash of the text decides. Rows that
+    share both are reduced to one on their own, so they send no other text through a shuffle.
     """
     rows = _with_keepers(docs, shingle_words, max_distance, page_size)
     is_keeper = F.col("identity") == F.col("keeper")
     verdicts = rows.groupBy("identity", is_keeper.alias("stays")).count().where("NOT stays OR count > 1")
-    verdicts, (repeated,) = materialize_measured(verdicts, F.count_if(F.col("count") > 1))
+    verdicts, (repeated_keepers, size) = materialize_measured(verdicts, F.count_if("stays"), memory_bytes(verdicts))
     whole = docs.select(whole_row(), _identity())
-    if repeated:
-        whole = whole.dropDuplicates(["identity"])
-    return join_lookup(whole, verdicts.where("NOT stays").select("identity"), "identity", "anti").select("row.*")
+    kept = whole.join(broadcast_if_small(verdicts.select("identity"), size), "identity", "anti")
+    if repeated_keepers:
+        repeats = join_lookup(whole, verdicts.where("stays").select("identity"), "identity", "semi")
+        kept = kept.unionByName(repeats.dropDuplicates(["identity"]))
+    return kept.select("row.*")
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:

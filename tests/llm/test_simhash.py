@@ -3,6 +3,7 @@
 from collections import Counter
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -92,3 +93,13 @@ def test_every_row_gets_its_component_and_one_row_of_each_stays(spark, texts):
     survivors = drop_near_duplicates(docs)
     assert bag(survivors) <= bag(docs)
     assert bag(survivors, "doc_id") == Counter((number,) for number in least.values())
+
+
+def test_a_repeated_row_sends_only_its_own_copies_through_a_shuffle(spark):
+    docs = corpus(spark, [(number, prose(number)) for number in [*range(50), 7, 7]])
+    frame_type = type(docs)
+    with patch.object(frame_type, "dropDuplicates", autospec=True, side_effect=frame_type.dropDuplicates) as shuffle:
+        survivors = drop_near_duplicates(docs)
+    assert bag(shuffle.call_args.args[0], "row.doc_id") == {(7,): 3}
+    assert bag(survivors) <= bag(docs)
+    assert bag(survivors, "doc_id") == {(number,): 1 for number in range(50)}
