@@ -6,8 +6,9 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -27,6 +28,7 @@ _PIECE = {
 }
 _GROUPED = Layout(**_PIECE, group=pa.int64())
 _PLACED = Layout(**_PIECE, sequence_id=pa.int64(), offset=pa.int64())
+_SEQUENCE = Layout(sequence_id=pa.int64(), tokens=pa.binary(), doc_ids=pa.list_(pa.int64()))
 
 
 class TournamentTree:
@@ -72,8 +74,45 @@ def pack_documents(
     A null or empty text is one piece that holds `end_id`. Every row is packed, whether its id is null or the
     row is repeated; repeats are dealt to different groups. Other columns are ignored. No rows give no rows.
     """
+    groups = _random_groups(docs, vocabulary or Vocabulary(), capacity, end_id, group_bytes, seed)
+    return groups.applyInArrow(lambda pieces: _first_fit_decreasing(pieces, capacity), _PLACED.spark)
+
+
+def pack_sequences(
+    docs: DataFrame,
+    vocabulary: Vocabulary | None = None,
+    capacity: int = 2048,
+    end_id: int = 1,
+    group_bytes: int = GROUP_BYTES,
+    seed: int = 0,
+) -> DataFrame:
+    """The same rows as `assemble_sequences(pack_documents(...))`, with one shuffle of the tokens instead of two.
+
+    A sequence lies within one group, so the task that packs the group also joins its pieces.
+    """
+    groups = _random_groups(docs, vocabulary or Vocabulary(), capacity, end_id, group_bytes, seed)
+    return groups.applyInArrow(lambda pieces: _joined(_first_fit_decreasing(pieces, capacity)), _SEQUENCE.spark)
+
+
+def assemble_sequences(pieces: DataFrame) -> DataFrame:
+    """One row per `sequence_id` of stored pieces: its `tokens`, unpadded, and its `doc_ids` in their order."""
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "tokens")))
+    return (
+        pieces.groupBy("sequence_id")
+        .agg(in_order.alias("pieces"))
+        .select(
+            "sequence_id",
+            F.aggregate("pieces.tokens", F.lit(b""), lambda head, piece: F.concat(head, piece)).alias("tokens"),
+            F.col("pieces.doc_id").alias("doc_ids"),
+        )
+    )
+
+
+def _random_groups(
+    docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int, group_bytes: int, seed: int
+) -> GroupedData:
+    """The pieces of all documents, with those of one document in the same `group`."""
     require_positive(capacity=capacity, group_bytes=group_bytes)
-    vocabulary = vocabulary or Vocabulary()
     total_bytes = docs.agg(F.sum(F.octet_length(whole_text()) + 1)).first()[0] or 1
     groups = math.ceil(total_bytes / group_bytes)
 
@@ -88,29 +127,27 @@ def pack_documents(
                     pieces.append((number, start, len(piece) // width, piece, total, group))
             yield _GROUPED.batch(pieces)
 
-    def place(pieces: pa.Table) -> pa.Table:
-        ties = [(name, "ascending") for name in ("doc_id", "start", "tokens")]
-        ordered = pieces.drop_columns("group").sort_by([("length", "descending"), *ties])
-        bins = TournamentTree(len(ordered), capacity)
-        numbers, offsets = np.array([bins.place(size) for size in ordered["length"].to_pylist()]).T
-        sequence_ids = pieces["group"][0].as_py() << 32 | numbers
-        return ordered.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+    return texts_to_encode(docs).mapInArrow(cut, _GROUPED.spark).groupBy("group")
 
-    return texts_to_encode(docs).mapInArrow(cut, _GROUPED.spark).groupBy("group").applyInArrow(place, _PLACED.spark)
 
+def _first_fit_decreasing(pieces: pa.Table, capacity: int) -> pa.Table:
+    """The pieces of one group, each with its `sequence_id` and `offset`."""
+    ties = [(name, "ascending") for name in ("doc_id", "start", "tokens")]
+    ordered = pieces.drop_columns("group").sort_by([("length", "descending"), *ties])
+    bins = TournamentTree(len(ordered), capacity)
+    numbers, offsets = np.array([bins.place(size) for size in ordered["length"].to_pylist()]).T
+    sequence_ids = pieces["group"][0].as_py() << 32 | numbers
+    return ordered.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
 
-def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per `sequence_id` of packed pieces: its `tokens`, unpadded, and its `doc_ids` in their order."""
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "tokens")))
-    return (
-        pieces.groupBy("sequence_id")
-        .agg(in_order.alias("pieces"))
-        .select(
-            "sequence_id",
-            F.aggregate("pieces.tokens", F.lit(b""), lambda head, piece: F.concat(head, piece)).alias("tokens"),
-            F.col("pieces.doc_id").alias("doc_ids"),
-        )
-    )
+
+def _joined(placed: pa.Table) -> pa.Table:
+    ordered = placed.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+    firsts = np.flatnonzero(ordered["offset"].to_numpy() == 0)
+    bounds = np.append(firsts, len(ordered))
+    tokens = pa.ListArray.from_arrays(bounds, ordered["tokens"].combine_chunks())
+    doc_ids = pa.ListArray.from_arrays(bounds, ordered["doc_id"].combine_chunks())
+    sequence_ids = ordered["sequence_id"].take(firsts)
+    return pa.table({"sequence_id": sequence_ids, "tokens": pc.binary_join(tokens, b""), "doc_ids": doc_ids})
 
 
 def _draw(doc_id: int | None, tokens: bytes, seed: int, seen: Counter) -> int:

@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from tagflow.llm.packing import TournamentTree, assemble_sequences, pack_documents
+from tagflow.llm.packing import TournamentTree, assemble_sequences, pack_documents, pack_sequences
 from tests.llm.corpus import corpus, library_ids, prose
 from tests.rows import bag
 
@@ -64,3 +64,11 @@ def test_repeats_of_one_row_are_dealt_over_the_groups(spark, vocabulary):
     sizes = bag(packed.selectExpr("shiftright(sequence_id, 32)"))
     assert sizes.total() == 1_000
     assert max(sizes.values()) < 150
+
+
+def test_sequences_can_be_joined_where_they_are_packed(spark, texts, vocabulary, capsys):
+    settings = {"docs": corpus(spark, texts), "vocabulary": vocabulary, "capacity": 300, "group_bytes": 20_000}
+    sequences = pack_sequences(**settings)
+    sequences.explain()
+    assert capsys.readouterr().out.count("Exchange") <= 1
+    assert sorted(sequences.collect()) == sorted(assemble_sequences(pack_documents(**settings)).collect())
