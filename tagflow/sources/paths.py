@@ -8,11 +8,13 @@ from contextlib import contextmanager
 from functools import cached_property
 from urllib.parse import unquote
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_NOT_IN_PATHS = "\0"
+
 
 class StoragePath:
     """Listing, renaming and small marker files, through the Hadoop client of a Spark session."""
@@ -32,7 +34,7 @@ class StoragePath:
 
     @cached_property
     def _path(self) -> JavaObject:
-        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+        return self._java("org.apache.hadoop.fs.Path")(self._text)
 
     @cached_property
     def _fs(self) -> JavaObject:
@@ -122,9 +124,18 @@ class StoragePath:
             stream.close()
 
     def _visible_names(self) -> Iterator[str]:
-        statuses = self._fs.listStatus(self._path) if self.exists() else []
-        names = (status.getPath().getName() for status in statuses)
-        return (name for name in names if not name.startswith(("_", ".")))
+        names = (path.rpartition("/")[2] for path in self._listing())
+        return (name for name in names if name and not name.startswith(("_", ".")))
+
+    def _listing(self) -> list[str]:
+        """The paths of all entries. They leave the JVM as one text, since every call into it is a round trip."""
+        if not self.exists():
+            return []
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        return self._java("scala.Predef").genericWrapArray(paths).mkString(_NOT_IN_PATHS).split(_NOT_IN_PATHS)
+
+    def _java(self, name: str) -> JavaClass:
+        return getattr(self._spark._jvm, name)
 
 
 def without_wildcards(name: str) -> str:

@@ -14,6 +14,7 @@ from tagflow.schemas import layout
 from tagflow.sources.folder import ParquetFolder, files_of
 from tagflow.sources.keyed_table import KeyedTable
 from tagflow.sources.layered_table import LayeredTable
+from tagflow.sources.paths import StoragePath
 from tagflow.sources.scratch import materialize, scratch_folder, scratch_scope
 from tests.faults import Stopped, stop_at_move
 from tests.rows import bag, data_files, tuples
@@ -122,3 +123,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "table")
+
+
+def test_a_listing_keeps_odd_names_and_leaves_out_hidden_ones(spark, tmp_path):
+    folder, visible = StoragePath(spark, str(tmp_path)), ["a, b", "hashtag=A%2FB", "hashtag=SAÚDE", "two\nlines"]
+    assert folder.names() == (folder / "missing").names() == []
+    for name in [*visible, "_changes", ".draft"]:
+        (tmp_path / name).mkdir()
+    assert folder.names() == visible
