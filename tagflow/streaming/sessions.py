@@ -23,7 +23,7 @@ from tagflow.operators.joins import join_lookup
 from tagflow.schemas import layout
 from tagflow.sources.folder import ParquetFolder
 from tagflow.sources.keyed_table import KeyedTable
-from tagflow.sources.scratch import materialize
+from tagflow.sources.scratch import materialize, materialize_measured
 from tagflow.streaming.history import History
 from tagflow.streaming.runner import for_each_batch, run_streams
 
@@ -115,13 +115,18 @@ def _join_spans(spans: DataFrame) -> DataFrame:
 
 
 def _all_redated(path: str, seen: DataFrame, name: str) -> DataFrame:
-    """Record the sightings of the posts in `seen` that have several, and return all recorded so far."""
+    """Record the sightings of the posts in `seen` that have several, and return all recorded so far.
+
+    Every batch reads all these files, so a batch without such posts adds none.
+    """
     post = Window.partitionBy("user_id", "id")
     is_redated = F.min("slot").over(post) < F.max("slot").over(post)
     found = seen.withColumn("is_redated", is_redated).where("is_redated").select(*_SIGHTING)
+    found, (count,) = materialize_measured(found, F.count("*"))
     folder = ParquetFolder(seen.sparkSession, path)
-    folder.append_once(found, name)
-    return folder.read(found.schema)
+    if count:
+        folder.append_once(found.hint("rebalance"), name)
+    return folder.read_for_update(found.schema).select(*_SIGHTING)
 
 
 def _with_post_count(sessions: DataFrame, redated: DataFrame) -> DataFrame:

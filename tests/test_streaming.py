@@ -22,7 +22,7 @@ from tagflow.streaming.volume import count_hours
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_sql, queries_with_sql, sql_of
 from tests.faults import stop_at_move
-from tests.rows import NOON, TABLES, bag, data_files, landed, post, tuples, values, write_file
+from tests.rows import NOON, TABLES, bag, data_files, frame, landed, post, tuples, values, write_file
 
 
 def minutes(number):
@@ -143,3 +143,13 @@ def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, land
             stream.stop()
     job.result()
     assert values(spark.read.parquet(delivery), "user_id") == [1, 2]
+
+
+def test_only_a_batch_with_a_redated_post_adds_a_file_that_all_later_ones_read(spark, tmp_path):
+    arrivals, sessions, checkpoint = (str(tmp_path / name) for name in ("posts", "sessions", "checkpoint"))
+    for minutes, files in [(0, 0), (0, 0), (30, 1)]:
+        batch = frame(spark, [post(1, "#gripe", NOON + timedelta(minutes=minutes))])
+        batch.write.mode("append").parquet(arrivals)
+        track_sessions(watch_folder(spark, arrivals, batch.schema), sessions, checkpoint)
+        assert len(data_files(f"{checkpoint}/redated")) == files
+        assert bag(author_sessions(spark, sessions).read(), "post_count") == {(1,): 1}
