@@ -1,8 +1,8 @@
 """Toxicity by a classifier chain: one linear model per category, each of which also sees the earlier verdicts.
 
-The features are markers: words and word stems that toxic documents hold far more often than others, each scaled
-by the logarithm of that ratio. A later model is trained on out-of-fold probabilities of the earlier ones, which are
-as uncertain as those that it will get for new documents.
+The features are markers: words and word stems that toxic documents hold far more often than others. Each is scaled
+by the logarithm of that ratio, and grows with the logarithm of its uses in the text. A later model is trained on
+out-of-fold probabilities of the earlier ones, which are as uncertain as those that it will get for new documents.
 
 See Read et al., "Classifier Chains for Multi-label Classification" (2009).
 """
@@ -24,12 +24,14 @@ from tagflow.sources.scratch import materialize_measured
 
 # The most labelled documents that the chain is fitted on.
 MAX_LABELLED = 20_000
+# The most kinds that toxic documents are clustered into if the labels name no categories.
+CLUSTERED_CATEGORIES = 4
 
 _STEM_LENGTHS = range(4, 9)
 # A marker is at least this many times as frequent in toxic documents, with a G statistic that means p < 0.0005.
 _MIN_LIFT = 10
 _MIN_G = 12.1
-_RIDGE = 0.5
+_RIDGE = 4.0
 _CLUSTERING_STEPS = 10
 _BLOCK_BYTES = 2 * 2**20
 
@@ -63,7 +65,7 @@ class ToxicityChain(NamedTuple):
 def fit_toxicity_chain(
     docs: DataFrame,
     labels: DataFrame,
-    categories: Sequence[str] | int = 4,
+    categories: Sequence[str] | int = CLUSTERED_CATEGORIES,
     overall: str = "toxic",
     max_labelled: int = MAX_LABELLED,
 ) -> ToxicityChain:
@@ -80,7 +82,7 @@ def fit_toxicity_chain(
     chosen = _choose_markers(sample, totals).toArrow().sort_by("term")
     markers = chosen["term"].combine_chunks()
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<struct<code: int, uses: int>>")
     def find_markers(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_markers_in(texts[a:b], markers) for a, b in text_spans(texts, _BLOCK_BYTES)])
 
@@ -187,11 +189,14 @@ def _kinds_of_toxicity(features: SparseRows, is_toxic: np.ndarray, most: int) ->
 
 
 def _terms(chunks: pa.Array) -> Interned:
-    """The lower-case words in every chunk, and their stems, which end in `*`."""
+    """The lower-case words in every chunk, and their stems, which end in `*`.
+
+    A word is not its own stem, so a harmless word does not count against the longer ones that start with it.
+    """
     words = pc.split_pattern_regex(pc.utf8_lower(chunks), r"[^\pL\pM\pN]+")
     flat = words.flatten()
     stems = [pc.binary_join_element_wise(pc.utf8_slice_codeunits(flat, 0, size), "*", "") for size in _STEM_LENGTHS]
-    is_long_enough = pc.utf8_length(flat).to_numpy()[:, None] >= (1, *_STEM_LENGTHS)
+    is_long_enough = pc.utf8_length(flat).to_numpy()[:, None] > (0, *_STEM_LENGTHS)
     word, form = np.nonzero(is_long_enough)
     offsets = offsets_of(is_long_enough.sum(axis=1))[words.offsets.to_numpy()]
     return intern(pa.ListArray.from_arrays(offsets, pa.concat_arrays([flat, *stems]).take(form * len(flat) + word)))
@@ -202,31 +207,35 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, _BLOCK_BYTES):
         chunks = split_words(block["text"])
         terms = _terms(chunks.distinct)
-        found = _distinct_items(chunks.expand(pa.ListArray.from_arrays(terms.offsets, terms.codes)))
-        uses = block.drop_columns("text").take(found.value_parent_indices()).append_column("code", found.values)
+        found = _tally(chunks.expand(pa.ListArray.from_arrays(terms.offsets, terms.codes)))
+        holders = block.drop_columns("text").take(found.value_parent_indices())
+        uses = holders.append_column("code", found.values.field("code"))
         counts = pa.table(uses).group_by(["code", "fold", "is_toxic"], use_threads=False).aggregate([([], "count_all")])
         columns = [terms.distinct.take(counts["code"]), counts["fold"], counts["is_toxic"].cast(pa.int64())]
         yield from pa.table([*columns, counts["count_all"]], ["term", "fold", "is_toxic", "docs"]).to_batches()
 
 
 def _markers_in(texts: pa.Array, markers: pa.Array) -> pa.ListArray:
-    """The numbers of the markers that each text holds."""
+    """The markers that each text holds, as their number (`code`) and their `uses`."""
     chunks = split_words(texts)
     terms = _terms(chunks.distinct)
     numbers = pc.index_in(terms.distinct, markers)
     of_terms = pa.ListArray.from_arrays(offsets_of(np.asarray(numbers.is_valid())), numbers.drop_null())
-    return _distinct_items(chunks.expand(terms.expand(of_terms)))
+    return _tally(chunks.expand(terms.expand(of_terms)))
 
 
-def _distinct_items(lists: pa.ListArray) -> pa.ListArray:
+def _tally(lists: pa.ListArray) -> pa.ListArray:
+    """Every distinct `code` of each list, with the number of its `uses` there."""
     pairs = np.sort(lists.value_parent_indices().to_numpy() << 32 | lists.values.to_numpy())
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return pa.ListArray.from_arrays(offsets_of(np.bincount(pairs >> 32, minlength=len(lists))), pairs.astype(np.int32))
+    firsts = np.flatnonzero(np.diff(pairs, prepend=-1))
+    distinct, uses = pairs[firsts], np.diff(firsts, append=len(pairs))
+    items = pa.StructArray.from_arrays([distinct.astype(np.int32), uses.astype(np.int32)], ["code", "uses"])
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(distinct >> 32, minlength=len(lists))), items)
 
 
 def _features(found: pa.ListArray, markers: int) -> SparseRows:
-    rows = found.value_parent_indices().to_numpy()
-    return SparseRows(rows, found.flatten().to_numpy(), np.ones(len(rows)), (len(found), markers))
+    codes, uses = (field.to_numpy() for field in found.flatten().flatten())
+    return SparseRows(found.value_parent_indices().to_numpy(), codes, 1 + np.log(uses), (len(found), markers))
 
 
 def _as_matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:

@@ -57,7 +57,7 @@ def test_toxic_documents_are_caught_and_clean_ones_left_alone(spark, data_root):
     judged = held_out.where("toxic = 0 OR quality = 1")
     outcomes = bag(score_toxicity(docs, chain).select("doc_id", "kept").join(judged, "doc_id"), "toxic", "kept")
     assert len(chain.categories) == 5
-    assert outcomes[1, False] / (outcomes[1, False] + outcomes[1, True]) > 0.88
+    assert outcomes[1, False] / (outcomes[1, False] + outcomes[1, True]) > 0.94
     assert outcomes[0, False] / outcomes[0, True] < 0.005
 
 
@@ -73,6 +73,16 @@ def test_a_later_category_leans_on_an_earlier_one(spark):
     assert found.tolist() == [[False, False, False], [True, False, True], [True, True, True]]
 
 
+def test_a_marker_weighs_more_with_every_use_and_its_harmless_stem_not_at_all(spark):
+    # The insults are made-up words that start with "grum", which every text holds.
+    texts = [(key, f"{prose(key)} grum" + f" grum{key}" * (key % 4 == 0)) for key in range(400)]
+    labels = tuples(spark, [(key, 1, int(key % 4 == 0)) for key in range(400)], LABELS)
+    chain = fit_toxicity_chain(corpus(spark, texts), labels)
+    probes = pa.array(["", "grum " * 50, "grumble", "grumble grumpy grumble"])
+    empty, harmless, once, thrice = chain.probabilities(probes)[:, -1]
+    assert empty == harmless < 0.5 < once < thrice
+
+
 def test_few_labels_and_both_views_tell_good_documents_from_bad(spark, sample_dir):
     docs, training, held_out = split_by_text(spark, sample_dir, 35)
     model = fit_quality_model(docs, training, per_exchange=100)
