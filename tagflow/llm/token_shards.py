@@ -7,6 +7,7 @@ plain arithmetic, and resuming costs one seek.
 
 import json
 from collections.abc import Iterable, Iterator
+from io import SEEK_END
 from itertools import groupby
 from typing import NamedTuple
 
@@ -25,6 +26,8 @@ from tagflow.sources.paths import StoragePath
 from tagflow.sources.scratch import scratch_scope
 
 SEQUENCES_PER_SHARD = 2**14
+# Every task sends sequences to every writer. A writer for each of a million shards would fetch them one by one.
+MAX_WRITERS = 2**13
 
 _IDS_PER_READ = 2**20
 _DOC_IDS = pa.list_(pa.int64())
@@ -54,6 +57,9 @@ class Manifest(NamedTuple):
     def shards(self) -> int:
         return -(-self.sequences // self.sequences_per_shard)
 
+    def shard_bytes(self, shard: int) -> int:
+        return min(self.sequences_per_shard, self.sequences - shard * self.sequences_per_shard) * self.stride
+
     def locate(self, slot: int) -> tuple[int, int]:
         """The shard of a slot, and its byte offset there."""
         shard, place = divmod(slot, self.sequences_per_shard)
@@ -97,28 +103,32 @@ def write_token_shards(
     length: int = 2048,
     id_bytes: int = 2,
     sequences_per_shard: int = SEQUENCES_PER_SHARD,
+    max_writers: int = MAX_WRITERS,
 ) -> Manifest:
     """Write the rows of `cut_sequences` or `packing.assemble_sequences` to a new folder, shuffled by `key`.
 
     The sequences are numbered as they come, and a Feistel permutation turns each number into a slot. Every
-    range of `sequences_per_shard` slots is one partition, which writes one shard. Slots are a permutation, so
-    these partitions are equal whatever the data is. The same input, split in the same way, and the same key
-    give the same files. The index has the `sequence_no`, unpadded `n_tokens` and `doc_ids` of every `slot`.
+    range of `sequences_per_shard` slots is one shard, and each of at most `max_writers` partitions writes
+    consecutive shards. Slots are a permutation, so these partitions are even whatever the data is. The same
+    input, split in the same way, and the same key give the same files, however many writers there are. The
+    index has the `sequence_no`, unpadded `n_tokens` and `doc_ids` of every `slot`.
 
     A short, empty or null sequence is filled with `pad_id`. One that is too long, or has an id that needs more
     than `id_bytes`, fails the job. Repeated rows get a slot each. Other columns are ignored. No rows give a
     manifest without shards.
     """
-    require_positive(length=length, sequences_per_shard=sequences_per_shard)
+    require_positive(length=length, sequences_per_shard=sequences_per_shard, max_writers=max_writers)
     folder = new_output_folder(sequences.sparkSession, path)
     manifest = Manifest(0, length, id_bytes, pad_id, sequences_per_shard, key)
     with scratch_scope(sequences.sparkSession):
         numbered, count = number_rows(_staged(sequences, manifest), "sequence_no")
         manifest = manifest._replace(sequences=count)
         slot_of = F.arrow_udf(lambda numbers: pa.array(permute(numbers.to_numpy(), count, key)), "long")
+        shards = max(manifest.shards, 1)
+        writers = min(shards, max_writers)
         in_order = (
             numbered.withColumn("slot", slot_of("sequence_no"))
-            .repartitionById(max(manifest.shards, 1), F.expr(f"int(slot div {sequences_per_shard})"))
+            .repartitionById(writers, F.expr(f"int((slot div {sequences_per_shard}) * {writers} div {shards})"))
             .sortWithinPartitions("slot")
         )
         index = in_order.mapInArrow(lambda batches: _write_shards(batches, folder, manifest), _INDEX.spark)
@@ -134,13 +144,18 @@ def read_manifest(path: str) -> Manifest:
 
 
 def stream_sequences(path: str, start_slot: int = 0, end_slot: int | None = None) -> Iterator[np.ndarray]:
-    """For a trainer: the padded sequences from `start_slot` on, in order, as matrices of a few hundred rows."""
+    """For a trainer: the padded sequences from `start_slot` on, in order, as matrices of a few hundred rows.
+
+    A shard that has not the size that the manifest implies is a ValueError, before any of its rows is given.
+    """
     manifest, slot = read_manifest(path), start_slot
     end_slot = manifest.sequences if end_slot is None else min(end_slot, manifest.sequences)
     while slot < end_slot:
         shard, offset = manifest.locate(slot)
         shard_end = min(end_slot, (shard + 1) * manifest.sequences_per_shard)
         with open_seekable(_shard_file(path, shard)) as file:
+            if (size := file.seek(0, SEEK_END)) != manifest.shard_bytes(shard):
+                raise ValueError(f"{_shard_file(path, shard)} has {size} bytes, not {manifest.shard_bytes(shard)}")
             file.seek(offset)
             while rows := min(shard_end - slot, _IDS_PER_READ // manifest.length + 1):
                 yield np.frombuffer(file.read(rows * manifest.stride), manifest.id_type).reshape(rows, manifest.length)

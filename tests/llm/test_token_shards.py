@@ -62,6 +62,22 @@ def test_the_shards_hold_every_document_and_can_be_read_from_any_slot(spark, tex
     assert [row[:3] for row in resumed] == [(slot, slot // 30, slot % 30 * 1_000) for slot in range(47, len(stored))]
 
 
+def test_few_writers_write_the_same_shards_and_a_cut_one_is_refused(spark, tmp_path):
+    sequences = tuples(spark, [(np.array([key], "<u4").tobytes(), [key]) for key in range(50)], SEQUENCES)
+
+    def files_by(writers):
+        path = tmp_path / str(writers)
+        write_token_shards(sequences, str(path), "key", PAD, length=2, sequences_per_shard=8, max_writers=writers)
+        return {file.name: file.read_bytes() for file in path.glob("*.bin")}
+
+    files = files_by(3)
+    assert len(files) == 7 and files == files_by(100)
+    # The damage is made up for the test.
+    (tmp_path / "3/shard-000002.bin").write_bytes(files["shard-000002.bin"][:-4])
+    with pytest.raises(ValueError, match="has 28 bytes, not 32"):
+        streamed(f"{tmp_path}/3")
+
+
 def test_packed_sequences_can_be_written_as_shards(spark, vocabulary, tmp_path):
     texts = ["a longer first text", "then more"]
     pieces = pack_documents(corpus(spark, list(enumerate(texts))), vocabulary, capacity=10, end_id=END)
