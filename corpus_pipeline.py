@@ -7,6 +7,7 @@ operator has the details.
 """
 
 import argparse
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,11 @@ from tagflow.llm.packing import pack_documents
 from tagflow.llm.quality_classifier import drop_low_quality, fit_quality_model
 from tagflow.llm.simhash import drop_near_duplicates
 from tagflow.llm.toxicity import drop_toxic, fit_toxicity_chain
-from tagflow.sources.scratch import materialize
+from tagflow.sources.paths import StoragePath
+from tagflow.sources.scratch import scratch_folder, scratch_scope
+
+# The file in a stage's result that names the folder of the input tables.
+_ORIGIN = "_origin"
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,18 +61,41 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet and read again by the next stage."""
-    docs = documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *_, pieces = run_stages(spark, sf_dir, scratch_folder(spark, "pipeline")).values()
+    return pieces
+
+
+def run_stages(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
+    """The result of every stage by its name. They are kept in `folder`, as `1-toxicity` and so on.
+
+    A result gets its name by one rename once it is whole, and a stage that has a result is skipped. So the same
+    call resumes a stopped run, as long as the tables have not changed. A result that was made from another
+    `sf_dir` is a ValueError. The scratch tables of a stage end with it.
+    """
+    root, tables = StoragePath(spark, folder), StoragePath(spark, sf_dir).qualified()
+    docs, results = documents(spark, sf_dir), {}
+    for number, (name, stage) in enumerate(STAGES, 1):
+        result = root / f"{number}-{name}"
+        if not result.exists():
+            draft = root / f"_draft-{uuid4().hex}"
+            with scratch_scope(spark):
+                stage(spark, docs, sf_dir).write.parquet(str(draft))
+            (draft / _ORIGIN).write_text(tables)
+            draft.move_to(result)
+        elif (origin := (result / _ORIGIN).read_text()) != tables:
+            raise ValueError(f"{result} was made from {origin}, not from {tables}")
+        docs = results[name] = spark.read.parquet(str(result))
+    return results
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
     parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
-    parser.add_argument("out", help="a new folder for the packed pieces")
+    parser.add_argument("out", help="a new folder for the results of all stages, or that of a stopped run")
     options = parser.parse_args()
-    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), options.tables).write.parquet(options.out)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    for name, result in run_stages(spark, options.tables, options.out).items():
+        print(f"{name}: {result.count():,} rows")
 
 
 if __name__ == "__main__":

@@ -13,8 +13,9 @@ from tagflow.llm import queries
 from tagflow.llm.corpus import documents
 from tagflow.sources.scratch import materialize
 from tests.comparison import assert_query_matches
+from tests.faults import Stopped, stop_at_move
 from tests.llm.corpus import ODD_TEXTS, corpus, library_ids, prose
-from tests.rows import bag, tuples
+from tests.rows import bag, data_files, tuples
 
 LABELS = "doc_id long, quality int, toxic int"
 
@@ -54,6 +55,22 @@ def test_empty_tables_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
 
 
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[2::2])
+    tables, other_tables, out = (str(tmp_path / name) for name in ("tables", "other", "out"))
+    for folder in (tables, other_tables):
+        corpus(spark, [(1, "a text"), (2, "A text"), (3, None)]).write.parquet(f"{folder}/documents.parquet")
+    with pytest.raises(Stopped), stop_at_move(1):
+        corpus_pipeline.run_stages(spark, tables, out)
+    finished = data_files(f"{out}/1-exact_dedup")
+
+    results = corpus_pipeline.run_stages(spark, tables, out)
+    assert bag(results["exact_dedup"], "doc_id") == bag(results["packing"], "doc_id") == {(2,): 1, (3,): 1}
+    assert finished and data_files(f"{out}/1-exact_dedup") == finished
+    with pytest.raises(ValueError, match="was made from"):
+        corpus_pipeline.run_stages(spark, other_tables, out)
+
+
 def test_exact_duplicates_match_their_sql(spark, small_dir, sample_dir):
     assert_query_matches(spark, queries.exact_duplicates, [small_dir, sample_dir])
 
