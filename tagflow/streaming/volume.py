@@ -1,18 +1,20 @@
 """Live tables of how much is posted under every hashtag, by hour and by day."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, TimestampType
 
 from tagflow.defaults import LANGUAGE, WATCH_LIST
-from tagflow.functions.dates import DAY, MICROS_PER_SECOND
+from tagflow.functions.dates import DAY, HOUR, MICROS_PER_SECOND, time_slot
 from tagflow.functions.text import REPOST_MARK
 from tagflow.operators.search import fan_out_hashtags, filter_language
 from tagflow.schemas import layout
 from tagflow.sources.folder import ParquetFolder
 from tagflow.sources.keyed_table import KeyedTable
+from tagflow.sources.scratch import materialize
 from tagflow.streaming.runner import for_each_batch, run_streams, upsert_each_batch
 
 LATE_AFTER_SECONDS = DAY
@@ -54,25 +56,17 @@ def count_hours(
 ) -> None:
     """Count the rows of every watched hashtag per UTC hour, and copy those fetched over a day late aside.
 
-    Lateness is read from the row itself, so it does not depend on the batch that the row arrives in. The
-    stream's state is one entry per hashtag and hour.
+    Lateness is read from the row itself, so it does not depend on the batch that the row arrives in. A batch
+    is read and matched once for both results, and only its late rows are carried whole. Its counts are added
+    to the stored ones under the batch's name, so a replay adds nothing.
     """
-    spark = posts.sparkSession
-    rows = fan_out_hashtags(filter_language(posts, lang), keywords)
+    table, late_rows = hourly_counts(posts.sparkSession, path), ParquetFolder(posts.sparkSession, late_path)
+    rows = fan_out_hashtags(filter_language(posts, lang).dropna(subset="created_at"), keywords)
     delay = F.unix_micros("fetched_at") - F.unix_micros("created_at")
     is_late = delay > LATE_AFTER_SECONDS * MICROS_PER_SECOND
-    counts = (
-        rows.groupBy("hashtag", F.window("created_at", "1 hour"))
-        .agg(F.count_if(~is_late).alias("on_time_rows"), F.count_if(is_late).alias("late_rows"))
-        .withColumn("hour_start", F.col("window.start"))
-        .coalesce(_FILES_PER_BATCH)
-    )
-    set_aside = ParquetFolder(spark, late_path).append_once
-    run_streams(
-        upsert_each_batch(counts, hourly_counts(spark, path), f"{checkpoint}/counts"),
-        for_each_batch(rows.where(is_late), set_aside, f"{checkpoint}/late"),
-        every=every,
-    )
+    hour_start = F.timestamp_seconds(time_slot("created_at", HOUR) * HOUR).alias("hour_start")
+    matches = rows.select("hashtag", hour_start, F.when(is_late, F.struct("*")).alias("late_row"))
+    run_streams(for_each_batch(matches, partial(_add_hours, table, late_rows), checkpoint), every=every)
 
 
 def summarise_days(landed: DataFrame, path: str, checkpoint: str, every: str | None = None) -> None:
@@ -88,3 +82,11 @@ def summarise_days(landed: DataFrame, path: str, checkpoint: str, every: str | N
     )
     table = daily_summary(landed.sparkSession, path)
     run_streams(upsert_each_batch(days.coalesce(_FILES_PER_BATCH), table, checkpoint), every=every)
+
+
+def _add_hours(table: KeyedTable, late_rows: ParquetFolder, batch: DataFrame, name: str) -> None:
+    matches = materialize(batch)
+    is_late = F.col("late_row").isNotNull()
+    late_rows.append_once(matches.where(is_late).select("late_row.*").hint("rebalance"), name)
+    ones = {"on_time_rows": (~is_late).cast("long"), "late_rows": is_late.cast("long")}
+    table.upsert(matches.withColumns(ones), F.struct(*(F.sum(count).alias(count) for count in ones)), name)
