@@ -7,7 +7,7 @@ with `--out`.
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from functools import partial
 from typing import Any
@@ -58,26 +58,33 @@ _PARSERS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    parser = build_parser("tagflow", "Collect, deliver and analyse posts by hashtag.", COMMANDS)
+    arguments = parser.parse_args(argv)
+    run_command(COMMANDS, arguments, _STREAM_READERS if arguments.command in STREAMS else _READERS)
+
+
+def run_command(
+    functions: Mapping[str, Callable], arguments: argparse.Namespace, readers: Mapping[str, Callable]
+) -> None:
     """Run one command in the session that `spark-submit` has set up, or else in a local one."""
-    options = vars(build_parser().parse_args(argv))
+    options = dict(vars(arguments))
     name, out = options.pop("command"), options.pop("out", None)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("tagflow").setLevel(logging.INFO)
 
     spark = SparkSession.builder.appName(f"tagflow {name}").getOrCreate()
-    readers = _STREAM_READERS if name in STREAMS else _READERS
     tables = {key: readers[key](spark, path) for key, path in options.items() if key in readers}
-    result = COMMANDS[name](**options | tables | _session_argument(COMMANDS[name], spark))
+    result = functions[name](**options | tables | _session_argument(functions[name], spark))
     if out is not None:
         result.write.parquet(out)
     elif result is not None:
         result.show(_SHOWN_ROWS, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("tagflow", description="Collect, deliver and analyse posts by hashtag.")
+def build_parser(program: str, purpose: str, functions: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(program, description=purpose)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, function in COMMANDS.items():
+    for name, function in functions.items():
         description, signature = inspect.getdoc(function), inspect.signature(function)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in signature.parameters.values():
@@ -93,7 +100,7 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     if kind is DataFrame:
         return {"required": True, "metavar": "FOLDER"}
     if kind is bool:
-        return {"action": "store_true"}
+        return {"action": argparse.BooleanOptionalAction, "default": default}
     if isinstance(default, tuple):
         return {"nargs": "+", "default": default, "help": f"default: {' '.join(default) or 'none'}"}
     if default is inspect.Parameter.empty:
